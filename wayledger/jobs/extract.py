@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wayledger.model import DEFAULT_YEAR, ENTITIES
 from wayledger.operators.joins import union_all
-from wayledger.sources.deliveries import Unpacked, manifest, unpack_archives
+from wayledger.sources.deliveries import Unpacked, manifest, read_csv, unpack_archives
 from wayledger.sources.unpacking import OK
 from wayledger.sources.warehouse import Warehouse
+from wayledger.specs import TableSpec
 
 EXTRACT_REPORT = "extract_report"
 
@@ -38,27 +39,46 @@ def extract_archives(warehouse: Warehouse, archives: DataFrame, year: int = DEFA
     store_unpacked(warehouse, unpack_archives(archives, manifest(year)), tables)
 
 
+def extract_csv_folder(warehouse: Warehouse, folder: str, year: int = DEFAULT_YEAR) -> None:
+    """Replace the four Raw tables by a year's unzipped files; ``folder`` may be a pattern.
+
+    One file that cannot be read fails the load, and then no table changes.
+    """
+
+    def scan(spec: TableSpec) -> DataFrame:
+        rows = read_csv(warehouse.spark, f"{folder}/{spec.file_name(year)}", spec.raw_columns)
+        return rows.withColumn("target", F.lit(spec.raw_table))
+
+    columns = {spec.raw_table: spec.raw_columns for spec in ENTITIES}
+    rows = union_all(map(scan, ENTITIES), fill_missing=True)
+    warehouse.publish(warehouse.draft(rows, "target", columns).values())
+
+
 def failed_files(warehouse: Warehouse) -> DataFrame:
     """The files that the last extract could not read, each with its error."""
     failed = warehouse.table(EXTRACT_REPORT).where(F.col("status") != OK)
     return failed.drop("record_count", "short_records")
 
 
-def extract_summary(warehouse: Warehouse) -> DataFrame:
-    """Per stored Raw table its rows and characters, beside the archives that loaded and failed."""
-    verdicts = warehouse.table(EXTRACT_REPORT).groupBy("archive_id")
-    loaded, failed = (
-        verdicts.agg(F.bool_and(F.col("status") == OK).alias("loads"))
-        .selectExpr("count_if(loads)", "count_if(NOT loads)")
-        .first()
-    )
+def raw_sizes(warehouse: Warehouse) -> DataFrame:
+    """Per stored Raw table its rows, and the summed length of all their values."""
     return union_all(
         warehouse.table(spec.raw_table).selectExpr(
             f"'{spec.raw_table}' AS table_name",
             "count(*) AS rows_loaded",
-            f"nvl(sum(length(concat({', '.join(spec.raw_columns)}))), 0) AS characters_loaded",
-            f"{loaded}L AS archives_loaded",
-            f"{failed}L AS archives_failed",
+            "nvl(sum(length(concat_ws('', *))), 0) AS characters_loaded",
         )
         for spec in ENTITIES
     )
+
+
+def extract_summary(warehouse: Warehouse) -> DataFrame:
+    """:func:`raw_sizes` beside the numbers of archives that the last extract loaded and refused."""
+    verdicts = warehouse.table(EXTRACT_REPORT).groupBy("archive_id")
+    counts = (
+        verdicts.agg(F.bool_and(F.col("status") == OK).alias("loads"))
+        .selectExpr("count_if(loads) AS archives_loaded", "count_if(NOT loads) AS archives_failed")
+        .first()
+    )
+    beside = {name: F.lit(count).cast("long") for name, count in counts.asDict().items()}
+    return raw_sizes(warehouse).withColumns(beside)

@@ -12,8 +12,10 @@ from wayledger.operators.joins import with_match
 from wayledger.operators.merging import upsert
 from wayledger.plans import gold
 from wayledger.plans.gold import GOLD_LEDGER, GOLD_TABLE
-from wayledger.plans.versions import RECORD_ID, VERSION
+from wayledger.plans.silver import LazySilver
+from wayledger.plans.versions import HISTORY_TABLE, RECORD_ID, VERSION, version_history
 from wayledger.session import settle, side_by_side
+from wayledger.sources.dataset import Tables
 from wayledger.sources.warehouse import Warehouse
 from wayledger.specs import TableSpec
 
@@ -85,6 +87,11 @@ def merge_trip_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     side_by_side(warehouse.spark, lambda step: step(), steps)
 
 
+def rebuild_trip_history(warehouse: Warehouse, raw: Tables, feed: DataFrame) -> None:
+    """Replace the version history. It starts from Raw, as stored Silver may be merged already."""
+    warehouse.replace(HISTORY_TABLE, version_history(LazySilver(raw).trips, feed))
+
+
 def append_payment_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Append the valid feed payments of stored trips to Silver, each ``record_id`` only ever once."""
     name = PAYMENTS.silver_table

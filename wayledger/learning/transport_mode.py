@@ -5,6 +5,7 @@ route up to nothing at all. Training counts the modes under each description, an
 commonest mode of the description that is most surely right. It is fitted by counting alone.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from wayledger.model import INVALID_LABEL, TRIP_ID
 from wayledger.operators.joins import lookup
 from wayledger.session import settle
 
+log = logging.getLogger(__name__)
+
 TEST_FROM = date(2025, 6, 1)
 
 _PLACES = ("origem_uf", "destino_uf", "origem_cidade", "destino_cidade")
@@ -91,3 +94,15 @@ def score_modes(predictions: DataFrame, rules: DataFrame) -> DataFrame:
         ratio(F.expr("count_if(predicted_mode = actual_mode)"), F.count("*")).alias("accuracy"),
         ratio(F.expr("count_if(guess = actual_mode)"), F.count("*")).alias("baseline_accuracy"),
     )
+
+
+def suggested_modes(legs: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
+    """Train on the labelled legs before ``test_from``, and predict the modes of all others.
+
+    The accuracy on the held-out legs is logged beside the baseline. Silver is not changed.
+    """
+    labelled = label_legs(legs, test_from)
+    rules = fit_rules(labelled)
+    predictions = settle(predict_modes(labelled, rules))
+    log.info("transport modes: %s", score_modes(predictions, rules).first())
+    return predictions

@@ -4,8 +4,9 @@ A ridge regression on the logarithm of the cost: it predicts the typical cost, w
 amounts do not move, and is solved from one aggregation over the training trips.
 """
 
+import logging
+import math
 from datetime import date
-from math import log
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -16,6 +17,8 @@ from wayledger.functions.labels import fold
 from wayledger.model import AGENCY, TRIP_ID
 from wayledger.session import settle
 
+log = logging.getLogger(__name__)
+
 TEST_FROM = date(2025, 6, 1)
 
 _AIR = "aereo"
@@ -61,7 +64,8 @@ def _examples(trips: DataFrame, legs: DataFrame, test_from: date) -> DataFrame:
 def expected_costs(trips: DataFrame, legs: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Every trip with a duration and a positive cost, with its ``expected_cost``.
 
-    Trips that start before ``test_from`` have the ``usage`` 'train'; the others are held out.
+    Trips that start before ``test_from`` have the ``usage`` 'train'; the others are held out, and
+    the error on them is logged beside the baseline.
     """
     examples = settle(_examples(trips, legs, test_from))
     hasher = FeatureHasher(inputCols=["agency"], outputCol="agencies", numFeatures=_AGENCY_SLOTS)
@@ -76,8 +80,10 @@ def expected_costs(trips: DataFrame, legs: DataFrame, test_from: date = TEST_FRO
     else:
         regression = LinearRegression(solver="normal", regParam=1e-3, standardization=False)
         examples = regression.fit(training).transform(examples)
-        expected = F.exp(F.least("prediction", F.lit(log(_HIGHEST_COST))))
-    return examples.select(TRIP_ID, "usage", "valor_total", expected.alias("expected_cost"))
+        expected = F.exp(F.least("prediction", F.lit(math.log(_HIGHEST_COST))))
+    predictions = examples.select(TRIP_ID, "usage", "valor_total", expected.alias("expected_cost"))
+    log.info("trip costs: %s", score_costs(predictions).first())
+    return predictions
 
 
 def score_costs(predictions: DataFrame) -> DataFrame:

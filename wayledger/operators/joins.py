@@ -35,6 +35,6 @@ def without_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, table.select(*keys), keys, "left_anti").selectExpr(*rows.columns)
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, with columns matched by name."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all parts, matched by name; ``fill_missing`` makes absent columns null."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), parts)

@@ -9,6 +9,7 @@ from wayledger.operators.ranking import RANGE, cut_into_ranges, with_rank
 from wayledger.operators.sequences import with_next, with_previous
 from wayledger.session import settle
 
+HISTORY_TABLE = "silver_viagem_history"
 RECORD_ID = "record_id"
 
 # The feed columns that order the versions of a trip, and the values whose changes are kept.

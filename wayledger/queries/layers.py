@@ -7,8 +7,8 @@ from wayledger.jobs import feeds, gold, layers, refresh
 from wayledger.model import CHILDREN, DEFAULT_YEAR, ENTITIES, LEGS, PAYMENTS, TICKETS, TRIPS
 from wayledger.plans.acceptance import Limits
 from wayledger.plans.gold import GOLD_TABLE, GOLD_VIEW
-from wayledger.plans.versions import RECORD_ID, version_history
-from wayledger.queries.wiring import lazy_silver, silver_warehouse, stored
+from wayledger.plans.versions import HISTORY_TABLE, RECORD_ID
+from wayledger.queries.wiring import silver_warehouse
 from wayledger.sources.dataset import ARCHIVES, Dataset
 from wayledger.sources.warehouse import Warehouse
 from wayledger.specs import TableSpec
@@ -145,8 +145,9 @@ def upsert_trips(
 
 def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each trip's successive states with the period in which each held."""
-    feed = Dataset(spark, data_dir).table(TRIPS.feed_table)
-    return stored("silver_viagem_history", version_history(lazy_silver(spark, data_dir).trips, feed))
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    feeds.rebuild_trip_history(warehouse, data, data.table(TRIPS.feed_table))
+    return warehouse.table(HISTORY_TABLE)
 
 
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:

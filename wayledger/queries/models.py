@@ -1,32 +1,21 @@
 """Predictions, segments, topics and forecasts."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.learning import forecast, segments, topics, transport_mode, trip_cost
 from wayledger.model import LEGS
 from wayledger.queries.wiring import lazy_silver
-from wayledger.session import settle
-
-log = logging.getLogger(__name__)
 
 
 def predict_transport_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested mode for unlabelled and held-out legs. Logs the accuracy beside a baseline."""
-    labelled = transport_mode.label_legs(lazy_silver(spark, data_dir).legs)
-    rules = transport_mode.fit_rules(labelled)
-    predictions = settle(transport_mode.predict_modes(labelled, rules))
-    log.info("transport modes: %s", transport_mode.score_modes(predictions, rules).first().asDict())
-    return predictions
+    return transport_mode.suggested_modes(lazy_silver(spark, data_dir).legs)
 
 
 def expected_trip_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each trip should have cost. Logs the held-out error beside a baseline."""
     silver = lazy_silver(spark, data_dir)
-    predictions = trip_cost.expected_costs(silver.trips, silver.with_orphans(LEGS))
-    log.info("trip costs: %s", trip_cost.score_costs(predictions).first().asDict())
-    return predictions
+    return trip_cost.expected_costs(silver.trips, silver.with_orphans(LEGS))
 
 
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
