@@ -1,5 +1,6 @@
 """Building small inputs and comparing results. All names and amounts in the tests are made up."""
 
+import contextlib
 import csv
 import io
 import zipfile
@@ -140,6 +141,13 @@ def assert_same_rows(frame, expected):
         assert got == close, f"{got} instead of {row}"
 
 
+def plan_of(frame, mode="simple"):
+    """The physical plan as text; the final one if the frame has been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def stop_at(monkeypatch, method, table):
     """Make the next call of a Warehouse method for a table fail, as if the job had been stopped."""
     original = getattr(Warehouse, method)

@@ -5,7 +5,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.jobs import extract, feeds, gold, history, layers, refresh, reports
 from wayledger.model import DEFAULT_YEAR, PAYMENTS, TRIPS
@@ -227,13 +227,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status: 0, or 3 if a refresh was refused."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wayledger").setLevel(logging.INFO)
     # Each command is a process of its own, so the catalog has to outlive the session.
-    spark = build_session(settings={"spark.sql.catalogImplementation": "hive"})
+    spark = spark or build_session(settings={"spark.sql.catalogImplementation": "hive"})
     try:
         results = options.command(Warehouse(spark, options.database, options.location), options)
     except refresh.RefreshRefused as refusal:

@@ -15,9 +15,9 @@ _LOGARITHMS = ("ln(valor_total)", "ln(duracao_dias)", "log1p(qtd_trechos)")
 
 
 def _with_features(trips: DataFrame) -> DataFrame | None:
-    """Add the logarithms scaled to mean 0 and variance 1; None if there is no trip."""
+    """Add the logarithms scaled to mean 0 and variance 1; None if no two trips differ."""
     moments = trips.selectExpr(*(f"array(avg({x}), stddev_pop({x}))" for x in _LOGARITHMS)).first()
-    if moments[0][0] is None:
+    if not any(spread for _, spread in moments):
         return None
     scaled = (
         (F.expr(logarithm) - mean) / spread if spread else F.lit(0.0)

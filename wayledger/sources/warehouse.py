@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -52,7 +53,7 @@ class Warehouse:
         self.database = database
         placed = f" LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}{placed}")
-        self.folder = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+        self.folder = unquote(spark.catalog.getDatabase(database).locationUri).rstrip("/")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -217,7 +218,7 @@ class Warehouse:
 
     def _can_point_at(self, draft: Draft) -> bool:
         """Whether a new location is all that the table needs, and would leave no files stranded."""
-        at_home = self._details(draft.table)["Location"] == f"{self.folder}/{draft.table}"
+        at_home = self._details(draft.table)["Location"].endswith(f"/{draft.table}")
         return not at_home and self._has_layout(draft.table, draft.schema, None)
 
     def _idle_folder(self, tables: Sequence[str]) -> str:
