@@ -14,18 +14,24 @@ from wayledger.specs import Field, Kind, TableSpec
 VERDICT_COLUMNS = ("reason", "failed_column", "delivered")
 
 
+def _valid_value(field: Field, text: str) -> Column:
+    """A field's Silver value, from the column ``text`` of a row that is known to be valid."""
+    if field.kind is not Kind.TEXT:
+        return constraints.NOTATIONS[field.kind].value(text)
+    return parsing.trimmed(text) if field.required else parsing.blank_to_null(text)
+
+
 @cache
-def typed_value(field: Field, validated: bool = False) -> Column:
-    """A field's Silver value. Unless the row is known to be ``validated``, bad text gives null."""
-    if field.kind is Kind.TEXT:
-        return parsing.trimmed(field.name) if field.required else parsing.blank_to_null(field.name)
-    notation = constraints.NOTATIONS[field.kind]
-    return notation.value(field.name) if validated else notation.parse(field.name)
+def typed_value(field: Field) -> Column:
+    """A field's Silver value in any raw row; null if its text is unreadable."""
+    if field.kind is not Kind.TEXT:
+        return constraints.NOTATIONS[field.kind].parse(field.name)
+    return _valid_value(field, field.name)
 
 
 @cache
 def _silver_values(spec: TableSpec) -> tuple[Column, ...]:
-    return tuple(typed_value(field, True).alias(field.name) for field in spec.kept_fields)
+    return tuple(_valid_value(field, field.name).alias(field.name) for field in spec.kept_fields)
 
 
 @cache
@@ -87,10 +93,13 @@ def _first_fault(spec: TableSpec, check_parent: bool, check_unique: bool) -> Col
 @cache
 def _judged_values(spec: TableSpec) -> tuple[Column, ...]:
     accepted = F.isnull("_fault")
-    values = {field.name: F.when(accepted, typed_value(field, True)) for field in spec.kept_fields}
-    values[spec.link] = typed_value(spec.field(spec.link))
-    values["delivered"] = F.when(~accepted, F.struct(*spec.raw_columns))
-    return tuple(value.alias(name) for name, value in values.items())
+
+    def value(field: Field) -> Column:
+        converted = _valid_value(field, f"_raw.{field.name}")
+        return converted if field.name == spec.link else F.when(accepted, converted)
+
+    values = (value(field).alias(field.name) for field in spec.kept_fields)
+    return (*values, F.when(~accepted, F.col("_raw")).alias("delivered"))
 
 
 def classify(
@@ -117,11 +126,16 @@ def classify(
         rows = _flag_matches(rows, spec, shared.select(*key), scope, "_shared")
     if parents is not None:
         rows = _flag_matches(rows, spec, parents.select(*scope, spec.link), scope, "_parent")
-    return (
-        rows.withColumn("_fault", _first_fault(spec, parents is not None, check_unique))
-        .select(*keep, *scope, *_judged_values(spec), "_fault.*")
-        .select("*", *_derived_values(spec))
+    # Handing the row on as one struct makes Spark generate checks and conversions as two methods.
+    # Together they would exceed the size that the JVM compiles, and run several times slower.
+    passed_through = [*keep, *scope]
+    judged = rows.select(
+        *passed_through,
+        _first_fault(spec, parents is not None, check_unique).alias("_fault"),
+        F.expr(f"struct({', '.join(spec.raw_columns)}) AS _raw"),
     )
+    typed = judged.select(*passed_through, *_judged_values(spec), "_fault.*")
+    return typed.select("*", *_derived_values(spec))
 
 
 def with_row_id(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
