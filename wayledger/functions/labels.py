@@ -1,6 +1,8 @@
 """Labels that reports group by: names without case or accents, places and months."""
 
+import re
 import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,8 +24,9 @@ def _translation(pairs: dict[str, str]) -> str:
     return f"'{''.join(changed)}', '{''.join(changed.values())}'"
 
 
-_FOLD_LATIN_1 = _translation({chr(n): _without_marks(chr(n)).lower() for n in range(0x100)})
-_DROP_ACCENTS = _translation({chr(n): _without_marks(chr(n)) for n in range(_END_OF_ALPHABETS)})
+_BARE_LETTERS = {chr(code): _without_marks(chr(code)) for code in range(_END_OF_ALPHABETS)}
+_DROP_ACCENTS = _translation(_BARE_LETTERS)
+_FOLD_LATIN_1 = _translation({chr(code): _BARE_LETTERS[chr(code)].lower() for code in range(256)})
 
 
 def fold_sql(text: str) -> str:
@@ -44,6 +47,26 @@ def fold(text: str) -> Column:
     return F.expr(fold_sql(text))
 
 
+@cache
+def _spellings_of(label: str) -> str:
+    def variants(letter: str) -> str:
+        return "".join(old for old, bare in _BARE_LETTERS.items() if bare.lower() == letter)
+
+    return r"\p{M}*+".join(["^", *(f"[{re.escape(variants(letter))}]" for letter in label), r"\z"])
+
+
+def is_label_sql(text: str, label: str) -> str:
+    """:func:`is_label` as SQL text."""
+    # The first byte rules out nearly every other text before the pattern has to run.
+    starts = f"{text} LIKE '{label[0]}%' OR {text} LIKE '{label[0].upper()}%' OR {text} > '~'"
+    return f'(({starts}) AND {text} RLIKE r"{_spellings_of(label)}")'
+
+
+def is_label(text: str, label: str) -> Column:
+    """Whether a column folds to ``label``, a plain ASCII word. Much cheaper than folding it."""
+    return F.expr(is_label_sql(text, label))
+
+
 def place_label(city: str, state: str) -> Column:
     """``city/state`` as spelled; null if either half is null."""
     return F.concat(city, F.lit("/"), state)

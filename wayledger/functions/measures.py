@@ -1,6 +1,8 @@
 """Money and duration arithmetic. Money stays decimal throughout."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, sub
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ def or_zero(value: Value) -> Column:
 
 def net_total(plus: Sequence[Value], minus: Sequence[Value] = ()) -> Column:
     """The sum of ``plus`` less the sum of ``minus``, nulls as 0. It may be negative."""
-    return sum(map(or_zero, plus)) - sum(map(or_zero, minus))
+    return reduce(sub, map(or_zero, minus), reduce(add, map(or_zero, plus)))
 
 
 def inclusive_days(first: Value, last: Value) -> Column:

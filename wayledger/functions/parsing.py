@@ -78,7 +78,8 @@ AMOUNT = Notation(
 
 _MULTIPLE_OF_FOUR = "[2468][048]|[13579][26]"
 DATE = Notation(
-    r"(?:(?:[01]?[1-9]|10|2[0-8])/(?:0?[1-9]|1[0-2])"  # the days that every month has,
+    r"[012][1-8]/0[1-9]/[1-9][0-9][0-9][0-9]"  # the usual form, tried first because it is quick
+    r"|(?:(?:[01]?[1-9]|10|2[0-8])/(?:0?[1-9]|1[0-2])"  # otherwise the days that every month has,
     r"|(?:29|30)/(?:0?[13-9]|1[0-2])"  # those that only February lacks,
     r"|31/(?:0?[13578]|1[02]))/[1-9][0-9]{3}"  # those of the long months,
     rf"|29/0?2/(?:[1-9][0-9](?:0[48]|{_MULTIPLE_OF_FOUR})|(?:{_MULTIPLE_OF_FOUR})00)",  # leap days

@@ -6,6 +6,7 @@ or is refused leaves the stored Silver as it was. ``raw`` defaults to the wareho
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,11 @@ class RefreshRefused(Exception):
         self.report = report
 
 
-def _draft_table(warehouse: Warehouse, spec: TableSpec, judged: DataFrame) -> dict[str, Draft]:
+def _draft_table(
+    warehouse: Warehouse, raw: Tables, spec: TableSpec, parents: DataFrame | None = None
+) -> dict[str, Draft]:
     """Write accepted rows and quarantined rows in one pass."""
+    judged = classify(raw.table(spec.raw_table), spec, parents)
     if spec.row_id:
         judged = with_row_id(judged, spec.row_id)
     target = F.when(F.isnull("reason"), spec.silver_table).otherwise(spec.quarantine_table)
@@ -48,12 +52,9 @@ def _draft_silver(
     warehouse: Warehouse, raw: Tables, children: Sequence[TableSpec] = CHILDREN
 ) -> dict[str, Draft]:
     """Draft the trips, then all children against the trips just written."""
-    drafts = _draft_table(warehouse, TRIPS, classify(raw.table(TRIPS.raw_table), TRIPS))
+    drafts = _draft_table(warehouse, raw, TRIPS)
     trips = warehouse.preview(drafts[TRIPS.silver_table])
-
-    def draft_child(spec: TableSpec) -> dict[str, Draft]:
-        return _draft_table(warehouse, spec, classify(raw.table(spec.raw_table), spec, trips))
-
+    draft_child = partial(_draft_table, warehouse, raw, parents=trips)
     for child in side_by_side(warehouse.spark, draft_child, children):
         drafts.update(child)
     return drafts
@@ -68,8 +69,9 @@ def refresh_silver(
 
 def refresh_table(warehouse: Warehouse, spec: TableSpec, raw: Tables | None = None) -> None:
     """Rebuild a single Silver table and its quarantine, judging parents straight from Raw."""
-    judged = LazySilver(raw or warehouse).classified(spec)
-    warehouse.publish(_draft_table(warehouse, spec, judged).values())
+    raw = raw or warehouse
+    parents = None if spec is TRIPS else LazySilver(raw).trip_ids
+    warehouse.publish(_draft_table(warehouse, raw, spec, parents).values())
 
 
 def refresh_quarantine(warehouse: Warehouse, raw: Tables | None = None) -> None:

@@ -1,8 +1,8 @@
 """Kinds of trips by cost, duration and number of legs, found by k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions.measures import or_zero
@@ -13,17 +13,29 @@ from wayledger.session import settle
 _SHAPE = ("valor_total", "duracao_dias", "qtd_trechos")
 _LOGARITHMS = ("ln(valor_total)", "ln(duracao_dias)", "log1p(qtd_trechos)")
 
+# In standard deviations.
+_CELL_WIDTH = 0.02
 
-def _with_features(trips: DataFrame) -> DataFrame | None:
-    """Add the logarithms scaled to mean 0 and variance 1; None if no two trips differ."""
+
+def _scaled_logarithms(trips: DataFrame) -> list[Column] | None:
+    """The features, scaled to mean 0 and variance 1; None if no two trips differ."""
     moments = trips.selectExpr(*(f"array(avg({x}), stddev_pop({x}))" for x in _LOGARITHMS)).first()
     if not any(spread for _, spread in moments):
         return None
-    scaled = (
+    return [
         (F.expr(logarithm) - mean) / spread if spread else F.lit(0.0)
         for logarithm, (mean, spread) in zip(_LOGARITHMS, moments)
+    ]
+
+
+def _fit(trips: DataFrame, features: list[Column], k: int, seed: int) -> KMeansModel:
+    """Fit on the weighted centres of fine grid cells, so that no iteration rereads the trips."""
+    cells = trips.groupBy(*(F.floor(feature / _CELL_WIDTH) for feature in features)).agg(
+        array_to_vector(F.array(*map(F.avg, features))).alias("features"),
+        F.count("*").alias("trips"),
     )
-    return trips.withColumn("features", array_to_vector(F.array(*scaled)))
+    k_means = KMeans(k=k, seed=seed, tol=0.02, weightCol="trips", predictionCol="segment")
+    return k_means.fit(settle(cells.select("features", "trips")))
 
 
 def _fill_unused(trips: DataFrame, k: int) -> DataFrame:
@@ -47,8 +59,8 @@ def trip_segments(trips: DataFrame, legs: DataFrame, k: int = 5, seed: int = 7)
         .join(legs.groupBy(TRIP_ID).count(), TRIP_ID, "left")
         .select(TRIP_ID, "valor_total", "duracao_dias", or_zero("count").alias("qtd_trechos"))
     )
-    points = _with_features(measured)
-    if points is None:
+    features = _scaled_logarithms(measured)
+    if features is None:
         return measured.withColumn("segment", F.lit(0))
-    model = KMeans(k=k, seed=seed, tol=0.02, predictionCol="segment").fit(points)
-    return _fill_unused(model.transform(points).drop("features"), k)
+    points = measured.withColumn("features", array_to_vector(F.array(*features)))
+    return _fill_unused(_fit(measured, features, k, seed).transform(points).drop("features"), k)

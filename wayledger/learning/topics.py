@@ -34,7 +34,8 @@ def _assign_topics(purposes: DataFrame, k: int, terms: int, seed: int) -> DataFr
 
     def strongest(centre: np.ndarray) -> str:
         order = np.lexsort((vocabulary, -centre))[:terms]
-        return ", ".join(vocabulary[order[centre[order] > 0]] if centre.any() else vocabulary[order])
+        used = order[centre[order] > 0] if centre.any() else order
+        return ", ".join(vocabulary[used])
 
     names = F.lit([strongest(centre) for centre in model.clusterCenters()])
     return model.transform(points).withColumn("top_terms", F.get(names, F.col("topic")))
@@ -48,11 +49,15 @@ def purpose_topics(
     Trips whose purpose has no usable word share one row with a null ``topic``.
     """
     stop_words = " ".join(StopWordsRemover.loadDefaultStopWords(language)).replace("'", " ")
-    words = F.array_except(_words("nvl(motivo, '')"), _words(f"'{stop_words}'"))
+    totals = [F.sum(name).alias(name) for name in ("trips", "cost")]
     purposes = settle(
-        trips.groupBy(F.array_join(words, " ").alias("text")).agg(
-            F.count("*").alias("trips"), F.sum("valor_total").alias("cost")
-        )
+        trips.selectExpr("motivo", "1 AS trips", "valor_total AS cost")
+        .groupBy("motivo")
+        .agg(*totals)
+        .groupBy(_words("nvl(motivo, '')").alias("words"))
+        .agg(*totals)
+        .groupBy(F.concat_ws(" ", F.array_except("words", _words(f"'{stop_words}'"))).alias("text"))
+        .agg(*totals)
     )
     worded = purposes.where("text != ''").withColumn("words", F.split("text", " "))
     assigned = purposes.where("text = ''").selectExpr(

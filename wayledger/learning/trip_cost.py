@@ -13,15 +13,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.functions.labels import fold
-from wayledger.model import AGENCY, TRIP_ID
+from wayledger.functions.labels import fold, is_label
+from wayledger.model import AGENCY, BY_AIR, TRIP_ID, URGENT
+from wayledger.operators.joins import lookup
 from wayledger.session import settle
 
 log = logging.getLogger(__name__)
 
 TEST_FROM = date(2025, 6, 1)
 
-_AIR = "aereo"
 _AGENCY_SLOTS = 256
 _HIGHEST_COST = 1e10
 
@@ -43,24 +43,47 @@ _FEATURES = {
 def _examples(trips: DataFrame, legs: DataFrame, test_from: date) -> DataFrame:
     itineraries = legs.groupBy(TRIP_ID).agg(
         F.count("*").alias("legs"),
-        F.count_if(fold("meio_transporte") == _AIR).alias("flights"),
+        F.count_if(is_label("meio_transporte", BY_AIR)).alias("flights"),
         F.expr("count_if(destino_cidade IS NOT NULL AND destino_uf IS NULL) AS abroad"),
     )
     return (
         trips.where("duracao_dias >= 1 AND valor_total > 0")
         .join(itineraries, TRIP_ID, "left")
         .fillna(0, ["legs", "flights", "abroad"])
-        .withColumn("urgent", fold("viagem_urgente").eqNullSafe("sim"))
+        .withColumn("urgent", is_label("viagem_urgente", URGENT).eqNullSafe(True))
         .select(
             TRIP_ID,
             F.when(F.col("data_inicio") < test_from, "train").otherwise("test").alias("usage"),
             "valor_total",
-            fold(AGENCY).alias("agency"),
-            *(F.expr(f"double({feature}) AS {name}") for name, feature in _FEATURES.items()),
+            F.struct(AGENCY, "duracao_dias", "urgent", "legs", "flights", "abroad").alias("kind"),
         )
     )
 
 
+def _price_kinds(examples: DataFrame) -> DataFrame:
+    """The ``expected_cost`` of each ``kind`` of trip.
+
+    Trips of one kind have the same features, so fitting their mean, weighted by their number, gives
+    the same regression from far fewer rows.
+    """
+    cost = F.when(F.col("usage") == "train", F.ln("valor_total"))
+    kinds = examples.groupBy("kind").agg(F.avg(cost).alias("label"), F.count(cost).alias("trips"))
+    features = {name: F.expr(f"double({feature})") for name, feature in _FEATURES.items()}
+    kinds = settle(kinds.select("*", "kind.*").withColumns({"agency": fold(AGENCY), **features}))
+    lowest, highest = kinds.agg(F.min("label"), F.max("label")).first()
+    if lowest is None or math.isclose(lowest, highest, abs_tol=1e-6):
+        # With no training cost, or a single one, there is nothing to fit.
+        return kinds.select("kind", F.exp(F.lit(lowest)).alias("expected_cost"))
+
+    hasher = FeatureHasher(inputCols=["agency"], outputCol="agencies", numFeatures=_AGENCY_SLOTS)
+    assembler = VectorAssembler(inputCols=[*_FEATURES, "agencies"], outputCol="features")
+    kinds = assembler.transform(hasher.transform(kinds))
+    ridge = LinearRegression(weightCol="trips", regParam=1e-3, standardization=False)
+    priced = ridge.fit(kinds.where("trips > 0")).transform(kinds)
+    expected = F.exp(F.least("prediction", F.lit(math.log(_HIGHEST_COST))))
+    return settle(priced.select("kind", expected.alias("expected_cost")))
+
+
 def expected_costs(trips: DataFrame, legs: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Every trip with a duration and a positive cost, with its ``expected_cost``.
 
@@ -68,20 +91,7 @@ def expected_costs(trips: DataFrame, legs: DataFrame, test_from: date = TEST_FRO
     the error on them is logged beside the baseline.
     """
     examples = settle(_examples(trips, legs, test_from))
-    hasher = FeatureHasher(inputCols=["agency"], outputCol="agencies", numFeatures=_AGENCY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*_FEATURES, "agencies"], outputCol="features")
-    examples = assembler.transform(hasher.transform(examples))
-    training = examples.where("usage = 'train'").withColumn("label", F.ln("valor_total"))
-
-    lowest, highest = training.agg(F.min("valor_total"), F.max("valor_total")).first()
-    if lowest == highest:
-        # With no training cost, or a single one, there is nothing to fit.
-        expected = F.lit(lowest).cast("double")
-    else:
-        regression = LinearRegression(solver="normal", regParam=1e-3, standardization=False)
-        examples = regression.fit(training).transform(examples)
-        expected = F.exp(F.least("prediction", F.lit(math.log(_HIGHEST_COST))))
-    predictions = examples.select(TRIP_ID, "usage", "valor_total", expected.alias("expected_cost"))
+    predictions = lookup(examples, _price_kinds(examples), ["kind"]).drop("kind")
     log.info("trip costs: %s", score_costs(predictions).first())
     return predictions
 

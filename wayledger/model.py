@@ -12,9 +12,11 @@ DEFAULT_YEAR = 2025
 TRIP_ID = "id_viagem"
 AGENCY = "nome_orgao_superior"
 
-# Placeholders that the source writes instead of a value, in folded spelling.
+# Labels with a meaning of their own, in folded spelling: two placeholders, urgency and air travel.
 INVALID_LABEL = "invalido"
 WITHHELD_NAME = "nome sob reserva"
+URGENT = "sim"
+BY_AIR = "aereo"
 
 TRIPS = TableSpec(
     entity="viagem",

@@ -70,7 +70,7 @@ def row_rules(spec: TableSpec) -> tuple[Rule, ...]:
 
 def any_broken(rules: Sequence[Rule]) -> Column:
     """Whether a raw row breaks one of ``rules``. Never null."""
-    return reduce(or_, (rule.broken for rule in rules), F.lit(False)).eqNullSafe(True)
+    return reduce(or_, (rule.broken for rule in rules)).eqNullSafe(True)
 
 
 @cache

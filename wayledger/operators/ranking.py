@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayledger.functions.measures import or_zero
 from wayledger.session import settle
 
 type Order = Sequence[Column | str]
@@ -47,28 +48,45 @@ def cut_into_ranges(rows: DataFrame, within: Sequence[str], order: Order) -> Dat
     return settle(cut.withColumn(RANGE, F.spark_partition_id()))
 
 
-def with_running_totals(
-    rows: DataFrame, within: Sequence[str], order: Order, amounts: Mapping[str, Column]
-) -> DataFrame:
-    """Add each amount's running sum within its group as ``name``, and its whole as ``name_all``.
+def _offsets(cut: DataFrame, within: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    """For each piece of a group that was cut, the sums of its earlier and of its other pieces.
 
-    An amount of 1 gives a rank without gaps and the size of the group. No task sees a whole group:
-    each piece of it is summed alone and offset by the totals of the pieces before it. Rows that
-    already carry a ``RANGE`` for this order are not cut again.
+    Only the first and last group of a range can have been cut, so whatever the data, there are at
+    most two rows per shuffle partition.
     """
-    cut = rows if RANGE in rows.columns else cut_into_ranges(rows, within, order)
-    cut = cut.withColumn("_piece", F.struct(RANGE, *within))
     group = Window.partitionBy(*(f"_piece.{name}" for name in within))
     so_far = group.orderBy(f"_piece.{RANGE}")
     pieces = cut.groupBy("_piece").agg(*(F.sum(a).alias(name) for name, a in amounts.items()))
     offsets = pieces.select(
         "_piece",
+        F.count("*").over(group).alias("_pieces"),
         *((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in amounts),
-        *(F.sum(name).over(group).alias(f"{name}_all") for name in amounts),
+        *((F.sum(name).over(group) - F.col(name)).alias(f"{name}_all") for name in amounts),
     )
-    piece = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.col(name) + F.sum(amount).over(piece) for name, amount in amounts.items()}
-    return cut.join(offsets, "_piece").withColumns(running).drop("_piece", RANGE)
+    return offsets.where("_pieces > 1").drop("_pieces")
+
+
+def with_running_totals(
+    rows: DataFrame, within: Sequence[str], order: Order, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add each amount's running sum within its group as ``name``, and its whole as ``name_all``.
+
+    Amounts must not be null; an amount of 1 gives a rank without gaps and the size of the group. No
+    task sees a whole hot group: each piece of it is summed alone and offset by the totals of the
+    others. Rows that already carry a ``RANGE`` for this order are not cut again.
+    """
+    cut = rows if RANGE in rows.columns else cut_into_ranges(rows, within, order)
+    cut = cut.withColumn("_piece", F.struct(RANGE, *within))
+    piece = Window.partitionBy("_piece").orderBy(*order)
+    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {
+        name + suffix: or_zero(name + suffix) + F.sum(amount).over(frame)
+        for suffix, frame in [("", so_far), ("_all", whole)]
+        for name, amount in amounts.items()
+    }
+    offsets = F.broadcast(_offsets(cut, within, amounts))
+    return cut.join(offsets, "_piece", "left").withColumns(totals).drop("_piece", RANGE)
 
 
 def with_rank(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:

@@ -52,12 +52,15 @@ def near_pairs(
     named = texts.selectExpr(f"{group} AS owner", f"{text} AS text")
     sizes = named.groupBy("owner").count().where("count > 1")
     crowds = sizes.select("owner", (F.col("count") > small_group).alias("crowded"))
-    named = settle(lookup(named, crowds, ["owner"]).repartition("owner", "text"))
+    # Signing multiplies the rows, so spread them first, over a fixed number of tasks.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = settle(lookup(named, crowds, ["owner"]).repartition(tasks, "owner", "text"))
     shorter = _signatures(named, _STRETCHES[:1], segments).withColumnRenamed("text", "other")
     longer = _signatures(named, _STRETCHES, segments)
     return (
         lookup(longer, shorter, ["owner", "signature"])
         .where(f"text != other AND levenshtein(text, other, {MAX_EDITS}) >= 0")
-        .selectExpr(f"owner AS {group}", "greatest(text, other) AS high", "least(text, other) AS low")
+        .selectExpr("owner", "greatest(text, other)", "least(text, other)")
+        .toDF(group, "high", "low")
         .distinct()
     )

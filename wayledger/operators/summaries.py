@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayledger.functions.labels import fold
+from wayledger.operators.ranking import top_per_group
 
 FOLDED = "folded"
 
@@ -59,8 +60,8 @@ def distinct_by_label(
 
 def labels(rows: DataFrame, column: str, name: str) -> DataFrame:
     """One row per label of ``column``: its ``folded`` text and, as ``name``, its spelling."""
-    spelled = rows.select(column).distinct()
-    return spelled.groupBy(fold(column).alias(FOLDED)).agg(F.min(column).alias(name))
+    spelled = rows.select(column).distinct().select(fold(column).alias(FOLDED), column)
+    return top_per_group(spelled, [FOLDED], [column], 1).select(FOLDED, F.col(column).alias(name))
 
 
 def overall(aggregate: Column) -> Column:

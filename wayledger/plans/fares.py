@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.functions.labels import fold, folded_place
+from wayledger.functions.labels import fold, folded_place, is_label
 from wayledger.functions.measures import TOTAL, as_total, exact_mean
-from wayledger.model import TRIP_ID
+from wayledger.model import TRIP_ID, URGENT
 from wayledger.operators.graphs import cheapest_paths
 from wayledger.operators.joins import lookup
 from wayledger.operators.ranking import order_statistics
@@ -59,7 +59,7 @@ def ticket_lead_time(trips: DataFrame, tickets: DataFrame) -> DataFrame:
         lookup(tickets, departures, [TRIP_ID])
         .withColumn("notice", F.datediff("data_inicio", "data_emissao"))
         .groupBy(
-            fold("viagem_urgente").eqNullSafe("sim").alias("urgent"),
+            is_label("viagem_urgente", URGENT).eqNullSafe(True).alias("urgent"),
             F.expr(_NOTICE_BAND).alias("notice_band"),
         )
         .agg(

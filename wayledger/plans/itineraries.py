@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayledger.functions.labels import fold, folded_place, place_label
+from wayledger.functions.labels import fold, folded_place, is_label, place_label
 from wayledger.functions.measures import or_zero, ratio
 from wayledger.functions.parsing import blank_to_null
 from wayledger.model import AGENCY, INVALID_LABEL, TRIP_ID
@@ -55,7 +55,7 @@ def agency_mode_gaps(trips: DataFrame, legs: DataFrame) -> DataFrame:
     counts = {
         "qtd_trechos": F.count("*"),
         "missing_legs": F.count_if(F.isnull("meio_transporte")),
-        "invalid_legs": F.count_if(fold("meio_transporte") == INVALID_LABEL),
+        "invalid_legs": F.count_if(is_label("meio_transporte", INVALID_LABEL)),
     }
     per_trip = legs.groupBy(TRIP_ID).agg(*(count.alias(name) for name, count in counts.items()))
     measures = {name: F.sum(name) for name in counts}

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayledger.functions.labels import fold, fold_sql
+from wayledger.functions.labels import fold, is_label_sql
 from wayledger.functions.measures import ratio
 from wayledger.functions.parsing import locale_decimal, trimmed
 from wayledger.model import AGENCY, CHILDREN, ENTITIES, INVALID_LABEL, LEGS, TRIP_ID, TRIPS
@@ -141,38 +141,27 @@ def conversions(raw: Tables, kind: Kind, name: str) -> DataFrame:
 
 def column_profile(raw: Tables) -> DataFrame:
     """Per Raw column: its nulls, blanks, invalid placeholders and longest value."""
-    # Folding is slow, and keeps the length of a text unless it holds loose combining marks. So it
-    # is tried only on texts that have the placeholder's length, or are mostly not ASCII.
-    size = len(INVALID_LABEL)
-    could_match = f"length(text) >= {size} AND 2 * length(text) - octet_length(text) <= {size}"
-    placeholder = f"{could_match} AND {fold_sql('text')} = '{INVALID_LABEL}'"
-    cells = _per_table(raw, lambda rows, spec: _cells(rows, spec.raw_columns, "value"))
-    profiles = (
-        cells.withColumn("text", trimmed("value"))
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.expr("count_if(text IS NULL) AS null_rows"),
-            F.expr("count_if(text = '') AS blank_rows"),
-            F.expr(f"count_if({placeholder}) AS placeholder_rows"),
-            F.expr("max(length(value)) AS max_length"),
-        )
-    )
-    listed = ", ".join(f"('{s.raw_table}', '{name}')" for s in ENTITIES for name in s.raw_columns)
-    counts = ["row_count", "null_rows", "blank_rows", "placeholder_rows"]
-    return (
-        cells.sparkSession.sql(f"VALUES {listed} AS declared(table_name, column_name)")
-        .join(profiles, ["table_name", "column_name"], "left")
-        .fillna(0, counts)
-        .select(
-            "table_name",
-            "column_name",
-            *counts,
-            ratio(F.expr("null_rows + blank_rows"), "row_count").alias("missing_rate"),
-            ratio("placeholder_rows", "row_count").alias("placeholder_rate"),
-            "max_length",
-        )
-    )
+
+    def profile(rows: DataFrame, spec: TableSpec) -> DataFrame:
+        def counts(name: str) -> str:
+            return f"""struct(
+                '{name}' AS column_name,
+                count(*) AS row_count,
+                count(*) - count({name}) AS null_rows,
+                count(*) FILTER (WHERE trim({name}) = '') AS blank_rows,
+                count(*) FILTER (WHERE {is_label_sql(f"trim({name})", INVALID_LABEL)})
+                    AS placeholder_rows,
+                max(length({name})) AS longest)"""
+
+        columns = rows.selectExpr(f"array({', '.join(map(counts, spec.raw_columns))}) AS columns")
+        return columns.select(F.inline("columns"))
+
+    rates = {
+        "missing_rate": ratio(F.expr("null_rows + blank_rows"), "row_count"),
+        "placeholder_rate": ratio("placeholder_rows", "row_count"),
+        "max_length": F.col("longest"),
+    }
+    return _per_table(raw, profile).withColumns(rates).drop("longest")
 
 
 def label_spellings(trips: DataFrame, payments: DataFrame, legs: DataFrame) -> DataFrame:

@@ -60,8 +60,3 @@ class LazySilver:
         An analysis that joins it to :attr:`trips` loses them anyway, and so saves a shuffle.
         """
         return clean(self._raw.table(spec.raw_table), spec)
-
-    def classified(self, spec: TableSpec) -> DataFrame:
-        """Every raw row of a table with its verdict."""
-        parents = None if spec is TRIPS else self.trip_ids
-        return classify(self._raw.table(spec.raw_table), spec, parents)

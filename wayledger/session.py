@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The JVM never compiles a longer method, so Spark should not fuse a stage into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams forget no record id, however late its copy is, so their state must not live on heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -69,6 +71,15 @@ def settle_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan or checkpoint that is small in bytes but costly per row over all cores.
+
+    An input that is large enough to keep the cluster busy is returned as it is, unshuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Call ``work`` for a handful of items at once, so that their Spark jobs share the cluster.
 
