@@ -108,7 +108,8 @@ def answer_questions(warehouse: Warehouse, options: Options) -> list[DataFrame]:
 
 def run_all(warehouse: Warehouse, options: Options) -> list[DataFrame]:
     """Run every stage from ZIP archives to Gold."""
-    layers.run_all_stages(warehouse, _archives(warehouse, options), options.year)
+    archives = _archives(warehouse, options)
+    layers.run_all_stages(warehouse, archives, options.year, recreate=False)
     return [extract.failed_files(warehouse), warehouse.table(GOLD_TABLE)]
 
 

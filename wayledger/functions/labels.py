@@ -47,6 +47,11 @@ def fold(text: str) -> Column:
     return F.expr(fold_sql(text))
 
 
+def fold_or_empty(text: str) -> Column:
+    """:func:`fold` with null as the empty text. As a join key it also spares a test for null."""
+    return fold(f"nvl({text}, '')")
+
+
 @cache
 def _spellings_of(label: str) -> str:
     def variants(letter: str) -> str:
@@ -59,7 +64,7 @@ def is_label_sql(text: str, label: str) -> str:
     """:func:`is_label` as SQL text."""
     # The first byte rules out nearly every other text before the pattern has to run.
     starts = f"{text} LIKE '{label[0]}%' OR {text} LIKE '{label[0].upper()}%' OR {text} > '~'"
-    return f'(({starts}) AND {text} RLIKE r"{_spellings_of(label)}")'
+    return f"(({starts}) AND {text} RLIKE r'{_spellings_of(label)}')"
 
 
 def is_label(text: str, label: str) -> Column:

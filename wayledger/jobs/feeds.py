@@ -50,7 +50,9 @@ def upsert_into(
     warehouse.ensure(name, changes.schema, partition_by)
     if touched := [row[0] for row in changes.select(partition_by).distinct().collect()]:
         stored = warehouse.table(name).where(F.col(partition_by).isin(touched))
-        warehouse.overwrite_partitions(name, upsert(stored, changes, keys, version), partition_by)
+        # Without regrouping, every task would add a small file to every partition at every merge.
+        merged = upsert(stored, changes, keys, version).hint("rebalance", partition_by)
+        warehouse.overwrite_partitions(name, merged, partition_by)
 
 
 def _quarantine_records(warehouse: Warehouse, spec: TableSpec, judged: DataFrame) -> None:
@@ -93,7 +95,7 @@ def rebuild_trip_history(warehouse: Warehouse, raw: Tables, feed: DataFrame) ->
 
 
 def append_payment_feed(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Append the valid feed payments of stored trips to Silver, each ``record_id`` only ever once."""
+    """Append the valid feed payments of stored trips to Silver, each ``record_id`` only once."""
     name = PAYMENTS.silver_table
     warehouse.add_columns(name, [feed.schema[RECORD_ID]])
     stored, trips = warehouse.table(name), warehouse.table(TRIPS.silver_table)
@@ -102,7 +104,8 @@ def append_payment_feed(warehouse: Warehouse, feed: DataFrame) -> None:
 
     def append() -> None:
         last_id = stored.agg(or_zero(F.max(PAYMENTS.row_id))).first()[0]
-        warehouse.append(name, with_row_id(judged.where("reason IS NULL"), PAYMENTS.row_id, last_id))
+        accepted = judged.where("reason IS NULL")
+        warehouse.append(name, with_row_id(accepted, PAYMENTS.row_id, after=last_id))
 
     steps = [append, lambda: _quarantine_records(warehouse, PAYMENTS, judged)]
     side_by_side(warehouse.spark, lambda step: step(), steps)

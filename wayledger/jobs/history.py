@@ -1,7 +1,6 @@
 """Raw history split by month: storing it, discarding old months and loading monthly deliveries."""
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +61,7 @@ def partition_raw_by_month(warehouse: Warehouse, raw: Tables) -> None:
 
 
 def stored_row_counts(warehouse: Warehouse, by: str) -> DataFrame:
-    """The ``row_count`` of the four Raw tables per ``table_name`` and value of the column ``by``."""
+    """The ``row_count`` of the four Raw tables per ``table_name`` and value of ``by``."""
     rows = union_all(
         warehouse.table(spec.raw_table).selectExpr(f"'{spec.raw_table}' AS table_name", by)
         for spec in ENTITIES
@@ -85,14 +84,28 @@ def _files_in_force(ledger: DataFrame) -> DataFrame:
     return latest_per_key(ledger.where(F.col("status") == OK), _SLOT, ["received_at", "file_id"])
 
 
+def _months_to_rewrite(in_force: DataFrame) -> dict[str, dict[str, int]]:
+    """Per table, the months in which a new file comes into force, and the rows they will hold."""
+    months = in_force.groupBy("table_name", MONTH).agg(
+        F.sum("record_count").alias("size"), F.bool_or("is_new").alias("changed")
+    )
+    sizes = {spec.raw_table: {} for spec in ENTITIES}
+    for table, month, size, _ in months.where("changed").collect():
+        sizes[table][month] = size
+    return sizes
+
+
 def _rewrite_months(
-    warehouse: Warehouse, name: str, months: Sequence[str], in_force: DataFrame, arrived: DataFrame
+    warehouse: Warehouse, name: str, sizes: dict[str, int], in_force: DataFrame, arrived: DataFrame
 ) -> None:
-    """Make ``months`` hold the rows of the files in force, whether stored before or just arrived."""
-    stored = warehouse.table(name).where(F.col(MONTH).isin(*months))
-    kept = with_match(stored, in_force.where("NOT is_new"), ["file_id"])
+    """Make these months hold the rows of the files in force, stored before or just arrived."""
     added = lookup(arrived, in_force.where("is_new").select("file_id", MONTH), ["file_id"])
-    warehouse.overwrite_partitions(name, kept.unionByName(added), MONTH)
+    warehouse.ensure(name, added.schema, MONTH)
+    if filled := [month for month, size in sizes.items() if size]:
+        stored = warehouse.table(name).where(F.col(MONTH).isin(filled))
+        kept = with_match(stored, in_force.where("NOT is_new"), ["file_id"])
+        warehouse.overwrite_partitions(name, kept.unionByName(added), MONTH)
+    warehouse.drop_partitions(name, MONTH, sizes.keys() - filled)
 
 
 def load_monthly_files(warehouse: Warehouse, files: DataFrame, year: int = DEFAULT_YEAR) -> None:
@@ -104,8 +117,7 @@ def load_monthly_files(warehouse: Warehouse, files: DataFrame, year: int = DEFAU
     """
     warehouse.ensure(MONTHLY_LEDGER, _LEDGER_SCHEMA)
     ledger = warehouse.table(MONTHLY_LEDGER)
-    fresh = files.join(ledger.select("file_id"), "file_id", "left_anti")
-    unpacked = unpack_files(fresh, manifest(year)).settled()
+    unpacked = unpack_files(files, manifest(year), skip=ledger).settled()
     entries = files.withColumn("table_name", raw_table_of("file_name", year))
     entries = entries.join(unpacked.verdicts(), "file_id").select(*_LEDGER_SCHEMA.names)
     known = ledger.withColumn("is_new", F.lit(False)).union(entries.select("*", F.lit(True)))
@@ -113,20 +125,11 @@ def load_monthly_files(warehouse: Warehouse, files: DataFrame, year: int = DEFAU
     # A label that is no month stays as it is in the ledger, but gets no partition of its own.
     partition = F.when(F.col(MONTH).rlike(rf"^{_MONTH_PATTERN}\z"), F.col(MONTH)).otherwise(UNKNOWN)
     in_force = settle(_files_in_force(known).withColumn(MONTH, partition))
-    changed_months = (
-        in_force.groupBy("table_name", MONTH)
-        .agg(F.bool_or("is_new").alias("changed"), F.sum("record_count").alias("records"))
-        .where("changed")
-        .collect()
-    )
+    months = _months_to_rewrite(in_force)
 
     def load(spec: TableSpec) -> None:
-        name = spec.raw_table
-        warehouse.ensure(name, spec.raw_schema.add("file_id", "long").add(MONTH, "string"), MONTH)
-        sizes = {row[MONTH]: row.records for row in changed_months if row.table_name == name}
-        if filled := [month for month, size in sizes.items() if size]:
-            _rewrite_months(warehouse, name, filled, in_force, unpacked.records(spec.file_name(year)))
-        warehouse.drop_partitions(name, MONTH, sizes.keys() - filled)
+        arrived = unpacked.records(spec.file_name(year))
+        _rewrite_months(warehouse, spec.raw_table, months[spec.raw_table], in_force, arrived)
 
     side_by_side(warehouse.spark, load, ENTITIES)
     warehouse.append(MONTHLY_LEDGER, entries)

@@ -39,12 +39,16 @@ def describe_layers(warehouse: Warehouse) -> DataFrame:
     return union_all(map(describe, LAYER_SCHEMAS))
 
 
-def run_all_stages(warehouse: Warehouse, archives: DataFrame, year: int = DEFAULT_YEAR) -> None:
+def run_all_stages(
+    warehouse: Warehouse, archives: DataFrame, year: int = DEFAULT_YEAR, recreate: bool = True
+) -> None:
     """Go from delivered archives to Gold. Each stage reads what the one before it stored.
 
-    A stage that fails raises, so the later ones do not run.
+    A stage that fails raises, so the later ones do not run. Without ``recreate`` the layers are not
+    emptied first, and every table keeps its old rows until its new ones are complete.
     """
-    create_layers(warehouse)
+    if recreate:
+        create_layers(warehouse)
     extract_archives(warehouse, archives, year)
     refresh_silver(warehouse)
     log_discards(reconcile(warehouse))

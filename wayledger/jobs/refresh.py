@@ -17,7 +17,7 @@ from wayledger.operators.cleaning import VERDICT_COLUMNS, classify, with_row_id
 from wayledger.operators.joins import union_all
 from wayledger.plans.acceptance import STRICT_COUNTS, Limits, gate_checks, strict_findings
 from wayledger.plans.silver import LazySilver
-from wayledger.session import settle, side_by_side
+from wayledger.session import on_all_cores, settle, side_by_side
 from wayledger.sources.dataset import Tables
 from wayledger.sources.warehouse import Draft, Warehouse
 from wayledger.specs import TableSpec
@@ -37,7 +37,7 @@ def _draft_table(
     warehouse: Warehouse, raw: Tables, spec: TableSpec, parents: DataFrame | None = None
 ) -> dict[str, Draft]:
     """Write accepted rows and quarantined rows in one pass."""
-    judged = classify(raw.table(spec.raw_table), spec, parents)
+    judged = classify(on_all_cores(raw.table(spec.raw_table)), spec, parents)
     if spec.row_id:
         judged = with_row_id(judged, spec.row_id)
     target = F.when(F.isnull("reason"), spec.silver_table).otherwise(spec.quarantine_table)
@@ -201,7 +201,8 @@ def verify_keys(warehouse: Warehouse) -> DataFrame:
             unlinked = constraints.broken_foreign_keys(rows, trips, spec.link)
             checks.append((spec, "foreign_key", [spec.link], unlinked))
         if spec.unique not in ((), (key,)):
-            checks.append((spec, "unique", spec.unique, constraints.repeated_keys(rows, spec.unique)))
+            repeated = constraints.repeated_keys(rows, spec.unique)
+            checks.append((spec, "unique", spec.unique, repeated))
     return union_all(
         broken.selectExpr(
             f"'{spec.silver_table}' AS table_name",

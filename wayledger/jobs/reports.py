@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame
 
 from wayledger.learning import forecast, segments, topics, transport_mode, trip_cost
 from wayledger.model import LEGS, PAYMENTS, TICKETS, TRIPS
-from wayledger.plans import audits, estimates, fares, itineraries, quality, questions, reports, spending
+from wayledger.plans import (
+    audits,
+    estimates,
+    fares,
+    itineraries,
+    quality,
+    questions,
+    reports,
+    spending,
+)
 from wayledger.plans.gold import GOLD_TABLE
 from wayledger.sources.warehouse import Warehouse
 
@@ -35,10 +44,12 @@ REPORTS = {
         reports.agency_report_rows,
         reports.payments_with_trips,
         reports.legs_with_trip_cost,
+        reports.numbered_payments,
         reports.trip_facts,
         quality.trip_key_violations,
         quality.leg_key_violations,
         quality.orphans,
+        quality.orphan_repairs,
         quality.required_fields,
         quality.negative_amounts,
         quality.domain_violations,
@@ -67,6 +78,7 @@ REPORTS = {
         audits.cost_outliers,
         audits.trip_payment_gaps,
         audits.repeated_payments,
+        audits.cancelled_trips_paid,
         audits.overlapping_trips,
         audits.audit_sample,
         audits.traveller_identities,
@@ -82,7 +94,7 @@ REPORTS = {
 
 
 def run_report(warehouse: Warehouse, name: str, **options: object) -> DataFrame:
-    """The analysis ``name`` over stored tables. ``options`` override its defaults, such as ``k``."""
+    """The analysis ``name`` over stored tables. ``options`` override defaults such as ``k``."""
     analysis = REPORTS[name]
     for parameter in inspect.signature(analysis).parameters:
         if parameter in _TABLE_OF_PARAMETER:

@@ -41,8 +41,9 @@ def _monthly_series(trips: DataFrame, history: int) -> DataFrame:
     trusted = F.greatest(F.least("valor_total", ceiling), F.lit(0))
     months = settle(agency_months(trips.withColumn("valor_total", trusted)))
     calendar = months.groupBy("month").agg(F.sum("qtd_viagens").alias("trips"))
-    filled = calendar.withColumn("filled", F.col("trips") >= _FILLED_MONTH * overall(F.max("trips")))
-    last_month = F.lit(filled.where("filled").agg(F.max("month")).first()[0]).cast("date")
+    calendar = calendar.withColumn("busiest", overall(F.max("trips")))
+    filled = calendar.where(F.col("trips") >= _FILLED_MONTH * F.col("busiest"))
+    last_month = F.lit(filled.agg(F.max("month")).first()[0]).cast("date")
     return (
         months.withColumn("age", F.months_between(last_month, "month").cast("int"))
         .where(F.col("age").between(0, history - 1))
@@ -90,7 +91,8 @@ def agency_spend_forecast(
     An agency with a single month has shown no error yet, so its spread is taken to be its cost.
     """
     carried = list(accumulate(smoothing.damping ** (n + 1) for n in range(months)))
-    variances = accumulate(((smoothing.level + smoothing.trend * c) ** 2 for c in carried), initial=1)
+    echoes = ((smoothing.level + smoothing.trend * trend) ** 2 for trend in carried)
+    variances = accumulate(echoes, initial=1)
     z = NormalDist().inv_cdf((1 + coverage) / 2)
     horizon = ", ".join(
         f"({ahead}, {trend}D, {z * sqrt(variance)}D)"

@@ -63,9 +63,12 @@ def _surely_right(hits: Column, legs: Column, z: float = 1.96) -> Column:
 def fit_rules(labelled: DataFrame) -> DataFrame:
     """Per ``description`` seen in training, its commonest ``mode`` and the ``confidence`` in it."""
     training = labelled.where("usage = 'train'").groupBy("route", "actual_mode").count()
-    modes = _described(training).groupBy("description", "actual_mode").agg(F.sum("count").alias("n"))
     return settle(
-        modes.groupBy("description").agg(
+        _described(training)
+        .groupBy("description", "actual_mode")
+        .agg(F.sum("count").alias("n"))
+        .groupBy("description")
+        .agg(
             F.min_by("actual_mode", F.struct(-F.col("n"), "actual_mode")).alias("mode"),
             _surely_right(F.max("n"), F.sum("n")).alias("confidence"),
         )

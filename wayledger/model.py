@@ -12,10 +12,11 @@ DEFAULT_YEAR = 2025
 TRIP_ID = "id_viagem"
 AGENCY = "nome_orgao_superior"
 
-# Labels with a meaning of their own, in folded spelling: two placeholders, urgency and air travel.
+# Labels to which the analyses give a meaning, in folded spelling.
 INVALID_LABEL = "invalido"
 WITHHELD_NAME = "nome sob reserva"
 URGENT = "sim"
+CANCELLED = "cancelada"
 BY_AIR = "aereo"
 
 TRIPS = TableSpec(

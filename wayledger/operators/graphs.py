@@ -34,6 +34,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("high AS node", "low AS root")
 
 
+def _pooled_links(nodes: DataFrame, edges: DataFrame, pool: DataFrame, size: int) -> DataFrame:
+    """The ``share`` of its value that each ``node`` passes to each ``target``, the pool included.
+
+    Nodes are wrapped in one-field structs, so that the pool, whose field is null, can be joined on.
+    A dead end has no edge, and so its one link leads to the pool. The pool stands for an equal
+    value in every node, and so passes each target the sum of all shares that lead there.
+    """
+    links = lookup(edges, nodes.selectExpr("node AS source", "weight_out"), ["source"]).selectExpr(
+        "struct(source AS id) AS node", "struct(target AS id) AS target", "weight / weight_out"
+    )
+    dead_ends = nodes.where("weight_out = 0").selectExpr(
+        "struct(node AS id)", "struct(NULL AS id)", f"1 / {size}"
+    )
+    # The pool's empty link to itself keeps it in the result of a graph without dead ends.
+    links = links.union(dead_ends).union(pool.selectExpr("node", "node", "0"))
+    links = links.toDF("node", "target", "share")
+    from_pool = links.groupBy("target").sum("share").selectExpr("struct(NULL AS id)", "*")
+    return links.union(from_pool)
+
+
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank over distinct edges of ``source``, ``target`` and ``weight``.
 
@@ -50,20 +70,14 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         ends.groupBy("node").agg(F.sum("i").alias("weight_in"), F.sum("o").alias("weight_out"))
     )
     size = max(nodes.count(), 1)
-    # Nodes travel as one-field structs, so that the pool, whose field is null, can be joined on.
-    passed_on = lookup(nodes.withColumnRenamed("node", "source"), edges, ["source"], "left").select(
-        F.struct(F.col("source").alias("id")).alias("node"),
-        F.struct(F.col("target").alias("id")).alias("target"),
-        (damping * F.coalesce(F.try_divide("weight", "weight_out"), F.lit(1 / size))).alias("share"),
+    node_type = nodes.schema["node"].dataType.simpleString()
+    values = edges.sparkSession.sql(
+        f"SELECT struct(CAST(NULL AS {node_type}) AS id) AS node, 1 / {size} AS value"
     )
-    pool = F.struct(F.lit(None).cast(nodes.schema["node"].dataType).alias("id"))
-    one_row = edges.sparkSession.range(1, numPartitions=1)
-    from_pool = passed_on.union(one_row.select(pool, pool, F.lit(0.0))).groupBy("target").sum("share")
-    links = settle(passed_on.union(from_pool.select(pool, "*")))
+    links = settle(_pooled_links(nodes, edges, values, size).hint("rebalance"))
 
-    values = one_row.select(pool.alias("node"), F.lit(1 / size).alias("value"))
     teleported = F.when(F.isnull("target.id"), (1 - damping) / size).otherwise(0.0)
-    received = (F.sum(F.col("share") * F.col("value")) + teleported).alias("value")
+    received = damping * F.sum(F.col("share") * F.col("value")) + teleported
     for done in range(1, iterations + 1):
         values = links.join(values, "node").groupBy("target").agg(received).toDF("node", "value")
         if done % _STEPS_PER_CHECKPOINT == 0 or done == iterations:

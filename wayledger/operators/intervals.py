@@ -20,7 +20,7 @@ def overlapping_pairs(
     """
     own = periods.where(F.datediff(last, first) >= min_days - 1).select(
         owner,
-        F.struct(*(F.col(c).alias(n) for n, c in [("first", first), ("key", key), ("last", last)])).alias("period"),
+        F.expr(f"struct({first} AS first, {key} AS key, {last} AS last) AS period"),
         F.floor(F.unix_date(first) / _BUCKET_DAYS).alias("_bucket"),
         F.floor((F.unix_date(last) - (min_days - 1)) / _BUCKET_DAYS).alias("_last_bucket"),
     )

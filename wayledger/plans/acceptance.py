@@ -100,7 +100,7 @@ def audit_archives(archives: DataFrame, year: int) -> DataFrame:
 
 
 def judge_archives(archives: DataFrame, year: int) -> DataFrame:
-    """Per archive, whether a strict extract and transform would accept it as a delivery by itself."""
+    """Per archive, whether a strict extract and transform would accept it by itself."""
     unpacked = unpack_archives(archives, manifest(year)).settled()
     raw = {spec: unpacked.records(spec.file_name(year)) for spec in ENTITIES}
     extracted = unpacked.verdicts().groupBy("archive_id")
@@ -114,6 +114,8 @@ def judge_archives(archives: DataFrame, year: int) -> DataFrame:
             """CASE WHEN NOT loads THEN 'extract_failed'
                     WHEN violating_rows > 0 THEN 'transform_failed'
                     ELSE 'accepted' END AS status""",
-            *(f"if(loads, {n}, NULL) AS {n}" for n in ("raw_rows", "orphan_rows", "violating_rows")),
+            "if(loads, raw_rows, NULL) AS raw_rows",
+            "if(loads, orphan_rows, NULL) AS orphan_rows",
+            "if(loads, violating_rows, NULL) AS violating_rows",
         )
     )

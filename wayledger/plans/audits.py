@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayledger.functions.labels import fold
+from wayledger.functions.labels import fold, fold_or_empty, is_label
 from wayledger.functions.measures import as_total, or_zero, ratio
 from wayledger.functions.parsing import trimmed
-from wayledger.model import AGENCY, TRIP_ID, WITHHELD_NAME
+from wayledger.model import AGENCY, CANCELLED, TRIP_ID, WITHHELD_NAME
 from wayledger.operators.graphs import connected_components
 from wayledger.operators.intervals import overlapping_pairs
 from wayledger.operators.joins import lookup
 from wayledger.operators.ranking import order_statistics, with_rank, with_running_totals
 from wayledger.operators.similarity import near_pairs
 from wayledger.operators.summaries import FOLDED, labels
+from wayledger.plans.gold import trip_tallies
 from wayledger.session import settle
 
 TAX_NUMBER = "cpf_viajante"
@@ -20,8 +21,7 @@ TAX_NUMBER = "cpf_viajante"
 
 def zero_cost_long_trips(trips: DataFrame) -> DataFrame:
     """Trips recorded at no cost although they last longer than average, the longest first."""
-    dated = trips.select(TRIP_ID, AGENCY, "duracao_dias", "valor_total")
-    dated = settle(dated)
+    dated = settle(trips.select(TRIP_ID, AGENCY, "duracao_dias", "valor_total"))
     mean_days = F.lit(dated.agg(F.avg("duracao_dias")).first()[0]).cast("double")
     suspects = dated.where((F.col("valor_total") == 0) & (F.col("duracao_dias") > mean_days))
     ranks = with_rank(suspects, [F.desc("duracao_dias"), TRIP_ID], "rank_no")
@@ -42,7 +42,7 @@ def trip_cost_ranking(trips: DataFrame) -> DataFrame:
 
 
 def cost_outliers(trips: DataFrame, min_trips: int = 30, spreads: int = 3) -> DataFrame:
-    """Trips that cost more than ``spreads`` interquartile ranges above their agency's upper quartile.
+    """Trips more than ``spreads`` interquartile ranges above their agency's upper cost quartile.
 
     Agencies with fewer than ``min_trips`` trips are not judged.
     """
@@ -61,10 +61,9 @@ def cost_outliers(trips: DataFrame, min_trips: int = 30, spreads: int = 3) -> Da
 
 def trip_payment_gaps(trips: DataFrame, payments: DataFrame) -> DataFrame:
     """Per diems and ticket costs that a trip declares, where the payments for them differ."""
-    declared = trips.selectExpr(
-        TRIP_ID, "stack(2, 'diarias', valor_diarias, 'passagem', valor_passagens) AS (item, declared)"
-    )
-    paid = payments.groupBy(TRIP_ID, fold("nvl(tipo_pagamento, '')").alias("item")).agg(
+    amounts = "stack(2, 'diarias', valor_diarias, 'passagem', valor_passagens)"
+    declared = trips.selectExpr(TRIP_ID, f"{amounts} AS (item, declared)")
+    paid = payments.groupBy(TRIP_ID, fold_or_empty("tipo_pagamento").alias("item")).agg(
         F.sum("valor").alias("paid"), F.count("*").alias("payments")
     )
     items = declared.join(paid, [TRIP_ID, "item"], "left").select(
@@ -84,7 +83,7 @@ def repeated_payments(payments: DataFrame) -> DataFrame:
         .groupBy(
             TRIP_ID,
             fold("tipo_pagamento").alias("payment_type"),
-            fold("nvl(nome_ug_pagadora, '')").alias("paying_unit"),
+            fold_or_empty("nome_ug_pagadora").alias("paying_unit"),
             "valor",
         )
         .agg(F.count("*").alias("copies"))
@@ -93,9 +92,27 @@ def repeated_payments(payments: DataFrame) -> DataFrame:
     )
 
 
+def cancelled_trips_paid(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Cancelled trips for which more was paid than the trip records as refunded."""
+    return (
+        trips.where(is_label("situacao", CANCELLED))
+        .join(trip_tallies(payments), TRIP_ID)
+        .select(
+            TRIP_ID,
+            AGENCY,
+            F.col("payments").alias("qtd_pagamentos"),
+            F.col("paid").alias("total_pago"),
+            "valor_devolucao",
+            as_total(F.col("paid") - or_zero("valor_devolucao")).alias("outstanding"),
+        )
+        .where("outstanding > 0")
+    )
+
+
 def overlapping_trips(trips: DataFrame, min_days: int = 2) -> DataFrame:
-    """Pairs of one traveller's trips that share days. Ending one as the next starts is no overlap."""
-    periods = trips.select(fold("nome_viajante").alias("traveller"), TRIP_ID, "data_inicio", "data_fim")
+    """Pairs of one traveller's trips that share days; by default more than a day of change."""
+    traveller = fold("nome_viajante").alias("traveller")
+    periods = trips.select(traveller, TRIP_ID, "data_inicio", "data_fim")
     named = settle(periods).where(F.col("traveller") != WITHHELD_NAME)
     return overlapping_pairs(named, "traveller", TRIP_ID, "data_inicio", "data_fim", min_days)
 
@@ -107,8 +124,8 @@ def audit_sample(trips: DataFrame, one_in: int = 50, salt: str = "audit:") -> Da
     agency into 4,096 even urns. The urns are counted, and only those that reach into the sample
     are opened and ranked.
     """
-    lot = F.sha2(F.concat(F.lit(salt), TRIP_ID), 256)
-    lots = trips.select(TRIP_ID, AGENCY, "valor_total", fold(AGENCY).alias(FOLDED), lot.alias("lot"))
+    lot = F.sha2(F.concat(F.lit(salt), TRIP_ID), 256).alias("lot")
+    lots = trips.select(TRIP_ID, AGENCY, "valor_total", fold(AGENCY).alias(FOLDED), lot)
     lots = settle(lots).withColumn("urn", F.left("lot", F.lit(3)))
     agency = Window.partitionBy(FOLDED)
     size = F.sum("count").over(agency)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.functions.labels import fold, folded_place, is_label
+from wayledger.functions.labels import fold, fold_or_empty, folded_place, is_label
 from wayledger.functions.measures import TOTAL, as_total, exact_mean
 from wayledger.model import TRIP_ID, URGENT
 from wayledger.operators.graphs import cheapest_paths
@@ -31,11 +31,12 @@ def _route_end(end: str) -> Column:
 
 def route_fares(tickets: DataFrame) -> DataFrame:
     """The lowest, exact median and highest price per directed route and transport mode."""
-    priced = tickets.where(F.col(FARE) > 0).dropna(subset=["cidade_origem_ida", "cidade_destino_ida"])
+    placed = tickets.dropna(subset=["cidade_origem_ida", "cidade_destino_ida"])
+    priced = placed.where(F.col(FARE) > 0)
     route = {
         "origin": _route_end("origem"),
         "destination": _route_end("destino"),
-        "transport_mode": fold("nvl(meio_transporte, '')"),
+        "transport_mode": fold_or_empty("meio_transporte"),
     }
     positions = {
         "min_fare": lambda size: F.lit(1),

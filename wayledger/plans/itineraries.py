@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayledger.functions.labels import fold, folded_place, is_label, place_label
-from wayledger.functions.measures import or_zero, ratio
+from wayledger.functions.labels import fold, fold_or_empty, folded_place, is_label, place_label
+from wayledger.functions.measures import ratio
 from wayledger.functions.parsing import blank_to_null
 from wayledger.model import AGENCY, INVALID_LABEL, TRIP_ID
 from wayledger.operators.graphs import page_rank
@@ -34,7 +34,7 @@ def _block() -> Column:
 
 
 def legs_per_trip(legs: DataFrame) -> DataFrame:
-    """Arriving legs per trip for each state: near 1 for a final destination, more for a stopover."""
+    """Arriving legs per trip per state: near 1 for a final destination, more for a stopover."""
     return state_traffic(legs).withColumn("legs_per_trip", ratio("qtd_trechos", "qtd_viagens"))
 
 
@@ -71,7 +71,8 @@ def itinerary_breaks(legs: DataFrame) -> DataFrame:
     numbered = _with_places(legs.where(F.isnotnull(SEQUENCE)))
     before = [SEQUENCE, "destination", "destino_data"]
     # Most legs repeat the place letter for letter, and are settled without folding it.
-    moved = F.expr("origin != previous.destination") & (fold("origin") != fold("previous.destination"))
+    respelled = F.expr("origin != previous.destination")
+    moved = respelled & (fold("origin") != fold("previous.destination"))
     return (
         with_previous(numbered, TRIP_ID, [SEQUENCE], _block(), before)
         .where("previous IS NOT NULL")
@@ -121,9 +122,9 @@ def split_destinations(trips: DataFrame, legs: DataFrame) -> DataFrame:
         blank_to_null(ending).alias("state_or_country"),
     )
     # Silver has no empty city, so a stated entry without one matches nothing.
-    stated = stated.withColumn("town", fold("nvl(city, '')"))
+    stated = stated.withColumn("town", fold_or_empty("city"))
     visited = legs.where("destino_cidade IS NOT NULL").select(
-        TRIP_ID, fold("nvl(destino_cidade, '')").alias("town"), F.lit(True).alias("visited")
+        TRIP_ID, fold_or_empty("destino_cidade").alias("town"), F.lit(True).alias("visited")
     )
     return stated.join(visited.distinct(), [TRIP_ID, "town"], "left").select(
         TRIP_ID, "item_no", "city", "state_or_country", F.isnotnull("visited").alias("reached")
@@ -134,7 +135,7 @@ def tickets_without_leg(tickets: DataFrame, legs: DataFrame) -> DataFrame:
     """Tickets for a pair of cities between which their trip has no leg, in that direction."""
 
     def cities(origin: str, destination: str) -> dict[str, Column]:
-        return {"origin": fold(f"nvl({origin}, '')"), "destination": fold(f"nvl({destination}, '')")}
+        return {"origin": fold_or_empty(origin), "destination": fold_or_empty(destination)}
 
     route = [TRIP_ID, "origin", "destination"]
     travelled = legs.withColumns(cities("origem_cidade", "destino_cidade"))
@@ -143,9 +144,8 @@ def tickets_without_leg(tickets: DataFrame, legs: DataFrame) -> DataFrame:
     outbound = ["cidade_origem_ida", "cidade_destino_ida"]
     bought = tickets.dropna(subset=outbound).withColumns(cities(*outbound))
     unmatched = lookup(bought, travelled, route, "left_anti")
-    return lookup(unmatched, leg_counts, [TRIP_ID], "left").select(
-        TRIP_ID, *outbound, "data_emissao", "valor_passagem", or_zero("trip_legs").alias("trip_legs")
-    )
+    counted = lookup(unmatched, leg_counts, [TRIP_ID], "left").fillna(0, ["trip_legs"])
+    return counted.select(TRIP_ID, *outbound, "data_emissao", "valor_passagem", "trip_legs")
 
 
 def place_hub_rank(legs: DataFrame, iterations: int = 20) -> DataFrame:

@@ -12,7 +12,7 @@ from wayledger.model import AGENCY, CHILDREN, ENTITIES, INVALID_LABEL, LEGS, TRI
 from wayledger.operators import constraints
 from wayledger.operators.cleaning import typed_keys
 from wayledger.operators.joins import union_all, with_match
-from wayledger.plans.silver import trip_id_verdicts
+from wayledger.plans.silver import LazySilver, trip_id_verdicts
 from wayledger.sources.dataset import Tables
 from wayledger.specs import Kind, TableSpec
 
@@ -74,6 +74,23 @@ def orphans(raw: Tables) -> DataFrame:
     )
 
 
+def orphan_repairs(raw: Tables) -> DataFrame:
+    """Unknown trip ids that name exactly one Silver trip once lost zeros and padding are ignored.
+
+    A spreadsheet drops leading zeros and an export appends tabs. Nothing is repaired here; the list
+    tells the source which trip each such id most likely means.
+    """
+    bare_id = F.regexp_replace(TRIP_ID, r"^[0\s\h]+|[\s\h]+\z", "").alias("bare_id")
+    meant = (
+        LazySilver(raw)
+        .trip_ids.groupBy(bare_id)
+        .agg(F.min(TRIP_ID).alias("meant_id"), F.count("*").alias("trips"))
+        .where("trips = 1 AND bare_id != ''")
+    )
+    unknown = orphans(raw).where("reason = 'unknown_trip'").select("*", bare_id)
+    return unknown.join(meant, "bare_id").select("table_name", TRIP_ID, "meant_id", "row_count")
+
+
 def required_fields(raw: Tables) -> DataFrame:
     """Per required column, the nulls that break the rule and the empty texts that slip past it."""
 

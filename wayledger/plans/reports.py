@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from wayledger.functions.display import currency, in_millions, short_label, short_name
 from wayledger.functions.labels import folded_place, place_label
 from wayledger.functions.measures import as_total, or_zero
-from wayledger.model import AGENCY, TRIP_ID
+from wayledger.model import AGENCY, PAYMENTS, TRIP_ID
 from wayledger.operators.joins import lookup
-from wayledger.operators.ranking import ranked
+from wayledger.operators.ranking import ranked, with_rank
 from wayledger.plans.gold import trip_tallies
+from wayledger.session import settle
 
 
 def trip_report_rows(trips: DataFrame) -> DataFrame:
@@ -53,6 +54,18 @@ def legs_with_trip_cost(trips: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
+def numbered_payments(payments: DataFrame) -> DataFrame:
+    """All payments with an ``id_pagamento`` from 1 without gaps, which every run gives them again.
+
+    The ids in Silver are merely distinct. These cost a sort, and suit an export or a citation.
+    """
+    columns = [field.name for field in PAYMENTS.kept_fields]
+    # Identical payments may swap numbers unnoticed, so any tie-break can split a pile of them.
+    distinct = settle(payments.select(*columns, F.monotonically_increasing_id().alias("copy")))
+    numbered = with_rank(distinct, [*columns, "copy"], PAYMENTS.row_id)
+    return numbered.select(*PAYMENTS.silver_schema.names)
+
+
 def trip_facts(
     trips: DataFrame, payments: DataFrame, tickets: DataFrame, legs: DataFrame
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayledger.functions.labels import UNKNOWN, fold, month_label
+from wayledger.functions.labels import UNKNOWN, fold, fold_or_empty, month_label
 from wayledger.functions.measures import as_total, exact_mean, or_zero, ratio
 from wayledger.model import AGENCY, TRIP_ID, WITHHELD_NAME
 from wayledger.operators.ranking import rank_in_summary, top, top_per_group
@@ -52,8 +52,8 @@ def payer_spend_rollup(payments: DataFrame) -> DataFrame:
     """Payments, distinct trips and amounts per paying unit, per paying agency and in total."""
     named = payments.withColumns(
         {
-            "payer": fold("nvl(nome_orgao_pagador, '')"),
-            "paying_unit": fold("nvl(nome_ug_pagadora, '')"),
+            "payer": fold_or_empty("nome_orgao_pagador"),
+            "paying_unit": fold_or_empty("nome_ug_pagadora"),
         }
     )
     groups = named.rollup("payer", "paying_unit").agg(
@@ -61,7 +61,7 @@ def payer_spend_rollup(payments: DataFrame) -> DataFrame:
         F.count_distinct(TRIP_ID).alias("qtd_viagens"),
         as_total(F.sum("valor")).alias("total_pago"),
     )
-    grain = "CASE WHEN payer IS NULL THEN 'total' WHEN paying_unit IS NULL THEN 'payer' ELSE 'unit' END"
+    grain = "if(payer IS NULL, 'total', if(paying_unit IS NULL, 'payer', 'unit'))"
     return groups.selectExpr(f"{grain} AS grain", "*")
 
 
@@ -170,7 +170,8 @@ def top_travellers_per_agency(trips: DataFrame, k: int = 10) -> DataFrame:
     spelled = trips.groupBy(AGENCY, "nome_viajante").agg(
         F.count("*").alias("trips"), F.sum("valor_total").alias("cost")
     )
-    spelled = settle(spelled.withColumns({FOLDED: fold(AGENCY), "traveller": fold("nome_viajante")}))
+    names = {FOLDED: fold(AGENCY), "traveller": fold("nome_viajante")}
+    spelled = settle(spelled.withColumns(names))
     travellers = (
         spelled.where(F.col("traveller") != WITHHELD_NAME)
         .groupBy(FOLDED, "traveller")

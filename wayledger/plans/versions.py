@@ -21,13 +21,14 @@ def version_history(trips: DataFrame, feed: DataFrame) -> DataFrame:
     """Each state of every trip's tracked values, with the period in which it held.
 
     The first version is the trip's row in ``trips``, if it has one. A valid feed record that
-    changes none of the tracked values, as a copy never does, starts no new version. Only trips that
+    changes none of the tracked values, such as a copy, starts no new version. Only trips that
     the feed mentions are sorted, and one with very many records is spread over several tasks.
     """
-    records = settle(valid_rows(feed, TRIPS, VERSION).select(TRIP_ID, *TRACKED, *VERSION).distinct())
+    records = settle(valid_rows(feed, TRIPS, VERSION).select(TRIP_ID, *TRACKED, *VERSION))
     trips = settle(trips.select(TRIP_ID, *TRACKED))
     mentioned = records.select(TRIP_ID).distinct()
-    candidates = records.unionByName(trips.join(mentioned, TRIP_ID, "left_semi"), True)
+    originals = trips.join(mentioned, TRIP_ID, "left_semi")
+    candidates = records.unionByName(originals, allowMissingColumns=True)
 
     ordered = cut_into_ranges(candidates, [TRIP_ID], VERSION)
     compared = with_previous(ordered, TRIP_ID, VERSION, F.col(RANGE), TRACKED)

@@ -34,6 +34,12 @@ def repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_payments(lazy_silver(spark, data_dir).payments)
 
 
+def cancelled_trips_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled trips whose payments have not been refunded in full."""
+    silver = lazy_silver(spark, data_dir)
+    return audits.cancelled_trips_paid(silver.trips, silver.with_orphans(PAYMENTS))
+
+
 def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travellers booked on two trips at once."""
     return audits.overlapping_trips(lazy_silver(spark, data_dir).trips)

@@ -18,6 +18,11 @@ def parse_date_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conversions(Dataset(spark, data_dir), Kind.DATE, "parsed_date")
 
 
+def parse_sequence_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct leg sequence text in Raw with its number, or as blank or bad."""
+    return quality.conversions(Dataset(spark, data_dir), Kind.INTEGER, "number")
+
+
 def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of the labels that reports group by, mapped to its label."""
     silver = lazy_silver(spark, data_dir)
@@ -39,6 +44,11 @@ def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphans(Dataset(spark, data_dir))
 
 
+def orphan_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown trip ids that only lost their zeros or gained padding, with the trip they mean."""
+    return quality.orphan_repairs(Dataset(spark, data_dir))
+
+
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and empty texts in the six required columns."""
     return quality.required_fields(Dataset(spark, data_dir))

@@ -82,6 +82,11 @@ def legs_with_trip_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.legs_with_trip_cost(silver.trips, silver.with_orphans(LEGS))
 
 
+def numbered_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver payments with gapless ids that are the same in every run."""
+    return reports.numbered_payments(lazy_silver(spark, data_dir).payments)
+
+
 def trip_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one wide row per trip that sums up its payments, tickets and legs."""
     silver = lazy_silver(spark, data_dir)

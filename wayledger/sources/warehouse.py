@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from wayledger.session import shared_folder
 
 _DYNAMIC_OVERWRITE = "partitionOverwriteMode"
+_SUCCESSOR = "__next"
 
 
 def _identifier(name: str) -> str:
@@ -54,6 +55,7 @@ class Warehouse:
         placed = f" LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}{placed}")
         self.folder = unquote(spark.catalog.getDatabase(database).locationUri).rstrip("/")
+        self._finish_interrupted_swaps()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -146,11 +148,11 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(draft.folder)}")
                 self.spark.catalog.refreshTable(table)
             else:
-                successor = f"{draft.table}__next"
+                successor = draft.table + _SUCCESSOR
                 self.drop(successor)
                 self._create(successor, draft.schema, draft.partition_by, draft.folder)
                 self.drop(draft.table)
-                self.spark.sql(f"ALTER TABLE {self.qualified(successor)} RENAME TO {table}")
+                self._rename(successor, draft.table)
 
     def ensure(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create the table unless it exists. One with another layout must be empty to give way."""
@@ -185,6 +187,16 @@ class Warehouse:
         if listed := ", ".join(f"PARTITION ({column} = {_literal(value)})" for value in values):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {listed}")
 
+    def _rename(self, name: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
+
+    def _finish_interrupted_swaps(self) -> None:
+        """A change of layout drops a table and renames its successor; a job may stop in between."""
+        pending = f"SHOW TABLES IN {_identifier(self.database)} LIKE '*{_SUCCESSOR}'"
+        for successor in (row.tableName for row in self.spark.sql(pending).collect()):
+            if not self.has(name := successor.removesuffix(_SUCCESSOR)):
+                self._rename(successor, name)
+
     def _insert(self, name: str, rows: DataFrame, overwrite: bool) -> None:
         rows.selectExpr(*self.table(name).columns).write.insertInto(self.qualified(name), overwrite)
         # Streaming batches write through a session of their own, unnoticed by this one.

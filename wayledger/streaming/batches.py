@@ -4,13 +4,13 @@ Spark replays a batch that was cut short under the same batch id. Every sink her
 that a replay repeats without effect: it overwrites that batch's partition, or upserts by key.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from wayledger.session import side_by_side
 from wayledger.sources.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
@@ -71,3 +71,9 @@ class BatchTable:
     def rows(self) -> DataFrame:
         """The rows of all batches, with their ``batch_id``."""
         return self._warehouse.table(self._name)
+
+
+def write_all(parts: Mapping[BatchTable, DataFrame], batch_id: int) -> None:
+    """Write a batch's contributions to several tables at once."""
+    spark = next(iter(parts.values())).sparkSession
+    side_by_side(spark, lambda table: table.write(parts[table], batch_id), parts)

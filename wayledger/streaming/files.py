@@ -7,11 +7,10 @@ from pyspark.sql.types import StructType
 
 from wayledger.jobs.history import stored_row_counts
 from wayledger.model import DEFAULT_YEAR, ENTITIES
-from wayledger.session import side_by_side
 from wayledger.sources.deliveries import manifest, raw_table_of, unpack_files
 from wayledger.sources.unpacking import OK
 from wayledger.sources.warehouse import Warehouse
-from wayledger.streaming.batches import BatchTable, start
+from wayledger.streaming.batches import BatchTable, start, write_all
 
 FILE_LEDGER = "file_ledger"
 
@@ -47,9 +46,7 @@ def append_files(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         unpacked = unpack_files(batch, manifest(year)).settled()
         entries = batch.join(unpacked.verdicts(), "file_id", "left").withColumns(outcome)
-        side_by_side(
-            warehouse.spark, lambda name: tables[name].write(unpacked.records(name), batch_id), tables
-        )
+        write_all({table: unpacked.records(name) for name, table in tables.items()}, batch_id)
         ledger.write(entries, batch_id)
 
     return start(warehouse, FILE_LEDGER, files, write_batch, every)

@@ -17,10 +17,10 @@ from wayledger.operators import constraints
 from wayledger.operators.cleaning import VERDICT_COLUMNS, classify, valid_rows
 from wayledger.plans import gold
 from wayledger.plans.versions import RECORD_ID, VERSION
-from wayledger.session import settle, side_by_side
+from wayledger.session import settle
 from wayledger.sources.warehouse import Warehouse
 from wayledger.specs import Kind
-from wayledger.streaming.batches import BATCH_ID, BatchTable, start
+from wayledger.streaming.batches import BATCH_ID, BatchTable, start, write_all
 
 STREAMED_PAYMENTS = "silver_pagamento_stream"
 STREAM_QUARANTINE = "quarantine_pagamento_stream"
@@ -42,10 +42,8 @@ def append_silver_payments(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Joining per batch, not in the stream, lets adaptive execution split a hot trip.
         judged = settle(classify(batch, PAYMENTS, trips, keep=VERSION))
-        parts = {accepted: "reason IS NULL", rejected: "reason IS NOT NULL"}
-        side_by_side(
-            warehouse.spark, lambda table: table.write(judged.where(parts[table]), batch_id), parts
-        )
+        valid = F.isnull("reason")
+        write_all({accepted: judged.where(valid), rejected: judged.where(~valid)}, batch_id)
 
     return start(warehouse, STREAMED_PAYMENTS, feed.dropDuplicates([RECORD_ID]), write_batch, every)
 
@@ -70,11 +68,8 @@ def maintain_gold(
             .join(paid_before, TRIP_ID, "left")
             .withColumn("paid_trips", F.isnull(BATCH_ID).cast("long"))
         )
-        parts = {
-            paid_trips: per_trip.where("paid_trips = 1"),
-            tallies: gold.agency_tallies(trips, per_trip),
-        }
-        side_by_side(warehouse.spark, lambda table: table.write(parts[table], batch_id), parts)
+        newly_paid = per_trip.where("paid_trips = 1")
+        write_all({paid_trips: newly_paid, tallies: gold.agency_tallies(trips, per_trip)}, batch_id)
         warehouse.replace(gold.GOLD_TABLE, gold.spend_from_tallies(tallies.rows()))
 
     amounts = valid_rows(payments, PAYMENTS).select(TRIP_ID, "valor")
