@@ -6,7 +6,17 @@ Everything here is made up for the tests, the deliberately corrupted values and
 import random
 import zipfile
 
-from tests.support import archive, csv_bytes, delivery, leg, monthly_file, payment, record, trip, zip_bytes
+from tests.support import (
+    archive,
+    csv_bytes,
+    delivery,
+    leg,
+    monthly_file,
+    payment,
+    record,
+    trip,
+    zip_bytes,
+)
 from wayledger.model import CHILDREN, LEGS, PAYMENTS, TRIPS
 from wayledger.specs import Kind
 
@@ -19,16 +29,17 @@ _GOOD = {
     + ["29/02/2024", "31/12/2024", "15/06/2025", "18/03/2025"],
 }
 _BAD = {
-    Kind.AMOUNT: ["R$ 5", "1,2,3", "NA", ".", "-", "1e3", "5\n", "٥", "99999999,995", "-0,005", "-7"],
+    Kind.AMOUNT: ["R$ 5", "1,2,3", "NA", ".", "-", "1e3", "5\n", "٥", "99999999,995"]
+    + ["-0,005", "-7"],
     Kind.DATE: ["31/02/2025", "29/02/2100", "00/00/0000", "01/03/25", "2025-03-01", "1/1/0999"],
     Kind.INTEGER: ["-1", "+1", "1.5", "2147483648", "1º", "1\t"],
 }
 _LABELS = {
-    "orgao": ["Órgão B", "ORGAO B", "orgao b", "Órgão B", "Órgão  B", "Łódź", "🚆" * 50, ""],
-    "cidade": ["São Paulo", "SAO PAULO", "Brasília", "Brasília", "A/B", "A", "Itu\t", "Итý"],
-    "uf": ["SP", "sp", "DF", "B/SP", "SP "],
+    "orgao": ["Órgão B", "ORGAO B", "orgao b", "O\u0301rgão B", "Órgão  B", "Łódź", "🚆" * 50, ""],
+    "cidade": ["São Paulo", "SAO PAULO", "Brasília", "Brasi\u0301lia", "A/B", "A", "Itu\t", "Итý"],
+    "uf": ["SP", "sp", "DF", "B/SP", "SP\u00a0"],
     "tipo": ["DIÁRIAS", "diarias", "PASSAGEM", " Passagem ", "Restituição"],
-    "meio": ["Aéreo", "AEREO", "Inválido", " INVALIDO", "Inválido", "Fluvial"],
+    "meio": ["Aéreo", "AEREO", "Inválido", " INVALIDO", "Inva\u0301lido", "Fluvial"],
     "urgente": ["SIM", "sím", "NÃO"],
     "cpf": ["***.111.111-**", "***.222.222-**"],
     "viajante": ["Ana Lis", "ANA LIS", "Ana Liz", "Ana Luz", "Anna Luzia", "NOME SOB RESERVA", "Ç"],
@@ -131,6 +142,7 @@ def tables(seed=11):
         made[spec.raw_table] = rows + chance.sample(rows, 80)
     for row in made[LEGS.raw_table]:
         if row["id_viagem"] == HOT_TRIP:
-            row["sequencia_trecho"] = str(4096 * chance.randint(1, 8) ** 2 + chance.randint(-90, 90))
+            far_apart = 4096 * chance.randint(1, 8) ** 2
+            row["sequencia_trecho"] = str(far_apart + chance.randint(-90, 90))
     made.update({spec.feed_table: _feed(chance, spec) for spec in (TRIPS, PAYMENTS)})
     return {**made, "zip_archives": _archives(), "monthly_files": _monthly_files(chance)}

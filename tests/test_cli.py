@@ -28,7 +28,8 @@ def test_stage_by_stage_from_a_zip_to_sql(run, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("command", "named"), [("refresh-strict", "duplicate_key"), ("refresh-gated", "discard_rate of")]
+    ("command", "named"),
+    [("refresh-strict", "duplicate_key"), ("refresh-gated", "discard_rate of")],
 )
 def test_a_refused_refresh_fails_and_says_why(run, dataset, command, named):
     status, printed = run(command, "--data", dataset(raw_viagem=[trip("1"), trip("1")]).folder)

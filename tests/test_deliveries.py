@@ -10,7 +10,19 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tests import brute_force
-from tests.support import archive, assert_same_rows, bag, delivery, leg, payment, read_rows, sql_rows, trip, write_dataset, zip_bytes
+from tests.support import (
+    archive,
+    assert_same_rows,
+    bag,
+    delivery,
+    leg,
+    payment,
+    read_rows,
+    sql_rows,
+    trip,
+    write_dataset,
+    zip_bytes,
+)
 from wayledger.jobs import extract
 from wayledger.model import ENTITIES, TRIPS
 from wayledger.plans import acceptance
@@ -35,7 +47,8 @@ def test_any_text_is_split_like_the_brute_force_reader(text):
 def test_a_corrupted_archive_gives_its_true_records_or_none(position, change):
     content = bytearray(zip_bytes([("m.csv", b"header\n1;a\n2;b\n")]))
     content[position % len(content)] ^= change
-    verdict, records = unpacking.read_archive(bytes(content), {"m.csv": 2}, unpacking.Dialect())["m.csv"]
+    readings = unpacking.read_archive(bytes(content), {"m.csv": 2}, unpacking.Dialect())
+    verdict, records = readings["m.csv"]
     assert list(records) == ([["1", "a"], ["2", "b"]] if verdict.status == "ok" else [])
 
 
@@ -43,8 +56,9 @@ def test_a_corrupted_archive_gives_its_true_records_or_none(position, change):
 def test_members_are_found_by_exact_name_and_long_ones_are_read_whole(spark, dataset):
     count = 2 * unpacking.RECORDS_IN_MEMORY + 1
     long_text = b"h\n" + b"".join(b"%d\n" % number for number in range(count))
+    long_field = b"h\nlast;" + b"x" * 200_000
     members = [
-        [("m.csv", b"h\nfirst"), ("copy/m.csv", b"h\ncopy"), ("m.csv", b"h\nlast;" + b"x" * 200_000)],
+        [("m.csv", b"h\nfirst"), ("copy/m.csv", b"h\ncopy"), ("m.csv", long_field)],
         [("m.csv", long_text)],
         [("m.csv", long_text + b"one;too;many")],
     ]
@@ -58,7 +72,9 @@ def test_members_are_found_by_exact_name_and_long_ones_are_read_whole(spark, dat
 def members(messy_dir):
     """Per archive and member name, its status and records by brute force."""
     return {
-        row["archive_id"]: {n: brute_force.member(row["file_bytes"], n, w) for n, w in WIDTHS.items()}
+        row["archive_id"]: {
+            name: brute_force.member(row["file_bytes"], name, WIDTHS[name]) for name in WIDTHS
+        }
         for row in read_rows(messy_dir, "zip_archives")
     }
 
@@ -78,8 +94,8 @@ def loads(readings):
 
 
 def pooled(members, name):
-    sound = filter(loads, members.values())
-    return [row for readings in sound for row in brute_force.padded(readings[name][1], WIDTHS[name])]
+    records = [row for readings in filter(loads, members.values()) for row in readings[name][1]]
+    return brute_force.padded(records, WIDTHS[name])
 
 
 def test_read_trip_files(spark, messy_dir, files):
@@ -103,7 +119,9 @@ def test_read_archived_trips(spark, messy_dir, members):
 
 def test_audit_archives(spark, messy_dir, members):
     def counts(records, width):
-        return (None, None) if records is None else (len(records), sum(len(r) < width for r in records))
+        if records is None:
+            return None, None
+        return len(records), sum(len(record) < width for record in records)
 
     expected = [
         (archive_id, name, status, *counts(records, WIDTHS[name]), loads(readings))
@@ -125,10 +143,10 @@ def test_extract_archives_to_raw(spark, messy_dir, members):
 
 
 def test_archives_to_gold(spark, messy_dir, members, tmp_path):
-    raw = {
-        spec.raw_table: [dict(zip(spec.raw_columns, r)) for r in pooled(members, spec.file_name(2025))]
-        for spec in ENTITIES
-    }
+    def raw_rows(spec):
+        return [dict(zip(spec.raw_columns, row)) for row in pooled(members, spec.file_name(2025))]
+
+    raw = {spec.raw_table: raw_rows(spec) for spec in ENTITIES}
     expected = sql_rows(write_dataset(tmp_path, **raw), "gold_agency_spend")
     assert_same_rows(layers.archives_to_gold(spark, messy_dir), expected)
 
@@ -185,7 +203,8 @@ def test_extracting_a_folder_again_replaces_raw_and_reports_failures(spark, ware
 
 
 def test_the_native_scan_keeps_text_as_it_is(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('x\n"a;""b""\nç\\";NA;007\n\n  \nshort\n; ;\n'.encode("latin-1"))
+    text = 'x\n"a;""b""\nç\\";NA;007\n\n  \nshort\n; ;\n'
+    (tmp_path / "a.csv").write_bytes(text.encode("latin-1"))
     found = deliveries.read_csv(spark, str(tmp_path), ["a", "b", "c"])
     assert_same_rows(found, [('a;"b"\nç\\', "NA", "007"), ("short", "", ""), ("", " ", "")])
 

@@ -30,9 +30,9 @@ def short_texts(alphabet, longest):
 
 
 def test_only_spaces_are_trimmed(spark):
-    texts = [" a ", "\ta ", "  ", None]
-    assert apply(spark, parsing.trimmed, texts) == ["a", "\ta ", "", None]
-    assert apply(spark, parsing.blank_to_null, texts) == ["a", "\ta ", None, None]
+    texts = [" a ", "\ta\u00a0", "  ", None]
+    assert apply(spark, parsing.trimmed, texts) == ["a", "\ta\u00a0", "", None]
+    assert apply(spark, parsing.blank_to_null, texts) == ["a", "\ta\u00a0", None, None]
 
 
 def test_amount_examples(spark):
@@ -68,18 +68,29 @@ def test_a_day_that_the_session_time_zone_skipped(spark, request):
 
 def test_unsigned_integers(spark):
     near_limit = [2**31 - 1 + step * 10**place for place in range(11) for step in (-1, 0, 1)]
-    texts = short_texts("07-+. \t", 4) + [f"{zeros}{n}" for n in near_limit for zeros in ("", "000")]
+    texts = short_texts("07-+. \t", 4)
+    texts += [f"{zeros}{n}" for n in near_limit for zeros in ("", "000")]
     assert_agrees(spark, parsing.unsigned_int, brute_force.unsigned, texts)
 
 
 def test_folding_latin_greek_and_cyrillic(spark):
     letters = [chr(code) for code in [*range(0x500), *range(0x1E00, 0x2000)]]
-    texts = [*letters, "São", "São", "AÇÃO nº 1\t", "ΟΔΌΣ", "İß", "🚆 Ł", "", "が"]
+    texts = [*letters, "São", "Sa\u0303o", "AÇÃO nº\u00a01\t", "ΟΔΌΣ", "İß", "🚆 Ł", "", "が"]
     assert_agrees(spark, labels.fold, brute_force.fold, texts)
     folded = [brute_force.fold(text) for text in texts]
     assert apply(spark, labels.fold, folded) == folded
 
 
+def test_matching_a_label_agrees_with_folding(spark):
+    texts = ["Inválido", "ÍNVALIDO", "\u0301inva\u0301lido\u0327", "invalido\n", "invalidos", ""]
+    texts += [f"{letter}nvalido" for letter in map(chr, range(0x2200))]
+
+    def model(text):
+        return brute_force.fold(text) == "invalido"
+
+    assert_agrees(spark, lambda text: labels.is_label(text, "invalido"), model, texts)
+
+
 def test_a_place_needs_both_halves(spark):
     rows = spark.sql("VALUES ('Itú', 'SP'), ('Lisboa', NULL), (NULL, 'SP') AS places(city, state)")
     places = rows.select(labels.place_label("city", "state"), labels.folded_place("city", "state"))

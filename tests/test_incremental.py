@@ -5,9 +5,18 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_same_rows, bag, csv_bytes, monthly_file, payment, record, stop_at, trip
+from tests.support import (
+    assert_same_rows,
+    bag,
+    csv_bytes,
+    monthly_file,
+    payment,
+    record,
+    stop_at,
+    trip,
+)
 from wayledger.jobs import feeds, gold, history, refresh
-from wayledger.model import PAYMENTS, TRIPS
+from wayledger.model import AGENCY, PAYMENTS, TRIPS
 from wayledger.plans.gold import GOLD_TABLE, GOLD_VIEW
 
 
@@ -27,7 +36,8 @@ def test_discarding_removes_old_months_and_leaves_the_files_of_the_others(wareho
     kept = files_of(warehouse, "raw_pagamento", "ref_month != '2025-02'")
     for _ in range(2):
         history.discard_months_before(warehouse, "2025-03")
-    expected = [{**payment("2 "), "ref_month": "2025-03"}, {**payment(None), "ref_month": "unknown"}]
+    months = {"2 ": "2025-03", None: "unknown"}
+    expected = [{**payment(trip_id), "ref_month": month} for trip_id, month in months.items()]
     assert_same_rows(warehouse.table("raw_pagamento"), expected)
     assert files_of(warehouse, "raw_pagamento", "true") == kept
     assert old and not any(path.exists() for path in old)
@@ -85,7 +95,7 @@ def test_merges_ignore_late_records_and_rewrite_only_touched_blocks(warehouse, d
     for batch in (second, second):
         feeds.merge_trip_feed(warehouse, batch.table("feed_viagem"))
 
-    merged = warehouse.table("silver_viagem").select("id_viagem", "nome_orgao_superior", "record_id")
+    merged = warehouse.table("silver_viagem").select("id_viagem", AGENCY, "record_id")
     assert_same_rows(merged, [(old, "A", None), (recent, "B", 1), (new, "C", 3)])
     assert files_of(warehouse, "silver_viagem", f"id_viagem = '{old}'") == untouched
     quarantined = warehouse.table("quarantine_feed_viagem").select("record_id", "reason")
@@ -97,7 +107,7 @@ def test_merges_ignore_late_records_and_rewrite_only_touched_blocks(warehouse, d
 
 def test_gold_updates_match_a_rebuild_however_often_they_stop(warehouse, dataset, monkeypatch):
     data = dataset(
-        raw_viagem=[trip("1", "Leaves"), trip("2", "STAYS"), trip("3", "Stays"), trip("4", "Quiet")],
+        raw_viagem=list(map(trip, "1234", ["Leaves", "STAYS", "Stays", "Quiet"])),
         raw_pagamento=[payment("1"), payment("2", "2"), payment("3", "4"), payment("4", "")],
         feed_viagem=[record(1, 0, trip("1", "New")), record(2, 0, trip("2", "stays"))],
         feed_pagamento=[record(1, 0, payment("1", "8")), record(2, 0, payment("9", "16"))],

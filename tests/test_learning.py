@@ -17,7 +17,8 @@ from wayledger.queries.wiring import lazy_silver
 
 
 def dated_trip(trip_id, cost, day="1/1/2025", agency="A", **values):
-    return trip(str(trip_id), agency, data_inicio=day, data_fim=day, valor_diarias=str(cost), **values)
+    values.update(data_inicio=day, data_fim=day, valor_diarias=str(cost))
+    return trip(str(trip_id), agency, **values)
 
 
 def test_modes_beat_the_commonest_mode_on_held_out_legs(spark, messy_dir):
@@ -40,9 +41,8 @@ def test_modes_beat_the_commonest_mode_on_held_out_legs(spark, messy_dir):
 
 def test_held_out_modes_do_not_leak_and_unseen_places_get_a_mode(dataset):
     held_out = leg("1", origem_data="1/6/2025", origem_uf="new", meio_transporte="Fluvial")
-    data = dataset(
-        raw_viagem=[trip("1")], raw_trecho=[leg("1", meio_transporte="Aéreo"), leg("1"), *[held_out] * 9]
-    )
+    legs = [leg("1", meio_transporte="Aéreo"), leg("1"), *[held_out] * 9]
+    data = dataset(raw_viagem=[trip("1")], raw_trecho=legs)
     found = transport_mode.suggested_modes(LazySilver(data).legs)
     assert bag(found, "usage", "predicted_mode") == {("test", "aereo"): 9, ("fill", "aereo"): 1}
 
@@ -76,8 +76,8 @@ def test_segments_explain_most_of_the_variance(spark, messy_dir):
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     labels = np.array([row.segment for row in found])
     assert set(labels) == set(range(5))
-    within = sum(((points[labels == n] - points[labels == n].mean(axis=0)) ** 2).sum() for n in range(5))
-    assert within <= 0.55 * (points**2).sum()
+    centres = np.array([points[labels == segment].mean(axis=0) for segment in range(5)])
+    assert ((points - centres[labels]) ** 2).sum() <= 0.55 * (points**2).sum()
     assert len({row[1:] for row in found}) == len({row[1:4] for row in found})
 
 

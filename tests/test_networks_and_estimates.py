@@ -64,7 +64,8 @@ def test_distinct_trip_estimates_are_within_five_percent(spark, messy_dir):
             for period in (month, "all"):
                 trips[brute_force.fold(leg["destino_uf"]), period].append(leg["id_viagem"])
     found = routes.approx_trips_per_state(spark, messy_dir).collect()
-    assert sorted(row[:3] for row in found) == sorted((*key, len(ids)) for key, ids in trips.items())
+    expected = [(*key, len(ids)) for key, ids in trips.items()]
+    assert sorted(row[:3] for row in found) == sorted(expected)
     for row in found:
         exact = len(set(trips[row[:2]]))
         assert abs(row.approx_trips - exact) <= max(2, 0.05 * exact)

@@ -29,7 +29,10 @@ def chance():
 def rows(chance):
     """Rows with a hot owner, a null owner and a hot value, sorted by owner, value and id."""
     owners = ["hot"] * 20 + [None] * 3 + [f"o{number}" for number in range(37)]
-    made = [(chance.choice(owners), chance.choice([0, chance.randint(-50, 50)]), n) for n in range(900)]
+    made = [
+        (chance.choice(owners), chance.choice([0, chance.randint(-50, 50)]), number)
+        for number in range(900)
+    ]
     return sorted([*made, ("alone", 1, -1)], key=lambda row: (row[0] or "", *row[1:]))
 
 
@@ -45,7 +48,8 @@ def test_running_totals_per_group(spark, rows):
     ]
     amounts = {"rank": F.lit(1), "running": F.col("value")}
     frame = spark.createDataFrame(rows[::-1], SCHEMA)
-    assert_same_rows(ranking.with_running_totals(frame, ["owner"], ["value", "id"], amounts), expected)
+    found = ranking.with_running_totals(frame, ["owner"], ["value", "id"], amounts)
+    assert_same_rows(found, expected)
 
 
 def test_global_rank_has_no_gaps_even_for_identical_rows(spark, rows):
@@ -56,7 +60,8 @@ def test_global_rank_has_no_gaps_even_for_identical_rows(spark, rows):
 
 def test_order_statistics(spark, rows):
     positions = {"first": lambda size: F.lit(1), "middle": lambda size: F.ceil(size / 2)}
-    found = ranking.order_statistics(spark.createDataFrame(rows, SCHEMA), ["owner"], "value", positions)
+    frame = spark.createDataFrame(rows, SCHEMA)
+    found = ranking.order_statistics(frame, ["owner"], "value", positions)
     expected = [(g[0][0], len(g), g[0][1], g[(len(g) - 1) // 2][1]) for g in by_owner(rows)]
     assert_same_rows(found, expected)
 
@@ -83,7 +88,8 @@ def test_overlapping_pairs(spark, chance, min_days):
         if a[0] and a[0] == b[0]
         if (days := (min(a[3], b[3]) - max(a[2], b[2])).days + 1) >= min_days
     ]
-    frame = spark.createDataFrame([*periods, ("a", -1, None, None)], "o string, k int, f date, l date")
+    undated = ("a", -1, None, None)
+    frame = spark.createDataFrame([*periods, undated], "o string, k int, f date, l date")
     assert_same_rows(overlapping_pairs(frame, "o", "k", "f", "l", min_days), expected)
 
 
@@ -91,7 +97,8 @@ def test_near_pairs_in_small_and_crowded_groups(spark, chance):
     def mistyped(text):
         for _ in range(chance.randint(0, 3)):
             at = chance.randint(0, len(text))
-            text = text[:at] + chance.choice(["", "a", "b", "🚆"]) + text[at + chance.randint(0, 1) :]
+            typed = chance.choice(["", "a", "b", "🚆"])
+            text = text[:at] + typed + text[at + chance.randint(0, 1) :]
         return text
 
     seeds = ["".join(chance.choices("abcd ", k=size)) for size in (1, 3, 4, 7, 11, 18)]
@@ -107,7 +114,8 @@ def test_near_pairs_in_small_and_crowded_groups(spark, chance):
         for low, high in combinations(group, 2)
         if brute_force.edit_distance(low, high) <= 2
     ]
-    assert_same_rows(near_pairs(spark.createDataFrame(texts, "g string, t string"), "g", "t"), expected)
+    frame = spark.createDataFrame(texts, "g string, t string")
+    assert_same_rows(near_pairs(frame, "g", "t"), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_loose_edges(spark, chance):
@@ -133,7 +141,8 @@ def test_cheapest_paths_prefer_long_cheap_chains_and_then_few_hops(spark):
     links = [(n, n + 1, 1) for n in range(13)] + [(0, 13, 99), (0, 3, 3), (13, 0, 1), (50, 0, 1)]
     frame = spark.createDataFrame(links, "source int, target int, price long")
     found = graphs.cheapest_paths(frame, spark.sql("SELECT 0 AS node"), "bigint")
-    assert_same_rows(found, [(node, *best) for node, best in brute_force.cheapest(links, 0).items()])
+    expected = [(node, *best) for node, best in brute_force.cheapest(links, 0).items()]
+    assert_same_rows(found, expected)
 
 
 def test_a_key_under_two_spellings_counts_once(spark):

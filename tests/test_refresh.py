@@ -68,7 +68,8 @@ def test_the_gate_passes_at_its_limit_and_refuses_above_it(warehouse, dataset):
     dated = {"data_inicio": "1/1/2025", "data_fim": "1/1/2025"}
     limits = Limits(discard_rate=0.5)
     half = dataset(raw_viagem=[trip("1", **dated), trip(None)])
-    assert bag(refresh.refresh_silver_gated(warehouse, half, limits), "gate_passed") == {(True,): 11}
+    checks = refresh.refresh_silver_gated(warehouse, half, limits)
+    assert bag(checks, "gate_passed") == {(True,): 11}
 
     more = dataset(raw_viagem=[trip("2", **dated), trip(None), trip(None)])
     with pytest.raises(refresh.RefreshRefused, match="discard_rate of silver_viagem") as refusal:

@@ -7,7 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import messy
-from tests.support import add_rows, assert_same_rows, csv_bytes, monthly_file, sql_rows, stop_at, trip, write_dataset
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    csv_bytes,
+    monthly_file,
+    sql_rows,
+    stop_at,
+    trip,
+    write_dataset,
+)
 from wayledger.model import TRIPS
 from wayledger.plans.gold import GOLD_TABLE
 from wayledger.plans.silver import LazySilver

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, read_rows, stop_at
 from wayledger.jobs import layers
 from wayledger.model import ENTITIES
 from wayledger.queries import ingest
@@ -55,6 +55,14 @@ def test_layouts_can_change_and_layers_can_still_be_recreated(spark, warehouse):
     assert warehouse.table("raw_viagem").isEmpty()
 
 
+def test_a_change_of_layout_that_stopped_is_finished_on_reopening(spark, warehouse, monkeypatch):
+    warehouse.replace("t", spark.range(1))
+    stop_at(monkeypatch, "_rename", "t__next")
+    with pytest.raises(InterruptedError):
+        warehouse.replace("t", warehouse.table("t").selectExpr("id", "'new' AS note"))
+    assert_same_rows(Warehouse(spark, warehouse.database).table("t"), [(0, "new")])
+
+
 def test_partitions_are_never_written_over_a_filled_table_without_them(spark, warehouse):
     rows = spark.sql("VALUES (1, 'a'), (2, 'b') AS t(n, part)")
     warehouse.replace("t", rows)

@@ -10,7 +10,8 @@ from wayledger.jobs.reports import run_report
 from wayledger.sources.dataset import SCHEMAS
 from wayledger.sources.warehouse import Warehouse
 
-TRIP_COLUMNS = "data_inicio data_fim valor_diarias valor_passagens valor_devolucao valor_outros_gastos"
+AMOUNTS = ["valor_diarias", "valor_passagens", "valor_devolucao", "valor_outros_gastos"]
+TRIP_COLUMNS = ["data_inicio", "data_fim", *AMOUNTS]
 TRIPS = [
     (" 001 ", "Ministério A", "01/03/2025", "01/03/2025", "1.272,97", "500,00", "72,97", ""),
     ("002", "MINISTERIO A", "28/02/2024", "01/03/2024", "100,00", "", "", "0,50"),
@@ -46,7 +47,7 @@ LEGS = [
 def loaded(spark):
     """The warehouse after two whole runs, which must leave what one run leaves."""
     members = delivery(
-        raw_viagem=[trip(*row[:2], **dict(zip(TRIP_COLUMNS.split(), row[2:]))) for row in TRIPS],
+        raw_viagem=[trip(*row[:2], **dict(zip(TRIP_COLUMNS, row[2:]))) for row in TRIPS],
         raw_pagamento=PAYMENTS,
         raw_passagem=TICKETS,
         raw_trecho=[
@@ -116,7 +117,10 @@ def test_modes_and_states(loaded):
 
 
 def test_agencies_by_amount_paid(loaded):
-    expected = [(1, "MINISTERIO A", 2, 4, D("1872.97"), D("624.323333")), (2, "Órgão B", 1, 1, 0, 0)]
+    expected = [
+        (1, "MINISTERIO A", 2, 4, D("1872.97"), D("624.323333")),
+        (2, "Órgão B", 1, 1, 0, 0),
+    ]
     assert_same_rows(run_report(loaded, "top_agencies_by_paid"), expected)
     unpaid = run_report(loaded, "authorized_vs_paid").select("orgao", "unpaid_trips")
     assert_same_rows(unpaid, [("MINISTERIO A", 0), ("Órgão B", 1), ("", 1)])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.parsing import trimmed
 from wayledger.model import LEGS, PAYMENTS, TICKETS, TRIP_ID, TRIPS
-from wayledger.operators.cleaning import classify, clean
+from wayledger.operators.cleaning import clean
 from wayledger.operators.constraints import obeys_row_rules
 from wayledger.sources.dataset import Tables
 from wayledger.specs import TableSpec
