@@ -4,6 +4,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
@@ -116,7 +117,7 @@ def test_gold_updates_match_a_rebuild_however_often_they_stop(warehouse, dataset
     gold.build_gold(warehouse)
 
     def update():
-        feeds.update_gold(warehouse, data.table("feed_viagem"), data.table("feed_pagamento"))
+        gold.update_gold(warehouse, data.table("feed_viagem"), data.table("feed_pagamento"))
 
     for method, table in [("append", "silver_pagamento"), ("replace", GOLD_TABLE)]:
         stop_at(monkeypatch, method, table)
@@ -126,3 +127,20 @@ def test_gold_updates_match_a_rebuild_however_often_they_stop(warehouse, dataset
     expected = [("New", 1, 2, 9, 4.5), ("Stays", 2, 2, 6, 3), ("Quiet", 1, 1, None, None)]
     assert_same_rows(warehouse.table(GOLD_TABLE), expected)
     assert_same_rows(warehouse.table(GOLD_VIEW), expected)
+
+
+def test_later_updates_build_on_stored_tallies_until_silver_is_changed(warehouse, dataset):
+    data = dataset(raw_viagem=[trip("1"), trip("2")], raw_pagamento=[payment("1")])
+    refresh.refresh_silver(warehouse, data, [PAYMENTS])
+
+    def total_after(record_id):
+        feed = dataset(feed_pagamento=[record(record_id, 0, payment("2"))])
+        gold.update_gold(warehouse, feed.table("feed_viagem"), feed.table("feed_pagamento"))
+        return warehouse.table(GOLD_TABLE).first().total_pago
+
+    assert total_after(1) == 2
+    marked = warehouse.table(gold.GOLD_TALLIES).withColumn("paid", F.col("paid") + 100)
+    warehouse.replace(gold.GOLD_TALLIES, marked)
+    assert total_after(2) == 103
+    refresh.refresh_silver(warehouse, data, [PAYMENTS])
+    assert total_after(3) == 2

@@ -135,7 +135,7 @@ def load_monthly(warehouse: Warehouse, options: Options) -> list[DataFrame]:
 def apply_feeds(warehouse: Warehouse, options: Options) -> list[DataFrame]:
     """Merge corrected trips and new payments into Silver, and adjust Gold."""
     data = _dataset(warehouse, options)
-    feeds.update_gold(warehouse, data.table(TRIPS.feed_table), data.table(PAYMENTS.feed_table))
+    gold.update_gold(warehouse, data.table(TRIPS.feed_table), data.table(PAYMENTS.feed_table))
     return [warehouse.table(GOLD_TABLE)]
 
 

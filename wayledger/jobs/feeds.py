@@ -6,12 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions.measures import or_zero
-from wayledger.model import AGENCY, PAYMENTS, TRIP_ID, TRIPS
-from wayledger.operators.cleaning import VERDICT_COLUMNS, classify, typed_keys, with_row_id
-from wayledger.operators.joins import with_match
+from wayledger.model import PAYMENTS, TRIP_ID, TRIPS
+from wayledger.operators.cleaning import VERDICT_COLUMNS, classify, with_row_id
 from wayledger.operators.merging import upsert
-from wayledger.plans import gold
-from wayledger.plans.gold import GOLD_LEDGER, GOLD_TABLE
 from wayledger.plans.silver import LazySilver
 from wayledger.plans.versions import HISTORY_TABLE, RECORD_ID, VERSION, version_history
 from wayledger.session import settle, side_by_side
@@ -80,8 +77,8 @@ def merge_trip_feed(warehouse: Warehouse, feed: DataFrame) -> None:
         if ID_BLOCK in warehouse.table(name).columns:
             upsert_into(warehouse, name, changes, [TRIP_ID], ID_BLOCK, VERSION)
         else:
-            warehouse.add_columns(name, [changes.schema[column] for column in VERSION])
-            stored = warehouse.table(name).withColumn(ID_BLOCK, id_block())
+            unversioned = dict.fromkeys(VERSION, F.lit(None))
+            stored = warehouse.table(name).withColumns({**unversioned, ID_BLOCK: id_block()})
             merged = upsert(stored, changes, [TRIP_ID], VERSION).hint("rebalance", ID_BLOCK)
             warehouse.replace(name, merged, ID_BLOCK)
 
@@ -109,49 +106,3 @@ def append_payment_feed(warehouse: Warehouse, feed: DataFrame) -> None:
 
     steps = [append, lambda: _quarantine_records(warehouse, PAYMENTS, judged)]
     side_by_side(warehouse.spark, lambda step: step(), steps)
-
-
-def _tallies(warehouse: Warehouse, trip_ids: DataFrame | None = None) -> DataFrame:
-    """What the trips in stored Silver, or some of them, now add to each agency spelling."""
-    trips = warehouse.table(TRIPS.silver_table).select(TRIP_ID, AGENCY)
-    payments = warehouse.table(PAYMENTS.silver_table).select(TRIP_ID, "valor")
-    if trip_ids is not None:
-        trips, payments = (with_match(rows, trip_ids, [TRIP_ID]) for rows in (trips, payments))
-    return gold.agency_tallies(trips, gold.trip_tallies(payments))
-
-
-def _withdraw_trips(warehouse: Warehouse, trip_ids: DataFrame) -> None:
-    """Subtract trips from the ledger's tallies, and list them in it as withdrawn, in one write."""
-    if warehouse.has(GOLD_LEDGER):
-        ledger = warehouse.table(GOLD_LEDGER)
-        trip_ids = trip_ids.join(ledger, TRIP_ID, "left_anti")
-    else:
-        ledger = _tallies(warehouse)
-    trip_ids = settle(trip_ids)
-    reversed_ = _tallies(warehouse, trip_ids).withColumns({n: -F.col(n) for n in gold.TALLIES})
-    warehouse.replace(GOLD_LEDGER, ledger.unionByName(reversed_, True).unionByName(trip_ids, True))
-
-
-def _restore_trips(warehouse: Warehouse) -> None:
-    """Add the withdrawn trips back as Silver now has them, and clear their list, in one write."""
-    ledger = warehouse.table(GOLD_LEDGER)
-    restored = _tallies(warehouse, ledger.where(F.isnotnull(TRIP_ID)))
-    rest = ledger.where(F.isnull(TRIP_ID)).drop(TRIP_ID)
-    tallies = gold.add_up(rest.unionByName(restored), AGENCY).where("paid_trips > 0")
-    warehouse.replace(GOLD_LEDGER, tallies.withColumn(TRIP_ID, F.lit(None).cast("string")))
-
-
-def update_gold(warehouse: Warehouse, trip_feed: DataFrame, payment_feed: DataFrame) -> None:
-    """Apply both feeds to stored Silver, and adjust Gold for just the trips that they mention.
-
-    A ledger holds Gold's additive tallies per agency spelling; it is built from Silver on first
-    use. The mentioned trips are withdrawn from it before Silver changes and restored afterwards.
-    It lists them meanwhile, so a run that stopped at any point is finished by the next one.
-    """
-    mentioned = typed_keys(trip_feed, TRIPS, [TRIP_ID])
-    mentioned = mentioned.union(typed_keys(payment_feed, PAYMENTS, [TRIP_ID]))
-    _withdraw_trips(warehouse, mentioned.dropna().distinct())
-    merge_trip_feed(warehouse, trip_feed)
-    append_payment_feed(warehouse, payment_feed)
-    _restore_trips(warehouse)
-    warehouse.replace(GOLD_TABLE, gold.spend_from_tallies(warehouse.table(GOLD_LEDGER)))

@@ -1,23 +1,67 @@
 """The analysis stage: the Gold table and view, and the answers to the business questions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wayledger.model import LEGS, PAYMENTS, TRIPS
-from wayledger.plans import questions
-from wayledger.plans.gold import GOLD_LEDGER, GOLD_TABLE, GOLD_VIEW, agency_spend_sql
-from wayledger.session import side_by_side
+from wayledger.jobs.feeds import append_payment_feed, merge_trip_feed
+from wayledger.model import AGENCY, LEGS, PAYMENTS, TRIP_ID, TRIPS
+from wayledger.operators.cleaning import typed_keys
+from wayledger.operators.joins import with_match
+from wayledger.plans import gold, questions
+from wayledger.plans.gold import GOLD_TABLE, GOLD_VIEW
+from wayledger.session import settle, side_by_side
 from wayledger.sources.warehouse import Warehouse
 
+GOLD_TALLIES = "gold_orgao_tallies"
+
+_SOURCES = (TRIPS.silver_table, PAYMENTS.silver_table)
+
 
 def build_gold(warehouse: Warehouse) -> None:
     """Define the Gold view, which follows Silver, and freeze its rows in the Gold table."""
-    trips, payments = (warehouse.qualified(spec.silver_table) for spec in (TRIPS, PAYMENTS))
-    warehouse.define_view(GOLD_VIEW, agency_spend_sql(trips, payments))
-    # Incremental updates must start again from this state of Silver.
-    warehouse.drop(GOLD_LEDGER)
+    warehouse.define_view(GOLD_VIEW, gold.agency_spend_sql(*map(warehouse.qualified, _SOURCES)))
     warehouse.replace(GOLD_TABLE, warehouse.table(GOLD_VIEW))
 
 
+def _tallies(warehouse: Warehouse, trip_ids: DataFrame | None = None) -> DataFrame:
+    """What the trips in stored Silver, or some of them, now add to each agency spelling."""
+    trips, payments = map(warehouse.table, _SOURCES)
+    if trip_ids is not None:
+        trips, payments = (with_match(rows, trip_ids, [TRIP_ID]) for rows in (trips, payments))
+    return gold.agency_tallies(trips, gold.trip_tallies(payments))
+
+
+def _current_tallies(warehouse: Warehouse) -> DataFrame:
+    """The tallies that the last update stored, unless Silver has changed since: then new ones."""
+    if warehouse.has(GOLD_TALLIES):
+        stored = warehouse.table(GOLD_TALLIES)
+        current = stored.where(F.col("silver_version") == warehouse.version(*_SOURCES))
+        if not current.isEmpty():
+            return current.drop("silver_version")
+    return _tallies(warehouse)
+
+
+def update_gold(warehouse: Warehouse, trip_feed: DataFrame, payment_feed: DataFrame) -> None:
+    """Apply both feeds to stored Silver, and adjust Gold for just the trips that they mention.
+
+    Gold's additive tallies per agency spelling are kept beside it. The mentioned trips are taken
+    out of them before Silver changes, and put back afterwards. The tallies name the version of
+    Silver that they describe, so after a refresh, or an update that stopped, they are recounted.
+    """
+    mentioned = typed_keys(trip_feed, TRIPS, [TRIP_ID])
+    mentioned = settle(mentioned.union(typed_keys(payment_feed, PAYMENTS, [TRIP_ID])).distinct())
+    taken_out = _tallies(warehouse, mentioned).withColumns({n: -F.col(n) for n in gold.TALLIES})
+    others = settle(_current_tallies(warehouse).unionByName(taken_out))
+
+    merge_trip_feed(warehouse, trip_feed)
+    append_payment_feed(warehouse, payment_feed)
+
+    tallies = gold.add_up(others.unionByName(_tallies(warehouse, mentioned)), AGENCY)
+    tallies = tallies.withColumn("silver_version", F.lit(warehouse.version(*_SOURCES)))
+    warehouse.replace(GOLD_TALLIES, tallies.where("paid_trips > 0"))
+    warehouse.replace(GOLD_TABLE, gold.spend_from_tallies(warehouse.table(GOLD_TALLIES)))
+
+
 def answer_questions(warehouse: Warehouse) -> dict[int, DataFrame]:
     """Rebuild Gold, and store and return each question's full result as ``gold_question_<n>``."""
     trips, payments, legs = (warehouse.table(s.silver_table) for s in (TRIPS, PAYMENTS, LEGS))

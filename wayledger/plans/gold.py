@@ -13,7 +13,6 @@ from wayledger.model import AGENCY, TRIP_ID
 
 GOLD_TABLE = "gold_orgao_gastos"
 GOLD_VIEW = "vw_gold_orgao_gastos"
-GOLD_LEDGER = "gold_orgao_ledger"
 
 # What one trip adds to its agency. These add up across trips, spellings and batches.
 TALLIES = ("paid_trips", "payments", "priced_payments", "paid")

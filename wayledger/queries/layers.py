@@ -153,7 +153,7 @@ def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver and Gold, apply both feeds, and return the Gold table as it was adjusted."""
     data, warehouse = Dataset(spark, data_dir), _gold_warehouse(spark, data_dir)
-    feeds.update_gold(warehouse, data.table(TRIPS.feed_table), data.table(PAYMENTS.feed_table))
+    gold.update_gold(warehouse, data.table(TRIPS.feed_table), data.table(PAYMENTS.feed_table))
     return warehouse.table(GOLD_TABLE)
 
 

@@ -1,5 +1,6 @@
 """A catalog database of Parquet tables that are replaced without ever being half written."""
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -75,6 +76,11 @@ class Warehouse:
         """The current rows of a table or view."""
         return self.spark.table(self.qualified(name))
 
+    def version(self, *names: str) -> str:
+        """A digest of the tables' file names, which changes with every write to one of them."""
+        files = sorted(file for name in names for file in self.table(name).inputFiles())
+        return hashlib.sha256("\n".join(files).encode()).hexdigest()
+
     def sql(self, text: str) -> DataFrame:
         """Run SQL text in which bare table names mean this warehouse's tables."""
         previous = self.spark.catalog.currentDatabase()
