@@ -3,6 +3,7 @@
 import io
 import zipfile
 from functools import partial
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -28,44 +29,55 @@ from wayledger.model import ENTITIES, TRIPS
 from wayledger.plans import acceptance
 from wayledger.queries import ingest, layers, streams
 from wayledger.sources import deliveries, unpacking
+from wayledger.sources.unpacking import Dialect
 
 WIDTHS = {spec.file_name(2025): len(spec.fields) for spec in ENTITIES}
 TABLES = {spec.file_name(2025): spec.raw_table for spec in ENTITIES}
 TRIP_FILE = "2025_Viagem.csv"
 
 
+def records_in(pieces):
+    texts = (io.StringIO(piece, newline="") for piece in pieces)
+    return [record for text in texts for record, _ in unpacking.split_records(text, Dialect())]
+
+
 @settings(max_examples=3000, deadline=None, database=None)
-@given(st.text(alphabet='a;;""\r\n\n \t\\\x85\x00', max_size=24))
-def test_any_text_is_split_like_the_brute_force_reader(text):
+@given(st.text(alphabet='a;"\r\n \t\\\x85\x00', max_size=30), st.integers(1, 12))
+def test_any_text_cut_anywhere_reads_like_the_brute_force_reader(text, piece_size):
     content = text.encode("latin-1")
-    verdict, records = unpacking.read_text(partial(io.BytesIO, content), 3, unpacking.Dialect())
-    assert (records if verdict.status == "ok" else None) == brute_force.csv_records(content, 3)
+    with mock.patch.object(unpacking, "PIECE_CHARACTERS", piece_size):
+        verdict, pieces = unpacking.read_text(partial(io.BytesIO, content), 3, Dialect())
+    records = records_in(pieces) if verdict.status == "ok" else None
+    assert records == brute_force.csv_records(content, 3)
 
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.integers(0, 10_000), st.integers(1, 255))
 def test_a_corrupted_archive_gives_its_true_records_or_none(position, change):
+    # The damage is made up for the test: one byte of a sound archive is changed.
     content = bytearray(zip_bytes([("m.csv", b"header\n1;a\n2;b\n")]))
     content[position % len(content)] ^= change
-    readings = unpacking.read_archive(bytes(content), {"m.csv": 2}, unpacking.Dialect())
-    verdict, records = readings["m.csv"]
-    assert list(records) == ([["1", "a"], ["2", "b"]] if verdict.status == "ok" else [])
+    verdict, pieces = unpacking.read_archive(bytes(content), {"m.csv": 2}, Dialect())["m.csv"]
+    assert records_in(pieces) == ([["1", "a"], ["2", "b"]] if verdict.status == "ok" else [])
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
-def test_members_are_found_by_exact_name_and_long_ones_are_read_whole(spark, dataset):
-    count = 2 * unpacking.RECORDS_IN_MEMORY + 1
-    long_text = b"h\n" + b"".join(b"%d\n" % number for number in range(count))
-    long_field = b"h\nlast;" + b"x" * 200_000
-    members = [
-        [("m.csv", b"h\nfirst"), ("copy/m.csv", b"h\ncopy"), ("m.csv", long_field)],
-        [("m.csv", long_text)],
-        [("m.csv", long_text + b"one;too;many")],
-    ]
-    archives = [archive(n, zip_bytes(m, zipfile.ZIP_STORED)) for n, m in enumerate(members)]
-    table = dataset(zip_archives=archives).table("zip_archives")
-    found = deliveries.unpack_archives(table, {"m.csv": ["a", "b"]}).records("m.csv")
-    assert_same_rows(found, [(0, "last", "x" * 200_000), *((1, str(n), "") for n in range(count))])
+def test_the_last_member_with_the_exact_name_counts(dataset):
+    last = b"h\nlast;" + b"x" * 200_000
+    members = [("m.csv", b"h\nfirst"), ("m.csv", last), ("copy/m.csv", b"h\ncopy")]
+    data = dataset(zip_archives=[archive(1, zip_bytes(members, zipfile.ZIP_STORED))])
+    found = deliveries.unpack_archives(data.table("zip_archives"), {"m.csv": ["a", "b"]})
+    assert_same_rows(found.records("m.csv"), [(1, "last", "x" * 200_000)])
+
+
+def test_one_large_member_is_parsed_by_several_tasks_or_not_at_all(dataset, as_on_a_cluster):
+    note = "line\r\n" * 100
+    text = ("h\n" + "".join(f'{number};"{note}"\n' for number in range(12_000))).encode()
+    members = [{"m.csv": text}, {"m.csv": text + b"one;too;many"}]
+    data = dataset(zip_archives=[archive(number, files) for number, files in enumerate(members)])
+    found = deliveries.unpack_archives(data.table("zip_archives"), {"m.csv": ["a", "b"]})
+    assert_same_rows(found.records("m.csv"), [(0, str(number), note) for number in range(12_000)])
+    assert len(bag(found.records("m.csv").selectExpr("spark_partition_id()"))) > 2
 
 
 @pytest.fixture(scope="module")

@@ -29,8 +29,8 @@ def store_unpacked(
         route = route.when(F.col("member_name") == file_name, table)
     columns = {table: [*keep, *unpacked.layouts[name]] for name, table in tables.items()}
     columns[EXTRACT_REPORT] = unpacked.verdict_columns
-    drafts = warehouse.draft(unpacked.rows.withColumn("target", route), "target", columns)
-    warehouse.publish(drafts.values())
+    rows = unpacked.verdicts_and_records().withColumn("target", route)
+    warehouse.publish(warehouse.draft(rows, "target", columns).values())
 
 
 def extract_archives(warehouse: Warehouse, archives: DataFrame, year: int = DEFAULT_YEAR) -> None:

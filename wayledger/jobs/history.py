@@ -11,7 +11,7 @@ from wayledger.functions.parsing import dmy_date, trimmed
 from wayledger.model import DEFAULT_YEAR, ENTITIES, TRIP_ID, TRIPS
 from wayledger.operators.joins import lookup, union_all, with_match
 from wayledger.operators.merging import latest_per_key
-from wayledger.session import settle, side_by_side
+from wayledger.session import settle_as_table, side_by_side
 from wayledger.sources.dataset import Tables
 from wayledger.sources.deliveries import manifest, raw_table_of, unpack_files
 from wayledger.sources.unpacking import OK
@@ -49,7 +49,7 @@ def partition_raw_by_month(warehouse: Warehouse, raw: Tables) -> None:
         raise ValueError("the monthly history needs a warehouse of its own")
     trip = trimmed(TRIP_ID).alias("_trip")
     starts = raw.table(TRIPS.raw_table).groupBy(trip)
-    months = settle(starts.agg(F.min(dmy_date("data_inicio")).alias("_start")))
+    months = settle_as_table(starts.agg(F.min(dmy_date("data_inicio")).alias("_start")))
 
     def store(spec: TableSpec) -> None:
         dated = lookup(raw.table(spec.raw_table).select("*", trip), months, ["_trip"], "left")
@@ -124,7 +124,7 @@ def load_monthly_files(warehouse: Warehouse, files: DataFrame, year: int = DEFAU
 
     # A label that is no month stays as it is in the ledger, but gets no partition of its own.
     partition = F.when(F.col(MONTH).rlike(rf"^{_MONTH_PATTERN}\z"), F.col(MONTH)).otherwise(UNKNOWN)
-    in_force = settle(_files_in_force(known).withColumn(MONTH, partition))
+    in_force = settle_as_table(_files_in_force(known).withColumn(MONTH, partition))
     months = _months_to_rewrite(in_force)
 
     def load(spec: TableSpec) -> None:

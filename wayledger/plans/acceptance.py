@@ -12,6 +12,7 @@ from wayledger.operators.cleaning import classify, typed_keys
 from wayledger.operators.constraints import ORPHAN
 from wayledger.operators.joins import union_all
 from wayledger.operators.summaries import overall
+from wayledger.session import settle, side_by_side
 from wayledger.sources.deliveries import manifest, unpack_archives
 from wayledger.sources.unpacking import OK
 from wayledger.specs import TableSpec
@@ -102,7 +103,8 @@ def audit_archives(archives: DataFrame, year: int) -> DataFrame:
 def judge_archives(archives: DataFrame, year: int) -> DataFrame:
     """Per archive, whether a strict extract and transform would accept it by itself."""
     unpacked = unpack_archives(archives, manifest(year)).settled()
-    raw = {spec: unpacked.records(spec.file_name(year)) for spec in ENTITIES}
+    records = [unpacked.records(spec.file_name(year)) for spec in ENTITIES]
+    raw = dict(zip(ENTITIES, side_by_side(archives.sparkSession, settle, records)))
     extracted = unpacked.verdicts().groupBy("archive_id")
     return (
         extracted.agg(F.bool_and(F.col("status") == OK).alias("loads"))

@@ -123,10 +123,13 @@ def split_destinations(trips: DataFrame, legs: DataFrame) -> DataFrame:
     )
     # Silver has no empty city, so a stated entry without one matches nothing.
     stated = stated.withColumn("town", fold_or_empty("city"))
-    visited = legs.where("destino_cidade IS NOT NULL").select(
-        TRIP_ID, fold_or_empty("destino_cidade").alias("town"), F.lit(True).alias("visited")
+    visited = (
+        legs.where("destino_cidade IS NOT NULL")
+        .select(TRIP_ID, fold_or_empty("destino_cidade").alias("town"))
+        .distinct()
+        .withColumn("visited", F.lit(True))
     )
-    return stated.join(visited.distinct(), [TRIP_ID, "town"], "left").select(
+    return stated.join(visited, [TRIP_ID, "town"], "left").select(
         TRIP_ID, "item_no", "city", "state_or_country", F.isnotnull("visited").alias("reached")
     )
 

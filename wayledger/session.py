@@ -64,20 +64,24 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def settle_by(rows: DataFrame, column: str) -> DataFrame:
-    """Like :func:`settle`, as Parquet split by ``column``, for readers that each need a part."""
+def settle_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like :func:`settle`, but as Parquet: a little slower to set up, and better to read.
+
+    Readers scan only the columns and partitions they need, and Spark knows the true size, so it
+    need not shuffle a large table just to find out that the other side of a join is small.
+    """
     folder = f"{shared_folder(rows.sparkSession)}/wayledger_{uuid.uuid4().hex}"
-    rows.write.partitionBy(column).parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan or checkpoint that is small in bytes but costly per row over all cores.
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that is small in bytes, but costly per row, over all cores.
 
     An input that is large enough to keep the cluster busy is returned as it is, unshuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

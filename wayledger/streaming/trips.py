@@ -11,7 +11,7 @@ from wayledger.model import PAYMENTS, TRIP_ID, TRIPS
 from wayledger.operators.cleaning import valid_rows
 from wayledger.operators.joins import lookup
 from wayledger.plans.versions import RECORD_ID, TRACKED, VERSION
-from wayledger.session import settle
+from wayledger.session import settle_as_table
 from wayledger.sources.warehouse import Warehouse
 from wayledger.streaming.batches import BATCH_ID, BatchTable, start
 
@@ -40,7 +40,7 @@ def maintain_current_trips(
     warehouse.ensure(CURRENT_TRIPS, states.schema, ID_BLOCK)
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        upsert_into(warehouse, CURRENT_TRIPS, settle(changed), [TRIP_ID], ID_BLOCK)
+        upsert_into(warehouse, CURRENT_TRIPS, settle_as_table(changed), [TRIP_ID], ID_BLOCK)
 
     return start(warehouse, CURRENT_TRIPS, states, write_batch, every, "update")
 
