@@ -1,5 +1,6 @@
 """Applying what the source sent later, corrected trips and new payments, to stored tables."""
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.measures import or_zero
 from wayledger.model import PAYMENTS, TRIP_ID, TRIPS
-from wayledger.operators.cleaning import VERDICT_COLUMNS, classify, with_row_id
+from wayledger.operators.cleaning import VERDICT_COLUMNS, classify, typed_keys, with_row_id
 from wayledger.operators.merging import upsert
 from wayledger.plans.silver import LazySilver
 from wayledger.plans.versions import HISTORY_TABLE, RECORD_ID, VERSION, version_history
-from wayledger.session import settle, side_by_side
+from wayledger.session import settle, settle_as_table, side_by_side
 from wayledger.sources.dataset import Tables
 from wayledger.sources.warehouse import Warehouse
 from wayledger.specs import TableSpec
@@ -47,8 +48,7 @@ def upsert_into(
     warehouse.ensure(name, changes.schema, partition_by)
     if touched := [row[0] for row in changes.select(partition_by).distinct().collect()]:
         stored = warehouse.table(name).where(F.col(partition_by).isin(touched))
-        # Without regrouping, every task would add a small file to every partition at every merge.
-        merged = upsert(stored, changes, keys, version).hint("rebalance", partition_by)
+        merged = upsert(stored, changes, keys, version, gather_by=partition_by)
         warehouse.overwrite_partitions(name, merged, partition_by)
 
 
@@ -69,7 +69,7 @@ def merge_trip_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """
     name = TRIPS.silver_table
     judged = classify(feed.dropDuplicates([RECORD_ID]), TRIPS, keep=VERSION, check_unique=False)
-    judged = settle(judged)
+    judged = settle_as_table(judged)
     changes = judged.where("reason IS NULL").selectExpr(*TRIPS.silver_schema.names, *VERSION)
     changes = changes.withColumn(ID_BLOCK, id_block())
 
@@ -83,7 +83,7 @@ def merge_trip_feed(warehouse: Warehouse, feed: DataFrame) -> None:
             warehouse.replace(name, merged, ID_BLOCK)
 
     steps = [merge, lambda: _quarantine_records(warehouse, TRIPS, judged)]
-    side_by_side(warehouse.spark, lambda step: step(), steps)
+    side_by_side(warehouse.spark, operator.call, steps)
 
 
 def rebuild_trip_history(warehouse: Warehouse, raw: Tables, feed: DataFrame) -> None:
@@ -91,13 +91,23 @@ def rebuild_trip_history(warehouse: Warehouse, raw: Tables, feed: DataFrame) ->
     warehouse.replace(HISTORY_TABLE, version_history(LazySilver(raw).trips, feed))
 
 
+def classify_payment_records(records: DataFrame, trips: DataFrame) -> DataFrame:
+    """The verdict on each of a batch of payment records, computed once.
+
+    The trips are first narrowed to those that the batch names. A small batch then only scans them,
+    where the outer join that finds orphans would have to shuffle them all.
+    """
+    named = trips.join(typed_keys(records, PAYMENTS, [TRIP_ID]).distinct(), TRIP_ID, "left_semi")
+    return settle(classify(records, PAYMENTS, named, keep=VERSION))
+
+
 def append_payment_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Append the valid feed payments of stored trips to Silver, each ``record_id`` only once."""
     name = PAYMENTS.silver_table
     warehouse.add_columns(name, [feed.schema[RECORD_ID]])
     stored, trips = warehouse.table(name), warehouse.table(TRIPS.silver_table)
     fresh = feed.dropDuplicates([RECORD_ID]).join(stored, RECORD_ID, "left_anti")
-    judged = settle(classify(fresh, PAYMENTS, trips, keep=VERSION))
+    judged = classify_payment_records(settle_as_table(fresh), trips)
 
     def append() -> None:
         last_id = stored.agg(or_zero(F.max(PAYMENTS.row_id))).first()[0]
@@ -105,4 +115,4 @@ def append_payment_feed(warehouse: Warehouse, feed: DataFrame) -> None:
         warehouse.append(name, with_row_id(accepted, PAYMENTS.row_id, after=last_id))
 
     steps = [append, lambda: _quarantine_records(warehouse, PAYMENTS, judged)]
-    side_by_side(warehouse.spark, lambda step: step(), steps)
+    side_by_side(warehouse.spark, operator.call, steps)

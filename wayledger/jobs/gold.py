@@ -9,7 +9,7 @@ from wayledger.operators.cleaning import typed_keys
 from wayledger.operators.joins import with_match
 from wayledger.plans import gold, questions
 from wayledger.plans.gold import GOLD_TABLE, GOLD_VIEW
-from wayledger.session import settle, side_by_side
+from wayledger.session import settle, settle_as_table, side_by_side
 from wayledger.sources.warehouse import Warehouse
 
 GOLD_TALLIES = "gold_orgao_tallies"
@@ -48,8 +48,8 @@ def update_gold(warehouse: Warehouse, trip_feed: DataFrame, payment_feed: DataFr
     out of them before Silver changes, and put back afterwards. The tallies name the version of
     Silver that they describe, so after a refresh, or an update that stopped, they are recounted.
     """
-    mentioned = typed_keys(trip_feed, TRIPS, [TRIP_ID])
-    mentioned = settle(mentioned.union(typed_keys(payment_feed, PAYMENTS, [TRIP_ID])).distinct())
+    both = trip_feed.select(TRIP_ID).union(payment_feed.select(TRIP_ID))
+    mentioned = settle_as_table(typed_keys(both, TRIPS, [TRIP_ID]).distinct())
     taken_out = _tallies(warehouse, mentioned).withColumns({n: -F.col(n) for n in gold.TALLIES})
     others = settle(_current_tallies(warehouse).unionByName(taken_out))
 

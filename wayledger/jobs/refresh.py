@@ -17,7 +17,7 @@ from wayledger.operators.cleaning import VERDICT_COLUMNS, classify, with_row_id
 from wayledger.operators.joins import union_all
 from wayledger.plans.acceptance import STRICT_COUNTS, Limits, gate_checks, strict_findings
 from wayledger.plans.silver import LazySilver
-from wayledger.session import on_all_cores, settle, side_by_side
+from wayledger.session import on_all_cores, settle, settle_as_table, side_by_side
 from wayledger.sources.dataset import Tables
 from wayledger.sources.warehouse import Draft, Warehouse
 from wayledger.specs import TableSpec
@@ -77,7 +77,7 @@ def refresh_table(warehouse: Warehouse, spec: TableSpec, raw: Tables | None = No
 def refresh_quarantine(warehouse: Warehouse, raw: Tables | None = None) -> None:
     """Rebuild only the quarantines, to send rows back to the source without touching Silver."""
     raw = raw or warehouse
-    trip_ids = settle(LazySilver(raw).trip_ids)
+    trip_ids = settle_as_table(LazySilver(raw).trip_ids)
 
     def quarantine(spec: TableSpec) -> None:
         judged = classify(raw.table(spec.raw_table), spec, None if spec is TRIPS else trip_ids)

@@ -16,7 +16,7 @@ from wayledger.functions.measures import as_total
 from wayledger.model import AGENCY
 from wayledger.operators.summaries import overall
 from wayledger.plans.spending import agency_months
-from wayledger.session import settle
+from wayledger.session import settle, settle_as_table
 
 # A month with under this share of the busiest month's trips holds only stray or early bookings.
 _FILLED_MONTH = 0.1
@@ -36,7 +36,7 @@ class Smoothing:
 
 def _monthly_series(trips: DataFrame, history: int) -> DataFrame:
     """Per agency the ``costs`` of its last months through ``last_month``; an idle month is 0."""
-    trips = settle(trips.select(AGENCY, "data_inicio", "valor_total"))
+    trips = settle_as_table(trips.select(AGENCY, "data_inicio", "valor_total"))
     ceiling = trips.agg(F.percentile_approx("valor_total", _TRUSTED_QUANTILE)).scalar()
     trusted = F.greatest(F.least("valor_total", ceiling), F.lit(0))
     months = settle(agency_months(trips.withColumn("valor_total", trusted)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayledger.functions.measures import or_zero
 from wayledger.model import TRIP_ID
 from wayledger.operators.ranking import top_per_group
-from wayledger.session import settle
+from wayledger.session import settle, settle_as_table
 
 _SHAPE = ("valor_total", "duracao_dias", "qtd_trechos")
 _LOGARITHMS = ("ln(valor_total)", "ln(duracao_dias)", "log1p(qtd_trechos)")
@@ -54,7 +54,7 @@ def _fill_unused(trips: DataFrame, k: int) -> DataFrame:
 
 def trip_segments(trips: DataFrame, legs: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Every trip with a duration and a positive cost, with its ``segment`` from 0 to ``k`` - 1."""
-    measured = settle(
+    measured = settle_as_table(
         trips.where("duracao_dias >= 1 AND valor_total > 0")
         .join(legs.groupBy(TRIP_ID).count(), TRIP_ID, "left")
         .select(TRIP_ID, "valor_total", "duracao_dias", or_zero("count").alias("qtd_trechos"))

@@ -10,17 +10,34 @@ from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemove
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.functions.labels import fold
+from wayledger.functions.labels import fold_or_empty
 from wayledger.functions.measures import as_total, exact_mean, ratio
 from wayledger.operators.ranking import ranked
 from wayledger.operators.summaries import overall
-from wayledger.session import settle
+from wayledger.session import on_all_partitions, settle
+
+# A purpose opens with the activity and its object, and ends in stock phrases. So its first words
+# count double.
+_LEADING_WORDS = 2
 
 
 def _words(text: str) -> Column:
-    """The distinct folded words of at least three letters in the whole of a text."""
-    words = F.regexp_extract_all(fold(text), F.lit(r"\p{L}{3,}"), F.lit(0))
-    return F.sort_array(F.array_distinct(words))
+    """The distinct folded words of at least three letters in the whole of a text, in order."""
+    return F.array_distinct(F.regexp_extract_all(fold_or_empty(text), F.lit(r"\p{L}{3,}"), 0))
+
+
+def _distinct_purposes(trips: DataFrame, language: str) -> DataFrame:
+    """The ``trips`` and ``cost`` of each ``text``: a purpose without numbers and stop words."""
+    stop_words = " ".join(StopWordsRemover.loadDefaultStopWords(language)).replace("'", " ")
+    text = F.concat_ws(" ", F.array_except("words", _words(f"'{stop_words}'")))
+    worded = trips.groupBy(_words("motivo").alias("words")).agg(
+        F.count("*").alias("trips"), F.sum("valor_total").alias("cost")
+    )
+    return (
+        on_all_partitions(worded.withColumn("text", text), "text")
+        .groupBy("text")
+        .agg(F.sum("trips").alias("trips"), F.sum("cost").alias("cost"))
+    )
 
 
 def _assign_topics(purposes: DataFrame, k: int, terms: int, seed: int) -> DataFrame:
@@ -48,18 +65,10 @@ def purpose_topics(
 
     Trips whose purpose has no usable word share one row with a null ``topic``.
     """
-    stop_words = " ".join(StopWordsRemover.loadDefaultStopWords(language)).replace("'", " ")
-    totals = [F.sum(name).alias(name) for name in ("trips", "cost")]
-    purposes = settle(
-        trips.selectExpr("motivo", "1 AS trips", "valor_total AS cost")
-        .groupBy("motivo")
-        .agg(*totals)
-        .groupBy(_words("nvl(motivo, '')").alias("words"))
-        .agg(*totals)
-        .groupBy(F.concat_ws(" ", F.array_except("words", _words(f"'{stop_words}'"))).alias("text"))
-        .agg(*totals)
-    )
-    worded = purposes.where("text != ''").withColumn("words", F.split("text", " "))
+    purposes = settle(_distinct_purposes(trips, language))
+    words = F.split("text", " ")
+    emphasised = F.concat(words, F.slice(words, 1, _LEADING_WORDS))
+    worded = purposes.where("text != ''").withColumn("words", emphasised)
     assigned = purposes.where("text = ''").selectExpr(
         "int(NULL) AS topic", "string(NULL) AS top_terms", "trips", "cost"
     )

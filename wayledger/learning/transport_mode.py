@@ -1,21 +1,21 @@
 """Suggesting the transport mode of legs where it is missing or the placeholder.
 
-The model is a decision list (Yarowsky, 1994). A leg is described at several levels, from its exact
-route up to nothing at all. Training counts the modes under each description, and a leg takes the
-commonest mode of the description that is most surely right. It is fitted by counting alone.
+A leg is described at several levels: by its exact route, by its two states, by whether it leaves
+its state, and by nothing at all. Training counts the modes under each description, and a leg takes
+the commonest mode of its most specific description that was seen often enough.
 """
 
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions.labels import fold
 from wayledger.functions.measures import ratio
 from wayledger.model import INVALID_LABEL, TRIP_ID
 from wayledger.operators.joins import lookup
-from wayledger.session import settle
+from wayledger.session import settle, settle_as_table
 
 log = logging.getLogger(__name__)
 
@@ -44,34 +44,27 @@ def label_legs(legs: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
         F.struct(*_PLACES).alias("route"),
         F.nullif(fold("meio_transporte"), F.lit(INVALID_LABEL)).alias("actual_mode"),
     )
-    return settle(labelled.withColumn("usage", usage).drop("origem_data"))
+    return settle_as_table(labelled.withColumn("usage", usage).drop("origem_data"))
 
 
 def _described(routes: DataFrame) -> DataFrame:
-    """One row per route and description of it."""
+    """One row per route and ``description`` of it; a longer description is more specific."""
     descriptions = ", ".join(f"CAST(array({', '.join(d)}) AS array<string>)" for d in _DESCRIPTIONS)
     folded = routes.withColumns({name: fold(f"route.{name}") for name in _PLACES})
     return folded.selectExpr(*routes.columns, f"explode(array({descriptions})) AS description")
 
 
-def _surely_right(hits: Column, legs: Column, z: float = 1.96) -> Column:
-    """The lower end of the Wilson interval for a share, which distrusts shares of few legs."""
-    margin = z * F.sqrt(hits * (1 - hits / legs) + z**2 / 4)
-    return (hits + z**2 / 2 - margin) / (legs + z**2)
-
-
-def fit_rules(labelled: DataFrame) -> DataFrame:
-    """Per ``description`` seen in training, its commonest ``mode`` and the ``confidence`` in it."""
+def fit_rules(labelled: DataFrame, min_legs: int = 20) -> DataFrame:
+    """The commonest ``mode`` overall, and per ``description`` with ``min_legs`` training legs."""
     training = labelled.where("usage = 'train'").groupBy("route", "actual_mode").count()
+    commonest = F.min_by("actual_mode", F.struct(-F.col("legs"), "actual_mode"))
     return settle(
         _described(training)
         .groupBy("description", "actual_mode")
-        .agg(F.sum("count").alias("n"))
+        .agg(F.sum("count").alias("legs"))
         .groupBy("description")
-        .agg(
-            F.min_by("actual_mode", F.struct(-F.col("n"), "actual_mode")).alias("mode"),
-            _surely_right(F.max("n"), F.sum("n")).alias("confidence"),
-        )
+        .agg(commonest.alias("mode"), F.sum("legs").alias("legs"))
+        .where((F.col("legs") >= min_legs) | (F.size("description") == 0))
     )
 
 
@@ -81,7 +74,7 @@ def predict_modes(labelled: DataFrame, rules: DataFrame) -> DataFrame:
     choices = (
         lookup(_described(wanted.select("route").distinct()), rules, ["description"])
         .groupBy("route")
-        .agg(F.max_by("mode", F.struct("confidence", "mode")).alias("predicted_mode"))
+        .agg(F.max_by("mode", F.size("description")).alias("predicted_mode"))
     )
     return lookup(wanted, choices, ["route"], "left").select(
         TRIP_ID, "sequencia_trecho", "usage", "actual_mode", "predicted_mode"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wayledger.functions.labels import fold, is_label
 from wayledger.model import AGENCY, BY_AIR, TRIP_ID, URGENT
 from wayledger.operators.joins import lookup
-from wayledger.session import settle
+from wayledger.session import settle, settle_as_table
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ def _price_kinds(examples: DataFrame) -> DataFrame:
     ridge = LinearRegression(weightCol="trips", regParam=1e-3, standardization=False)
     priced = ridge.fit(kinds.where("trips > 0")).transform(kinds)
     expected = F.exp(F.least("prediction", F.lit(math.log(_HIGHEST_COST))))
-    return settle(priced.select("kind", expected.alias("expected_cost")))
+    return settle_as_table(priced.select("kind", expected.alias("expected_cost")))
 
 
 def expected_costs(trips: DataFrame, legs: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
@@ -90,7 +90,7 @@ def expected_costs(trips: DataFrame, legs: DataFrame, test_from: date = TEST_FRO
     Trips that start before ``test_from`` have the ``usage`` 'train'; the others are held out, and
     the error on them is logged beside the baseline.
     """
-    examples = settle(_examples(trips, legs, test_from))
+    examples = settle_as_table(_examples(trips, legs, test_from))
     predictions = lookup(examples, _price_kinds(examples), ["kind"]).drop("kind")
     log.info("trip costs: %s", score_costs(predictions).first())
     return predictions

@@ -14,17 +14,24 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 
 
 def upsert(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str] = (),
+    gather_by: str | None = None,
 ) -> DataFrame:
     """``stored`` with each of ``changes`` replacing the row of its key, or being inserted.
 
     With ``version`` the newest row of a key wins, stored or not, so a late change is harmless.
     Without it ``changes`` must be distinct in the key, and always win. Only rows of changed keys
-    are regrouped; the others pass through.
+    are regrouped; the others pass through. ``gather_by`` names the partition column of a write that
+    follows, so that the changes do not add a small file per task to every partition.
     """
     keys = list(keys)
     changed = changes.select(*keys).distinct()
     if version:
         rivals = stored.where(F.isnotnull(version[0])).join(changed, keys, "left_semi")
         changes = latest_per_key(rivals.unionByName(changes), keys, version)
+    if gather_by:
+        changes = changes.hint("rebalance", gather_by)
     return stored.join(changed, keys, "left_anti").unionByName(changes)

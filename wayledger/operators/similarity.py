@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.operators.joins import lookup
-from wayledger.session import settle
+from wayledger.session import on_all_partitions, settle
 
 MAX_EDITS = 2
 
@@ -52,9 +52,7 @@ def near_pairs(
     named = texts.selectExpr(f"{group} AS owner", f"{text} AS text")
     sizes = named.groupBy("owner").count().where("count > 1")
     crowds = sizes.select("owner", (F.col("count") > small_group).alias("crowded"))
-    # Signing multiplies the rows, so spread them first, over a fixed number of tasks.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    named = settle(lookup(named, crowds, ["owner"]).repartition(tasks, "owner", "text"))
+    named = settle(on_all_partitions(lookup(named, crowds, ["owner"]), "owner", "text"))
     shorter = _signatures(named, _STRETCHES[:1], segments).withColumnRenamed("text", "other")
     longer = _signatures(named, _STRETCHES, segments)
     return (

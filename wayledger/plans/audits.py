@@ -14,14 +14,14 @@ from wayledger.operators.ranking import order_statistics, with_rank, with_runnin
 from wayledger.operators.similarity import near_pairs
 from wayledger.operators.summaries import FOLDED, labels
 from wayledger.plans.gold import trip_tallies
-from wayledger.session import settle
+from wayledger.session import settle, settle_as_table
 
 TAX_NUMBER = "cpf_viajante"
 
 
 def zero_cost_long_trips(trips: DataFrame) -> DataFrame:
     """Trips recorded at no cost although they last longer than average, the longest first."""
-    dated = settle(trips.select(TRIP_ID, AGENCY, "duracao_dias", "valor_total"))
+    dated = settle_as_table(trips.select(TRIP_ID, AGENCY, "duracao_dias", "valor_total"))
     mean_days = F.lit(dated.agg(F.avg("duracao_dias")).first()[0]).cast("double")
     suspects = dated.where((F.col("valor_total") == 0) & (F.col("duracao_dias") > mean_days))
     ranks = with_rank(suspects, [F.desc("duracao_dias"), TRIP_ID], "rank_no")
@@ -30,7 +30,7 @@ def zero_cost_long_trips(trips: DataFrame) -> DataFrame:
 
 def trip_cost_ranking(trips: DataFrame) -> DataFrame:
     """All trips by falling cost, with the running total and its share of all cost."""
-    costs = settle(trips.select(TRIP_ID, "valor_total"))
+    costs = settle_as_table(trips.select(TRIP_ID, "valor_total"))
     amounts = {"rank_no": F.lit(1), "running": F.col("valor_total")}
     return with_running_totals(costs, [], [F.desc("valor_total"), TRIP_ID], amounts).select(
         "rank_no",
@@ -46,7 +46,8 @@ def cost_outliers(trips: DataFrame, min_trips: int = 30, spreads: int = 3) -> Da
 
     Agencies with fewer than ``min_trips`` trips are not judged.
     """
-    costs = settle(trips.select(TRIP_ID, AGENCY, "valor_total", fold(AGENCY).alias(FOLDED)))
+    costs = trips.select(TRIP_ID, AGENCY, "valor_total", fold(AGENCY).alias(FOLDED))
+    costs = settle_as_table(costs)
     quartiles = {"q1": lambda size: F.ceil(size / 4), "q3": lambda size: F.ceil(3 * size / 4)}
     fence = F.col("q3") + spreads * (F.col("q3") - F.col("q1"))
     fences = (
@@ -113,7 +114,7 @@ def overlapping_trips(trips: DataFrame, min_days: int = 2) -> DataFrame:
     """Pairs of one traveller's trips that share days; by default more than a day of change."""
     traveller = fold("nome_viajante").alias("traveller")
     periods = trips.select(traveller, TRIP_ID, "data_inicio", "data_fim")
-    named = settle(periods).where(F.col("traveller") != WITHHELD_NAME)
+    named = settle_as_table(periods).where(F.col("traveller") != WITHHELD_NAME)
     return overlapping_pairs(named, "traveller", TRIP_ID, "data_inicio", "data_fim", min_days)
 
 
@@ -126,7 +127,7 @@ def audit_sample(trips: DataFrame, one_in: int = 50, salt: str = "audit:") -> Da
     """
     lot = F.sha2(F.concat(F.lit(salt), TRIP_ID), 256).alias("lot")
     lots = trips.select(TRIP_ID, AGENCY, "valor_total", fold(AGENCY).alias(FOLDED), lot)
-    lots = settle(lots).withColumn("urn", F.left("lot", F.lit(3)))
+    lots = settle_as_table(lots).withColumn("urn", F.left("lot", F.lit(3)))
     agency = Window.partitionBy(FOLDED)
     size = F.sum("count").over(agency)
     urns = (

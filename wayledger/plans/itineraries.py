@@ -12,7 +12,7 @@ from wayledger.operators.joins import lookup
 from wayledger.operators.sequences import with_next, with_previous
 from wayledger.operators.summaries import sum_by_label
 from wayledger.plans.questions import MIN_TRIPS_PER_DESTINATION, destination_costs, state_traffic
-from wayledger.session import settle
+from wayledger.session import settle, settle_as_table
 
 SEQUENCE = "sequencia_trecho"
 
@@ -142,7 +142,7 @@ def tickets_without_leg(tickets: DataFrame, legs: DataFrame) -> DataFrame:
 
     route = [TRIP_ID, "origin", "destination"]
     travelled = legs.withColumns(cities("origem_cidade", "destino_cidade"))
-    travelled = settle(travelled.groupBy(*route).count())
+    travelled = settle_as_table(travelled.groupBy(*route).count())
     leg_counts = travelled.groupBy(TRIP_ID).agg(F.sum("count").alias("trip_legs"))
     outbound = ["cidade_origem_ida", "cidade_destino_ida"]
     bought = tickets.dropna(subset=outbound).withColumns(cities(*outbound))

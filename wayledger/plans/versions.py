@@ -7,7 +7,7 @@ from wayledger.model import AGENCY, TRIP_ID, TRIPS
 from wayledger.operators.cleaning import valid_rows
 from wayledger.operators.ranking import RANGE, cut_into_ranges, with_rank
 from wayledger.operators.sequences import with_next, with_previous
-from wayledger.session import settle
+from wayledger.session import settle, settle_as_table
 
 HISTORY_TABLE = "silver_viagem_history"
 RECORD_ID = "record_id"
@@ -24,8 +24,9 @@ def version_history(trips: DataFrame, feed: DataFrame) -> DataFrame:
     changes none of the tracked values, such as a copy, starts no new version. Only trips that
     the feed mentions are sorted, and one with very many records is spread over several tasks.
     """
-    records = settle(valid_rows(feed, TRIPS, VERSION).select(TRIP_ID, *TRACKED, *VERSION))
-    trips = settle(trips.select(TRIP_ID, *TRACKED))
+    records = valid_rows(feed, TRIPS, VERSION)
+    records = settle_as_table(records.select(TRIP_ID, *TRACKED, *VERSION))
+    trips = settle_as_table(trips.select(TRIP_ID, *TRACKED))
     mentioned = records.select(TRIP_ID).distinct()
     originals = trips.join(mentioned, TRIP_ID, "left_semi")
     candidates = records.unionByName(originals, allowMissingColumns=True)

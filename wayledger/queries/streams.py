@@ -6,7 +6,7 @@ from wayledger.jobs.feeds import ID_BLOCK
 from wayledger.model import AGENCY, PAYMENTS, TRIP_ID, TRIPS
 from wayledger.plans.gold import GOLD_TABLE
 from wayledger.queries.wiring import lazy_silver
-from wayledger.session import settle
+from wayledger.session import settle_as_table
 from wayledger.sources.dataset import MONTHLY_FILES, Dataset
 from wayledger.sources.warehouse import Warehouse
 from wayledger.streaming import files, payments, trips
@@ -24,7 +24,7 @@ def stream_silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate arriving payments and append each to Silver once."""
     warehouse = Warehouse.scratch(spark)
     feed = Dataset(spark, data_dir).stream(PAYMENTS.feed_table)
-    trip_ids = settle(lazy_silver(spark, data_dir).trip_ids)
+    trip_ids = settle_as_table(lazy_silver(spark, data_dir).trip_ids)
     payments.append_silver_payments(warehouse, feed, trip_ids).awaitTermination()
     return warehouse.table(payments.STREAMED_PAYMENTS).drop(BATCH_ID)
 
@@ -33,7 +33,7 @@ def stream_gold_agency_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the Gold table current while the raw payments stream in."""
     warehouse = Warehouse.scratch(spark)
     stream = Dataset(spark, data_dir).stream(PAYMENTS.raw_table)
-    agencies = settle(lazy_silver(spark, data_dir).trips.select(TRIP_ID, AGENCY))
+    agencies = settle_as_table(lazy_silver(spark, data_dir).trips.select(TRIP_ID, AGENCY))
     payments.maintain_gold(warehouse, stream, agencies).awaitTermination()
     return warehouse.table(GOLD_TABLE)
 

@@ -65,7 +65,7 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def settle_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Like :func:`settle`, but as Parquet: a little slower to set up, and better to read.
+    """Like :func:`settle`, but as Parquet: slower to set up, and better for many rows.
 
     Readers scan only the columns and partitions they need, and Spark knows the true size, so it
     need not shuffle a large table just to find out that the other side of a join is small.
@@ -84,6 +84,11 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def on_all_partitions(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` without merging small partitions, for rows that cause much work later."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Call ``work`` for a handful of items at once, so that their Spark jobs share the cluster.
 

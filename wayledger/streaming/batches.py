@@ -15,8 +15,6 @@ from wayledger.sources.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-
 
 def start(
     warehouse: Warehouse,
@@ -32,28 +30,25 @@ def start(
     there and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    adaptive = warehouse.spark.conf.get(_ADAPTIVE)
-
-    def write_adaptively(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream turns adaptive execution off in its session, as its own plan must keep
-        # its partitioning. That plan is fixed by now, and the joins that follow may meet hot keys.
-        settings = batch.sparkSession.conf
-        streaming_choice = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, adaptive)
-        try:
-            write_batch(batch, batch_id)
-        finally:
-            settings.set(_ADAPTIVE, streaming_choice)
-
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.folder}/_progress/{name}")
-        .foreachBatch(write_adaptively)
+        .foreachBatch(write_batch)
         .trigger(**trigger)
         .start()
     )
 
 
+def landed(warehouse: Warehouse, name: str, batch: DataFrame) -> DataFrame:
+    """A batch, stored over the one before it and read back as an ordinary table.
+
+    It is then computed only once, its true size is known, and joins with it adapt to hot keys,
+    which they do not in the session of a stateful stream.
+    """
+    warehouse.replace(f"{name}_last_batch", batch)
+    return warehouse.table(f"{name}_last_batch")
+
+
 class BatchTable:
     """A table to which a stream appends, with one partition per batch."""
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wayledger.functions.labels import fold, month_label
 from wayledger.functions.measures import as_total
 from wayledger.functions.parsing import locale_decimal
-from wayledger.jobs.feeds import upsert_into
+from wayledger.jobs.feeds import classify_payment_records, upsert_into
 from wayledger.model import PAYMENTS, TRIP_ID
 from wayledger.operators import constraints
 from wayledger.operators.cleaning import VERDICT_COLUMNS, classify, valid_rows
@@ -20,7 +20,7 @@ from wayledger.plans.versions import RECORD_ID, VERSION
 from wayledger.session import settle
 from wayledger.sources.warehouse import Warehouse
 from wayledger.specs import Kind
-from wayledger.streaming.batches import BATCH_ID, BatchTable, start, write_all
+from wayledger.streaming.batches import BATCH_ID, BatchTable, landed, start, write_all
 
 STREAMED_PAYMENTS = "silver_pagamento_stream"
 STREAM_QUARANTINE = "quarantine_pagamento_stream"
@@ -40,8 +40,7 @@ def append_silver_payments(
     rejected = BatchTable(warehouse, STREAM_QUARANTINE, shape.select(*set_aside).schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Joining per batch, not in the stream, lets adaptive execution split a hot trip.
-        judged = settle(classify(batch, PAYMENTS, trips, keep=VERSION))
+        judged = classify_payment_records(landed(warehouse, STREAMED_PAYMENTS, batch), trips)
         valid = F.isnull("reason")
         write_all({accepted: judged.where(valid), rejected: judged.where(~valid)}, batch_id)
 
@@ -62,12 +61,11 @@ def maintain_gold(
     warehouse.ensure(gold.GOLD_TABLE, gold.spend_from_tallies(tallies.rows()).schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        per_trip = landed(warehouse, PAID_TRIPS, gold.trip_tallies(batch))
         paid_before = paid_trips.rows().where(F.col(BATCH_ID) < batch_id)
-        per_trip = settle(
-            gold.trip_tallies(batch)
-            .join(paid_before, TRIP_ID, "left")
-            .withColumn("paid_trips", F.isnull(BATCH_ID).cast("long"))
-        )
+        paid_again = paid_before.join(per_trip, TRIP_ID, "left_semi")
+        per_trip = settle(per_trip.join(paid_again, TRIP_ID, "left"))
+        per_trip = per_trip.withColumn("paid_trips", F.isnull(BATCH_ID).cast("long"))
         newly_paid = per_trip.where("paid_trips = 1")
         write_all({paid_trips: newly_paid, tallies: gold.agency_tallies(trips, per_trip)}, batch_id)
         warehouse.replace(gold.GOLD_TABLE, gold.spend_from_tallies(tallies.rows()))
@@ -107,7 +105,8 @@ def maintain_daily_totals(
     warehouse.ensure(DAILY_PAYMENTS, totals.schema, "issue_month")
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
+        changed = landed(warehouse, DAILY_PAYMENTS, changed)
         keys = ["issue_day", "payment_type"]
-        upsert_into(warehouse, DAILY_PAYMENTS, settle(changed), keys, "issue_month")
+        upsert_into(warehouse, DAILY_PAYMENTS, changed, keys, "issue_month")
 
     return start(warehouse, DAILY_PAYMENTS, totals, write_batch, every, "update")

@@ -11,9 +11,8 @@ from wayledger.model import PAYMENTS, TRIP_ID, TRIPS
 from wayledger.operators.cleaning import valid_rows
 from wayledger.operators.joins import lookup
 from wayledger.plans.versions import RECORD_ID, TRACKED, VERSION
-from wayledger.session import settle_as_table
 from wayledger.sources.warehouse import Warehouse
-from wayledger.streaming.batches import BATCH_ID, BatchTable, start
+from wayledger.streaming.batches import BATCH_ID, BatchTable, landed, start
 
 CURRENT_TRIPS = "silver_viagem_current"
 FEED_EVENTS = "feed_events"
@@ -40,21 +39,22 @@ def maintain_current_trips(
     warehouse.ensure(CURRENT_TRIPS, states.schema, ID_BLOCK)
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        upsert_into(warehouse, CURRENT_TRIPS, settle_as_table(changed), [TRIP_ID], ID_BLOCK)
+        changed = landed(warehouse, CURRENT_TRIPS, changed)
+        upsert_into(warehouse, CURRENT_TRIPS, changed, [TRIP_ID], ID_BLOCK)
 
     return start(warehouse, CURRENT_TRIPS, states, write_batch, every, "update")
 
 
-def _pairs(events: DataFrame, window: int) -> DataFrame:
-    """Versions with the payments of their trip that follow within ``window`` microseconds.
+def _pairs(versions: DataFrame, payments: DataFrame, window: int) -> DataFrame:
+    """The versions among some events, with the payments among others up to ``window`` µs later.
 
     Time is cut into windows, and a version meets only the payments of its own and the next one.
     """
     slot = f"floor(issued / {window + 1}BD)"
-    versions = events.where("is_version").selectExpr(
+    versions = versions.where("is_version").selectExpr(
         TRIP_ID, f"explode(array({slot}, {slot} + 1)) AS slot", "struct(*) AS version"
     )
-    payments = events.where("NOT is_version").selectExpr(
+    payments = payments.where("NOT is_version").selectExpr(
         TRIP_ID, f"{slot} AS slot", "struct(*) AS payment"
     )
     return (
@@ -67,7 +67,6 @@ def _pairs(events: DataFrame, window: int) -> DataFrame:
             "version.situacao",
             "payment.tipo_pagamento",
             "payment.valor",
-            f"greatest(version.{BATCH_ID}, payment.{BATCH_ID}) AS {BATCH_ID}",
         )
     )
 
@@ -97,15 +96,16 @@ def watch_payments_after_change(
     records = versions.unionByName(payments, allowMissingColumns=True)
     records = records.dropDuplicates(["is_version", RECORD_ID])
     events = BatchTable(warehouse, FEED_EVENTS, records.schema)
-    shape = _pairs(events.rows(), window).drop(BATCH_ID)
+    shape = _pairs(events.rows(), events.rows(), window)
     pairs = BatchTable(warehouse, PAYMENTS_AFTER_CHANGE, shape.schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         events.write(batch, batch_id)
-        this_batch = F.col(BATCH_ID) == batch_id
-        first, last = events.rows().where(this_batch).agg(F.min("issued"), F.max("issued")).first()
+        new = events.rows().where(F.col(BATCH_ID) == batch_id)
+        first, last = new.agg(F.min("issued"), F.max("issued")).first()
         if first is not None:
             in_reach = events.rows().where(F.col("issued").between(first - window, last + window))
-            pairs.write(_pairs(in_reach, window).where(this_batch), batch_id)
+            old = in_reach.where(F.col(BATCH_ID) < batch_id)
+            pairs.write(_pairs(in_reach, new, window).union(_pairs(new, old, window)), batch_id)
 
     return start(warehouse, PAYMENTS_AFTER_CHANGE, records, write_batch, every)
