@@ -22,7 +22,9 @@ def test_stage_by_stage_from_a_zip_to_sql(run, tmp_path):
     assert run("create-layers")[0] == 0
     assert run("extract-archives", "--zips", str(tmp_path))[0] == 0
     assert run("refresh-silver")[0] == 0
+    assert run("verify-keys")[0] == 0
     assert run("build-gold")[0] == 0
+    assert "Órgão" not in run("report", "top_agencies_by_paid", "--set", "k=0")[1]
     assert run("report", "agency_report_rows", "--save-as", "shown")[0] == 0
     assert "R$ 1.234,50" in run("sql", "SELECT total_pago_text FROM shown")[1]
 
@@ -33,5 +35,5 @@ def test_stage_by_stage_from_a_zip_to_sql(run, tmp_path):
 )
 def test_a_refused_refresh_fails_and_says_why(run, dataset, command, named):
     status, printed = run(command, "--data", dataset(raw_viagem=[trip("1"), trip("1")]).folder)
-    assert status == cli.EXIT_REFUSED
+    assert status == cli.EXIT_CHECK_FAILED
     assert named in printed

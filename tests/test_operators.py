@@ -93,7 +93,8 @@ def test_overlapping_pairs(spark, chance, min_days):
     assert_same_rows(overlapping_pairs(frame, "o", "k", "f", "l", min_days), expected)
 
 
-def test_near_pairs_in_small_and_crowded_groups(spark, chance):
+@pytest.mark.parametrize("bucket_size", [2, 32])
+def test_near_pairs_in_small_and_crowded_groups(spark, chance, bucket_size):
     def mistyped(text):
         for _ in range(chance.randint(0, 3)):
             at = chance.randint(0, len(text))
@@ -105,6 +106,7 @@ def test_near_pairs_in_small_and_crowded_groups(spark, chance):
     groups = {
         "crowded": sorted({mistyped(seed) for seed in seeds for _ in range(40)}),
         "small": sorted({mistyped(seeds[3]) for _ in range(10)}),
+        "one prefix": sorted({f"maria aparecida {chance.randrange(10**4)}" for _ in range(80)}),
         "alone": seeds[:1],
     }
     texts = [(name, text) for name, group in groups.items() for text in group]
@@ -115,7 +117,7 @@ def test_near_pairs_in_small_and_crowded_groups(spark, chance):
         if brute_force.edit_distance(low, high) <= 2
     ]
     frame = spark.createDataFrame(texts, "g string, t string")
-    assert_same_rows(near_pairs(frame, "g", "t"), expected)
+    assert_same_rows(near_pairs(frame, "g", "t", bucket_size), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_loose_edges(spark, chance):

@@ -1,6 +1,7 @@
 """The command line: one command per job, each working on one warehouse."""
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from wayledger.jobs import extract, feeds, gold, history, layers, refresh, repor
 from wayledger.model import DEFAULT_YEAR, PAYMENTS, TRIPS
 from wayledger.plans import acceptance, questions, versions
 from wayledger.plans.gold import GOLD_TABLE
-from wayledger.session import build_session
+from wayledger.session import build_session, settle
 from wayledger.sources import deliveries, jdbc
 from wayledger.sources.dataset import ARCHIVES, MONTHLY_FILES, Dataset
 from wayledger.sources.warehouse import Warehouse
@@ -20,7 +21,7 @@ from wayledger.streaming import files, payments, trips
 type Options = argparse.Namespace
 type Command = Callable[[Warehouse, Options], list[DataFrame]]
 
-EXIT_REFUSED = 3
+EXIT_CHECK_FAILED = 3
 
 # Per stream: the job, the tables it follows, and whether it looks trips up in stored Silver.
 _STREAMS = {
@@ -90,7 +91,10 @@ def refresh_gated(warehouse: Warehouse, options: Options) -> list[DataFrame]:
 
 def verify_keys(warehouse: Warehouse, options: Options) -> list[DataFrame]:
     """Test stored Silver against its primary, unique and foreign keys."""
-    return [refresh.verify_keys(warehouse)]
+    checks = settle(refresh.verify_keys(warehouse))
+    if not checks.where("NOT passed").isEmpty():
+        raise refresh.CheckFailed("stored Silver breaks its keys", checks)
+    return [checks]
 
 
 def build_gold(warehouse: Warehouse, options: Options) -> list[DataFrame]:
@@ -158,7 +162,7 @@ def stream(warehouse: Warehouse, options: Options) -> list[DataFrame]:
 
 def report(warehouse: Warehouse, options: Options) -> list[DataFrame]:
     """Run an analysis over the stored tables."""
-    rows = reports.run_report(warehouse, options.name)
+    rows = reports.run_report(warehouse, options.name, **dict(options.set))
     if options.save_as:
         warehouse.replace(options.save_as, rows)
         rows = warehouse.table(options.save_as)
@@ -177,6 +181,12 @@ def export(warehouse: Warehouse, options: Options) -> list[DataFrame]:
     return []
 
 
+def _assignment(text: str) -> tuple[str, object]:
+    """A parameter of an analysis with its value in JSON, such as ``k=20``."""
+    name, value = text.split("=", 1)
+    return name, json.loads(value)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wayledger", description=__doc__)
     parser.add_argument("--database", default="travel", help="the warehouse's catalog database")
@@ -221,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     added = add(report)
     added.add_argument("name", choices=reports.REPORTS, metavar="name", help="%(choices)s")
     added.add_argument("--save-as", metavar="TABLE", help="store the result under this name")
+    added.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
     add(sql).add_argument("text")
     added = add(export)
     added.add_argument("table")
@@ -229,7 +240,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit status: 0, or 3 if a refresh was refused."""
+    """Run one command and return the exit status: 0, or 3 if the data failed a check."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wayledger").setLevel(logging.INFO)
@@ -237,10 +248,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session(settings={"spark.sql.catalogImplementation": "hive"})
     try:
         results = options.command(Warehouse(spark, options.database, options.location), options)
-    except refresh.RefreshRefused as refusal:
-        refusal.report.show(options.show, truncate=False)
-        print(refusal, file=sys.stderr)
-        return EXIT_REFUSED
+    except refresh.CheckFailed as failure:
+        failure.report.show(options.show, truncate=False)
+        print(failure, file=sys.stderr)
+        return EXIT_CHECK_FAILED
     for rows in results:
         rows.show(options.show, truncate=False)
     return 0

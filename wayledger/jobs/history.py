@@ -84,6 +84,12 @@ def _files_in_force(ledger: DataFrame) -> DataFrame:
     return latest_per_key(ledger.where(F.col("status") == OK), _SLOT, ["received_at", "file_id"])
 
 
+def _from_first_unloaded(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The files from the earliest new one on, so that the scan can skip the bytes of older ones."""
+    earliest = files.join(ledger, "file_id", "left_anti").agg(F.min("received_at").cast("string"))
+    return files.where(F.col("received_at") >= F.lit(earliest.first()[0]).cast("timestamp_ntz"))
+
+
 def _months_to_rewrite(in_force: DataFrame) -> dict[str, dict[str, int]]:
     """Per table, the months in which a new file comes into force, and the rows they will hold."""
     months = in_force.groupBy("table_name", MONTH).agg(
@@ -117,9 +123,10 @@ def load_monthly_files(warehouse: Warehouse, files: DataFrame, year: int = DEFAU
     """
     warehouse.ensure(MONTHLY_LEDGER, _LEDGER_SCHEMA)
     ledger = warehouse.table(MONTHLY_LEDGER)
+    files = files.withColumn("table_name", raw_table_of("file_name", year))
+    files = _from_first_unloaded(files.where("table_name IS NOT NULL"), ledger)
     unpacked = unpack_files(files, manifest(year), skip=ledger).settled()
-    entries = files.withColumn("table_name", raw_table_of("file_name", year))
-    entries = entries.join(unpacked.verdicts(), "file_id").select(*_LEDGER_SCHEMA.names)
+    entries = files.join(unpacked.verdicts(), "file_id").select(*_LEDGER_SCHEMA.names)
     known = ledger.withColumn("is_new", F.lit(False)).union(entries.select("*", F.lit(True)))
 
     # A label that is no month stays as it is in the ledger, but gets no partition of its own.

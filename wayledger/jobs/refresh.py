@@ -25,14 +25,21 @@ from wayledger.specs import TableSpec
 log = logging.getLogger(__name__)
 
 
-class RefreshRefused(Exception):
-    """Silver was not published. The message names what failed; ``report`` has the figures."""
+class CheckFailed(Exception):
+    """Data did not pass a check. The message names what failed; ``report`` has the figures."""
 
-    def __init__(self, failures: Sequence[str], report: DataFrame):
-        super().__init__("Silver was not published: " + "; ".join(sorted(failures)))
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
         self.report = report
 
 
+class RefreshRefused(CheckFailed):
+    """Silver was not published, because of ``failures``."""
+
+    def __init__(self, failures: Sequence[str], report: DataFrame):
+        super().__init__("Silver was not published: " + "; ".join(sorted(failures)), report)
+
+
 def _draft_table(
     warehouse: Warehouse, raw: Tables, spec: TableSpec, parents: DataFrame | None = None
 ) -> dict[str, Draft]:

@@ -1,64 +1,96 @@
-"""Finding texts that are at most two edits apart, exactly, without comparing all pairs."""
+"""Finding texts that are at most two edits apart, exactly, without comparing all pairs.
+
+Two edits touch at most two of a text's five segments. So near texts agree in the other three, and
+what remains of them is again near. Texts are bucketed by what they agree in, and a bucket that is
+still crowded is split the same way by what remains.
+"""
 
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.operators.joins import lookup
-from wayledger.session import on_all_partitions, settle
+from wayledger.operators.joins import lookup, union_all, with_match, without_match
+from wayledger.session import on_all_partitions, settle, settle_as_table
 
 MAX_EDITS = 2
 
+_SEGMENTS = 5
+_BUCKET = ("owner", "signature")
+
 # How much two edits can lengthen the two segments they touch, if the text does not get shorter.
+_UNSTRETCHED = ((0, 0),)
 _STRETCHES = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2))
 
 
-def _signatures(texts: DataFrame, stretches: tuple, segments: int) -> DataFrame:
-    """Hash each text once for every way of leaving out two of its segments.
+def _split_buckets(texts: DataFrame, stretches: tuple[tuple[int, int], ...]) -> DataFrame:
+    """Put each text in one finer bucket for every way of leaving out two segments of its ``rest``.
 
-    The segments are cut for the length that the text would have without the stretch. A text that
-    is not in a crowded group gets one constant signature instead.
+    The segments are cut for the length that the rest would have without the stretch. The two that
+    are left out become the new rest.
     """
     ways = ", ".join(
-        f"named_struct('i', {i}, 'j', {j}, 'grow_i', {grow_i}, 'grow_j', {grow_j})"
-        for i, j in combinations(range(segments), 2)
+        f"({i}, {j}, {grow_i}, {grow_j})"
+        for i, j in combinations(range(_SEGMENTS), 2)
         for grow_i, grow_j in stretches
     )
 
     def cut(segment: str) -> str:
-        return f"int(({segment}) * size DIV {segments})"
+        return f"int(({segment}) * size DIV {_SEGMENTS})"
+
+    bounds = {
+        "i_from": cut("i"),
+        "i_to": f"{cut('i + 1')} + grow_i",
+        "j_from": f"{cut('j')} + grow_i",
+        "j_to": f"{cut('j + 1')} + grow_i + grow_j",
+    }
+    kept = "left(rest, i_from), substr(rest, i_to + 1, j_from - i_to), substr(rest, j_to + 1)"
+    left_out = "substr(rest, i_from + 1, i_to - i_from) || substr(rest, j_from + 1, j_to - j_from)"
+    return (
+        settle(on_all_partitions(texts, "owner", "text"))
+        .selectExpr("*", f"inline(array({ways})) AS (i, j, grow_i, grow_j)")
+        .withColumn("size", F.expr("length(rest) - grow_i - grow_j"))
+        .withColumns({name: F.expr(bound) for name, bound in bounds.items()})
+        .selectExpr(
+            "owner",
+            f"xxhash64(signature, size, i, j, {kept}) AS signature",
+            "text",
+            f"{left_out} AS rest",
+        )
+    )
 
-    signature = f"""xxhash64(size, i, j,
-        substr(text, 1, {cut("i")}),
-        substr(text, {cut("i + 1")} + grow_i + 1, {cut("j")} - {cut("i + 1")}),
-        substr(text, {cut("j + 1")} + grow_i + grow_j + 1))"""
+
+def _crowded_buckets(texts: DataFrame, bucket_size: int) -> DataFrame:
+    """The buckets that are too large, unless so little remains that all their texts are near."""
+    sizes = texts.groupBy(*_BUCKET).agg(
+        F.count("*").alias("texts"), F.max(F.length("rest")).alias("remaining")
+    )
+    crowded = (F.col("texts") > bucket_size) & (F.col("remaining") > MAX_EDITS)
+    return settle_as_table(sizes.where(crowded).select(*_BUCKET))
+
+
+def _compare(longer: DataFrame, shorter: DataFrame) -> DataFrame:
     return (
-        texts.selectExpr("owner", "text", f"inline_outer(CASE WHEN crowded THEN array({ways}) END)")
-        .withColumn("size", F.expr("length(text) - grow_i - grow_j"))
-        .selectExpr("owner", "text", f"{signature} AS signature")
+        lookup(longer, shorter.selectExpr(*_BUCKET, "text AS other"), _BUCKET)
+        .where("(length(text), text) > (length(other), other)")
+        .where(f"levenshtein(text, other, {MAX_EDITS}) >= 0")
+        .selectExpr("owner", "greatest(text, other) AS high", "least(text, other) AS low")
     )
 
 
-def near_pairs(
-    texts: DataFrame, group: str, text: str, small_group: int = 16, segments: int = 5
-) -> DataFrame:
+def near_pairs(texts: DataFrame, group: str, text: str, bucket_size: int = 32) -> DataFrame:
     """The pairs ``high`` > ``low`` of one group's distinct texts that are at most two edits apart.
 
-    Two edits leave all but two segments of a text intact, so near texts share a signature made of
-    the other segments, and only texts that share one are compared. Where a group has no more than
-    ``small_group`` texts, comparing them directly is cheaper than signing them.
+    No pair is missed, whatever ``bucket_size``: it only says how few texts are cheaper to compare
+    than to split further. ``texts`` is read several times, so it should be stored.
     """
-    named = texts.selectExpr(f"{group} AS owner", f"{text} AS text")
-    sizes = named.groupBy("owner").count().where("count > 1")
-    crowds = sizes.select("owner", (F.col("count") > small_group).alias("crowded"))
-    named = settle(on_all_partitions(lookup(named, crowds, ["owner"]), "owner", "text"))
-    shorter = _signatures(named, _STRETCHES[:1], segments).withColumnRenamed("text", "other")
-    longer = _signatures(named, _STRETCHES, segments)
-    return (
-        lookup(longer, shorter, ["owner", "signature"])
-        .where(f"text != other AND levenshtein(text, other, {MAX_EDITS}) >= 0")
-        .selectExpr("owner", "greatest(text, other)", "least(text, other)")
-        .toDF(group, "high", "low")
-        .distinct()
+    shorter = longer = texts.selectExpr(
+        f"{group} AS owner", f"xxhash64({group}) AS signature", f"{text} AS text", f"{text} AS rest"
     )
+    found = []
+    while not (crowded := _crowded_buckets(shorter, bucket_size)).isEmpty():
+        found.append(_compare(longer, without_match(shorter, crowded, _BUCKET)))
+        shorter = _split_buckets(with_match(shorter, crowded, _BUCKET), _UNSTRETCHED)
+        longer = _split_buckets(with_match(longer, crowded, _BUCKET), _STRETCHES)
+    pairs = union_all([*found, _compare(longer, shorter)])
+    return pairs.distinct().withColumnRenamed("owner", group)

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The JVM never compiles a longer method, so Spark should not fuse a stage into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One refresh generates more classes than the default cache holds, and the next needs the same.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams forget no record id, however late its copy is, so their state must not live on heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -39,15 +39,15 @@ def append_files(
         for spec in ENTITIES
     }
     outcome = {
-        "table_name": raw_table_of("file_name", year),
-        "status": F.expr(f"if(status = '{OK}', 'loaded', nvl(status, 'ignored'))"),
+        "file_name": F.col("member_name"),
+        "table_name": raw_table_of("member_name", year),
+        "status": F.expr(f"if(status = '{OK}', 'loaded', status)"),
     }
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         unpacked = unpack_files(batch, manifest(year)).settled()
-        entries = batch.join(unpacked.verdicts(), "file_id", "left").withColumns(outcome)
         write_all({table: unpacked.records(name) for name, table in tables.items()}, batch_id)
-        ledger.write(entries, batch_id)
+        ledger.write(unpacked.verdicts().withColumns(outcome), batch_id)
 
     return start(warehouse, FILE_LEDGER, files, write_batch, every)
 
