@@ -9,11 +9,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The JVM never compiles a longer method, so Spark should not fuse a stage into one.
@@ -86,9 +89,16 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where small ones are not merged: on one machine, one per core."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    cores = spark.sparkContext.defaultParallelism
+    return min(configured, cores) if is_single_process(spark) else configured
+
+
 def on_all_partitions(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` without merging small partitions, for rows that cause much work later."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *keys)
 
 
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from wayledger.session import side_by_side
+from wayledger.session import SHUFFLE_PARTITIONS, fixed_partitions, side_by_side
 from wayledger.sources.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
@@ -30,13 +30,20 @@ def start(
     there and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.folder}/_progress/{name}")
         .foreachBatch(write_batch)
         .trigger(**trigger)
-        .start()
     )
+    # A stream takes the number of its state partitions from this setting when it first starts.
+    spark = stream.sparkSession
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, fixed_partitions(spark))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
 
 def landed(warehouse: Warehouse, name: str, batch: DataFrame) -> DataFrame:
