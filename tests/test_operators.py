@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, bag, plan_of
 from wayledger.operators import constraints, graphs, joins, ranking, sequences, summaries
 from wayledger.operators.intervals import overlapping_pairs
 from wayledger.operators.merging import upsert
@@ -193,3 +193,19 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, settings, ho
 
     assert is_split(joins.lookup(children, parents, ["key"], how))
     assert not is_split(children.join(parents, "key", how))
+
+
+def test_hot_keys_are_found_from_a_sample(spark):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 != 1 THEN id END AS key"
+    scan = spark.range(90_000, numPartitions=8).selectExpr(key)
+    assert joins.hot_keys(scan, min_rows=3000) == [-1, None]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_rows_and_changes_no_result(spark, rows, how):
+    children = spark.createDataFrame(rows, SCHEMA).repartition(8, "id")
+    parents = spark.sql("VALUES ('hot', 1), ('hot', 2), ('o1', 3), (NULL, 4) AS t(owner, n)")
+    salted = joins.lookup(children, parents, ["owner"], how, hot=["hot", "o2", None])
+    assert bag(salted) == bag(children.join(parents, "owner", how))
+    tasks = bag(salted.selectExpr("owner", "spark_partition_id()"))
+    assert sum(owner == ("o2" if how == "left_anti" else "hot") for owner, _ in tasks) >= 3

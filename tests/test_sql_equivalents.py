@@ -4,7 +4,9 @@ import inspect
 
 import pytest
 
+from tests.messy import HOT_TRIP
 from tests.support import assert_same_rows, sql_rows
+from wayledger.operators import cleaning
 from wayledger.queries import audits, ingest, layers, quality, questions, routes, spending, streams
 from wayledger.queries.equivalents import has_equivalent
 
@@ -23,6 +25,14 @@ def test_query_equals_its_sql(spark, messy_dir, name):
     assert_same_rows(STATED[name](spark, messy_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["silver_rejects", "legs_with_trip_cost", "tickets_without_leg", "itinerary_breaks"]
+)
+def test_salted_plans_give_the_same_rows(spark, messy_dir, as_on_a_cluster, monkeypatch, name):
+    monkeypatch.setattr(cleaning, "hot_keys", lambda scan: [HOT_TRIP, None, "no such trip"])
+    assert_same_rows(STATED[name](spark, messy_dir), sql_rows(messy_dir, name))
+
+
 @pytest.mark.parametrize(
     ("query", "row_id", "statement"),
     [

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wayledger.jobs.feeds import append_payment_feed, merge_trip_feed
 from wayledger.model import AGENCY, LEGS, PAYMENTS, TRIP_ID, TRIPS
 from wayledger.operators.cleaning import typed_keys
-from wayledger.operators.joins import with_match
+from wayledger.operators.joins import hot_keys, with_match
 from wayledger.plans import gold, questions
 from wayledger.plans.gold import GOLD_TABLE, GOLD_VIEW
 from wayledger.session import settle, settle_as_table, side_by_side
@@ -65,6 +65,7 @@ def update_gold(warehouse: Warehouse, trip_feed: DataFrame, payment_feed: DataFr
 def answer_questions(warehouse: Warehouse) -> dict[int, DataFrame]:
     """Rebuild Gold, and store and return each question's full result as ``gold_question_<n>``."""
     trips, payments, legs = (warehouse.table(s.silver_table) for s in (TRIPS, PAYMENTS, LEGS))
+    hot_trips = hot_keys(legs.select(TRIP_ID))
 
     def from_gold() -> DataFrame:
         build_gold(warehouse)
@@ -72,7 +73,7 @@ def answer_questions(warehouse: Warehouse) -> dict[int, DataFrame]:
 
     plans = {
         1: lambda: questions.top_agencies_by_cost(trips),
-        2: lambda: questions.top_destinations_by_mean_cost(trips, legs),
+        2: lambda: questions.top_destinations_by_mean_cost(trips, legs, hot_trips=hot_trips),
         3: lambda: questions.longest_trips(trips),
         4: lambda: questions.payment_types_by_mean(payments),
         5: lambda: questions.transport_mode_share(legs),

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from wayledger.functions.labels import UNKNOWN, month_label
 from wayledger.functions.parsing import dmy_date, trimmed
 from wayledger.model import DEFAULT_YEAR, ENTITIES, TRIP_ID, TRIPS
-from wayledger.operators.joins import lookup, union_all, with_match
+from wayledger.operators.joins import hot_keys, lookup, union_all, with_match
 from wayledger.operators.merging import latest_per_key
 from wayledger.session import settle_as_table, side_by_side
 from wayledger.sources.dataset import Tables
@@ -52,7 +52,8 @@ def partition_raw_by_month(warehouse: Warehouse, raw: Tables) -> None:
     months = settle_as_table(starts.agg(F.min(dmy_date("data_inicio")).alias("_start")))
 
     def store(spec: TableSpec) -> None:
-        dated = lookup(raw.table(spec.raw_table).select("*", trip), months, ["_trip"], "left")
+        keyed = raw.table(spec.raw_table).select("*", trip)
+        dated = lookup(keyed, months, ["_trip"], "left", hot_keys(keyed.select("_trip")))
         rows = dated.withColumn(MONTH, month_label("_start")).selectExpr(*spec.raw_columns, MONTH)
         warehouse.recreate(spec.raw_table, rows.schema, MONTH)
         warehouse.append(spec.raw_table, rows)

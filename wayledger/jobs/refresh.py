@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from wayledger.model import CHILDREN, ENTITIES, TRIP_ID, TRIPS
 from wayledger.operators import constraints
-from wayledger.operators.cleaning import VERDICT_COLUMNS, classify, with_row_id
+from wayledger.operators.cleaning import VERDICT_COLUMNS, classify, hot_links, with_row_id
 from wayledger.operators.joins import union_all
 from wayledger.plans.acceptance import STRICT_COUNTS, Limits, gate_checks, strict_findings
 from wayledger.plans.silver import LazySilver
-from wayledger.session import on_all_cores, settle, settle_as_table, side_by_side
+from wayledger.session import settle, settle_as_table, side_by_side, spread_if_small
 from wayledger.sources.dataset import Tables
 from wayledger.sources.warehouse import Draft, Warehouse
 from wayledger.specs import TableSpec
@@ -40,11 +40,17 @@ class RefreshRefused(CheckFailed):
         super().__init__("Silver was not published: " + "; ".join(sorted(failures)), report)
 
 
+def _classified(raw: Tables, spec: TableSpec, parents: DataFrame | None) -> DataFrame:
+    rows = raw.table(spec.raw_table)
+    hot = () if parents is None else hot_links(rows, spec)
+    return classify(spread_if_small(rows), spec, parents, hot)
+
+
 def _draft_table(
     warehouse: Warehouse, raw: Tables, spec: TableSpec, parents: DataFrame | None = None
 ) -> dict[str, Draft]:
     """Write accepted rows and quarantined rows in one pass."""
-    judged = classify(on_all_cores(raw.table(spec.raw_table)), spec, parents)
+    judged = _classified(raw, spec, parents)
     if spec.row_id:
         judged = with_row_id(judged, spec.row_id)
     target = F.when(F.isnull("reason"), spec.silver_table).otherwise(spec.quarantine_table)
@@ -87,7 +93,7 @@ def refresh_quarantine(warehouse: Warehouse, raw: Tables | None = None) -> None:
     trip_ids = settle_as_table(LazySilver(raw).trip_ids)
 
     def quarantine(spec: TableSpec) -> None:
-        judged = classify(raw.table(spec.raw_table), spec, None if spec is TRIPS else trip_ids)
+        judged = _classified(raw, spec, None if spec is TRIPS else trip_ids)
         rejected = judged.where("reason IS NOT NULL").select(spec.link, *VERDICT_COLUMNS)
         warehouse.replace(spec.quarantine_table, rejected)
 

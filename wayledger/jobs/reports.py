@@ -5,7 +5,8 @@ import inspect
 from pyspark.sql import DataFrame
 
 from wayledger.learning import forecast, segments, topics, transport_mode, trip_cost
-from wayledger.model import LEGS, PAYMENTS, TICKETS, TRIPS
+from wayledger.model import LEGS, PAYMENTS, TICKETS, TRIP_ID, TRIPS
+from wayledger.operators.joins import hot_keys
 from wayledger.plans import (
     audits,
     estimates,
@@ -101,4 +102,7 @@ def run_report(warehouse: Warehouse, name: str, **options: object) -> DataFrame:
             options[parameter] = warehouse.table(_TABLE_OF_PARAMETER[parameter])
         elif parameter == "raw":
             options[parameter] = warehouse
+        elif parameter == "hot_trips":
+            child = next(table for table in ("payments", "tickets", "legs") if table in options)
+            options[parameter] = hot_keys(options[child].select(TRIP_ID))
     return analysis(**options)

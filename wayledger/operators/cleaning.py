@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wayledger.functions import parsing
 from wayledger.operators import constraints
-from wayledger.operators.joins import lookup, with_match, without_match
+from wayledger.operators.joins import HotKeys, hot_keys, lookup, with_match, without_match
 from wayledger.specs import Field, Kind, TableSpec
 
 VERDICT_COLUMNS = ("reason", "failed_column", "delivered")
@@ -46,33 +46,41 @@ def typed_keys(
     return raw.select(*keep, *(typed_value(spec.field(key)).alias(key) for key in keys))
 
 
+def hot_links(raw: DataFrame, spec: TableSpec) -> HotKeys:
+    """The parents that have very many rows in the scan of a child table."""
+    return hot_keys(typed_keys(raw, spec, [spec.link]))
+
+
 def valid_rows(raw: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The rows that break no row rule, typed and with their derived columns. No shuffle."""
     typed = raw.where(constraints.obeys_row_rules(spec)).select(*keep, *_silver_values(spec))
     return typed.select("*", *_derived_values(spec))
 
 
-def clean(raw: DataFrame, spec: TableSpec, parents: DataFrame | None = None) -> DataFrame:
+def clean(
+    raw: DataFrame, spec: TableSpec, parents: DataFrame | None = None, hot: HotKeys = ()
+) -> DataFrame:
     """The valid rows that share their unique key with no other raw row, and have a parent.
 
     Rows that share a key are all left out, because nothing tells which of them is right. Without
-    ``parents`` the foreign key is not checked.
+    ``parents`` the foreign key is not checked. ``hot`` takes the :func:`hot_links`.
     """
     rows = valid_rows(raw, spec)
     if spec.unique:
         shared = constraints.repeated_keys(typed_keys(raw, spec, spec.unique), spec.unique)
         rows = without_match(rows, shared, spec.unique)
-    return rows if parents is None else with_match(rows, parents, [spec.link])
+    return rows if parents is None else with_match(rows, parents, [spec.link], hot)
 
 
 def _flag_matches(
-    raw: DataFrame, spec: TableSpec, keys: DataFrame, scope: Sequence[str], flag: str
+    raw: DataFrame, spec: TableSpec, keys: DataFrame, flag: str, hot: HotKeys = ()
 ) -> DataFrame:
     """Add ``flag``, not null where the row's typed key is among the distinct ``keys``."""
-    names = {name: f"_key_{name}" for name in keys.columns if name not in scope}
+    names = {name: f"_key_{name}" for name in keys.columns if name in spec.raw_columns}
     keyed = raw.withColumns({new: typed_value(spec.field(old)) for old, new in names.items()})
-    marks = keys.withColumnsRenamed(names).withColumn(flag, F.lit(True))
-    return lookup(keyed, marks, [*scope, *names.values()], "left").drop(*names.values())
+    keys = keys.withColumnsRenamed(names)
+    flagged = lookup(keyed, keys.withColumn(flag, F.lit(True)), keys.columns, "left", hot)
+    return flagged.drop(*names.values())
 
 
 def _fault(reason: str, column: str) -> Column:
@@ -106,6 +114,7 @@ def classify(
     raw: DataFrame,
     spec: TableSpec,
     parents: DataFrame | None = None,
+    hot: HotKeys = (),
     *,
     keep: Sequence[str] = (),
     scope: Sequence[str] = (),
@@ -123,9 +132,9 @@ def classify(
     if check_unique:
         key = [*scope, *spec.unique]
         shared = constraints.repeated_keys(typed_keys(raw, spec, spec.unique, scope), key)
-        rows = _flag_matches(rows, spec, shared.select(*key), scope, "_shared")
+        rows = _flag_matches(rows, spec, shared.select(*key), "_shared")
     if parents is not None:
-        rows = _flag_matches(rows, spec, parents.select(*scope, spec.link), scope, "_parent")
+        rows = _flag_matches(rows, spec, parents.select(spec.link, *scope), "_parent", hot)
     # Handing the row on as one struct makes Spark generate checks and conversions as two methods.
     # Together they would exceed the size that the JVM compiles, and run several times slower.
     passed_through = [*keep, *scope]

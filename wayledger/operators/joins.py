@@ -6,28 +6,69 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayledger.session import SHUFFLE_PARTITIONS, is_small_scan
+
+type HotKeys = Sequence[object]
+
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
+
+
+def hot_keys(scan: DataFrame, min_rows: int = 100_000, most: int = 100) -> HotKeys:
+    """The values that a one-column scan holds ``min_rows`` times or more, judged from a sample.
+
+    They only guide how :func:`lookup` spreads its work, and never change a result. A scan that is
+    too small to be shared out anyway is not sampled.
+    """
+    if is_small_scan(scan):
+        return []
+    fraction = min(1.0, 100 / min_rows)
+    counts = scan.sample(fraction, seed=0).groupBy(*scan.columns).count()
+    frequent = counts.where(F.col("count") >= fraction * min_rows)
+    return [row[0] for row in frequent.orderBy(F.desc("count")).take(most)]
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def _salted(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys) -> tuple[DataFrame, ...]:
+    """Give hot rows the salt of the task that holds them, and copy their partners to all salts.
+
+    Unlike a random salt, this sends a row to the same place again if its task has to be repeated.
+    """
+    salts = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    is_hot = F.col(key).isin(*hot)
+    salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
+    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return rows.withColumn(_SALT, salt), table.withColumn(_SALT, F.explode(copies))
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys = ()
+) -> DataFrame:
     """Equi-join ``rows``, where one key may hold any share of them, to ``table``.
 
-    Adaptive execution splits a hot key over many tasks, but only if both sides come straight from
-    a shuffle and no later step relies on the join's partitioning. A plain join loses that as soon
-    as ``table`` was grouped by the key, or the result is. Joining on the key's hash as well gives
-    this join a partitioning of its own, so it can always be split. It also speeds up the sort:
+    ``how`` is inner or one of the left joins. The ``hot`` values of the first key are salted.
+
+    Adaptive execution splits any other hot key, but only if both sides come straight from a shuffle
+    and no later step relies on the join's partitioning. A plain join loses that as soon as
+    ``table`` was grouped by the key, or the result is. Joining on the key's hash as well gives this
+    join a partitioning of its own, so it can always be split. It also speeds up the sort:
     zero-padded ids all start with the same bytes, and hashes do not.
 
     There is no broadcast hint. Spark broadcasts ``table`` only while it is under the size limit.
     """
+    helpers = [_KEY_HASH]
+    if hot:
+        rows, table = _salted(rows, table, keys[0], hot)
+        helpers.append(_SALT)
     key_hash = F.xxhash64(*keys)
     left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    return left.join(right, [*helpers, *keys], how).drop(*helpers)
 
 
-def with_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_match(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys = ()
+) -> DataFrame:
     """The rows whose key is in ``table``, repeats kept. A null key matches nothing."""
-    return lookup(rows, table.select(*keys), keys, "left_semi").selectExpr(*rows.columns)
+    return lookup(rows, table.select(*keys), keys, "left_semi", hot).selectExpr(*rows.columns)
 
 
 def without_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

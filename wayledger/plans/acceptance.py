@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.measures import or_zero, ratio
 from wayledger.model import ENTITIES, LEGS, PAYMENTS, TICKETS, TRIP_ID, TRIPS
-from wayledger.operators.cleaning import classify, typed_keys
+from wayledger.operators.cleaning import classify, hot_links, typed_keys
 from wayledger.operators.constraints import ORPHAN
 from wayledger.operators.joins import union_all
 from wayledger.operators.summaries import overall
@@ -51,12 +51,14 @@ def strict_findings(raw: ByEntity, scope: Sequence[str] = ()) -> DataFrame:
     anyway, and its children should be checked too. Each ``scope`` is judged as if it were alone.
     """
     parents = typed_keys(raw[TRIPS], TRIPS, [TRIP_ID], scope).distinct()
-    judged = union_all(
-        classify(rows, spec, None if spec is TRIPS else parents, scope=scope).selectExpr(
-            *scope, f"'{spec.silver_table}' AS table_name", "reason", "failed_column"
-        )
-        for spec, rows in raw.items()
-    )
+
+    def verdicts(spec: TableSpec) -> DataFrame:
+        hot = () if scope or spec is TRIPS else hot_links(raw[spec], spec)
+        rows = classify(raw[spec], spec, None if spec is TRIPS else parents, hot, scope=scope)
+        table_name = F.lit(spec.silver_table).alias("table_name")
+        return rows.select(*scope, table_name, "reason", "failed_column")
+
+    judged = union_all(map(verdicts, raw))
     return judged.groupBy(*judged.columns).agg(F.count("*").alias("row_count"))
 
 

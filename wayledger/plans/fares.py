@@ -7,7 +7,7 @@ from wayledger.functions.labels import fold, fold_or_empty, folded_place, is_lab
 from wayledger.functions.measures import TOTAL, as_total, exact_mean
 from wayledger.model import TRIP_ID, URGENT
 from wayledger.operators.graphs import cheapest_paths
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import HotKeys, lookup
 from wayledger.operators.ranking import order_statistics
 from wayledger.session import settle
 
@@ -53,11 +53,11 @@ def route_fares(tickets: DataFrame) -> DataFrame:
     )
 
 
-def ticket_lead_time(trips: DataFrame, tickets: DataFrame) -> DataFrame:
+def ticket_lead_time(trips: DataFrame, tickets: DataFrame, hot_trips: HotKeys = ()) -> DataFrame:
     """Tickets and prices by the days between issue and departure, for urgent and other trips."""
     departures = trips.select(TRIP_ID, "data_inicio", "viagem_urgente")
     return (
-        lookup(tickets, departures, [TRIP_ID])
+        lookup(tickets, departures, [TRIP_ID], hot=hot_trips)
         .withColumn("notice", F.datediff("data_inicio", "data_emissao"))
         .groupBy(
             is_label("viagem_urgente", URGENT).eqNullSafe(True).alias("urgent"),

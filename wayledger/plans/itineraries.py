@@ -8,7 +8,7 @@ from wayledger.functions.measures import ratio
 from wayledger.functions.parsing import blank_to_null
 from wayledger.model import AGENCY, INVALID_LABEL, TRIP_ID
 from wayledger.operators.graphs import page_rank
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import HotKeys, lookup
 from wayledger.operators.sequences import with_next, with_previous
 from wayledger.operators.summaries import sum_by_label
 from wayledger.plans.questions import MIN_TRIPS_PER_DESTINATION, destination_costs, state_traffic
@@ -39,10 +39,13 @@ def legs_per_trip(legs: DataFrame) -> DataFrame:
 
 
 def destination_cost_and_traffic(
-    trips: DataFrame, legs: DataFrame, min_trips: int = MIN_TRIPS_PER_DESTINATION
+    trips: DataFrame,
+    legs: DataFrame,
+    min_trips: int = MIN_TRIPS_PER_DESTINATION,
+    hot_trips: HotKeys = (),
 ) -> DataFrame:
     """Every well-visited destination, ranked by mean trip cost and by legs. Ties share a rank."""
-    return destination_costs(trips, legs, min_trips).withColumns(
+    return destination_costs(trips, legs, min_trips, hot_trips).withColumns(
         {
             "cost_rank": F.rank().over(Window.orderBy(F.desc("custo_medio"))),
             "traffic_rank": F.rank().over(Window.orderBy(F.desc("qtd_trechos"))),
@@ -134,7 +137,7 @@ def split_destinations(trips: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
-def tickets_without_leg(tickets: DataFrame, legs: DataFrame) -> DataFrame:
+def tickets_without_leg(tickets: DataFrame, legs: DataFrame, hot_trips: HotKeys = ()) -> DataFrame:
     """Tickets for a pair of cities between which their trip has no leg, in that direction."""
 
     def cities(origin: str, destination: str) -> dict[str, Column]:
@@ -147,7 +150,7 @@ def tickets_without_leg(tickets: DataFrame, legs: DataFrame) -> DataFrame:
     outbound = ["cidade_origem_ida", "cidade_destino_ida"]
     bought = tickets.dropna(subset=outbound).withColumns(cities(*outbound))
     unmatched = lookup(bought, travelled, route, "left_anti")
-    counted = lookup(unmatched, leg_counts, [TRIP_ID], "left").fillna(0, ["trip_legs"])
+    counted = lookup(unmatched, leg_counts, [TRIP_ID], "left", hot_trips).fillna(0, ["trip_legs"])
     return counted.select(TRIP_ID, *outbound, "data_emissao", "valor_passagem", "trip_legs")
 
 

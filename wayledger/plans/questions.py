@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayledger.functions.labels import place_label
 from wayledger.functions.measures import as_total, exact_mean, percentage
 from wayledger.model import AGENCY, TRIP_ID
-from wayledger.operators.joins import lookup, union_all
+from wayledger.operators.joins import HotKeys, lookup, union_all
 from wayledger.operators.ranking import ranked, top
 from wayledger.operators.summaries import distinct_by_label, overall, sum_by_label
 
@@ -44,14 +44,14 @@ def top_agencies_by_cost(trips: DataFrame, k: int = 5) -> DataFrame:
 
 
 def destination_costs(
-    trips: DataFrame, legs: DataFrame, min_trips: int = MIN_TRIPS_PER_DESTINATION
+    trips: DataFrame, legs: DataFrame, min_trips: int, hot_trips: HotKeys = ()
 ) -> DataFrame:
     """Legs, distinct trips and mean trip cost per well-visited ``city/state``.
 
     Cost is not apportioned: a trip brings its whole cost, once, to every place that it reaches.
     """
     arrivals = legs.select(TRIP_ID, place_label("destino_cidade", "destino_uf").alias("destino"))
-    priced = lookup(arrivals, trips.select(TRIP_ID, "valor_total"), [TRIP_ID])
+    priced = lookup(arrivals, trips.select(TRIP_ID, "valor_total"), [TRIP_ID], hot=hot_trips)
     return (
         distinct_by_label(priced, "destino", TRIP_ID, "valor_total")
         .where(F.col("key_count") >= min_trips)
@@ -65,10 +65,14 @@ def destination_costs(
 
 
 def top_destinations_by_mean_cost(
-    trips: DataFrame, legs: DataFrame, k: int = 3, min_trips: int = MIN_TRIPS_PER_DESTINATION
+    trips: DataFrame,
+    legs: DataFrame,
+    k: int = 3,
+    min_trips: int = MIN_TRIPS_PER_DESTINATION,
+    hot_trips: HotKeys = (),
 ) -> DataFrame:
     """Question 2: the well-visited destinations with the highest mean trip cost."""
-    costs = destination_costs(trips, legs, min_trips).drop("qtd_trechos")
+    costs = destination_costs(trips, legs, min_trips, hot_trips).drop("qtd_trechos")
     return top(costs, [F.desc("custo_medio"), "destino"], k)
 
 

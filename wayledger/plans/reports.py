@@ -7,7 +7,7 @@ from wayledger.functions.display import currency, in_millions, short_label, shor
 from wayledger.functions.labels import folded_place, place_label
 from wayledger.functions.measures import as_total, or_zero
 from wayledger.model import AGENCY, PAYMENTS, TRIP_ID
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import HotKeys, lookup
 from wayledger.operators.ranking import ranked, with_rank
 from wayledger.plans.gold import trip_tallies
 from wayledger.session import settle
@@ -35,22 +35,26 @@ def agency_report_rows(gold: DataFrame) -> DataFrame:
     )
 
 
-def payments_with_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
+def payments_with_trips(
+    trips: DataFrame, payments: DataFrame, hot_trips: HotKeys = ()
+) -> DataFrame:
     """Every payment beside its trip's agency, status, start and whole cost."""
     return lookup(
         payments.select(TRIP_ID, "tipo_pagamento", "nome_orgao_pagador", "valor"),
         trips.select(TRIP_ID, AGENCY, "situacao", "data_inicio", "valor_total"),
         [TRIP_ID],
+        hot=hot_trips,
     )
 
 
-def legs_with_trip_cost(trips: DataFrame, legs: DataFrame) -> DataFrame:
+def legs_with_trip_cost(trips: DataFrame, legs: DataFrame, hot_trips: HotKeys = ()) -> DataFrame:
     """Every leg with its destination label, beside its trip's agency and whole cost."""
     destination = place_label("destino_cidade", "destino_uf").alias("destino")
     return lookup(
         legs.select(TRIP_ID, "sequencia_trecho", "meio_transporte", destination),
         trips.select(TRIP_ID, AGENCY, "valor_total"),
         [TRIP_ID],
+        hot=hot_trips,
     )
 
 

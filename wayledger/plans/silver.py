@@ -1,5 +1,6 @@
 """The Silver tables computed straight from Raw, for analyses that store nothing."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.parsing import trimmed
 from wayledger.model import LEGS, PAYMENTS, TICKETS, TRIP_ID, TRIPS
-from wayledger.operators.cleaning import clean
+from wayledger.operators.cleaning import clean, hot_links
 from wayledger.operators.constraints import obeys_row_rules
+from wayledger.operators.joins import HotKeys
 from wayledger.sources.dataset import Tables
 from wayledger.specs import TableSpec
 
@@ -50,9 +52,13 @@ class LazySilver:
         """Valid legs of those trips, at most one per trip and sequence number."""
         return self.linked(LEGS)
 
+    def hot_trips(self, spec: TableSpec) -> HotKeys:
+        """The trips with very many rows in a child table, for joins to spread."""
+        return hot_links(self._raw.table(spec.raw_table), spec)
+
     def linked(self, spec: TableSpec) -> DataFrame:
         """A child table without its orphans."""
-        return clean(self._raw.table(spec.raw_table), spec, self.trip_ids)
+        return clean(self._raw.table(spec.raw_table), spec, self.trip_ids, self.hot_trips(spec))
 
     def with_orphans(self, spec: TableSpec) -> DataFrame:
         """A child table that still has its orphans.
@@ -60,3 +66,7 @@ class LazySilver:
         An analysis that joins it to :attr:`trips` loses them anyway, and so saves a shuffle.
         """
         return clean(self._raw.table(spec.raw_table), spec)
+
+    def joined(self, analysis: Callable[..., DataFrame], spec: TableSpec) -> DataFrame:
+        """Run an analysis that joins a child table to the trips row by row."""
+        return analysis(self.trips, self.with_orphans(spec), hot_trips=self.hot_trips(spec))

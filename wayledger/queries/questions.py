@@ -26,8 +26,7 @@ def top_agencies_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_destinations_by_mean_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2: the three costliest destinations among those reached by at least 30 trips."""
-    silver = lazy_silver(spark, data_dir)
-    return questions.top_destinations_by_mean_cost(silver.trips, silver.with_orphans(LEGS))
+    return lazy_silver(spark, data_dir).joined(questions.top_destinations_by_mean_cost, LEGS)
 
 
 def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +71,12 @@ def agency_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_with_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drill-down behind Gold: every payment beside its trip."""
-    silver = lazy_silver(spark, data_dir)
-    return reports.payments_with_trips(silver.trips, silver.with_orphans(PAYMENTS))
+    return lazy_silver(spark, data_dir).joined(reports.payments_with_trips, PAYMENTS)
 
 
 def legs_with_trip_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drill-down behind the destination ranking: every leg beside its trip."""
-    silver = lazy_silver(spark, data_dir)
-    return reports.legs_with_trip_cost(silver.trips, silver.with_orphans(LEGS))
+    return lazy_silver(spark, data_dir).joined(reports.legs_with_trip_cost, LEGS)
 
 
 def numbered_payments(spark: SparkSession, data_dir: str) -> DataFrame:

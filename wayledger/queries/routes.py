@@ -14,8 +14,7 @@ def legs_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def destination_cost_and_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-visited destination, ranked by mean trip cost and by traffic."""
-    silver = lazy_silver(spark, data_dir)
-    return itineraries.destination_cost_and_traffic(silver.trips, silver.with_orphans(LEGS))
+    return lazy_silver(spark, data_dir).joined(itineraries.destination_cost_and_traffic, LEGS)
 
 
 def agency_mode_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,8 @@ def split_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 def tickets_without_leg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets for a route that is nowhere in their trip's itinerary."""
     silver = lazy_silver(spark, data_dir)
-    return itineraries.tickets_without_leg(silver.tickets, silver.with_orphans(LEGS))
+    legs = silver.with_orphans(LEGS)
+    return itineraries.tickets_without_leg(silver.tickets, legs, silver.hot_trips(TICKETS))
 
 
 def place_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +58,7 @@ def route_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket counts and prices by days of notice, for urgent and other trips."""
-    silver = lazy_silver(spark, data_dir)
-    return fares.ticket_lead_time(silver.trips, silver.with_orphans(TICKETS))
+    return lazy_silver(spark, data_dir).joined(fares.ticket_lead_time, TICKETS)
 
 
 def cheapest_fare_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,13 +80,15 @@ def settle_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFra
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that is small in bytes, but costly per row, over all cores.
+def is_small_scan(scan: DataFrame) -> bool:
+    """Whether a table's files are so small that one or two tasks read them all."""
+    return scan.rdd.getNumPartitions() <= 2
 
-    An input that is large enough to keep the cluster busy is returned as it is, unshuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+
+def spread_if_small(scan: DataFrame) -> DataFrame:
+    """Spread a small scan that is costly per row over a few tasks. A larger one is left alone."""
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, 8)
+    return scan.repartition(tasks) if is_small_scan(scan) else scan
 
 
 def fixed_partitions(spark: SparkSession) -> int:
