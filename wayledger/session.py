@@ -1,4 +1,4 @@
-"""The Spark session, its shared scratch folder, and running independent jobs side by side."""
+"""The Spark session and how work runs on it: scratch storage, partition counts, concurrency."""
 
 import re
 import tempfile
@@ -29,7 +29,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression dominates the time to build a plan.
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
