@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.session import SHUFFLE_PARTITIONS, is_small_scan
+from wayledger.session import SHUFFLE_PARTITIONS
 
 type HotKeys = Sequence[object]
 
@@ -14,18 +14,19 @@ _KEY_HASH = "_key_hash"
 _SALT = "_salt"
 
 
-def hot_keys(scan: DataFrame, min_rows: int = 100_000, most: int = 100) -> HotKeys:
-    """The values that a one-column scan holds ``min_rows`` times or more, judged from a sample.
+def hot_keys(scan: DataFrame, min_rows: int = 10_000) -> HotKeys:
+    """The values of a one-column scan that would fill a shuffle partition, judged from a sample.
 
-    They only guide how :func:`lookup` spreads its work, and never change a result. A scan that is
-    too small to be shared out anyway is not sampled.
+    A value is hot if it has ``min_rows`` rows and an even partition's share of all rows, so there
+    are never more of them than partitions. They only guide how :func:`lookup` spreads its work, and
+    never change a result.
     """
-    if is_small_scan(scan):
-        return []
+    partitions = int(scan.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     fraction = min(1.0, 100 / min_rows)
-    counts = scan.sample(fraction, seed=0).groupBy(*scan.columns).count()
-    frequent = counts.where(F.col("count") >= fraction * min_rows)
-    return [row[0] for row in frequent.orderBy(F.desc("count")).take(most)]
+    counts = scan.sample(fraction, seed=0).rollup(*scan.columns).agg(F.count("*"), F.grouping_id())
+    frequent = counts.toDF("value", "rows", "is_total").where(F.col("rows") >= fraction * min_rows)
+    largest = frequent.orderBy(F.desc("is_total"), F.desc("rows")).take(partitions + 1)
+    return [row.value for row in largest[1:] if row.rows * partitions >= largest[0].rows]
 
 
 def _salted(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys) -> tuple[DataFrame, ...]:
@@ -64,6 +65,13 @@ def lookup(
     return left.join(right, [*helpers, *keys], how).drop(*helpers)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup` that first finds the hot keys of ``rows``, which must be cheap to scan."""
+    return lookup(rows, table, keys, how, hot_keys(rows.select(keys[0])))
+
+
 def with_match(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys = ()
 ) -> DataFrame:
