@@ -10,23 +10,29 @@ from wayledger.session import SHUFFLE_PARTITIONS
 
 type HotKeys = Sequence[object]
 
+_HOT_ROWS = 10_000
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
 
 
-def hot_keys(scan: DataFrame, min_rows: int = 10_000) -> HotKeys:
-    """The values of a one-column scan that would fill a shuffle partition, judged from a sample.
+def heavy_keys(counted: DataFrame, min_rows: float = _HOT_ROWS) -> HotKeys:
+    """From rows of a key and a number of rows, the keys that would fill a shuffle partition.
 
-    A value is hot if it has ``min_rows`` rows and an even partition's share of all rows, so there
-    are never more of them than partitions. They only guide how :func:`lookup` spreads its work, and
-    never change a result.
+    Such a key has ``min_rows`` and an even partition's share of the total, so there are never more
+    of them than partitions. They only guide how :func:`lookup` spreads its work, and never change a
+    result.
     """
-    partitions = int(scan.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    partitions = int(counted.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    sums = F.sum("rows").alias("rows"), F.grouping_id().alias("is_total")
+    heavy = counted.toDF("key", "rows").rollup("key").agg(*sums).where(F.col("rows") >= min_rows)
+    largest = heavy.orderBy(F.desc("is_total"), F.desc("rows")).take(partitions + 1)
+    return [row.key for row in largest[1:] if row.rows * partitions >= largest[0].rows]
+
+
+def hot_keys(scan: DataFrame, min_rows: int = _HOT_ROWS) -> HotKeys:
+    """The :func:`heavy_keys` of a one-column scan, judged from a sample."""
     fraction = min(1.0, 100 / min_rows)
-    counts = scan.sample(fraction, seed=0).rollup(*scan.columns).agg(F.count("*"), F.grouping_id())
-    frequent = counts.toDF("value", "rows", "is_total").where(F.col("rows") >= fraction * min_rows)
-    largest = frequent.orderBy(F.desc("is_total"), F.desc("rows")).take(partitions + 1)
-    return [row.value for row in largest[1:] if row.rows * partitions >= largest[0].rows]
+    return heavy_keys(scan.sample(fraction, seed=0).select("*", F.lit(1)), fraction * min_rows)
 
 
 def _salted(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys) -> tuple[DataFrame, ...]:
