@@ -1,24 +1,24 @@
 """Removal of equal and nearly equal lines across a corpus by MinHash, in DataFrame functions alone.
 
-A line is known by its 64-bit hash, ``line_id``, so its copies are one node from the start.
+Lines and shingles are known by their 64-bit hashes, so the copies of a line are one ``line_id``.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayledger.llm.corpus import KEY, distinct_documents, key_columns
+from wayledger.llm.corpus import KEY, WORD, distinct_documents, key_columns
 from wayledger.llm.steps import staged
 from wayledger.operators.graphs import connected_components
-from wayledger.operators.joins import lookup, salted_lookup, with_match
+from wayledger.operators.joins import heavy_keys, hot_keys, lookup, salted_lookup, with_match
 
-# In UTF-32 a shingle is found by its offset, without walking the line up to it.
-_CHARACTER_BYTES = 4
-# Shingles that one exploded row hashes. The aggregate's state is updated once for all of them.
-_SHINGLES_PER_ROW = 24
+# A shingle's code is an int made of its row, its band and its rank, from the top down.
+_ROW_BITS, _BAND_BITS, _RANK_BITS = 3, 5, 23
 # A crowded bucket is compared in tiles of about this many lines, which go to different tasks.
 _TILE_LINES = 64
+# The longs in a line's parity sketch.
+_SKETCH_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -26,146 +26,194 @@ class LineSimilarity:
     """When two lines are alike, and how such lines are searched for.
 
     Lines are alike if their sets of ``shingle_chars`` characters have a Jaccard similarity of
-    ``threshold`` or more. A shorter line is its own only shingle. Lines of similarity ``s`` are
-    compared with probability ``1 - (1 - s ** band_rows) ** bands``: by default 99.7% at 0.8 and
-    99.997% at 0.9. Raise both numbers if unrelated lines crowd the buckets of a very large corpus.
+    ``threshold`` or more. A shorter line is its own only shingle. Characters are those of UTF-16,
+    in which a shingle is found without walking the line up to it, so an emoji counts as two.
+
+    Lines of similarity ``s`` are compared with a probability of about
+    ``1 - (1 - s ** band_rows) ** bands``, by default over 99% at 0.8. Raise both numbers if
+    unrelated lines crowd the buckets of a very large corpus. ``contenders`` is how many shingles
+    per signature value, on average, are ranked low enough to compete for it.
     """
 
     shingle_chars: int = 10
     threshold: float = 0.8
     bands: int = 8
     band_rows: int = 3
+    contenders: float = 2.5
 
     def __post_init__(self) -> None:
-        if not 1 <= self.band_rows <= 5:
-            raise ValueError("one 64-bit hash per shingle gives 1 to 5 rows per band")
+        if not (0 < self.bands <= 2**_BAND_BITS and 0 < self.band_rows <= 2**_ROW_BITS):
+            raise ValueError(f"a signature has up to {2**_BAND_BITS} bands of {2**_ROW_BITS} rows")
+
+    @property
+    def last_offset(self) -> str:
+        """SQL for the byte offset, from 1, of the last shingle of the encoded line ``wide``."""
+        return f"greatest(length(wide) - {2 * self.shingle_chars - 1}, 1)"
+
+    @property
+    def shingle(self) -> str:
+        """SQL for the hash of the shingle of ``wide`` that starts at the byte offset ``at``."""
+        return f"xxhash64(substring(wide, at, {2 * self.shingle_chars}))"
 
-    def shingle(self, wide: str, offset: str) -> str:
-        """SQL for the shingle at a byte offset, from 1, of a line in UTF-32."""
-        return f"substring({wide}, {offset}, {self.shingle_chars * _CHARACTER_BYTES})"
+    def shingle_set(self, line: str) -> str:
+        """SQL for the distinct shingles of a column of lines."""
+        shingles = f"transform(sequence(1, {self.last_offset}, 2), at -> {self.shingle})"
+        # A lambda's argument is read in place; a column's bytes would be copied for every shingle.
+        return f"array_distinct(transform(array({_wide(line)}), wide -> {shingles})[0])"
 
-    def last_offset(self, wide: str) -> str:
-        """SQL for the offset of the last shingle of a line in UTF-32."""
-        return f"greatest(length({wide}) - {self.shingle_chars * _CHARACTER_BYTES - 1}, 1)"
+
+def _wide(line: str) -> str:
+    return f"encode({line}, 'UTF-16BE')"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select(*key_columns(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    has_word = F.expr(r"ascii(line) > 32 OR line RLIKE r'[^\x20\x09-\x0D]'")
-    return lines.where(has_word).withColumn("line_id", F.xxhash64("line"))
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    has_word = (F.col("line") >= "!") | F.col("line").rlike(WORD)
+    lines = docs.select(*key_columns(), numbered).where(has_word)
+    return lines.withColumn("line_id", F.xxhash64("line"))
 
 
 def _band_keys(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
     """Each ``line_id`` with its number of ``copies`` and the ``buckets`` of its signature's bands.
 
-    Each shingle is hashed once. The rows of a band order the shingles by different stretches of
-    that hash, and each band starts these orders at another point, by flipping leading bits.
+    This is one-permutation MinHash (Li, Owen and Zhang, 2012). Every shingle is hashed to a bin and
+    a rank, and the signature is the lowest rank of each bin; an empty bin borrows from the nearest
+    one. Ranks too high to have a real chance are filtered out ahead of the aggregation.
     """
-    hashes = [f"hash_{n}" for n in range(_SHINGLES_PER_ROW)]
-    offsets = (f"least(first + {n * _CHARACTER_BYTES}, last)" for n in range(_SHINGLES_PER_ROW))
-    hashed = (
-        lines.selectExpr("line_id", "encode(line, 'UTF-32') AS wide")
-        .selectExpr("*", f"{alike.last_offset('wide')} AS last")
-        .selectExpr("*", f"explode(sequence(1, last, {len(hashes) * _CHARACTER_BYTES})) AS first")
-        .selectExpr("line_id", "first", *(f"xxhash64({alike.shingle('wide', o)})" for o in offsets))
-        .toDF("line_id", "first", *hashes)
+    rows, bins = alike.band_rows, alike.bands * alike.band_rows
+    row_unit, band_unit = 2 ** (_BAND_BITS + _RANK_BITS), 2**_RANK_BITS
+    rank = f"int(shiftrightunsigned(hash, {64 - _RANK_BITS}))"
+    code = f"int(bin % {rows} * {row_unit} + bin DIV {rows} * {band_unit} + {rank})"
+    codes = (
+        lines.selectExpr("line_id", f"{_wide('line')} AS wide")
+        .selectExpr("*", f"{alike.last_offset} AS last")
+        .selectExpr("*", f"{int(2 * alike.contenders * bins * band_unit)} DIV last AS cutoff")
+        .selectExpr("*", "explode(sequence(1, last, 2)) AS at")
+        .selectExpr("*", f"{alike.shingle} AS hash")
+        .where(f"at = 1 OR {rank} <= cutoff")
+        .selectExpr("*", f"int(hash & 65535) % {bins} AS bin")
+        .selectExpr("line_id", "at", f"{code} AS code")
     )
 
-    def min_hash(band: int, row: int) -> str:
-        shift, flips = row * (64 // alike.band_rows), band * 2**64 // alike.bands - 2**63
-        orders = ", ".join(f"shiftleft({value}, {shift}) ^ ({flips}L)" for value in hashes)
-        return f"min(int(shiftright(least({orders}), 32)))"
+    def bucket(band: int) -> str:
+        minima = (f"min(code ^ {row * row_unit + band * band_unit})" for row in range(rows))
+        return f"xxhash64({band}, {', '.join(minima)})"
 
-    buckets = ", ".join(
-        f"xxhash64({band}, {', '.join(min_hash(band, row) for row in range(alike.band_rows))})"
-        for band in range(alike.bands)
-    )
-    return hashed.groupBy("line_id").agg(
-        F.expr("count_if(first = 1) AS copies"), F.expr(f"array({buckets}) AS buckets")
-    )
+    buckets = f"array({', '.join(map(bucket, range(alike.bands)))}) AS buckets"
+    return codes.groupBy("line_id").agg(F.expr("count_if(at = 1) AS copies"), F.expr(buckets))
 
 
 def _shared_buckets(keys: DataFrame) -> DataFrame:
-    """The ``line_id`` in each ``bucket`` of several, with its ``size`` and ``pivot``.
+    """The ``line_id`` in each ``bucket`` of several, with its ``size``, ``tiles`` and ``pivot``.
 
-    The pivot is the line with the most copies, which variants most likely stem from.
+    The pivot is the line with the most copies, which variants most likely stem from. A hot bucket
+    is known to be shared, so its lines need not meet to find that out.
     """
     entries = keys.select("line_id", "copies", F.explode("buckets").alias("bucket"))
+    is_hot = F.col("bucket").isin(hot_keys(entries.select("bucket")))
+    company = F.count("*").over(Window.partitionBy("bucket", F.when(is_hot, F.col("line_id"))))
+    members = entries.withColumn("shared", is_hot | (company > 1)).where("shared")
+    members = staged(members.drop("shared"))
     standing = "shiftleft(least(copies, 32767), 48) | shiftrightunsigned(line_id, 16)"
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.expr(f"max_by(line_id, {standing}) AS pivot")
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.ceil(F.count("*") / _TILE_LINES).alias("tiles"),
+        F.expr(f"max_by(line_id, {standing}) AS pivot"),
     )
-    return salted_lookup(entries.drop("copies"), staged(buckets.where("size > 1")), ["bucket"])
+    return staged(salted_lookup(members.drop("copies"), buckets, ["bucket"]))
 
 
-def _pairs(rows: DataFrame, other: str) -> DataFrame:
-    ends = f"greatest(line_id, {other}) AS high", f"least(line_id, {other}) AS low"
-    return rows.selectExpr(*ends).where("high > low").distinct()
+def _verified(pairs: DataFrame, texts: DataFrame, alike: LineSimilarity) -> DataFrame:
+    """As links, the pairs of ``line_id`` and ``pivot`` that reach the threshold, computed exactly.
 
+    A pivot's shingles are built once for a whole tile of its partners.
+    """
+    pairs = pairs.groupBy("line_id", "pivot").agg(F.max("tiles").alias("tiles"))
+    tiles = lookup(pairs, texts, ["line_id"]).groupBy("pivot", F.pmod("line_id", "tiles"))
+    tiles = tiles.agg(F.collect_list(F.struct("line_id", "line")).alias("partners"))
+    sizes = (
+        lookup(tiles, texts.toDF("pivot", "line"), ["pivot"])
+        .selectExpr("pivot", f"{alike.shingle_set('line')} AS a", "partners")
+        .selectExpr("pivot", "a", "inline(partners)")
+        .selectExpr("pivot", "a", "line_id", f"{alike.shingle_set('line')} AS b")
+        .selectExpr("pivot", "line_id", "size(a) + size(b) AS sum", "size(array_union(a, b)) either")
+    )
+    # Without the table in between, Spark would build the shingles anew for each use in the filter.
+    links = staged(sizes).where(F.expr("(sum - either) / either") >= alike.threshold)
+    return links.selectExpr("greatest(line_id, pivot) AS high", "least(line_id, pivot) AS low")
 
-def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    found = salted_lookup(rows, roots.toDF("line_id", "root"), ["line_id"], "left")
-    return found.withColumn("root", F.coalesce("root", "line_id"))
 
+def _sketches(texts: DataFrame, alike: LineSimilarity) -> DataFrame:
+    """Per line its number of distinct ``shingles``, and ``bits`` of which each has flipped one.
 
-def _unsettled_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
+    Shingles that two lines share cancel, so the lines differ in at least as many shingles as bits.
+    """
+    flips = texts.selectExpr("line_id", f"explode({alike.shingle_set('line')}) AS hash").selectExpr(
+        "line_id", f"pmod(hash >> 6, {_SKETCH_WORDS}) AS word", "1L << int(hash & 63) AS bit"
+    )
+    words = ", ".join(f"bit_xor(if(word = {n}, bit, 0))" for n in range(_SKETCH_WORDS))
+    return flips.groupBy("line_id").agg(F.expr("count(*) shingles"), F.expr(f"array({words}) bits"))
+
+
+def _unsettled_pairs(
+    members: DataFrame, roots: DataFrame, texts: DataFrame, alike: LineSimilarity
+) -> DataFrame:
     """The pairs of a bucket that could still join two components, after those with its pivot.
 
-    One of such a pair lies outside the pivot's component, so the lines within it are never paired.
+    One of such a pair, its new ``pivot``, lies outside the old one's component, so the lines within
+    that are never paired. Nor does a pair leave the join if its sketches prove it too different.
     """
-    members = _with_root(members.where("line_id != pivot"), roots)
-    members = lookup(members, roots.toDF("pivot", "pivot_root"), ["pivot"], "left").selectExpr(
-        "bucket",
-        "line_id",
-        "root",
-        "root != nvl(pivot_root, pivot) AS outside",
-        f"ceil(size / {_TILE_LINES}) AS tiles",
-    )
-    members = staged(members)
+    members = lookup(members.where("size > 2"), roots.toDF("line_id", "root"), ["line_id"], "left")
+    members = lookup(members, roots.toDF("pivot", "pivot_root"), ["pivot"], "left")
+    members = members.withColumn("root", F.coalesce("root", "line_id"))
+    outside = (F.col("root") != F.coalesce("pivot_root", "pivot")).alias("outside")
+    members = staged(members.select("bucket", "tiles", "line_id", "root", outside))
+    open_buckets = members.where("outside").select("bucket").distinct()
+    members = staged(salted_lookup(members, open_buckets, ["bucket"]))
+    sketches = _sketches(with_match(texts, members, ["line_id"]), alike)
+    members = staged(members.join(sketches, "line_id"))
+
     outsiders = members.where("outside").selectExpr(
-        "bucket", "explode(sequence(0, tiles - 1)) AS tile", "line_id AS other", "root AS its_root"
+        "bucket", "explode(sequence(0, tiles - 1)) tile", "(line_id, root, shingles, bits) AS other"
     )
-    tiled = members.selectExpr("bucket", "pmod(line_id, tiles) AS tile", "line_id", "root", "outside")
-    met = lookup(outsiders, tiled, ["bucket", "tile"])
-    return _pairs(met.where("NOT outside OR root < its_root"), "other")
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, alike: LineSimilarity) -> DataFrame:
-    """The pairs whose exact Jaccard similarity reaches the threshold."""
-
-    def shingles(wide: str) -> str:
-        offsets = f"sequence(1, {alike.last_offset(wide)}, {_CHARACTER_BYTES})"
-        return f"transform({offsets}, at -> string({alike.shingle(wide, 'at')})) AS {wide}"
-
-    pairs = lookup(pairs, texts.toDF("high", "a"), ["high"])
-    pairs = lookup(pairs, texts.toDF("low", "b"), ["low"])
-    scored = (
-        pairs.selectExpr("high", "low", "encode(a, 'UTF-32') AS a", "encode(b, 'UTF-32') AS b")
-        .selectExpr("high", "low", shingles("a"), shingles("b"))
-        .selectExpr("high", "low", "size(array_intersect(a, b)) / size(array_union(a, b)) jaccard")
+    differing = " + ".join(f"bit_count(bits[{n}] ^ other.bits[{n}])" for n in range(_SKETCH_WORDS))
+    allowed = (1 - alike.threshold) / (1 + alike.threshold)
+    return (
+        lookup(outsiders, members.withColumn("tile", F.pmod("line_id", "tiles")), ["bucket", "tile"])
+        .where("NOT outside OR root < other.root")
+        .where(F.expr(differing) < allowed * F.expr("shingles + other.shingles") + 1)
+        .selectExpr("line_id", "other.line_id AS pivot", "tiles")
     )
-    # Filtering first would make Spark build the shingles anew for each mention of them.
-    return staged(scored).where(F.col("jaccard") >= alike.threshold).drop("jaccard")
 
 
-def similar_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """Each line, as ``node``, that a chain of alike lines joins to a smaller id, the ``root``.
+def repeated_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> DataFrame:
+    """The ``KEY`` and ``line_no`` of each line with a copy or candidate, and its component's ``root``.
 
     The lines of a bucket are first verified against its pivot alone, which settles a family of
     variants in linear work. Then the pairs that are still in different components are verified, so
     the components are exactly those of all pairs that share a bucket.
     """
     lines = _lines(docs)
-    members = staged(_shared_buckets(staged(_band_keys(lines, alike))))
-    texts = lines.select("line_id", "line")
-    texts = staged(with_match(texts, members.select("line_id").distinct(), ["line_id"]).distinct())
-    roots = connected_components(_verified(_pairs(members, "pivot"), texts, alike))
-    links = _verified(_unsettled_pairs(members, roots), texts, alike)
-    return connected_components(links.union(roots))
+    keys = staged(_band_keys(lines, alike))
+    members = _shared_buckets(keys)
+    wanted = members.selectExpr("line_id", "true AS compared")
+    wanted = wanted.union(keys.where("copies > 1").selectExpr("line_id", "false"))
+    wanted = wanted.groupBy("line_id").agg(F.bool_or("compared").alias("compared"))
+    hot = heavy_keys(keys.where("copies > 1").select("line_id", "copies"))
+    places = lookup(lines, wanted, ["line_id"], hot=hot)
+    places = staged(places.selectExpr(*KEY, "line_no", "line_id", "if(compared, line, NULL) AS line"))
+    texts = staged(places.select("line_id", "line").dropna().distinct())
+
+    members = members.where("line_id != pivot")
+    roots = connected_components(_verified(members, texts, alike))
+    links = _verified(_unsettled_pairs(members, roots, texts, alike), texts, alike)
+    roots = connected_components(links.union(roots)).toDF("line_id", "root")
+    rooted = lookup(places.drop("line"), roots, ["line_id"], "left", hot)
+    return staged(rooted.selectExpr(*KEY, "line_no", "nvl(root, line_id) AS root"))
 
 
 def dedup_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """Keep one line of each component of equal and :func:`similar_lines`, and remove the others.
+    """Keep one line of each component of equal and alike lines, and remove the others.
 
     The line that stays is the first in the document with the smallest id. Lines end at ``\\n``, are
     compared whole at any length, and always stay if they have no word. Returns per document its
@@ -174,12 +222,10 @@ def dedup_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> Da
     A null text stays null and has no lines. A null id ranks last. Rows that repeat both id and text
     are one document and come back once. An empty table gives no rows.
     """
-    places = staged(_lines(docs).drop("line"))
-    places = staged(_with_root(places, similar_lines(docs, alike)).drop("line_id"))
-    place = F.struct(*KEY, "line_no")
-    firsts = places.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    places, place = repeated_lines(docs, alike), F.struct(*KEY, "line_no")
+    firsts = places.groupBy("root").agg(F.min(place).alias("first"))
     removed = (
-        salted_lookup(places, firsts.where("copies > 1"), ["root"])
+        salted_lookup(places, firsts, ["root"])
         .where(place != F.col("first"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
