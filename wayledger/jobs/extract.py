@@ -1,84 +1,138 @@
 """The extract stage: delivered files into all-text Raw tables, with a verdict on each file."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayledger.jobs.refresh import CheckFailed
 from wayledger.model import DEFAULT_YEAR, ENTITIES
 from wayledger.operators.joins import union_all
-from wayledger.sources.deliveries import Unpacked, manifest, read_csv, unpack_archives
+from wayledger.sources import deliveries
+from wayledger.sources.deliveries import Unpacked, manifest
 from wayledger.sources.unpacking import OK
 from wayledger.sources.warehouse import Warehouse
-from wayledger.specs import TableSpec
 
 EXTRACT_REPORT = "extract_report"
 
 
+class Outcome(NamedTuple):
+    """How many of the archives or loose files of a delivery can be loaded, and how many cannot."""
+
+    sound: int
+    failed: int
+
+
+class DeliveryRefused(CheckFailed):
+    """No table was changed, because of the ``outcome``. The report has each failure's error."""
+
+    def __init__(self, outcome: Outcome, report: DataFrame):
+        super().__init__(f"nothing was loaded: {outcome.failed} failed, {outcome.sound} sound", report)
+        self.outcome = outcome
+
+
+def outcome_of(verdicts: DataFrame) -> Outcome:
+    """Count the deliveries in a table of verdicts, such as the extract report."""
+    each = verdicts.select(verdicts.columns[0], "loads").distinct()
+    return Outcome(*each.selectExpr("count_if(loads)", "count_if(NOT loads)").first())
+
+
+def _failures(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(F.col("status") != OK).drop("record_count", "short_records", "loads")
+
+
+def _accepted(unpacked: Unpacked, max_failed: int | None, min_sound: int = 1) -> Unpacked:
+    if min_sound or max_failed is not None:
+        outcome = outcome_of(unpacked.verdicts)
+        if outcome.sound < min_sound or max_failed is not None and outcome.failed > max_failed:
+            raise DeliveryRefused(outcome, _failures(unpacked.verdicts))
+    return unpacked
+
+
+def accept_archives(
+    archives: DataFrame, year: int, max_failed: int | None = None, min_sound: int = 1
+) -> Unpacked:
+    """Check all archives, and raise DeliveryRefused if too many fail or too few are sound."""
+    return _accepted(deliveries.unpack_archives(archives, manifest(year)), max_failed, min_sound)
+
+
 def store_unpacked(
     warehouse: Warehouse, unpacked: Unpacked, tables: Mapping[str, str], keep: Sequence[str] = ()
 ) -> None:
     """Replace the table that ``tables`` gives for each file name, and the extract report.
 
-    The files are unpacked once, by the job that writes all these tables. The report has a row for
-    every wanted file, with the error of those that could not be read. ``keep`` may name the key of
-    the delivery, to store it with each record.
+    One job writes all these tables. The report has a row for every wanted file, with the error of
+    those that could not be read. ``keep`` may name the key of the delivery, to store it with each
+    record.
     """
     route = F.when(F.isnotnull("status"), EXTRACT_REPORT)
     for file_name, table in tables.items():
         route = route.when(F.col("member_name") == file_name, table)
     columns = {table: [*keep, *unpacked.layouts[name]] for name, table in tables.items()}
-    columns[EXTRACT_REPORT] = unpacked.verdict_columns
-    rows = unpacked.verdicts_and_records().withColumn("target", route)
-    warehouse.publish(warehouse.draft(rows, "target", columns).values())
+    columns[EXTRACT_REPORT] = unpacked.verdicts.columns
+    rows = union_all([unpacked.all_records(), unpacked.verdicts], fill_missing=True)
+    warehouse.publish(warehouse.draft(rows.withColumn("target", route), "target", columns).values())
 
 
-def extract_archives(warehouse: Warehouse, archives: DataFrame, year: int = DEFAULT_YEAR) -> None:
-    """Replace the four Raw tables by the records of all archives whose four members are sound."""
-    tables = {spec.file_name(year): spec.raw_table for spec in ENTITIES}
-    store_unpacked(warehouse, unpack_archives(archives, manifest(year)), tables)
+def store_raw(warehouse: Warehouse, unpacked: Unpacked, year: int) -> None:
+    """Replace the four Raw tables by the records of an accepted delivery."""
+    store_unpacked(warehouse, unpacked, {spec.file_name(year): spec.raw_table for spec in ENTITIES})
 
 
-def extract_csv_folder(warehouse: Warehouse, folder: str, year: int = DEFAULT_YEAR) -> None:
-    """Replace the four Raw tables by a year's unzipped files; ``folder`` may be a pattern.
+def extract_archives(
+    warehouse: Warehouse,
+    archives: DataFrame,
+    year: int = DEFAULT_YEAR,
+    max_failed: int | None = None,
+    min_sound: int = 1,
+) -> None:
+    """Replace the four Raw tables by the records of all archives whose four members are sound.
 
-    One file that cannot be read fails the load, and then no table changes.
+    If none is, or more than ``max_failed`` are not, this raises DeliveryRefused and changes nothing.
     """
+    store_raw(warehouse, accept_archives(archives, year, max_failed, min_sound), year)
 
-    def scan(spec: TableSpec) -> DataFrame:
-        rows = read_csv(warehouse.spark, f"{folder}/{spec.file_name(year)}", spec.raw_columns)
-        return rows.withColumn("target", F.lit(spec.raw_table))
 
-    columns = {spec.raw_table: spec.raw_columns for spec in ENTITIES}
-    rows = union_all(map(scan, ENTITIES), fill_missing=True)
-    warehouse.publish(warehouse.draft(rows, "target", columns).values())
+def extract_archive_at(warehouse: Warehouse, path: str, year: int = DEFAULT_YEAR) -> None:
+    """Replace the four Raw tables by one archive of any size, streamed from where it lies."""
+    extract_archives(warehouse, deliveries.list_archives(warehouse.spark, path), year, max_failed=0)
+
+
+def extract_csv_folder(warehouse: Warehouse, folder: str, year: int = DEFAULT_YEAR) -> None:
+    """Replace the four Raw tables by a year's unzipped files; ``folder`` may be a pattern.
+
+    One malformed file raises DeliveryRefused, and then no table changes.
+    """
+    layouts = manifest(year)
+    files = union_all(deliveries.list_files(warehouse.spark, folder, name) for name in layouts)
+    store_raw(warehouse, _accepted(deliveries.unpack_files(files, layouts), max_failed=0), year)
 
 
 def failed_files(warehouse: Warehouse) -> DataFrame:
     """The files that the last extract could not read, each with its error."""
-    failed = warehouse.table(EXTRACT_REPORT).where(F.col("status") != OK)
-    return failed.drop("record_count", "short_records")
+    return _failures(warehouse.table(EXTRACT_REPORT))
 
 
-def raw_sizes(warehouse: Warehouse) -> DataFrame:
-    """Per stored Raw table its rows, and the summed length of all their values."""
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """Per stored Raw table its rows, the summed length of their values, and a ``checksum``.
+
+    That is the sum of the rows' CRC-32, over their values joined by U+001F, so a sender can compute
+    the same figure in any row order.
+    """
     return union_all(
         warehouse.table(spec.raw_table).selectExpr(
             f"'{spec.raw_table}' AS table_name",
             "count(*) AS rows_loaded",
             "nvl(sum(length(concat_ws('', *))), 0) AS characters_loaded",
+            "nvl(sum(crc32(binary(concat_ws(chr(31), *)))), 0) AS checksum",
         )
         for spec in ENTITIES
     )
 
 
 def extract_summary(warehouse: Warehouse) -> DataFrame:
-    """:func:`raw_sizes` beside the numbers of archives that the last extract loaded and refused."""
-    verdicts = warehouse.table(EXTRACT_REPORT).groupBy("archive_id")
-    counts = (
-        verdicts.agg(F.bool_and(F.col("status") == OK).alias("loads"))
-        .selectExpr("count_if(loads) AS archives_loaded", "count_if(NOT loads) AS archives_failed")
-        .first()
-    )
-    beside = {name: F.lit(count).cast("long") for name, count in counts.asDict().items()}
-    return raw_sizes(warehouse).withColumns(beside)
+    """The size of each Raw table, beside the archives that the last extract loaded and left out."""
+    loaded, failed = outcome_of(warehouse.table(EXTRACT_REPORT))
+    sizes = control_totals(warehouse).drop("checksum")
+    return sizes.selectExpr("*", f"{loaded}L AS archives_loaded", f"{failed}L AS archives_failed")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.jobs.extract import extract_archives
+from wayledger.jobs.extract import accept_archives, store_raw
 from wayledger.jobs.gold import build_gold
 from wayledger.jobs.refresh import log_discards, reconcile, refresh_silver
 from wayledger.model import DEFAULT_YEAR, ENTITIES
 from wayledger.operators.joins import union_all
+from wayledger.plans.gold import GOLD_TABLE
 from wayledger.sources.warehouse import Warehouse
 
 LAYER_SCHEMAS = {
@@ -39,17 +40,35 @@ def describe_layers(warehouse: Warehouse) -> DataFrame:
     return union_all(map(describe, LAYER_SCHEMAS))
 
 
+def stored_rows(warehouse: Warehouse) -> DataFrame:
+    """The ``stored_rows`` of each Raw and Silver table and of Gold; 0 if it does not exist."""
+    return union_all(
+        (warehouse.table(name) if warehouse.has(name) else warehouse.spark.range(0)).selectExpr(
+            f"'{name}' AS table_name", "count(*) AS stored_rows"
+        )
+        for name in [*LAYER_SCHEMAS, GOLD_TABLE]
+    )
+
+
 def run_all_stages(
-    warehouse: Warehouse, archives: DataFrame, year: int = DEFAULT_YEAR, recreate: bool = True
+    warehouse: Warehouse,
+    archives: DataFrame,
+    year: int = DEFAULT_YEAR,
+    recreate: bool = True,
+    max_failed: int | None = None,
+    min_sound: int = 1,
 ) -> None:
     """Go from delivered archives to Gold. Each stage reads what the one before it stored.
 
-    A stage that fails raises, so the later ones do not run. Without ``recreate`` the layers are not
-    emptied first, and every table keeps its old rows until its new ones are complete.
+    The delivery is judged first: if no archive is sound, or more than ``max_failed`` are not, this
+    raises DeliveryRefused and no table changes. A stage that fails raises too, so the later ones do
+    not run. Without ``recreate`` the layers are not emptied first, and every table keeps its old
+    rows until its new ones are complete.
     """
+    delivery = accept_archives(archives, year, max_failed, min_sound)
     if recreate:
         create_layers(warehouse)
-    extract_archives(warehouse, archives, year)
+    store_raw(warehouse, delivery, year)
     refresh_silver(warehouse)
     log_discards(reconcile(warehouse))
     build_gold(warehouse)

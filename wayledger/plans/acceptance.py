@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions.measures import or_zero, ratio
@@ -14,7 +14,6 @@ from wayledger.operators.joins import union_all
 from wayledger.operators.summaries import overall
 from wayledger.session import settle, side_by_side
 from wayledger.sources.deliveries import manifest, unpack_archives
-from wayledger.sources.unpacking import OK
 from wayledger.specs import TableSpec
 
 type ByEntity = Mapping[TableSpec, DataFrame]
@@ -97,9 +96,8 @@ def gate_checks(raw: ByEntity, silver: ByEntity, limits: Limits) -> DataFrame:
 
 def audit_archives(archives: DataFrame, year: int) -> DataFrame:
     """Per archive and expected member, whether it can be read, and whether the archive loads."""
-    verdicts = unpack_archives(archives, manifest(year), with_records=False).verdicts()
-    loads = F.bool_and(F.col("status") == OK).over(Window.partitionBy("archive_id"))
-    return verdicts.withColumn("archive_loads", loads)
+    verdicts = unpack_archives(archives, manifest(year)).verdicts
+    return verdicts.withColumnRenamed("loads", "archive_loads")
 
 
 def judge_archives(archives: DataFrame, year: int) -> DataFrame:
@@ -107,9 +105,9 @@ def judge_archives(archives: DataFrame, year: int) -> DataFrame:
     unpacked = unpack_archives(archives, manifest(year)).settled()
     records = [unpacked.records(spec.file_name(year)) for spec in ENTITIES]
     raw = dict(zip(ENTITIES, side_by_side(archives.sparkSession, settle, records)))
-    extracted = unpacked.verdicts().groupBy("archive_id")
     return (
-        extracted.agg(F.bool_and(F.col("status") == OK).alias("loads"))
+        unpacked.verdicts.select("archive_id", "loads")
+        .distinct()
         .join(strict_findings(raw, scope=["archive_id"]), "archive_id", "left")
         .groupBy("archive_id", "loads")
         .agg(*map(F.expr, STRICT_COUNTS))
