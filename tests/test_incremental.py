@@ -3,6 +3,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from tests.support import (
 from wayledger.jobs import feeds, gold, history, refresh
 from wayledger.model import AGENCY, PAYMENTS, TRIPS
 from wayledger.plans.gold import GOLD_TABLE, GOLD_VIEW
+from wayledger.sources.dataset import Dataset
 
 
 def files_of(warehouse, table, condition):
@@ -46,6 +48,14 @@ def test_discarding_removes_old_months_and_leaves_the_files_of_the_others(wareho
         history.discard_months_before(warehouse, "2025-3")
 
 
+def test_a_stopped_partitioning_keeps_the_old_history(warehouse, dataset, monkeypatch):
+    history.partition_raw_by_month(warehouse, dataset(raw_viagem=[trip("old")]))
+    stop_at(monkeypatch, "append", "raw_viagem__unfinished")
+    with pytest.raises(InterruptedError):
+        history.partition_raw_by_month(warehouse, dataset(raw_viagem=[trip("new")]))
+    assert bag(warehouse.table("raw_viagem"), "id_viagem") == {("old",): 1}
+
+
 def test_a_resent_file_replaces_only_its_slot_also_after_a_stop(warehouse, dataset, monkeypatch):
     def trips_file(file_id, trip_ids, **slot):
         return monthly_file(file_id, csv_bytes(TRIPS, map(trip, trip_ids)), **slot)
@@ -80,8 +90,26 @@ def test_a_resent_file_replaces_only_its_slot_also_after_a_stop(warehouse, datas
     assert_same_rows(malformed, [(6, "a quote never closes")])
 
 
-def test_merges_ignore_late_records_and_rewrite_only_touched_blocks(warehouse, dataset):
-    old, recent, new = "10000001", "20000001", "20000002"
+def test_the_rows_that_a_merge_writes_follow_the_batch(spark, warehouse, dataset, sample_dir):
+    def stored_rows():
+        files = Path(urlparse(warehouse.folder).path).rglob("*.parquet")
+        return {file: pq.read_metadata(file).num_rows for file in files}
+
+    refresh.refresh_silver(warehouse, Dataset(spark, sample_dir), children=())
+    trips = warehouse.table("silver_viagem").collect()
+    for number, known in enumerate(trips[:2]):
+        before, feed = stored_rows(), dataset(feed_viagem=[record(number, 0, trip(known[0]))])
+        feeds.merge_trip_feed(warehouse, feed.table("feed_viagem"))
+        assert stored_rows().items() > before.items()
+        assert sum(stored_rows().values()) == sum(before.values()) + 1
+    assert warehouse.sql("SELECT count(*), count(record_id) FROM silver_viagem").first() == (
+        len(trips),
+        2,
+    )
+
+
+def test_merges_ignore_late_records_also_after_compaction(warehouse, dataset):
+    old, recent, new = "1", "2", "3"
     refresh.refresh_silver(warehouse, dataset(raw_viagem=[trip(old), trip(recent)]), children=())
     first = dataset(feed_viagem=[record(1, 10, trip(recent, "B"))])
     second = dataset(
@@ -92,13 +120,15 @@ def test_merges_ignore_late_records_and_rewrite_only_touched_blocks(warehouse, d
         ]
     )
     feeds.merge_trip_feed(warehouse, first.table("feed_viagem"))
-    untouched = files_of(warehouse, "silver_viagem", f"id_viagem = '{old}'")
+    warehouse.compact("silver_viagem")
+    assert not warehouse.has_changes("silver_viagem")
+    untouched = set(warehouse.table("silver_viagem").inputFiles())
     for batch in (second, second):
         feeds.merge_trip_feed(warehouse, batch.table("feed_viagem"))
 
     merged = warehouse.table("silver_viagem").select("id_viagem", AGENCY, "record_id")
     assert_same_rows(merged, [(old, "A", None), (recent, "B", 1), (new, "C", 3)])
-    assert files_of(warehouse, "silver_viagem", f"id_viagem = '{old}'") == untouched
+    assert set(warehouse.table("silver_viagem").inputFiles()) > untouched
     quarantined = warehouse.table("quarantine_feed_viagem").select("record_id", "reason")
     assert_same_rows(quarantined, [(4, "bad_value")])
 
@@ -129,7 +159,7 @@ def test_gold_updates_match_a_rebuild_however_often_they_stop(warehouse, dataset
     assert_same_rows(warehouse.table(GOLD_VIEW), expected)
 
 
-def test_later_updates_build_on_stored_tallies_until_silver_is_changed(warehouse, dataset):
+def test_updates_build_on_stored_tallies_until_silver_is_changed(warehouse, dataset):
     data = dataset(raw_viagem=[trip("1"), trip("2")], raw_pagamento=[payment("1")])
     refresh.refresh_silver(warehouse, data, [PAYMENTS])
 
@@ -138,9 +168,21 @@ def test_later_updates_build_on_stored_tallies_until_silver_is_changed(warehouse
         gold.update_gold(warehouse, feed.table("feed_viagem"), feed.table("feed_pagamento"))
         return warehouse.table(GOLD_TABLE).first().total_pago
 
-    assert total_after(1) == 2
+    gold.build_gold(warehouse)
     marked = warehouse.table(gold.GOLD_TALLIES).withColumn("paid", F.col("paid") + 100)
     warehouse.replace(gold.GOLD_TALLIES, marked)
-    assert total_after(2) == 103
+    assert [total_after(1), total_after(2)] == [102, 103]
     refresh.refresh_silver(warehouse, data, [PAYMENTS])
     assert total_after(3) == 2
+
+
+def test_a_payment_that_precedes_its_trip_waits_for_it(warehouse, dataset):
+    refresh.refresh_silver(warehouse, dataset(raw_viagem=[trip("1")]), [PAYMENTS])
+    early = [record(1, 0, payment("1")), record(2, 0, payment("2", "4"))]
+    waiting = []
+    for feed in (dataset(feed_pagamento=early), dataset(feed_viagem=[record(1, 9, trip("2"))])):
+        gold.update_gold(warehouse, feed.table("feed_viagem"), feed.table("feed_pagamento"))
+        waiting.append(bag(warehouse.table("quarantine_feed_pagamento"), "record_id", "reason"))
+    assert waiting == [{(2, "orphan"): 1}, {}]
+    assert bag(warehouse.table("silver_pagamento"), "record_id") == {(1,): 1, (2,): 1}
+    assert_same_rows(warehouse.table(GOLD_TABLE), [("A", 2, 2, 5, 2.5)])

@@ -12,7 +12,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, bag, plan_of
 from wayledger.operators import constraints, graphs, joins, ranking, sequences, summaries
 from wayledger.operators.intervals import overlapping_pairs
-from wayledger.operators.merging import upsert
+from wayledger.operators.merging import newer_rows
 from wayledger.operators.similarity import near_pairs
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -154,12 +154,12 @@ def test_a_key_under_two_spellings_counts_once(spark):
     assert_same_rows(found, [("SP", 3, 2, 6), ("Pará", 1, 1, 5)])
 
 
-def test_upsert_keeps_the_newest_row(spark):
+def test_only_the_newest_row_of_a_key_changes_it(spark):
     schema = "key string, value string, version int"
     stored = [("a", "base", None), ("b", "newer", 5), ("c", "untouched", None)]
     changes = [("a", "first", 1), ("a", "second", 2), ("b", "late", 4), ("d", None, 1)]
-    frames = [spark.createDataFrame(side, schema) for side in (stored, changes)]
-    assert_same_rows(upsert(*frames, ["key"], ["version"]), [*stored[1:], changes[1], changes[3]])
+    frames = [spark.createDataFrame(side, schema) for side in ([*changes, stored[1]], stored)]
+    assert_same_rows(newer_rows(*frames, "key", ["version"]), [changes[1], changes[3]])
 
 
 def test_key_checks(spark):
@@ -195,10 +195,13 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, settings, ho
     assert not is_split(children.join(parents, "key", how))
 
 
-def test_hot_keys_are_found_from_a_sample(spark):
+def test_hot_keys_are_those_that_would_fill_a_partition(spark, settings):
     key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 != 1 THEN id END AS key"
     scan = spark.range(90_000, numPartitions=8).selectExpr(key)
+    assert joins.hot_keys(scan.coalesce(1), min_rows=3000) == [-1]
+    settings({"spark.sql.shuffle.partitions": "400"})
     assert joins.hot_keys(scan, min_rows=3000) == [-1, None]
+    assert len(joins.hot_keys(spark.range(30_000).selectExpr("id % 150"), min_rows=100)) == 150
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

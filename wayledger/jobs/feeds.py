@@ -1,89 +1,87 @@
 """Applying what the source sent later, corrected trips and new payments, to stored tables."""
 
-import operator
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions.measures import or_zero
 from wayledger.model import PAYMENTS, TRIP_ID, TRIPS
-from wayledger.operators.cleaning import VERDICT_COLUMNS, classify, typed_keys, with_row_id
-from wayledger.operators.merging import upsert
+from wayledger.operators.cleaning import (
+    VERDICT_COLUMNS,
+    classify,
+    hot_links,
+    typed_keys,
+    with_row_id,
+)
+from wayledger.operators.constraints import ORPHAN
+from wayledger.operators.merging import newer_rows
 from wayledger.plans.silver import LazySilver
 from wayledger.plans.versions import HISTORY_TABLE, RECORD_ID, VERSION, version_history
-from wayledger.session import settle, settle_as_table, side_by_side
+from wayledger.session import settle_as_table
 from wayledger.sources.dataset import Tables
 from wayledger.sources.warehouse import Warehouse
 from wayledger.specs import TableSpec
 
-ID_BLOCK = "id_block"
-
-_ID_BLOCKS = 1024
-_DIGITS_WITHIN_A_BLOCK = 7
-
-
-def id_block() -> Column:
-    """The partition of a trip in a table that takes merges.
-
-    Ids are issued in sequence and corrections favour recent trips, so neighbouring ids share a
-    partition and a batch touches few of them. A trip never moves to another.
-    """
-    run = F.expr(f"left({TRIP_ID}, length({TRIP_ID}) - {_DIGITS_WITHIN_A_BLOCK})")
-    return F.pmod(F.hash(run), F.lit(_ID_BLOCKS))
+# What a quarantined row is known by. In Silver it marks the rows that were admitted later.
+QUARANTINE_ID = "quarantine_id"
 
 
 def upsert_into(
-    warehouse: Warehouse,
-    name: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    partition_by: str,
-    version: Sequence[str] = (),
+    warehouse: Warehouse, name: str, changes: DataFrame, keys: Sequence[str], partition_by: str
 ) -> None:
-    """Merge settled ``changes`` into a table, rewriting only the partitions in which they fall.
+    """Merge settled, distinct ``changes`` into a table, rewriting the partitions that they fall in.
 
-    ``partition_by`` must follow from the keys and have a bounded number of values.
+    ``partition_by`` must follow from the keys, and have a bounded number of small partitions.
     """
     warehouse.ensure(name, changes.schema, partition_by)
     if touched := [row[0] for row in changes.select(partition_by).distinct().collect()]:
         stored = warehouse.table(name).where(F.col(partition_by).isin(touched))
-        merged = upsert(stored, changes, keys, version, gather_by=partition_by)
-        warehouse.overwrite_partitions(name, merged, partition_by)
+        merged = stored.join(changes, list(keys), "left_anti").unionByName(changes)
+        warehouse.overwrite_partitions(name, merged.hint("rebalance", partition_by), partition_by)
 
 
-def _quarantine_records(warehouse: Warehouse, spec: TableSpec, judged: DataFrame) -> None:
-    """Add the rejected feed records that are not in the feed's quarantine yet."""
-    name = f"quarantine_{spec.feed_table}"
-    rejected = judged.where("reason IS NOT NULL").select(*VERSION, spec.link, *VERDICT_COLUMNS)
-    warehouse.ensure(name, rejected.schema)
-    warehouse.append(name, rejected.join(warehouse.table(name), RECORD_ID, "left_anti"))
+def _feed_quarantine(spec: TableSpec) -> str:
+    return f"quarantine_{spec.feed_table}"
 
 
-def merge_trip_feed(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Merge a batch of trip versions into the stored Silver trips; the latest issued one wins.
+def _quarantine_records(warehouse: Warehouse, spec: TableSpec, judged: DataFrame) -> None:
+    """Add the invalid records that are new to the feed's quarantine, and replace its orphans.
 
-    The first merge after a refresh adds ``issued_at`` and ``record_id`` to the table, so that a
-    late, older record cannot overwrite a newer one, and partitions it by :func:`id_block`. Later
-    merges rewrite only the partitions that they touch.
+    ``judged`` must include the orphans that were waiting there.
+    """
+    name, is_orphan = _feed_quarantine(spec), F.col("reason") == ORPHAN
+    rejected = judged.select(*VERSION, spec.link, *VERDICT_COLUMNS)
+    warehouse.ensure(name, rejected.schema, "reason")
+    known = warehouse.table(name).where(~is_orphan)
+    warehouse.append(name, rejected.where(~is_orphan).join(known, RECORD_ID, "left_anti"))
+    if rejected.where(is_orphan).isEmpty():
+        warehouse.drop_partitions(name, "reason", [ORPHAN])
+    else:
+        warehouse.overwrite_partitions(name, rejected.where(is_orphan), "reason")
+
+
+def change_trips(warehouse: Warehouse, trips: DataFrame) -> None:
+    """Replace or insert Silver trips, which come from the feed or from the quarantine."""
+    origins = {"issued_at": "timestamp_ntz", RECORD_ID: "long", QUARANTINE_ID: "string"}
+    absent = {name: F.lit(None).cast(t) for name, t in origins.items() if name not in trips.columns}
+    changes = trips.withColumns(absent).selectExpr(*TRIPS.silver_schema.names, *origins)
+    warehouse.add_changes(TRIPS.silver_table, changes, TRIP_ID, VERSION)
+
+
+def merge_trip_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Merge a batch of trip versions into the stored Silver trips, and return those that won.
+
+    The latest issued version wins, so a late, older record overwrites nothing. Only the winners are
+    written; the rows that were there stay where they are until the table is compacted.
     """
-    name = TRIPS.silver_table
     judged = classify(feed.dropDuplicates([RECORD_ID]), TRIPS, keep=VERSION, check_unique=False)
     judged = settle_as_table(judged)
-    changes = judged.where("reason IS NULL").selectExpr(*TRIPS.silver_schema.names, *VERSION)
-    changes = changes.withColumn(ID_BLOCK, id_block())
-
-    def merge() -> None:
-        if ID_BLOCK in warehouse.table(name).columns:
-            upsert_into(warehouse, name, changes, [TRIP_ID], ID_BLOCK, VERSION)
-        else:
-            unversioned = dict.fromkeys(VERSION, F.lit(None))
-            stored = warehouse.table(name).withColumns({**unversioned, ID_BLOCK: id_block()})
-            merged = upsert(stored, changes, [TRIP_ID], VERSION).hint("rebalance", ID_BLOCK)
-            warehouse.replace(name, merged, ID_BLOCK)
-
-    steps = [merge, lambda: _quarantine_records(warehouse, TRIPS, judged)]
-    side_by_side(warehouse.spark, operator.call, steps)
+    stored = warehouse.table(TRIPS.silver_table)
+    winners = settle_as_table(newer_rows(judged.where("reason IS NULL"), stored, TRIP_ID, VERSION))
+    change_trips(warehouse, winners)
+    _quarantine_records(warehouse, TRIPS, judged)
+    return winners
 
 
 def rebuild_trip_history(warehouse: Warehouse, raw: Tables, feed: DataFrame) -> None:
@@ -98,21 +96,36 @@ def classify_payment_records(records: DataFrame, trips: DataFrame) -> DataFrame:
     where the outer join that finds orphans would have to shuffle them all.
     """
     named = trips.join(typed_keys(records, PAYMENTS, [TRIP_ID]).distinct(), TRIP_ID, "left_semi")
-    return settle(classify(records, PAYMENTS, named, keep=VERSION))
+    hot = hot_links(records, PAYMENTS)
+    return settle_as_table(classify(records, PAYMENTS, named, hot, keep=VERSION))
+
+
+def append_children(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
+    """Append rows to a Silver child table, with ids above all that it has."""
+    last_id = warehouse.table(spec.silver_table).agg(or_zero(F.max(spec.row_id))).first()[0]
+    warehouse.append(spec.silver_table, with_row_id(rows, spec.row_id, after=last_id))
+
+
+def with_waiting_payments(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """A batch of the payment feed, and the earlier records whose trip had not arrived."""
+    if not warehouse.has(name := _feed_quarantine(PAYMENTS)):
+        return feed
+    waiting = warehouse.table(name).where(F.col("reason") == ORPHAN).select(*VERSION, "delivered.*")
+    return feed.unionByName(waiting, allowMissingColumns=True)
 
 
-def append_payment_feed(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Append the valid feed payments of stored trips to Silver, each ``record_id`` only once."""
+def append_payment_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Append the valid feed payments of stored trips to Silver, each only once, and return them.
+
+    A payment that precedes its trip waits in the quarantine and is judged again with every batch.
+    It leaves the quarantine only after it has reached Silver.
+    """
     name = PAYMENTS.silver_table
     warehouse.add_columns(name, [feed.schema[RECORD_ID]])
     stored, trips = warehouse.table(name), warehouse.table(TRIPS.silver_table)
-    fresh = feed.dropDuplicates([RECORD_ID]).join(stored, RECORD_ID, "left_anti")
-    judged = classify_payment_records(settle_as_table(fresh), trips)
-
-    def append() -> None:
-        last_id = stored.agg(or_zero(F.max(PAYMENTS.row_id))).first()[0]
-        accepted = judged.where("reason IS NULL")
-        warehouse.append(name, with_row_id(accepted, PAYMENTS.row_id, after=last_id))
-
-    steps = [append, lambda: _quarantine_records(warehouse, PAYMENTS, judged)]
-    side_by_side(warehouse.spark, operator.call, steps)
+    records = with_waiting_payments(warehouse, feed).dropDuplicates([RECORD_ID])
+    fresh = settle_as_table(records.join(stored, RECORD_ID, "left_anti"))
+    judged = classify_payment_records(fresh, trips)
+    append_children(warehouse, PAYMENTS, accepted := judged.where("reason IS NULL"))
+    _quarantine_records(warehouse, PAYMENTS, judged)
+    return accepted

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.jobs.feeds import append_payment_feed, merge_trip_feed
+from wayledger.jobs.feeds import append_payment_feed, merge_trip_feed, with_waiting_payments
 from wayledger.model import AGENCY, LEGS, PAYMENTS, TRIP_ID, TRIPS
 from wayledger.operators.cleaning import typed_keys
-from wayledger.operators.joins import hot_keys, with_match
+from wayledger.operators.joins import hot_keys, union_all, with_match
 from wayledger.plans import gold, questions
 from wayledger.plans.gold import GOLD_TABLE, GOLD_VIEW
-from wayledger.session import settle, settle_as_table, side_by_side
+from wayledger.session import settle_as_table, side_by_side
 from wayledger.sources.warehouse import Warehouse
 
 GOLD_TALLIES = "gold_orgao_tallies"
@@ -17,55 +17,57 @@ GOLD_TALLIES = "gold_orgao_tallies"
 _SOURCES = (TRIPS.silver_table, PAYMENTS.silver_table)
 
 
-def build_gold(warehouse: Warehouse) -> None:
-    """Define the Gold view, which follows Silver, and freeze its rows in the Gold table."""
-    warehouse.define_view(GOLD_VIEW, gold.agency_spend_sql(*map(warehouse.qualified, _SOURCES)))
-    warehouse.replace(GOLD_TABLE, warehouse.table(GOLD_VIEW))
+def _store_gold(warehouse: Warehouse, tallies: DataFrame) -> None:
+    """Store Gold with its additive tallies, which name the version of Silver that they describe."""
+    version = F.lit(warehouse.version(*_SOURCES))
+    warehouse.replace(GOLD_TALLIES, tallies.withColumn("silver_version", version))
+    warehouse.replace(GOLD_TABLE, gold.spend_from_tallies(warehouse.table(GOLD_TALLIES)))
 
 
-def _tallies(warehouse: Warehouse, trip_ids: DataFrame | None = None) -> DataFrame:
-    """What the trips in stored Silver, or some of them, now add to each agency spelling."""
+def build_gold(warehouse: Warehouse) -> None:
+    """Define the Gold view, which follows Silver, and freeze the same rows in the Gold table."""
+    warehouse.define_view(GOLD_VIEW, gold.agency_spend_sql(*map(warehouse.qualified, _SOURCES)))
     trips, payments = map(warehouse.table, _SOURCES)
-    if trip_ids is not None:
-        trips, payments = (with_match(rows, trip_ids, [TRIP_ID]) for rows in (trips, payments))
-    return gold.agency_tallies(trips, gold.trip_tallies(payments))
+    _store_gold(warehouse, gold.agency_tallies(trips, gold.trip_tallies(payments)))
 
 
-def _current_tallies(warehouse: Warehouse) -> DataFrame:
-    """The tallies that the last update stored, unless Silver has changed since: then new ones."""
-    if warehouse.has(GOLD_TALLIES):
-        stored = warehouse.table(GOLD_TALLIES)
-        current = stored.where(F.col("silver_version") == warehouse.version(*_SOURCES))
-        if not current.isEmpty():
-            return current.drop("silver_version")
-    return _tallies(warehouse)
+def _tallies_are_current(warehouse: Warehouse) -> bool:
+    current = F.col("silver_version") == warehouse.version(*_SOURCES)
+    return warehouse.has(GOLD_TALLIES) and not warehouse.table(GOLD_TALLIES).where(current).isEmpty()
 
 
 def update_gold(warehouse: Warehouse, trip_feed: DataFrame, payment_feed: DataFrame) -> None:
     """Apply both feeds to stored Silver, and adjust Gold for just the trips that they mention.
 
-    Gold's additive tallies per agency spelling are kept beside it. The mentioned trips are taken
-    out of them before Silver changes, and put back afterwards. The tallies name the version of
-    Silver that they describe, so after a refresh, or an update that stopped, they are recounted.
+    The agencies and payment totals of those trips are looked up once, before Silver changes. With
+    what the feeds then add, they give one signed change to the stored tallies. Only if Silver has
+    changed behind the tallies, by a refresh or an update that stopped, is Gold rebuilt first.
     """
-    both = trip_feed.select(TRIP_ID).union(payment_feed.select(TRIP_ID))
-    mentioned = settle_as_table(typed_keys(both, TRIPS, [TRIP_ID]).distinct())
-    taken_out = _tallies(warehouse, mentioned).withColumns({n: -F.col(n) for n in gold.TALLIES})
-    others = settle(_current_tallies(warehouse).unionByName(taken_out))
+    if not _tallies_are_current(warehouse):
+        build_gold(warehouse)
+    feeds = trip_feed, with_waiting_payments(warehouse, payment_feed)
+    mentioned = settle_as_table(union_all(typed_keys(f, TRIPS, [TRIP_ID]) for f in feeds).distinct())
+    trips, payments = map(warehouse.table, _SOURCES)
+    agencies = with_match(trips.select(TRIP_ID, AGENCY), mentioned, [TRIP_ID])
+    payments = with_match(payments, mentioned, [TRIP_ID], hot_keys(payments.select(TRIP_ID)))
+    agencies, paid = map(settle_as_table, (agencies, gold.trip_tallies(payments)))
 
-    merge_trip_feed(warehouse, trip_feed)
-    append_payment_feed(warehouse, payment_feed)
+    moved = merge_trip_feed(warehouse, trip_feed).select(TRIP_ID, AGENCY)
+    added = gold.trip_tallies(append_payment_feed(warehouse, payment_feed))
 
-    tallies = gold.add_up(others.unionByName(_tallies(warehouse, mentioned)), AGENCY)
-    tallies = tallies.withColumn("silver_version", F.lit(warehouse.version(*_SOURCES)))
-    warehouse.replace(GOLD_TALLIES, tallies.where("paid_trips > 0"))
-    warehouse.replace(GOLD_TABLE, gold.spend_from_tallies(warehouse.table(GOLD_TALLIES)))
+    before = gold.agency_tallies(agencies, paid).withColumns({n: -F.col(n) for n in gold.TALLIES})
+    after = gold.agency_tallies(
+        agencies.join(moved, TRIP_ID, "left_anti").union(moved),
+        gold.add_up(paid.union(added), TRIP_ID).withColumn("paid_trips", F.lit(1)),
+    )
+    stored = warehouse.table(GOLD_TALLIES).drop("silver_version")
+    tallies = gold.add_up(union_all([stored, before, after]), AGENCY)
+    _store_gold(warehouse, tallies.where("paid_trips > 0"))
 
 
 def answer_questions(warehouse: Warehouse) -> dict[int, DataFrame]:
     """Rebuild Gold, and store and return each question's full result as ``gold_question_<n>``."""
     trips, payments, legs = (warehouse.table(s.silver_table) for s in (TRIPS, PAYMENTS, LEGS))
-    hot_trips = hot_keys(legs.select(TRIP_ID))
 
     def from_gold() -> DataFrame:
         build_gold(warehouse)
@@ -73,7 +75,7 @@ def answer_questions(warehouse: Warehouse) -> dict[int, DataFrame]:
 
     plans = {
         1: lambda: questions.top_agencies_by_cost(trips),
-        2: lambda: questions.top_destinations_by_mean_cost(trips, legs, hot_trips=hot_trips),
+        2: lambda: questions.top_destinations_by_mean_cost(trips, legs),
         3: lambda: questions.longest_trips(trips),
         4: lambda: questions.payment_types_by_mean(payments),
         5: lambda: questions.transport_mode_share(legs),

@@ -13,25 +13,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return top_per_group(rows, keys, [F.desc(name) for name in version], 1).drop("rank_no")
 
 
-def upsert(
-    stored: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    version: Sequence[str] = (),
-    gather_by: str | None = None,
-) -> DataFrame:
-    """``stored`` with each of ``changes`` replacing the row of its key, or being inserted.
-
-    With ``version`` the newest row of a key wins, stored or not, so a late change is harmless.
-    Without it ``changes`` must be distinct in the key, and always win. Only rows of changed keys
-    are regrouped; the others pass through. ``gather_by`` names the partition column of a write that
-    follows, so that the changes do not add a small file per task to every partition.
+def newer_rows(changes: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """Per key the latest of ``changes``, unless ``stored`` has that version or a later one.
+
+    A late or repeated change is thus harmless. Stored rows without a version are not even joined.
     """
-    keys = list(keys)
-    changed = changes.select(*keys).distinct()
-    if version:
-        rivals = stored.where(F.isnotnull(version[0])).join(changed, keys, "left_semi")
-        changes = latest_per_key(rivals.unionByName(changes), keys, version)
-    if gather_by:
-        changes = changes.hint("rebalance", gather_by)
-    return stored.join(changed, keys, "left_anti").unionByName(changes)
+    latest = latest_per_key(changes, [key], version)
+    if version[0] not in stored.columns:
+        return latest
+    held = stored.where(F.isnotnull(version[0])).select(key, F.struct(*version).alias("_held"))
+    newer = F.isnull("_held") | (F.struct(*version) > F.col("_held"))
+    return latest.join(held, key, "left").where(newer).select(*changes.columns)

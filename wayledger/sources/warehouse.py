@@ -1,6 +1,5 @@
 """A catalog database of Parquet tables that are replaced without ever being half written."""
 
-import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -14,7 +13,10 @@ from pyspark.sql.types import StructField, StructType
 from wayledger.session import shared_folder
 
 _DYNAMIC_OVERWRITE = "partitionOverwriteMode"
-_SUCCESSOR = "__next"
+_VERSION = "wayledger.version"
+
+# Endings of the tables that stand behind another while it is replaced, or takes changes.
+_UNFINISHED, _SUCCESSOR, _BASE, _CHANGES = "__unfinished", "__next", "__base", "__changes"
 
 
 def _identifier(name: str) -> str:
@@ -31,6 +33,10 @@ def _column_list(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{_identifier(f.name)} {f.dataType.simpleString()}" for f in fields)
 
 
+def _new_version() -> str:
+    return f"TBLPROPERTIES ('{_VERSION}' = '{uuid.uuid4().hex}')"
+
+
 @dataclass(frozen=True)
 class Draft:
     """New contents for a table: fully written, and invisible until they are published."""
@@ -77,9 +83,10 @@ class Warehouse:
         return self.spark.table(self.qualified(name))
 
     def version(self, *names: str) -> str:
-        """A digest of the tables' file names, which changes with every write to one of them."""
-        files = sorted(file for name in names for file in self.table(name).inputFiles())
-        return hashlib.sha256("\n".join(files).encode()).hexdigest()
+        """A token that changes before every write to one of the tables through a warehouse."""
+        tables = (name + _CHANGES if self.has_changes(name) else name for name in names)
+        lookups = (f"SHOW TBLPROPERTIES {self.qualified(name)} ('{_VERSION}')" for name in tables)
+        return " ".join(self.spark.sql(lookup).first().value for lookup in lookups)
 
     def sql(self, text: str) -> DataFrame:
         """Run SQL text in which bare table names mean this warehouse's tables."""
@@ -100,7 +107,12 @@ class Warehouse:
 
     def drop(self, name: str) -> None:
         """Remove a table from the catalog, if it is there."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        tables = [name]
+        if self.has_changes(name):
+            self.spark.sql(f"DROP VIEW {self.qualified(name)}")
+            tables = [name + _BASE, name + _CHANGES]
+        for table in tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
     def recreate(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Drop a table and create it empty."""
@@ -119,6 +131,15 @@ class Warehouse:
         rows.write.option(_DYNAMIC_OVERWRITE, "static").parquet(folder, "overwrite", partition_by)
         self.publish([Draft(name, folder, rows.schema, partition_by)])
 
+    def replace_owned(self, name: str, rows: DataFrame, partition_by: str) -> None:
+        """Like :meth:`replace`, but the catalog owns the files and removes those that it drops."""
+        self.recreate(name + _UNFINISHED, rows.schema, partition_by)
+        self.append(name + _UNFINISHED, rows)
+        self.drop(name + _SUCCESSOR)
+        self._rename(name + _UNFINISHED, name + _SUCCESSOR)
+        self.drop(name)
+        self._rename(name + _SUCCESSOR, name)
+
     def draft(
         self, rows: DataFrame, route: str, tables: Mapping[str, Sequence[str]]
     ) -> dict[str, Draft]:
@@ -151,6 +172,7 @@ class Warehouse:
             if not self.has(draft.table):
                 self._create(draft.table, draft.schema, draft.partition_by, draft.folder)
             elif not draft.partition_by and self._can_point_at(draft):
+                self.spark.sql(f"ALTER TABLE {table} SET {_new_version()}")
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(draft.folder)}")
                 self.spark.catalog.refreshTable(table)
             else:
@@ -173,6 +195,38 @@ class Warehouse:
         """Add ``rows`` to an existing table."""
         self._insert(name, rows, overwrite=False)
 
+    def add_changes(self, name: str, changes: DataFrame, key: str, version: Sequence[str]) -> None:
+        """Let ``changes`` replace the rows of their ``key``, or be inserted, and write nothing else.
+
+        They are appended to a table of their own, and ``name`` becomes a view of the earlier rows
+        whose key never changed and, for the other keys, the change with the highest ``version``.
+        Columns that only the changes have read as null elsewhere. See :meth:`compact`.
+        """
+        if not self.has_changes(name):
+            self.drop(name + _BASE)
+            self.recreate(name + _CHANGES, changes.schema)
+            present, columns = self.table(name).columns, ", ".join(changes.columns)
+            padded = ", ".join(c if c in present else f"NULL AS {c}" for c in changes.columns)
+            base, changed = self.qualified(name + _BASE), self.qualified(name + _CHANGES)
+            age = f"row_number() OVER (PARTITION BY {key} ORDER BY {' DESC, '.join(version)} DESC)"
+            self._rename(name, name + _BASE)
+            self.define_view(
+                name,
+                f"""SELECT {padded} FROM {base} ANTI JOIN {changed} USING ({key}) UNION ALL
+                SELECT {columns} FROM (SELECT *, {age} AS _age FROM {changed}) WHERE _age = 1""",
+            )
+        self.append(name + _CHANGES, changes)
+
+    def has_changes(self, name: str) -> bool:
+        """Whether the table has taken changes since it was last replaced or compacted."""
+        parts = self.has(name + _CHANGES) and self.has(name)
+        return parts and self._details(name)["Type"] == "VIEW"
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has taken changes, so that its readers need not merge them."""
+        if self.has_changes(name):
+            self.replace(name, self.table(name))
+
     def overwrite_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of all others alone.
 
@@ -197,13 +251,15 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
 
     def _finish_interrupted_swaps(self) -> None:
-        """A change of layout drops a table and renames its successor; a job may stop in between."""
-        pending = f"SHOW TABLES IN {_identifier(self.database)} LIKE '*{_SUCCESSOR}'"
-        for successor in (row.tableName for row in self.spark.sql(pending).collect()):
-            if not self.has(name := successor.removesuffix(_SUCCESSOR)):
-                self._rename(successor, name)
+        """A name is free for a moment while it passes to a successor or a view; a job may stop."""
+        for ending in (_SUCCESSOR, _BASE):
+            pending = f"SHOW TABLES IN {_identifier(self.database)} LIKE '*{ending}'"
+            for table in (row.tableName for row in self.spark.sql(pending).collect()):
+                if not self.has(name := table.removesuffix(ending)):
+                    self._rename(table, name)
 
     def _insert(self, name: str, rows: DataFrame, overwrite: bool) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET {_new_version()}")
         rows.selectExpr(*self.table(name).columns).write.insertInto(self.qualified(name), overwrite)
         # Streaming batches write through a session of their own, unnoticed by this one.
         self.spark.catalog.refreshTable(self.qualified(name))
@@ -217,7 +273,7 @@ class Warehouse:
             clauses.append(f"PARTITIONED BY ({_identifier(partition_by)})")
         if folder:
             clauses.append(f"LOCATION {_literal(folder)}")
-        self.spark.sql(" ".join(clauses))
+        self.spark.sql(" ".join([*clauses, _new_version()]))
         if folder and partition_by:
             self.spark.catalog.recoverPartitions(self.qualified(name))
 
@@ -236,12 +292,14 @@ class Warehouse:
 
     def _can_point_at(self, draft: Draft) -> bool:
         """Whether a new location is all that the table needs, and would leave no files stranded."""
-        at_home = self._details(draft.table)["Location"].endswith(f"/{draft.table}")
-        return not at_home and self._has_layout(draft.table, draft.schema, None)
+        location = self._details(draft.table).get("Location")
+        elsewhere = location is not None and not location.endswith(f"/{draft.table}")
+        return elsewhere and self._has_layout(draft.table, draft.schema, None)
 
     def _idle_folder(self, tables: Sequence[str]) -> str:
         """The first numbered folder, named after the first table, that none of them is using."""
-        live = [f"{self._details(name).get('Location')}/" for name in tables if self.has(name)]
+        holders = filter(self.has, [*tables, *(name + _BASE for name in tables)])
+        live = [f"{self._details(name).get('Location')}/" for name in holders]
         names = (f"{tables[0]}.{len(tables)}.{turn}" for turn in count())
         idle = next(name for name in names if not any(f"/{name}/" in place for place in live))
         return f"{self.folder}/{idle}"
