@@ -2,6 +2,8 @@
 
 import random
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +14,8 @@ from tests.support import (
     assert_same_rows,
     csv_bytes,
     monthly_file,
+    payment,
+    record,
     sql_rows,
     stop_at,
     trip,
@@ -48,13 +52,13 @@ STREAMS = {
         trips.maintain_current_trips,
         ["feed_viagem"],
         trips.CURRENT_TRIPS,
-        ("overwrite_partitions", trips.CURRENT_TRIPS),
+        ("add_changes", trips.CURRENT_TRIPS),
     ),
     "stream_payments_after_change": (
         trips.watch_payments_after_change,
         ["feed_viagem", "feed_pagamento"],
         trips.PAYMENTS_AFTER_CHANGE,
-        ("overwrite_partitions", trips.PAYMENTS_AFTER_CHANGE),
+        ("append", trips.FEED_EVENTS),
     ),
 }
 
@@ -100,3 +104,53 @@ def test_a_replayed_batch_of_files_is_stored_once(warehouse, dataset, monkeypatc
         (4, "raw_viagem", "malformed", 0),
     ]
     assert_same_rows(files.file_summary(warehouse), expected)
+
+
+def data_files(folder):
+    return set(Path(urlparse(folder).path).rglob("*.parquet"))
+
+
+def test_gold_keeps_no_more_files_after_many_batches(spark, warehouse, dataset):
+    data, stored = dataset(), []
+    agencies = spark.sql("SELECT '1' AS id_viagem, 'A' AS nome_orgao_superior")
+    for batches in (2, 8):
+        for _ in range(batches):
+            add_rows(data.folder, "raw_pagamento", [payment("1")])
+        stream = data.stream("raw_pagamento", files_per_batch=1)
+        payments.maintain_gold(warehouse, stream, agencies).awaitTermination()
+        stored.append(len(data_files(warehouse.folder)))
+    assert stored[0] == stored[1]
+    assert_same_rows(warehouse.table(GOLD_TABLE), [("A", 1, 10, 10, 1)])
+
+
+def test_events_of_distant_weeks_are_never_opened(warehouse, dataset):
+    data = dataset()
+
+    def deliver(weeks):
+        for week in weeks:
+            add_rows(data.folder, "feed_viagem", [record(week, 200 * week, trip("1"))])
+            add_rows(data.folder, "feed_pagamento", [record(week, 200 * week + 1, payment("1"))])
+        feeds = (data.stream(name, files_per_batch=1) for name in ("feed_viagem", "feed_pagamento"))
+        trips.watch_payments_after_change(warehouse, *feeds).awaitTermination()
+
+    deliver([50])
+    # The damage is made up for the test: a batch that opened these files would fail.
+    for file in data_files(f"{warehouse.folder}/{trips.FEED_EVENTS}"):
+        file.write_bytes(b"unreadable")
+    add_rows(data.folder, "feed_pagamento", [record(-n, n, payment("2")) for n in (1, 99_999)])
+    deliver(range(60, 69))
+    paired = warehouse.table(trips.PAYMENTS_AFTER_CHANGE).select("trip_record_id")
+    assert_same_rows(paired, zip([50, *range(60, 69)]))
+
+
+def test_batches_of_files_leave_no_scratch_folders(spark, warehouse, dataset):
+    data, folders = dataset(), []
+    for batches in (range(2), range(2, 10)):
+        for number in batches:
+            add_rows(data.folder, "monthly_files", [monthly_file(number, b"header\n1")])
+        stream = data.stream("monthly_files", files_per_batch=1)
+        files.append_files(warehouse, stream).awaitTermination()
+        places = spark.conf.get("spark.checkpoint.dir"), urlparse(warehouse.folder).path
+        folders.append([set(Path(place).iterdir()) for place in places])
+    assert folders[0] == folders[1]
+    assert warehouse.table("raw_viagem").count() == 10

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayledger.jobs.feeds import ID_BLOCK
 from wayledger.model import AGENCY, PAYMENTS, TRIP_ID, TRIPS
 from wayledger.plans.gold import GOLD_TABLE
 from wayledger.queries.wiring import lazy_silver
@@ -43,7 +42,7 @@ def stream_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     feed = Dataset(spark, data_dir).stream(TRIPS.feed_table)
     trips.maintain_current_trips(warehouse, feed).awaitTermination()
-    return warehouse.table(trips.CURRENT_TRIPS).drop(ID_BLOCK)
+    return warehouse.table(trips.CURRENT_TRIPS)
 
 
 def stream_daily_payments(spark: SparkSession, data_dir: str) -> DataFrame:

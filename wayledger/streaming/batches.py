@@ -1,7 +1,8 @@
 """Running a stream into warehouse tables exactly once.
 
 Spark replays a batch that was cut short under the same batch id. Every sink here writes in a way
-that a replay repeats without effect: it overwrites that batch's partition, or upserts by key.
+that a replay repeats without effect: it overwrites that batch's partition, upserts by key, or
+notes the last batch that it took.
 """
 
 from collections.abc import Callable, Mapping
@@ -46,13 +47,15 @@ def start(
         spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
 
-def landed(warehouse: Warehouse, name: str, batch: DataFrame) -> DataFrame:
+def landed(
+    warehouse: Warehouse, name: str, batch: DataFrame, partition_by: str | None = None
+) -> DataFrame:
     """A batch, stored over the one before it and read back as an ordinary table.
 
     It is then computed only once, its true size is known, and joins with it adapt to hot keys,
     which they do not in the session of a stateful stream.
     """
-    warehouse.replace(f"{name}_last_batch", batch)
+    warehouse.replace(f"{name}_last_batch", batch, partition_by)
     return warehouse.table(f"{name}_last_batch")
 
 

@@ -1,5 +1,7 @@
 """Arriving CSV files into the Raw history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from wayledger.model import DEFAULT_YEAR, ENTITIES
 from wayledger.sources.deliveries import manifest, raw_table_of, unpack_files
 from wayledger.sources.unpacking import OK
 from wayledger.sources.warehouse import Warehouse
-from wayledger.streaming.batches import BatchTable, start, write_all
+from wayledger.streaming.batches import BatchTable, landed, start, write_all
 
 FILE_LEDGER = "file_ledger"
 
@@ -45,9 +47,10 @@ def append_files(
     }
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        unpacked = unpack_files(batch, manifest(year)).settled()
+        unpacked = unpack_files(batch, manifest(year), store=partial(landed, warehouse, "verdicts"))
+        unpacked = unpacked.settled(partial(landed, warehouse, "pieces"))
         write_all({table: unpacked.records(name) for name, table in tables.items()}, batch_id)
-        ledger.write(unpacked.verdicts().withColumns(outcome), batch_id)
+        ledger.write(unpacked.verdicts.withColumns(outcome), batch_id)
 
     return start(warehouse, FILE_LEDGER, files, write_batch, every)
 

@@ -12,20 +12,18 @@ from wayledger.functions.labels import fold, month_label
 from wayledger.functions.measures import as_total
 from wayledger.functions.parsing import locale_decimal
 from wayledger.jobs.feeds import classify_payment_records, upsert_into
-from wayledger.model import PAYMENTS, TRIP_ID
+from wayledger.model import AGENCY, PAYMENTS, TRIP_ID
 from wayledger.operators import constraints
 from wayledger.operators.cleaning import VERDICT_COLUMNS, classify, valid_rows
 from wayledger.plans import gold
 from wayledger.plans.versions import RECORD_ID, VERSION
-from wayledger.session import settle
 from wayledger.sources.warehouse import Warehouse
 from wayledger.specs import Kind
 from wayledger.streaming.batches import BATCH_ID, BatchTable, landed, start, write_all
 
 STREAMED_PAYMENTS = "silver_pagamento_stream"
 STREAM_QUARANTINE = "quarantine_pagamento_stream"
-PAID_TRIPS = "gold_paid_trips"
-BATCH_TALLIES = "gold_batch_tallies"
+RUNNING_TALLIES = "gold_running_tallies"
 DAILY_PAYMENTS = "gold_daily_payments"
 
 
@@ -52,26 +50,30 @@ def maintain_gold(
 ) -> StreamingQuery:
     """Keep the Gold table equal to the aggregate of all raw payments streamed so far.
 
-    A batch is summed per trip and then per agency, and only those tallies are kept and added up.
-    A trip counts as paid in the first batch that pays it, which keeps the distinct count exact.
+    The state store counts each trip's payments so far. A trip is newly paid if that count is the
+    batch's own, which keeps the distinct count exact. A batch is summed per agency and added to one
+    small table of running tallies, so it reads nothing else that earlier batches wrote.
     """
-    shape = gold.trip_tallies(valid_rows(payments, PAYMENTS))
-    paid_trips = BatchTable(warehouse, PAID_TRIPS, shape.select(TRIP_ID).schema)
-    tallies = BatchTable(warehouse, BATCH_TALLIES, gold.agency_tallies(trips, shape).schema)
-    warehouse.ensure(gold.GOLD_TABLE, gold.spend_from_tallies(tallies.rows()).schema)
+    amounts = valid_rows(payments, PAYMENTS).select(TRIP_ID, "valor")
+    counts = amounts.groupBy(TRIP_ID).agg(F.count("*").alias("so_far"))
+    shape = gold.agency_tallies(trips, gold.trip_tallies(amounts))
+    warehouse.ensure(RUNNING_TALLIES, shape.selectExpr("*", f"0L AS {BATCH_ID}").schema)
+    warehouse.ensure(gold.GOLD_TABLE, gold.spend_from_tallies(shape).schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        per_trip = landed(warehouse, PAID_TRIPS, gold.trip_tallies(batch))
-        paid_before = paid_trips.rows().where(F.col(BATCH_ID) < batch_id)
-        paid_again = paid_before.join(per_trip, TRIP_ID, "left_semi")
-        per_trip = settle(per_trip.join(paid_again, TRIP_ID, "left"))
-        per_trip = per_trip.withColumn("paid_trips", F.isnull(BATCH_ID).cast("long"))
-        newly_paid = per_trip.where("paid_trips = 1")
-        write_all({paid_trips: newly_paid, tallies: gold.agency_tallies(trips, per_trip)}, batch_id)
-        warehouse.replace(gold.GOLD_TABLE, gold.spend_from_tallies(tallies.rows()))
-
-    amounts = valid_rows(payments, PAYMENTS).select(TRIP_ID, "valor")
-    return start(warehouse, gold.GOLD_TABLE, amounts, write_batch, every)
+        batch = landed(warehouse, RUNNING_TALLIES, batch)
+        running = warehouse.table(RUNNING_TALLIES)
+        if running.where(F.col(BATCH_ID) == batch_id).isEmpty():
+            per_trip = gold.trip_tallies(batch.where("so_far IS NULL"))
+            per_trip = per_trip.join(batch.where("so_far IS NOT NULL"), TRIP_ID)
+            per_trip = per_trip.withColumn("paid_trips", F.expr("bigint(so_far = payments)"))
+            tallies = running.drop(BATCH_ID).unionByName(gold.agency_tallies(trips, per_trip))
+            tallies = gold.add_up(tallies, AGENCY).selectExpr("*", f"{batch_id}L AS {BATCH_ID}")
+            warehouse.replace(RUNNING_TALLIES, tallies)
+        warehouse.replace(gold.GOLD_TABLE, gold.spend_from_tallies(warehouse.table(RUNNING_TALLIES)))
+
+    both = amounts.unionByName(counts, allowMissingColumns=True)
+    return start(warehouse, RUNNING_TALLIES, both, write_batch, every, "update")
 
 
 def maintain_daily_totals(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wayledger.jobs.feeds import ID_BLOCK, id_block, upsert_into
 from wayledger.model import PAYMENTS, TRIP_ID, TRIPS
 from wayledger.operators.cleaning import valid_rows
 from wayledger.operators.joins import lookup
@@ -25,6 +24,7 @@ def maintain_current_trips(
     """Keep the latest issued valid version of each trip in the feed, and its number of versions.
 
     Both are aggregates that each task computes partially, so a much corrected trip is no burden.
+    A batch only appends the trips that it changed; compact the table from time to time.
     """
     shown = [*TRACKED, "duracao_dias"]
     latest = F.max_by(F.struct(RECORD_ID, "issued_at", *shown), F.struct(*VERSION))
@@ -34,13 +34,12 @@ def maintain_current_trips(
         .dropDuplicates([RECORD_ID])
         .groupBy(TRIP_ID)
         .agg(latest.alias("latest"), F.count("*").alias("versions"))
-        .select(TRIP_ID, "latest.*", "versions", id_block().alias(ID_BLOCK))
+        .select(TRIP_ID, "latest.*", "versions")
     )
-    warehouse.ensure(CURRENT_TRIPS, states.schema, ID_BLOCK)
+    warehouse.ensure(CURRENT_TRIPS, states.schema)
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = landed(warehouse, CURRENT_TRIPS, changed)
-        upsert_into(warehouse, CURRENT_TRIPS, changed, [TRIP_ID], ID_BLOCK)
+        warehouse.add_changes(CURRENT_TRIPS, changed, TRIP_ID, ["versions"])
 
     return start(warehouse, CURRENT_TRIPS, states, write_batch, every, "update")
 
@@ -82,8 +81,8 @@ def watch_payments_after_change(
 
     Either may arrive arbitrarily late, so a stream-stream join could never drop a row from its
     state, and would keep all rows of a hot trip in one partition. The records go to a table
-    instead. A pair belongs to the batch that brings its second half, and each batch reads only the
-    stretch of time that its own records can reach.
+    instead, split into periods of ``within`` or a day. A pair belongs to the batch that brings its
+    second half, and each batch opens only the periods of its own records and their neighbours.
     """
     window = within // timedelta(microseconds=1)
     issued = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', issued_at) AS issued"
@@ -94,18 +93,21 @@ def watch_payments_after_change(
         "false AS is_version", RECORD_ID, issued, TRIP_ID, "tipo_pagamento", "valor"
     )
     records = versions.unionByName(payments, allowMissingColumns=True)
+    period = max(window + 1, timedelta(days=1) // timedelta(microseconds=1))
     records = records.dropDuplicates(["is_version", RECORD_ID])
-    events = BatchTable(warehouse, FEED_EVENTS, records.schema)
-    shape = _pairs(events.rows(), events.rows(), window)
-    pairs = BatchTable(warehouse, PAYMENTS_AFTER_CHANGE, shape.schema)
+    records = records.withColumn("period", F.expr(f"bigint(floor(issued / {period}BD))"))
+    warehouse.ensure(FEED_EVENTS, records.selectExpr("*", f"0L AS {BATCH_ID}").schema, "period")
+    pairs = BatchTable(warehouse, PAYMENTS_AFTER_CHANGE, _pairs(records, records, window).schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        events.write(batch, batch_id)
-        new = events.rows().where(F.col(BATCH_ID) == batch_id)
-        first, last = new.agg(F.min("issued"), F.max("issued")).first()
-        if first is not None:
-            in_reach = events.rows().where(F.col("issued").between(first - window, last + window))
-            old = in_reach.where(F.col(BATCH_ID) < batch_id)
-            pairs.write(_pairs(in_reach, new, window).union(_pairs(new, old, window)), batch_id)
+        new = landed(warehouse, FEED_EVENTS, batch.selectExpr("*", f"{batch_id}L AS {BATCH_ID}"))
+        periods = new.selectExpr("explode(sequence(period - 1, period + 1))").distinct().collect()
+        near = warehouse.table(FEED_EVENTS).where(F.col("period").isin([row[0] for row in periods]))
+        old = near.where(F.col(BATCH_ID) < batch_id)
+        found = _pairs(old.unionByName(new), new, window).union(_pairs(new, old, window))
+        pairs.write(found, batch_id)
+        replayed = near.where(F.col(BATCH_ID) == batch_id)
+        missing = new.join(replayed, ["is_version", RECORD_ID], "left_anti")
+        warehouse.append(FEED_EVENTS, missing.hint("rebalance", "period"))
 
     return start(warehouse, PAYMENTS_AFTER_CHANGE, records, write_batch, every)
