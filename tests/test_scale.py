@@ -8,8 +8,9 @@ import pytest
 
 from tests.support import plan_of
 from wayledger import session
-from wayledger.model import ENTITIES, TRIPS
+from wayledger.model import ENTITIES, LEGS, TRIPS
 from wayledger.operators.cleaning import classify
+from wayledger.plans.silver import LazySilver
 from wayledger.queries import audits, questions, routes, spending
 from wayledger.sources import jdbc
 from wayledger.sources.dataset import Dataset
@@ -34,6 +35,25 @@ def test_detail_rows_stay_in_the_jvm_and_never_meet_in_one_place(
     assert not re.search("Python|SinglePartition|Broadcast|Cartesian", plan)
 
 
+def shuffles_of(column, plan):
+    """The shuffles of a formatted plan through which ``column`` passes row by row or trip by trip."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput.*", plan)
+    return [found for found in inputs if re.search(column, found) and "id_viagem" in found]
+
+
+def test_detail_legs_are_shuffled_once(spark, sample_dir, settings):
+    # As on a large input, the duplicate keys fit under the broadcast limit and the trips do not.
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    data = Dataset(spark, sample_dir)
+    legs = classify(data.table(LEGS.raw_table), LEGS, LazySilver(data).trips)
+    for rows, column in [
+        (legs, "destino_cidade"),
+        (questions.top_destinations_by_mean_cost(spark, sample_dir), "_cidade|groupingexpression"),
+        (questions.transport_mode_share(spark, sample_dir), "meio_transporte.*(count#|sequencia)"),
+    ]:
+        assert len(shuffles_of(column, plan_of(rows, "formatted"))) == 1
+
+
 def test_columns_that_silver_drops_are_never_read(spark, sample_dir):
     plan = plan_of(questions.top_agencies_by_cost(spark, sample_dir), "formatted")
     read = set(re.findall(r"(\w+):string", " ".join(re.findall(r"ReadSchema: .*", plan))))

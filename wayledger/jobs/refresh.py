@@ -17,7 +17,7 @@ from wayledger.operators.cleaning import VERDICT_COLUMNS, classify, hot_links, w
 from wayledger.operators.joins import union_all
 from wayledger.plans.acceptance import STRICT_COUNTS, Limits, gate_checks, strict_findings
 from wayledger.plans.silver import LazySilver
-from wayledger.session import settle, settle_as_table, side_by_side, spread_if_small
+from wayledger.session import settle, settle_as_table, side_by_side
 from wayledger.sources.dataset import Tables
 from wayledger.sources.warehouse import Draft, Warehouse
 from wayledger.specs import TableSpec
@@ -43,7 +43,7 @@ class RefreshRefused(CheckFailed):
 def _classified(raw: Tables, spec: TableSpec, parents: DataFrame | None) -> DataFrame:
     rows = raw.table(spec.raw_table)
     hot = () if parents is None else hot_links(rows, spec)
-    return classify(spread_if_small(rows), spec, parents, hot)
+    return classify(rows, spec, parents, hot)
 
 
 def _draft_table(

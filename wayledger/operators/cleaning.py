@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wayledger.functions import parsing
 from wayledger.operators import constraints
 from wayledger.operators.joins import HotKeys, hot_keys, lookup, with_match, without_match
+from wayledger.session import settle_as_table
 from wayledger.specs import Field, Kind, TableSpec
 
 VERDICT_COLUMNS = ("reason", "failed_column", "delivered")
@@ -51,6 +52,15 @@ def hot_links(raw: DataFrame, spec: TableSpec) -> HotKeys:
     return hot_keys(typed_keys(raw, spec, [spec.link]))
 
 
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """The keys that occur more than once.
+
+    They are stored, so that Spark knows their size when it plans the join. While they are few, as
+    they nearly always are, it broadcasts them and the wide rows are not shuffled to meet them.
+    """
+    return settle_as_table(constraints.repeated_keys(keys, keys.columns).select(*keys.columns))
+
+
 def valid_rows(raw: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The rows that break no row rule, typed and with their derived columns. No shuffle."""
     typed = raw.where(constraints.obeys_row_rules(spec)).select(*keep, *_silver_values(spec))
@@ -67,8 +77,7 @@ def clean(
     """
     rows = valid_rows(raw, spec)
     if spec.unique:
-        shared = constraints.repeated_keys(typed_keys(raw, spec, spec.unique), spec.unique)
-        rows = without_match(rows, shared, spec.unique)
+        rows = without_match(rows, _shared_keys(typed_keys(raw, spec, spec.unique)), spec.unique)
     return rows if parents is None else with_match(rows, parents, [spec.link], hot)
 
 
@@ -119,6 +128,7 @@ def classify(
     keep: Sequence[str] = (),
     scope: Sequence[str] = (),
     check_unique: bool = True,
+    rivals: DataFrame | None = None,
 ) -> DataFrame:
     """Every raw row once, with the verdict that :func:`clean` reaches on it.
 
@@ -126,13 +136,15 @@ def classify(
     the first ``reason`` that applies, the ``failed_column`` and all its raw values in the struct
     ``delivered``. ``parents`` must be distinct in the link. Keys and parents are sought only among
     rows that are equal in the ``scope`` columns; those and the ``keep`` columns pass through.
+    ``rivals`` are typed rows elsewhere, whose unique keys are taken already.
     """
     check_unique = check_unique and bool(spec.unique)
     rows = raw
     if check_unique:
-        key = [*scope, *spec.unique]
-        shared = constraints.repeated_keys(typed_keys(raw, spec, spec.unique, scope), key)
-        rows = _flag_matches(rows, spec, shared.select(*key), "_shared")
+        keys = typed_keys(raw, spec, spec.unique, scope)
+        if rivals is not None:
+            keys = keys.union(rivals.select(*keys.columns))
+        rows = _flag_matches(rows, spec, _shared_keys(keys), "_shared")
     if parents is not None:
         rows = _flag_matches(rows, spec, parents.select(spec.link, *scope), "_parent", hot)
     # Handing the row on as one struct makes Spark generate checks and conversions as two methods.

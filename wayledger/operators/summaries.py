@@ -34,19 +34,20 @@ def sum_by_label(
 
 
 def distinct_by_label(
-    rows: DataFrame, column: str, key: str, value: str | None = None
+    rows: DataFrame, column: str, key: str, value: str | None = None, copies: str = "1"
 ) -> DataFrame:
     """Per non-null label: ``row_count``, the exact ``key_count`` and ``value`` summed once per key.
 
     A key that occurs under two spellings counts once, so distinct counts cannot be added up across
-    spellings. One aggregation groups by key and by spelling side by side, in a single pass.
+    spellings. One aggregation groups by key and by spelling side by side, in a single pass. Rows
+    that were counted beforehand stand for as many as their column ``copies`` says.
     """
     per_key = [key, value] if value else [key]
     cells = (
         rows.where(F.isnotnull(column))
         .withColumn(FOLDED, fold(column))
         .groupingSets([[FOLDED, *per_key], [FOLDED, column]], FOLDED, column, *per_key)
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum(F.expr(copies)).alias("row_count"))
     )
     measures = {
         "row_count": F.sum(F.when(F.isnotnull(column), F.col("row_count"))),

@@ -1,4 +1,7 @@
-"""The seven business questions. Labels ignore case and accents, and ties go to the smaller one."""
+"""The seven business questions. Labels ignore case and accents, and ties go to the smaller one.
+
+A question that takes ``trip_ids`` needs them only for a child table that still has its orphans.
+"""
 
 from collections.abc import Mapping
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from wayledger.functions.labels import place_label
 from wayledger.functions.measures import as_total, exact_mean, percentage
 from wayledger.model import AGENCY, TRIP_ID
-from wayledger.operators.joins import HotKeys, lookup, union_all
+from wayledger.operators.joins import lookup, union_all, with_match
 from wayledger.operators.ranking import ranked, top
 from wayledger.operators.summaries import distinct_by_label, overall, sum_by_label
 
@@ -43,17 +46,25 @@ def top_agencies_by_cost(trips: DataFrame, k: int = 5) -> DataFrame:
     return top(agency_costs(trips), [F.desc("custo_total"), "orgao"], k)
 
 
-def destination_costs(
-    trips: DataFrame, legs: DataFrame, min_trips: int, hot_trips: HotKeys = ()
-) -> DataFrame:
+def _tallied(rows: DataFrame, label: str, trip_ids: DataFrame | None, *sums: str) -> DataFrame:
+    """The ``sums`` of child rows per ``label``. If ``trip_ids`` are given, orphans are left out.
+
+    For that the rows are first summed per trip, which also shrinks a hot trip to a few rows.
+    """
+    if trip_ids is None:
+        return rows.groupBy(label).agg(*map(F.expr, sums))
+    return with_match(rows.groupBy(TRIP_ID, label).agg(*map(F.expr, sums)), trip_ids, [TRIP_ID])
+
+
+def destination_costs(trips: DataFrame, legs: DataFrame, min_trips: int) -> DataFrame:
     """Legs, distinct trips and mean trip cost per well-visited ``city/state``.
 
     Cost is not apportioned: a trip brings its whole cost, once, to every place that it reaches.
     """
-    arrivals = legs.select(TRIP_ID, place_label("destino_cidade", "destino_uf").alias("destino"))
-    priced = lookup(arrivals, trips.select(TRIP_ID, "valor_total"), [TRIP_ID], hot=hot_trips)
+    arrivals = legs.groupBy(TRIP_ID, place_label("destino_cidade", "destino_uf").alias("destino"))
+    priced = lookup(arrivals.count(), trips.select(TRIP_ID, "valor_total"), [TRIP_ID])
     return (
-        distinct_by_label(priced, "destino", TRIP_ID, "valor_total")
+        distinct_by_label(priced, "destino", TRIP_ID, "valor_total", copies="count")
         .where(F.col("key_count") >= min_trips)
         .select(
             "destino",
@@ -65,14 +76,10 @@ def destination_costs(
 
 
 def top_destinations_by_mean_cost(
-    trips: DataFrame,
-    legs: DataFrame,
-    k: int = 3,
-    min_trips: int = MIN_TRIPS_PER_DESTINATION,
-    hot_trips: HotKeys = (),
+    trips: DataFrame, legs: DataFrame, k: int = 3, min_trips: int = MIN_TRIPS_PER_DESTINATION
 ) -> DataFrame:
     """Question 2: the well-visited destinations with the highest mean trip cost."""
-    costs = destination_costs(trips, legs, min_trips, hot_trips).drop("qtd_trechos")
+    costs = destination_costs(trips, legs, min_trips).drop("qtd_trechos")
     return top(costs, [F.desc("custo_medio"), "destino"], k)
 
 
@@ -95,10 +102,12 @@ def mean_trip_duration(trips: DataFrame) -> DataFrame:
     )
 
 
-def payment_types_by_mean(payments: DataFrame) -> DataFrame:
+def payment_types_by_mean(payments: DataFrame, trip_ids: DataFrame | None = None) -> DataFrame:
     """Question 4: all payment types, ranked by their mean payment."""
-    measures = {"qtd_pagamentos": F.count("*"), "priced": F.count("valor"), "paid": F.sum("valor")}
-    types = sum_by_label(payments, "tipo_pagamento", "tipo_pagamento", measures).select(
+    sums = "count(*) AS qtd_pagamentos", "count(valor) AS priced", "sum(valor) AS paid"
+    tallies = _tallied(payments, "tipo_pagamento", trip_ids, *sums)
+    measures = {name: F.sum(name) for name in ("qtd_pagamentos", "priced", "paid")}
+    types = sum_by_label(tallies, "tipo_pagamento", "tipo_pagamento", measures).select(
         "tipo_pagamento",
         "qtd_pagamentos",
         exact_mean("paid", "priced").alias("valor_medio"),
@@ -107,26 +116,33 @@ def payment_types_by_mean(payments: DataFrame) -> DataFrame:
     return ranked(types, [F.desc("valor_medio"), "tipo_pagamento"])
 
 
-def transport_mode_share(legs: DataFrame) -> DataFrame:
+def transport_mode_share(legs: DataFrame, trip_ids: DataFrame | None = None) -> DataFrame:
     """Question 5: legs per transport mode, and each mode's share of the legs that have one.
 
     The placeholder 'Inválido' stays a mode, because its size tells how much is badly recorded.
     """
     mode = "meio_transporte"
-    modes = sum_by_label(legs.where(F.isnotnull(mode)), mode, mode, {"qtd_trechos": F.count("*")})
+    tallies = _tallied(legs.where(F.isnotnull(mode)), mode, trip_ids, "count(*) AS legs")
+    modes = sum_by_label(tallies, mode, mode, {"qtd_trechos": F.sum("legs")})
     share = percentage("qtd_trechos", overall(F.sum("qtd_trechos")))
     return ranked(modes.withColumn("participacao_pct", share), [F.desc("qtd_trechos"), mode])
 
 
-def state_traffic(legs: DataFrame) -> DataFrame:
+def state_traffic(legs: DataFrame, trip_ids: DataFrame | None = None) -> DataFrame:
     """Arriving legs and distinct trips per destination state."""
-    states = distinct_by_label(legs, "destino_uf", TRIP_ID)
+    if trip_ids is None:
+        states = distinct_by_label(legs, "destino_uf", TRIP_ID)
+    else:
+        tallies = _tallied(legs, "destino_uf", trip_ids, "count(*) AS legs")
+        states = distinct_by_label(tallies, "destino_uf", TRIP_ID, copies="legs")
     return states.toDF("destino_uf", "qtd_trechos", "qtd_viagens")
 
 
-def top_destination_states(legs: DataFrame, k: int = 10) -> DataFrame:
+def top_destination_states(
+    legs: DataFrame, k: int = 10, trip_ids: DataFrame | None = None
+) -> DataFrame:
     """Question 6: the destination states with the most legs."""
-    return top(state_traffic(legs), [F.desc("qtd_trechos"), "destino_uf"], k)
+    return top(state_traffic(legs, trip_ids), [F.desc("qtd_trechos"), "destino_uf"], k)
 
 
 def top_agencies_by_paid(gold: DataFrame, k: int = 10) -> DataFrame:

@@ -26,7 +26,8 @@ def top_agencies_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_destinations_by_mean_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2: the three costliest destinations among those reached by at least 30 trips."""
-    return lazy_silver(spark, data_dir).joined(questions.top_destinations_by_mean_cost, LEGS)
+    silver = lazy_silver(spark, data_dir)
+    return questions.top_destinations_by_mean_cost(silver.trips, silver.with_orphans(LEGS))
 
 
 def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,17 +42,20 @@ def mean_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_types_by_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 4: all payment types, ranked by mean payment."""
-    return questions.payment_types_by_mean(lazy_silver(spark, data_dir).payments)
+    silver = lazy_silver(spark, data_dir)
+    return questions.payment_types_by_mean(silver.with_orphans(PAYMENTS), silver.trip_ids)
 
 
 def transport_mode_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 5: legs per transport mode, and each mode's share."""
-    return questions.transport_mode_share(lazy_silver(spark, data_dir).legs)
+    silver = lazy_silver(spark, data_dir)
+    return questions.transport_mode_share(silver.with_orphans(LEGS), silver.trip_ids)
 
 
 def top_destination_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 6: the ten destination states with the most legs."""
-    return questions.top_destination_states(lazy_silver(spark, data_dir).legs)
+    silver = lazy_silver(spark, data_dir)
+    return questions.top_destination_states(silver.with_orphans(LEGS), trip_ids=silver.trip_ids)
 
 
 def top_agencies_by_paid(spark: SparkSession, data_dir: str) -> DataFrame:

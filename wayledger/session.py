@@ -80,17 +80,6 @@ def settle_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFra
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def is_small_scan(scan: DataFrame) -> bool:
-    """Whether a table's files are so small that one or two tasks read them all."""
-    return scan.rdd.getNumPartitions() <= 2
-
-
-def spread_if_small(scan: DataFrame) -> DataFrame:
-    """Spread a small scan that is costly per row over a few tasks. A larger one is left alone."""
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, 8)
-    return scan.repartition(tasks) if is_small_scan(scan) else scan
-
-
 def fixed_partitions(spark: SparkSession) -> int:
     """How many partitions to use where small ones are not merged: on one machine, one per core."""
     configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
