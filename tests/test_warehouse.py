@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, read_rows, stop_at
+from tests.support import assert_same_rows, bag, read_rows, stop_at
 from wayledger.jobs import layers
 from wayledger.model import ENTITIES
 from wayledger.queries import ingest
@@ -63,6 +63,20 @@ def test_a_change_of_layout_that_stopped_is_finished_on_reopening(spark, warehou
     assert_same_rows(Warehouse(spark, warehouse.database).table("t"), [(0, "new")])
 
 
+def test_a_first_change_that_stopped_leaves_the_table_as_it_was(spark, warehouse, monkeypatch):
+    warehouse.replace("t", spark.range(2))
+    change = spark.sql("SELECT 1L AS id, 7 AS version")
+    stop_at(monkeypatch, "define_view", "t")
+    with pytest.raises(InterruptedError):
+        warehouse.add_changes("t", change, "id", ["version"])
+    assert_same_rows(Warehouse(spark, warehouse.database).table("t"), [(0,), (1,)])
+    for _ in range(2):
+        warehouse.add_changes("t", change, "id", ["version"])
+    assert_same_rows(warehouse.table("t"), [(0, None), (1, 7)])
+    warehouse.drop("t")
+    assert warehouse.sql("SHOW TABLES").isEmpty()
+
+
 def test_partitions_are_never_written_over_a_filled_table_without_them(spark, warehouse):
     rows = spark.sql("VALUES (1, 'a'), (2, 'b') AS t(n, part)")
     warehouse.replace("t", rows)
@@ -82,6 +96,23 @@ def test_the_database_returns_every_value_exactly(spark, messy_dir):
     assert_same_rows(found, read_rows(messy_dir, "raw_pagamento"))
 
 
+def test_a_hot_trip_spans_connections_and_a_repeated_task_adds_no_rows(spark, monkeypatch):
+    write = jdbc._write
+
+    def commit_one_task_twice(rows, database, table, mode, **options):
+        if mode == "append":
+            monkeypatch.setattr(jdbc, "_write", write)
+            write(rows.where("spark_partition_id() = 1"), database, table, mode)
+        write(rows, database, table, mode, **options)
+
+    monkeypatch.setattr(jdbc, "_write", commit_one_task_twice)
+    database = jdbc.Database.configured(spark)
+    jdbc.write_table(spark.range(800).selectExpr("'hot' AS id_viagem"), database, "payments")
+    stored = jdbc.read_table(spark, database, "payments")
+    assert bag(stored) == {("hot",): 800}
+    assert len(bag(stored.selectExpr("spark_partition_id()"))) == database.connections
+
+
 def test_credentials_come_from_configuration_and_are_not_shown(spark, monkeypatch):
     # The address and the credentials are made up for this test.
     for name, value in {"URL": "jdbc:none:db", "USER": "someone", "PASSWORD": "made-up"}.items():
