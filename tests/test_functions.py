@@ -1,6 +1,8 @@
 """Column expressions against worked examples and plain Python."""
 
 import random
+import sys
+import unicodedata
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -81,6 +83,13 @@ def test_folding_latin_greek_and_cyrillic(spark):
     assert apply(spark, labels.fold, folded) == folded
 
 
+def test_folding_every_character_that_decomposes(spark):
+    characters = map(chr, range(sys.maxunicode + 1))
+    composed = [letter for letter in characters if unicodedata.normalize("NFD", letter) != letter]
+    texts = [*composed, "Seul\n서울 É🚆", unicodedata.normalize("NFD", "서울")]
+    assert_agrees(spark, labels.fold, brute_force.fold, texts)
+
+
 def test_matching_a_label_agrees_with_folding(spark):
     texts = ["Inválido", "ÍNVALIDO", "\u0301inva\u0301lido\u0327", "invalido\n", "invalidos", ""]
     texts += [f"{letter}nvalido" for letter in map(chr, range(0x2200))]

@@ -1,6 +1,7 @@
 """Labels that reports group by: names without case or accents, places and months."""
 
 import re
+import sys
 import unicodedata
 from functools import cache
 
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 
-# Every alphabet and the kana lie below this code point; ideographs and Hangul lie above it.
-_END_OF_ALPHABETS = 0x3400
+# A Hangul syllable counts from U+AC00 through 19 initials, 21 vowels and 28 finals, the first of
+# which is no letter. These are the code points of the letters of syllable number n.
+_HANGUL_LETTERS = ("4352 + n DIV 588", "4449 + n DIV 28 % 21", "4519 + if(n % 28 > 0, n % 28, NULL)")
 
 
 def _without_marks(letter: str) -> str:
@@ -24,16 +26,25 @@ def _translation(pairs: dict[str, str]) -> str:
     return f"'{''.join(changed)}', '{''.join(changed.values())}'"
 
 
-_BARE_LETTERS = {chr(code): _without_marks(chr(code)) for code in range(_END_OF_ALPHABETS)}
+_DECOMPOSABLE = filter(unicodedata.decomposition, map(chr, range(256, sys.maxunicode + 1)))
+_BARE_LETTERS = {letter: _without_marks(letter) for letter in [*map(chr, range(256)), *_DECOMPOSABLE]}
 _DROP_ACCENTS = _translation(_BARE_LETTERS)
 _FOLD_LATIN_1 = _translation({chr(code): _BARE_LETTERS[chr(code)].lower() for code in range(256)})
 
 
+def _spell_out_hangul(text: str) -> str:
+    letters = ", ".join(f"hex({code})" for code in _HANGUL_LETTERS)
+    spelled = f"transform(array(ascii(c) - 44032), n -> unhex(concat_ws('', {letters})))[0]"
+    each = f"c -> if(c BETWEEN '가' AND '힣', decode({spelled}, 'UTF-16BE'), c)"
+    return f"array_join(transform(regexp_extract_all({text}, '(?s).', 0), {each}), '')"
+
+
 def fold_sql(text: str) -> str:
     """:func:`fold` as SQL text, for views. Text that fits Latin-1 takes a shorter way."""
+    bare = f"translate({_spell_out_hangul(text)}, {_DROP_ACCENTS})"
     return (
         f"CASE WHEN {text} RLIKE r'[^\\x00-\\xFF]' "
-        f"THEN lower(regexp_replace(translate({text}, {_DROP_ACCENTS}), r'\\p{{M}}', '')) "
+        f"THEN lower(regexp_replace({bare}, r'\\p{{M}}', '')) "
         f"ELSE translate({text}, {_FOLD_LATIN_1}) END"
     )
 
@@ -41,8 +52,8 @@ def fold_sql(text: str) -> str:
 def fold(text: str) -> Column:
     """A column or SQL expression in lower case, without accents: 'São' and 'SAO' give 'sao'.
 
-    Letters are decomposed canonically and lose their combining marks. Ideographs and Hangul
-    syllables have neither case nor accents and stay as they are; so do spaces and punctuation.
+    Every character is decomposed canonically and loses its combining marks. Spaces and punctuation
+    stay as they are.
     """
     return F.expr(fold_sql(text))
 
