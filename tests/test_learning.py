@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from statistics import median
+from statistics import mean, median
 
 import numpy as np
 import pytest
@@ -21,7 +21,7 @@ def dated_trip(trip_id, cost, day="1/1/2025", agency="A", **values):
     return trip(str(trip_id), agency, **values)
 
 
-def test_modes_beat_the_commonest_mode_on_held_out_legs(spark, messy_dir):
+def test_modes_beat_the_commonest_mode_on_held_out_legs(spark, warehouse, messy_dir):
     usages, training = Counter(), Counter()
     for row in sql_rows(messy_dir, "legs_without_ids"):
         mode, day = brute_force.fold(row["meio_transporte"] or "Inválido"), row["origem_data"]
@@ -31,42 +31,48 @@ def test_modes_beat_the_commonest_mode_on_held_out_legs(spark, messy_dir):
             usages[row["id_viagem"], row["sequencia_trecho"], "test", mode] += 1
         else:
             training[mode] += 1
-    found = models.predict_transport_mode(spark, messy_dir).collect()
+    found = models.predict_transport_mode(spark, messy_dir, warehouse.database).collect()
     assert Counter(row[:4] for row in found) == usages
     assert {row.predicted_mode for row in found} <= training.keys()
     tests, [(commonest, _)] = [row for row in found if row.usage == "test"], training.most_common(1)
-    gain = sum((r.predicted_mode == r.actual_mode) - (commonest == r.actual_mode) for r in tests)
-    assert gain / len(tests) >= 0.15
+    accuracy = mean(row.predicted_mode == row.actual_mode for row in tests)
+    baseline = mean(commonest == row.actual_mode for row in tests)
+    assert accuracy - baseline >= 0.15
+    assert_same_rows(warehouse.table(transport_mode.SCORE_TABLE), [(len(tests), accuracy, baseline)])
 
 
-def test_held_out_modes_do_not_leak_and_unseen_places_get_a_mode(dataset):
+def test_held_out_modes_do_not_leak_and_unseen_places_get_a_mode(warehouse, dataset):
     held_out = leg("1", origem_data="1/6/2025", origem_uf="new", meio_transporte="Fluvial")
     legs = [leg("1", meio_transporte="Aéreo"), leg("1"), *[held_out] * 9]
     data = dataset(raw_viagem=[trip("1")], raw_trecho=legs)
-    found = transport_mode.suggested_modes(LazySilver(data).legs)
+    found = transport_mode.suggested_modes(warehouse, LazySilver(data).legs)
     assert bag(found, "usage", "predicted_mode") == {("test", "aereo"): 9, ("fill", "aereo"): 1}
 
 
-def test_expected_costs_halve_the_error_and_ignore_held_out_amounts(spark, messy_dir):
-    found = models.expected_trip_cost(spark, messy_dir).collect()
+def test_expected_costs_halve_the_error_and_ignore_held_out_amounts(spark, warehouse, messy_dir):
+    found = models.expected_trip_cost(spark, messy_dir, warehouse.database).collect()
     typical = median(row.valor_total for row in found if row.usage == "train")
     tests = [row for row in found if row.usage == "test"]
     error = median(abs(row.expected_cost - float(row.valor_total)) for row in tests)
-    assert error <= median(abs(typical - row.valor_total) for row in tests) / 2
+    baseline = float(median(abs(typical - row.valor_total) for row in tests))
+    assert error <= baseline / 2
+    score = warehouse.table(trip_cost.SCORE_TABLE).first()
+    assert tuple(score) == pytest.approx((len(tests), error, baseline), rel=0.01)
     assert all(0 <= row.expected_cost < float("inf") for row in found)
 
     silver = lazy_silver(spark, messy_dir)
     tripled = F.expr("valor_total * if(data_inicio >= '2025-06-01', 3, 1)")
-    again = trip_cost.expected_costs(silver.trips.withColumn("valor_total", tripled), silver.legs)
+    trips = silver.trips.withColumn("valor_total", tripled)
+    again = trip_cost.expected_costs(warehouse, trips, silver.legs)
     expected = {row.id_viagem: row.expected_cost for row in found}
     assert dict(again.select("id_viagem", "expected_cost").collect()) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(("training", "expected"), [([], None), ([7], 7.0), ([2, 8], 4.0)])
-def test_expected_costs_with_next_to_nothing_to_learn_from(dataset, training, expected):
+def test_expected_costs_with_next_to_nothing_to_learn_from(warehouse, dataset, training, expected):
     trips = [dated_trip(n, cost) for n, cost in enumerate(training)]
     silver = LazySilver(dataset(raw_viagem=[*trips, dated_trip("t", 99, "1/6/2025")]))
-    found = trip_cost.expected_costs(silver.trips, silver.legs).where("usage = 'test'")
+    found = trip_cost.expected_costs(warehouse, silver.trips, silver.legs).where("usage = 'test'")
     assert_same_rows(found.select("expected_cost"), [(expected,)])
 
 
@@ -108,6 +114,16 @@ def test_topics_recover_planted_themes_and_account_for_all_cost(dataset):
             assert set(row.top_terms.split(", ")) <= set(themes[row.custo_medio])
 
 
+def test_topics_differ_and_depend_on_neither_partitions_nor_word_order(spark, sample_dir, settings):
+    trips = lazy_silver(spark, sample_dir).trips
+    found = topics.purpose_topics(trips).collect()
+    named = Counter(term for row in found if row.top_terms for term in row.top_terms.split(", "))
+    assert len(named) >= 0.9 * named.total() and "sobre" not in named
+    settings({"spark.sql.shuffle.partitions": "3"})
+    backwards = F.expr("array_join(reverse(split(motivo, ' ')), ' ')")
+    assert topics.purpose_topics(trips.withColumn("motivo", backwards)).collect() == found
+
+
 def test_a_single_purpose_is_a_topic(dataset):
     trips = LazySilver(dataset(raw_viagem=[dated_trip(1, 5, motivo="Reunião")])).trips
     assert bag(topics.purpose_topics(trips), "top_terms", "qtd_viagens") == {("reuniao", 1): 1}
@@ -128,12 +144,27 @@ def test_the_forecast_follows_a_series_and_ignores_a_stray_date(dataset):
     assert 0 < near.high_cost - near.low_cost < far.high_cost - far.low_cost
 
 
+def test_the_forecast_is_of_real_costs_whatever_other_agencies_do(dataset):
+    trips = [dated_trip(f"bulk-{n}", 100, "5/1/2025", "Bulk") for n in range(6000)]
+    for month in range(42):
+        day = f"5/{month % 12 + 1}/{2022 + month // 12}"
+        trips += [dated_trip(f"{month}-{n}", 50_000, day, "Costly") for n in range(2)]
+        trips.append(dated_trip(month, 0, day, "Refunded", valor_devolucao="30"))
+    trips = LazySilver(dataset(raw_viagem=trips)).trips
+    assert sorted(forecast.agency_spend_forecast(trips, months=1).collect())[1:] == [
+        ("Costly", "2025-07", 1, 100_000, 100_000, 100_000, 42),
+        ("Refunded", "2025-07", 1, -30, -30, -30, 42),
+    ]
+    earlier = forecast.agency_spend_forecast(trips, months=1, as_of="2022-03-31")
+    assert bag(earlier, "forecast_month", "history_months") == {("2022-04", 3): 2}
+
+
 def test_the_forecast_range_holds_a_held_out_month(spark, sample_dir):
     trips = lazy_silver(spark, sample_dir).trips.where("data_inicio < '2025-06-01'")
     actual = Counter()
     for row in sql_rows(sample_dir, "silver_trips"):
         if str(row["data_inicio"]).startswith("2025-06"):
-            actual[brute_force.fold(row["nome_orgao_superior"])] += max(row["valor_total"], 0)
+            actual[brute_force.fold(row["nome_orgao_superior"])] += row["valor_total"]
     found = forecast.agency_spend_forecast(trips, months=1).collect()
     held = [row.low_cost <= actual[brute_force.fold(row.orgao)] <= row.high_cost for row in found]
     assert {row.forecast_month for row in found} == {"2025-06"}

@@ -4,25 +4,18 @@ The method and its prediction intervals are those of Hyndman et al. (2008), mode
 """
 
 from dataclasses import dataclass
+from datetime import date
 from itertools import accumulate
 from math import sqrt
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayledger.functions.labels import month_label
 from wayledger.functions.measures import as_total
-from wayledger.model import AGENCY
-from wayledger.operators.summaries import overall
 from wayledger.plans.spending import agency_months
-from wayledger.session import settle, settle_as_table
-
-# A month with under this share of the busiest month's trips holds only stray or early bookings.
-_FILLED_MONTH = 0.1
-
-# Costs count up to this quantile of all trips, as one mistyped amount can exceed a year's budget.
-_TRUSTED_QUANTILE = 0.995
+from wayledger.session import settle
 
 
 @dataclass(frozen=True)
@@ -34,26 +27,30 @@ class Smoothing:
     damping: float = 0.8
 
 
-def _monthly_series(trips: DataFrame, history: int) -> DataFrame:
-    """Per agency the ``costs`` of its last months through ``last_month``; an idle month is 0."""
-    trips = settle_as_table(trips.select(AGENCY, "data_inicio", "valor_total"))
-    ceiling = trips.agg(F.percentile_approx("valor_total", _TRUSTED_QUANTILE)).scalar()
-    trusted = F.greatest(F.least("valor_total", ceiling), F.lit(0))
-    months = settle(agency_months(trips.withColumn("valor_total", trusted)))
-    calendar = months.groupBy("month").agg(F.sum("qtd_viagens").alias("trips"))
-    calendar = calendar.withColumn("busiest", overall(F.max("trips")))
-    filled = calendar.where(F.col("trips") >= _FILLED_MONTH * F.col("busiest"))
-    last_month = F.lit(filled.agg(F.max("month")).first()[0]).cast("date")
+def _end_of_longest_run(months: DataFrame) -> date | None:
+    """The last month of the longest unbroken run of months with a trip; of equal runs, the latest."""
+    nth = F.row_number().over(Window.orderBy("month"))
+    calendar = months.select("month").distinct().withColumn("run", F.add_months("month", -nth))
+    runs = calendar.groupBy("run").agg(F.count("*").alias("months"), F.max("month").alias("end"))
+    return runs.agg(F.max_by("end", F.struct("months", "end"))).first()[0]
+
+
+def _monthly_series(trips: DataFrame, as_of: date | str | None) -> DataFrame:
+    """Per agency the ``costs`` of all its months through ``last_month``; an idle month is 0."""
+    months = settle(agency_months(trips))
+    last_month = F.trunc(F.lit(as_of or _end_of_longest_run(months)).cast("date"), "month")
     return (
         months.withColumn("age", F.months_between(last_month, "month").cast("int"))
-        .where(F.col("age").between(0, history - 1))
+        .where("age >= 0")
         .groupBy("orgao")
         .agg(
             F.max("age").alias("oldest"),
+            F.count("*").alias("active_months"),
             F.expr("map_from_entries(collect_list((age, double(custo_total)))) AS by_age"),
         )
         .select(
             "orgao",
+            "active_months",
             last_month.alias("last_month"),
             F.expr("transform(sequence(oldest, 0), age -> nvl(by_age[age], 0)) AS costs"),
         )
@@ -82,13 +79,15 @@ def agency_spend_forecast(
     trips: DataFrame,
     months: int = 3,
     coverage: float = 0.9,
-    history: int = 36,
+    as_of: date | str | None = None,
     smoothing: Smoothing = Smoothing(),
 ) -> DataFrame:
     """Per agency and coming month, the expected cost and a range that holds it with ``coverage``.
 
-    The forecast starts after the last well-filled month and looks back up to ``history`` months.
-    An agency with a single month has shown no error yet, so its spread is taken to be its cost.
+    It rests on the real net cost of every month through that of ``as_of``, so an outlier widens the
+    range. By default that is the end of the longest unbroken run of months with trips, which neither
+    a mistyped year nor anyone's volume moves. An agency with a single month has shown no error yet,
+    so its spread is taken to be its cost.
     """
     carried = list(accumulate(smoothing.damping ** (n + 1) for n in range(months)))
     echoes = ((smoothing.level + smoothing.trend * trend) ** 2 for trend in carried)
@@ -98,21 +97,23 @@ def agency_spend_forecast(
         f"({ahead}, {trend}D, {z * sqrt(variance)}D)"
         for ahead, (trend, variance) in enumerate(zip(carried, variances), start=1)
     )
-    fitted = _monthly_series(trips, history).select(
+    fitted = _monthly_series(trips, as_of).select(
         "orgao",
         "last_month",
+        "active_months",
         F.size("costs").alias("history_months"),
         _smooth("costs", smoothing).alias("fit"),
         F.expr(f"inline(array({horizon})) AS (months_ahead, carried, spreads)"),
     )
-    expected = F.expr("greatest(fit.level + carried * fit.trend, 0)")
-    margin = F.expr("spreads * nvl(sqrt(try_divide(fit.squared, history_months - 1)), fit.level)")
+    expected = F.expr("fit.level + carried * fit.trend")
+    spread = F.expr("nvl(sqrt(try_divide(fit.squared, active_months - 1)), abs(fit.level))")
+    margin = F.col("spreads") * spread
     return fitted.select(
         "orgao",
         month_label(F.add_months("last_month", "months_ahead")).alias("forecast_month"),
         "months_ahead",
         as_total(expected).alias("expected_cost"),
-        as_total(F.greatest(expected - margin, F.lit(0))).alias("low_cost"),
+        as_total(expected - margin).alias("low_cost"),
         as_total(expected + margin).alias("high_cost"),
         "history_months",
     )

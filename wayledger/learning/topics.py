@@ -1,83 +1,73 @@
 """What travel is for: topics learned from the free-text purposes of trips.
 
 A purpose is a sentence about one thing, so each belongs to exactly one topic and the costs of the
-topics add up. Topics are k-means clusters of TF-IDF vectors scaled to unit length.
+topics add up. Topics are spherical k-means clusters of the purposes' sets of words, weighted by
+inverse document frequency. Words are hashed into slots, so every word counts however many there are.
 """
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayledger.functions.labels import fold_or_empty
 from wayledger.functions.measures import as_total, exact_mean, ratio
-from wayledger.operators.ranking import ranked
+from wayledger.learning.clustering import cluster_sets
+from wayledger.operators.ranking import ranked, top_per_group
 from wayledger.operators.summaries import overall
 from wayledger.session import on_all_partitions, settle
 
-# A purpose opens with the activity and its object, and ends in stock phrases. So its first words
-# count double.
-_LEADING_WORDS = 2
+# Prepositions that Spark's list of stop words lacks.
+_MORE_STOP_WORDS = {
+    "portuguese": "ante após conforme contra desde durante mediante perante sob sobre".split()
+}
 
 
 def _words(text: str) -> Column:
-    """The distinct folded words of at least three letters in the whole of a text, in order."""
-    return F.array_distinct(F.regexp_extract_all(fold_or_empty(text), F.lit(r"\p{L}{3,}"), 0))
+    """The folded words of at least three letters in the whole of a text."""
+    return F.regexp_extract_all(fold_or_empty(text), F.lit(r"\p{L}{3,}"), 0)
 
 
 def _distinct_purposes(trips: DataFrame, language: str) -> DataFrame:
-    """The ``trips`` and ``cost`` of each ``text``: a purpose without numbers and stop words."""
-    stop_words = " ".join(StopWordsRemover.loadDefaultStopWords(language)).replace("'", " ")
-    text = F.concat_ws(" ", F.array_except("words", _words(f"'{stop_words}'")))
-    worded = trips.groupBy(_words("motivo").alias("words")).agg(
+    """The ``trips`` and ``cost`` of each set of ``words``, which leaves out stop words."""
+    stop_words = StopWordsRemover.loadDefaultStopWords(language) + _MORE_STOP_WORDS.get(language, [])
+    stop_text = " ".join(stop_words).replace("'", " ")
+    words = F.sort_array(F.array_except(_words("motivo"), _words(f"'{stop_text}'")))
+    purposes = trips.groupBy(words.alias("words")).agg(
         F.count("*").alias("trips"), F.sum("valor_total").alias("cost")
     )
-    return (
-        on_all_partitions(worded.withColumn("text", text), "text")
-        .groupBy("text")
-        .agg(F.sum("trips").alias("trips"), F.sum("cost").alias("cost"))
-    )
-
+    return on_all_partitions(purposes, "words")
 
-def _assign_topics(purposes: DataFrame, k: int, terms: int, seed: int) -> DataFrame:
-    """Add ``top_terms``, the words that stand for each purpose's topic."""
-    counter = CountVectorizer(inputCol="words", outputCol="counts").fit(purposes)
-    counted = counter.transform(purposes)
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    points = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    model = KMeans(k=k, seed=seed, tol=0.01, weightCol="trips", predictionCol="topic").fit(points)
-    vocabulary = np.array(counter.vocabulary)
 
-    def strongest(centre: np.ndarray) -> str:
-        order = np.lexsort((vocabulary, -centre))[:terms]
-        used = order[centre[order] > 0] if centre.any() else order
-        return ", ".join(vocabulary[used])
+def _topic_names(assigned: DataFrame, terms: int) -> DataFrame:
+    """Per ``topic`` its ``top_terms``: words that many of its trips use, and few of the others.
 
-    names = F.lit([strongest(centre) for centre in model.clusterCenters()])
-    return model.transform(points).withColumn("top_terms", F.get(names, F.col("topic")))
+    A word names a topic that has most of its uses. A topic without such a word takes its best one.
+    """
+    uses = assigned.select("topic", "trips", F.explode("words").alias("word"))
+    uses = uses.groupBy("topic", "word").agg(F.sum("trips").alias("trips"))
+    share = F.col("trips") / F.sum("trips").over(Window.partitionBy("word"))
+    scored = uses.withColumns({"at_home": share > 0.5, "score": share * F.col("trips")})
+    best = top_per_group(scored, ["topic"], [F.desc("at_home"), F.desc("score"), "word"], terms)
+    best = best.where("at_home OR rank_no = 1")
+    in_order = F.expr("sort_array(collect_list((rank_no, word))).word")
+    return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_terms"))
 
 
 def purpose_topics(
     trips: DataFrame, k: int = 12, terms: int = 5, language: str = "portuguese", seed: int = 7
 ) -> DataFrame:
-    """Per topic its strongest words, trips, total and mean cost and share of all cost.
+    """Per topic the words that set it apart, its trips, total and mean cost and share of all cost.
 
-    Trips whose purpose has no usable word share one row with a null ``topic``.
+    Neither word order nor partitioning changes the result. Trips whose purpose has no usable word
+    share one row with a null ``topic``.
     """
     purposes = settle(_distinct_purposes(trips, language))
-    words = F.split("text", " ")
-    emphasised = F.concat(words, F.slice(words, 1, _LEADING_WORDS))
-    worded = purposes.where("text != ''").withColumn("words", emphasised)
-    assigned = purposes.where("text = ''").selectExpr(
-        "int(NULL) AS topic", "string(NULL) AS top_terms", "trips", "cost"
-    )
-    if not worded.isEmpty():
-        assigned = assigned.union(_assign_topics(worded, k, terms, seed).select(*assigned.columns))
-    topics = assigned.groupBy("topic", "top_terms").agg(
+    assigned = settle(cluster_sets(purposes, "words", "trips", "topic", k, seed))
+    totals = assigned.groupBy("topic").agg(
         F.sum("trips").alias("qtd_viagens"),
         as_total(F.sum("cost")).alias("custo_total"),
         exact_mean(F.sum("cost"), F.sum("trips")).alias("custo_medio"),
     )
+    topics = _topic_names(assigned, terms).join(totals, "topic", "right")
     share = ratio("custo_total", overall(F.sum("custo_total")))
     return ranked(topics.withColumn("cost_share", share), [F.desc("custo_total"), "topic"])

@@ -16,10 +16,12 @@ from wayledger.functions.measures import ratio
 from wayledger.model import INVALID_LABEL, TRIP_ID
 from wayledger.operators.joins import lookup
 from wayledger.session import settle, settle_as_table
+from wayledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 TEST_FROM = date(2025, 6, 1)
+SCORE_TABLE = "score_transport_mode"
 
 _PLACES = ("origem_uf", "destino_uf", "origem_cidade", "destino_cidade")
 _DESCRIPTIONS = (
@@ -92,13 +94,16 @@ def score_modes(predictions: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def suggested_modes(legs: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
+def suggested_modes(
+    warehouse: Warehouse, legs: DataFrame, test_from: date = TEST_FROM
+) -> DataFrame:
     """Train on the labelled legs before ``test_from``, and predict the modes of all others.
 
-    The accuracy on the held-out legs is logged beside the baseline. Silver is not changed.
+    The held-out accuracy is stored in ``SCORE_TABLE`` beside the baseline. Silver is not changed.
     """
     labelled = label_legs(legs, test_from)
     rules = fit_rules(labelled)
     predictions = settle(predict_modes(labelled, rules))
-    log.info("transport modes: %s", score_modes(predictions, rules).first())
+    warehouse.replace(SCORE_TABLE, score_modes(predictions, rules))
+    log.info("%s: %s", warehouse.qualified(SCORE_TABLE), warehouse.table(SCORE_TABLE).first())
     return predictions

@@ -17,10 +17,12 @@ from wayledger.functions.labels import fold, is_label
 from wayledger.model import AGENCY, BY_AIR, TRIP_ID, URGENT
 from wayledger.operators.joins import lookup
 from wayledger.session import settle, settle_as_table
+from wayledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 TEST_FROM = date(2025, 6, 1)
+SCORE_TABLE = "score_trip_cost"
 
 _AGENCY_SLOTS = 256
 _HIGHEST_COST = 1e10
@@ -84,15 +86,18 @@ def _price_kinds(examples: DataFrame) -> DataFrame:
     return settle_as_table(priced.select("kind", expected.alias("expected_cost")))
 
 
-def expected_costs(trips: DataFrame, legs: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
+def expected_costs(
+    warehouse: Warehouse, trips: DataFrame, legs: DataFrame, test_from: date = TEST_FROM
+) -> DataFrame:
     """Every trip with a duration and a positive cost, with its ``expected_cost``.
 
     Trips that start before ``test_from`` have the ``usage`` 'train'; the others are held out, and
-    the error on them is logged beside the baseline.
+    the error on them is stored in ``SCORE_TABLE`` beside the baseline.
     """
     examples = settle_as_table(_examples(trips, legs, test_from))
     predictions = lookup(examples, _price_kinds(examples), ["kind"]).drop("kind")
-    log.info("trip costs: %s", score_costs(predictions).first())
+    warehouse.replace(SCORE_TABLE, score_costs(predictions))
+    log.info("%s: %s", warehouse.qualified(SCORE_TABLE), warehouse.table(SCORE_TABLE).first())
     return predictions
 
 

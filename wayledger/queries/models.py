@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.learning import forecast, segments, topics, transport_mode, trip_cost
 from wayledger.model import LEGS
-from wayledger.queries.wiring import lazy_silver
+from wayledger.queries.wiring import lazy_silver, named_or_scratch
 
 
-def predict_transport_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested mode for unlabelled and held-out legs. Logs the accuracy beside a baseline."""
-    return transport_mode.suggested_modes(lazy_silver(spark, data_dir).legs)
+def predict_transport_mode(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
+    """A suggested mode for unlabelled and held-out legs. Stores the accuracy beside a baseline."""
+    legs = lazy_silver(spark, data_dir).legs
+    return transport_mode.suggested_modes(named_or_scratch(spark, database), legs)
 
 
-def expected_trip_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each trip should have cost. Logs the held-out error beside a baseline."""
-    silver = lazy_silver(spark, data_dir)
-    return trip_cost.expected_costs(silver.trips, silver.with_orphans(LEGS))
+def expected_trip_cost(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """What each trip should have cost. Stores the held-out error beside a baseline."""
+    silver, warehouse = lazy_silver(spark, data_dir), named_or_scratch(spark, database)
+    return trip_cost.expected_costs(warehouse, silver.trips, silver.with_orphans(LEGS))
 
 
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,11 @@ def lazy_silver(spark: SparkSession, data_dir: str) -> LazySilver:
     return LazySilver(Dataset(spark, data_dir))
 
 
+def named_or_scratch(spark: SparkSession, database: str | None) -> Warehouse:
+    """The warehouse ``database``, or a new scratch one if none is named."""
+    return Warehouse(spark, database) if database else Warehouse.scratch(spark)
+
+
 def silver_warehouse(spark: SparkSession, data_dir: str, *children: TableSpec) -> Warehouse:
     """A scratch warehouse that holds the Silver trips and ``children``."""
     warehouse = Warehouse.scratch(spark)
