@@ -34,7 +34,7 @@ def transitions(text: bytes) -> np.ndarray:
     return np.array(rows, np.int32).reshape(-1, 3)
 
 
-def side_by_side(texts: Sequence[bytes], block_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def as_blocks(texts: Sequence[bytes], block_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The texts cut into blocks, as the columns of a matrix, and the text of each column."""
     blocks = [-(-len(text) // block_bytes) for text in texts]
     padded = b"".join(text.ljust(n * block_bytes, PADDING) for text, n in zip(texts, blocks))

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.llm.kernels.suffix_automaton import count_phrases, side_by_side, transitions
+from wayledger.llm.kernels.suffix_automaton import as_blocks, count_phrases, transitions
 from wayledger.llm.steps import Batches, Columns, batch_function, map_batches, rows_of
 from wayledger.operators.ranking import top_per_group
 
@@ -83,7 +83,7 @@ def _identify(texts: list[str | None], languages: Sequence[tuple]) -> list[tuple
     if not languages:
         return [unknown] * len(texts)
     normalised = [normalise(text or "") for text in texts]
-    blocks, owners = side_by_side(normalised, BLOCK_BYTES)
+    blocks, owners = as_blocks(normalised, BLOCK_BYTES)
     bits = [cost * np.bincount(owners, count_phrases(edges, blocks)) for _, cost, edges in languages]
     entropy = np.array([*bits, np.full(len(texts), np.inf)]) / [len(text) for text in normalised]
     best, second = np.sort(entropy, axis=0)[:2]

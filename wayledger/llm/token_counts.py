@@ -4,12 +4,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayledger.llm.steps import Batches, Columns, map_batches, rows_of, staged
 from wayledger.session import on_all_partitions
+from wayledger.sources.storage import open_file
 
 _BLOCK = ["path", "block_start"]
 
@@ -25,8 +25,7 @@ def _scan_blocks(batches: Batches, separator: int, token: np.dtype, size: int) -
         for path, length, start in rows_of(batch):
             file_tokens, spare_bytes = divmod(length, token.itemsize)
             wanted = min(size, file_tokens - start)
-            store, name = FileSystem.from_uri(path)
-            with store.open_input_file(name) as file:
+            with open_file(path) as file:
                 if spare_bytes or file.size() != length:
                     raise ValueError(f"{path} has changed, or ends in the middle of a token")
                 data = file.read_at(wanted * token.itemsize, start * token.itemsize)
