@@ -40,7 +40,7 @@ def sample_dir():
 def messy_dir(sample_dir, tmp_path_factory):
     """The sample tables, with the awkward rows of :mod:`tests.messy` added."""
     extra = messy.tables()
-    tables = {name: read_rows(sample_dir, name) + extra[name] for name in SCHEMAS}
+    tables = {name: read_rows(sample_dir, name) + extra.get(name, []) for name in SCHEMAS}
     return write_dataset(tmp_path_factory.mktemp("messy"), **tables)
 
 

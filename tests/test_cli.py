@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import delivery, payment, trip, zip_bytes
+from tests.support import bag, delivery, payment, trip, zip_bytes
 from wayledger import cli
 
 
@@ -29,6 +29,21 @@ def test_stage_by_stage_from_a_zip_to_sql(run, tmp_path):
     assert "R$ 1.234,50" in run("sql", "SELECT total_pago_text FROM shown")[1]
 
 
+def test_a_delivery_that_cannot_be_read_changes_nothing(run, warehouse, tmp_path):
+    content = zip_bytes(delivery(raw_viagem=[trip("1")], raw_pagamento=[payment("1")]).items())
+    (tmp_path / "whole.zip").write_bytes(content)
+    # The damage is made up for the test.
+    (tmp_path / "cut.zip").write_bytes(content[: len(content) // 2])
+    tables = ("raw_viagem", "silver_pagamento", "gold_orgao_gastos")
+    assert run("run-all", "--zips", str(tmp_path))[0] == 0
+    version = warehouse.version(*tables)
+    for options in (["cut.zip"], ["whole.zip", "--year", "2024"], ["*", "--max-failed", "0"]):
+        status, printed = run("run-all", "--zips", f"{tmp_path}/{options[0]}", *options[1:])
+        assert status == cli.EXIT_CHECK_FAILED and "1 failed" in printed
+    assert warehouse.version(*tables) == version
+    assert [bag(warehouse.table(table)).total() for table in tables] == [1, 1, 1]
+
+
 @pytest.mark.parametrize(
     ("command", "named"),
     [("refresh-strict", "duplicate_key"), ("refresh-gated", "discard_rate of")],

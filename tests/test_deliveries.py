@@ -2,13 +2,16 @@
 
 import io
 import zipfile
-from functools import partial
+import zlib
+from collections import Counter, defaultdict
+from itertools import pairwise
 from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import (
@@ -29,14 +32,19 @@ from wayledger.model import ENTITIES, TRIPS
 from wayledger.plans import acceptance
 from wayledger.queries import ingest, layers, streams
 from wayledger.sources import deliveries, unpacking
-from wayledger.sources.unpacking import Dialect
+from wayledger.sources.unpacking import Dialect, Verdict
 
 WIDTHS = {spec.file_name(2025): len(spec.fields) for spec in ENTITIES}
 TABLES = {spec.file_name(2025): spec.raw_table for spec in ENTITIES}
 TRIP_FILE = "2025_Viagem.csv"
 
 
-def records_in(pieces):
+def records_in(file, width):
+    """The records of a file that is checked, cut and parsed; None if it does not load."""
+    verdict = unpacking.check_file(file, width, Dialect())
+    if verdict.status != "ok":
+        return None
+    pieces = unpacking.cut_file(file, verdict.cuts, Dialect())
     texts = (io.StringIO(piece, newline="") for piece in pieces)
     return [record for text in texts for record, _ in unpacking.split_records(text, Dialect())]
 
@@ -46,8 +54,7 @@ def records_in(pieces):
 def test_any_text_cut_anywhere_reads_like_the_brute_force_reader(text, piece_size):
     content = text.encode("latin-1")
     with mock.patch.object(unpacking, "PIECE_CHARACTERS", piece_size):
-        verdict, pieces = unpacking.read_text(partial(io.BytesIO, content), 3, Dialect())
-    records = records_in(pieces) if verdict.status == "ok" else None
+        records = records_in({"file_bytes": content, "zipped": False}, 3)
     assert records == brute_force.csv_records(content, 3)
 
 
@@ -57,8 +64,8 @@ def test_a_corrupted_archive_gives_its_true_records_or_none(position, change):
     # The damage is made up for the test: one byte of a sound archive is changed.
     content = bytearray(zip_bytes([("m.csv", b"header\n1;a\n2;b\n")]))
     content[position % len(content)] ^= change
-    verdict, pieces = unpacking.read_archive(bytes(content), {"m.csv": 2}, Dialect())["m.csv"]
-    assert records_in(pieces) == ([["1", "a"], ["2", "b"]] if verdict.status == "ok" else [])
+    member = {"file_bytes": bytes(content), "zipped": True, "member_name": "m.csv"}
+    assert records_in(member, 2) in ([["1", "a"], ["2", "b"]], None)
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
@@ -80,6 +87,20 @@ def test_one_large_member_is_parsed_by_several_tasks_or_not_at_all(dataset, as_o
     assert len(bag(found.records("m.csv").selectExpr("spark_partition_id()"))) > 2
 
 
+def test_the_members_of_an_archive_are_checked_in_place_by_several_tasks(
+    spark, tmp_path, monkeypatch
+):
+    def name_the_task(file, width, dialect):
+        assert "file_bytes" not in file
+        return Verdict("ok", str(TaskContext.get().partitionId()))
+
+    (tmp_path / "one.zip").write_bytes(zip_bytes(delivery().items()))
+    monkeypatch.setattr(unpacking, "check_file", name_the_task)
+    archives = deliveries.list_archives(spark, str(tmp_path)).withColumn("archive_id", F.lit(1))
+    verdicts = deliveries.unpack_archives(archives, deliveries.manifest(2025)).verdicts
+    assert len(bag(verdicts, "error")) > 1
+
+
 @pytest.fixture(scope="module")
 def members(messy_dir):
     """Per archive and member name, its status and records by brute force."""
@@ -172,6 +193,30 @@ def test_monthly_incremental_load(spark, messy_dir, files):
     assert_same_rows(ingest.monthly_incremental_load(spark, messy_dir), in_force.values())
 
 
+def test_resent_file_changes(spark, messy_dir, files):
+    slots, expected = defaultdict(list), []
+    for file in sorted(files, key=lambda file: (file["received_at"], file["file_id"])):
+        if file["records"] is not None:
+            texts = map("\x1f".join, brute_force.padded(file["records"], WIDTHS[file["file_name"]]))
+            slot = (TABLES[file["file_name"]], file["ref_month"], file["sender_id"])
+            slots[slot].append((file["file_id"], Counter(texts)))
+    for slot, versions in slots.items():
+        for (old_id, old), (new_id, new) in pairwise(versions):
+            changed = (text for text in old | new if old[text] != new[text])
+            expected += [(*slot, new_id, old_id, text, old[text], new[text]) for text in changed]
+    assert_same_rows(ingest.resent_file_changes(spark, messy_dir), expected)
+
+
+def test_guarded_archive_reload(spark, dataset):
+    good = delivery(raw_viagem=[trip("1")], raw_pagamento=[payment("1")])
+    data = dataset(zip_archives=[archive(1, good), archive(2, b"not an archive")])
+    found = layers.guarded_archive_reload(spark, data.folder)
+    runs = found.groupBy("run_no", "archives_sound", "archives_failed", "published")
+    expected = [(1, 1, 1, False, 0), (2, 1, 1, True, 5), (3, 0, 1, False, 5), (4, 0, 2, False, 5)]
+    assert_same_rows(runs.sum("stored_rows"), expected)
+    assert found.count() == 36
+
+
 def test_stream_files_to_raw(spark, messy_dir, files):
     def entry(file):
         table, records = TABLES.get(file["file_name"]), file["records"]
@@ -211,21 +256,39 @@ def test_extracting_a_folder_again_replaces_raw_and_reports_failures(spark, ware
     expected = [(spec.raw_table, *((1, 2) if spec is TRIPS else (0, 0)), 1, 1) for spec in ENTITIES]
     assert_same_rows(extract.extract_summary(warehouse), expected)
     failures = bag(extract.failed_files(warehouse), "archive_id", "status", "error")
-    assert failures == {(f"file:{tmp_path}/bad.zip", "unreadable", "File is not a zip file"): 4}
-
-
-def test_the_native_scan_keeps_text_as_it_is(spark, tmp_path):
-    text = 'x\n"a;""b""\nç\\";NA;007\n\n  \nshort\n; ;\n'
-    (tmp_path / "a.csv").write_bytes(text.encode("latin-1"))
-    found = deliveries.read_csv(spark, str(tmp_path), ["a", "b", "c"])
-    assert_same_rows(found, [('a;"b"\nç\\', "NA", "007"), ("short", "", ""), ("", " ", "")])
-
+    assert failures == {(f"file://{tmp_path}/bad.zip", "unreadable", "File is not a zip file"): 4}
+
+
+def test_an_archive_loads_verbatim_from_its_path_or_not_at_all(warehouse, tmp_path):
+    row, path = trip(" 1", motivo='a;"b"\r\n\x00ç\r'), tmp_path / "year 2025%.zip"
+    path.write_bytes(content := zip_bytes(delivery(raw_viagem=[row, row]).items()))
+    extract.extract_archive_at(warehouse, str(path))
+    # The damage is made up for the test: a download that broke off, or never began.
+    for damaged in (content[:-30], b""):
+        path.write_bytes(damaged)
+        with pytest.raises(extract.DeliveryRefused, match="1 failed"):
+            extract.extract_archive_at(warehouse, str(path))
+    assert_same_rows(warehouse.table("raw_viagem"), [row, row])
+    checksum = 2 * zlib.crc32("\x1f".join(row.values()).encode())
+    assert bag(extract.control_totals(warehouse), "checksum") == {(checksum,): 1, (0,): 3}
+
+
+def test_loose_files_load_verbatim_and_a_malformed_one_changes_nothing(warehouse, tmp_path):
+    def load(text):
+        (tmp_path / "2025_Pagamento.csv").write_bytes(text.encode("latin-1"))
+        extract.extract_csv_folder(warehouse, str(tmp_path))
 
-def test_a_surplus_field_fails_a_folder_load_and_changes_nothing(warehouse, tmp_path):
-    for name, content in delivery(raw_viagem=[trip("1")]).items():
+    for name, content in delivery().items():
         (tmp_path / name).write_bytes(content)
-    extract.extract_csv_folder(warehouse, str(tmp_path))
-    (tmp_path / "2025_Pagamento.csv").write_bytes(b"header\n" + b"x;" * 10 + b"x\n")
-    with pytest.raises(PySparkException, match="too many fields"):
-        extract.extract_csv_folder(warehouse, str(tmp_path))
-    assert_same_rows(warehouse.table("raw_viagem"), [trip("1")])
+    load('x\n"a;""b""\r\nç\\";NA;007\n\n  \nshort\n; ;\n1;5" a;6" b')
+    malformed = {
+        'header\n1;x;"b\n2;y;c\n': "a quote never closes",
+        'header\n1;5" a;6" b' + ";x" * 8: "record 1 has 11 fields, not 10",
+        "": "there is no header",
+    }
+    for text, error in malformed.items():
+        with pytest.raises(extract.DeliveryRefused) as refusal:
+            load(text)
+        assert bag(refusal.value.report, "error") == {(error,): 1}
+    records = [['a;"b"\r\nç\\', "NA", "007"], ["short"], ["", " "], ["1", '5" a', '6" b']]
+    assert_same_rows(warehouse.table("raw_pagamento"), brute_force.padded(records, 10))

@@ -8,13 +8,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayledger.jobs import extract, feeds, gold, history, layers, refresh, reports
+from wayledger.jobs import extract, feeds, gold, history, layers, refresh, replay, reports
 from wayledger.model import DEFAULT_YEAR, PAYMENTS, TRIPS
-from wayledger.plans import acceptance, questions, versions
+from wayledger.plans import acceptance, questions, resends, versions
 from wayledger.plans.gold import GOLD_TABLE
 from wayledger.session import build_session, settle
 from wayledger.sources import deliveries, jdbc
-from wayledger.sources.dataset import ARCHIVES, MONTHLY_FILES, Dataset
+from wayledger.sources.dataset import ARCHIVES, CORRECTIONS, MONTHLY_FILES, Dataset
 from wayledger.sources.warehouse import Warehouse
 from wayledger.streaming import files, payments, trips
 
@@ -61,15 +61,16 @@ def check_archives(warehouse: Warehouse, options: Options) -> list[DataFrame]:
 
 
 def extract_archives(warehouse: Warehouse, options: Options) -> list[DataFrame]:
-    """Replace Raw by the contents of ZIP archives."""
-    extract.extract_archives(warehouse, _archives(warehouse, options), options.year)
+    """Replace Raw by the contents of ZIP archives, or fail if they cannot be read."""
+    archives = _archives(warehouse, options)
+    extract.extract_archives(warehouse, archives, options.year, options.max_failed)
     return [extract.extract_summary(warehouse), extract.failed_files(warehouse)]
 
 
 def extract_csv(warehouse: Warehouse, options: Options) -> list[DataFrame]:
     """Replace Raw by the contents of unzipped CSV files."""
     extract.extract_csv_folder(warehouse, options.folder, options.year)
-    return [extract.raw_sizes(warehouse)]
+    return [extract.control_totals(warehouse)]
 
 
 def refresh_silver(warehouse: Warehouse, options: Options) -> list[DataFrame]:
@@ -113,7 +114,9 @@ def answer_questions(warehouse: Warehouse, options: Options) -> list[DataFrame]:
 def run_all(warehouse: Warehouse, options: Options) -> list[DataFrame]:
     """Run every stage from ZIP archives to Gold."""
     archives = _archives(warehouse, options)
-    layers.run_all_stages(warehouse, archives, options.year, recreate=False)
+    layers.run_all_stages(
+        warehouse, archives, options.year, recreate=False, max_failed=options.max_failed
+    )
     return [extract.failed_files(warehouse), warehouse.table(GOLD_TABLE)]
 
 
@@ -143,6 +146,24 @@ def apply_feeds(warehouse: Warehouse, options: Options) -> list[DataFrame]:
     return [warehouse.table(GOLD_TABLE)]
 
 
+def replay_quarantine(warehouse: Warehouse, options: Options) -> list[DataFrame]:
+    """Admit the quarantined rows that corrections or newly arrived trips have made valid."""
+    rows = replay.replay_quarantine(warehouse, _dataset(warehouse, options).table(CORRECTIONS))
+    return [rows.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome")]
+
+
+def compact(warehouse: Warehouse, options: Options) -> list[DataFrame]:
+    """Rewrite a table that has taken changes, so that it is quick to read again."""
+    warehouse.compact(options.table)
+    return []
+
+
+def audit_resends(warehouse: Warehouse, options: Options) -> list[DataFrame]:
+    """List the records that re-sent monthly files added or withdrew."""
+    delivered = _dataset(warehouse, options).table(MONTHLY_FILES)
+    return [resends.resent_file_changes(delivered, options.year)]
+
+
 def trip_history(warehouse: Warehouse, options: Options) -> list[DataFrame]:
     """Rebuild the version history of all trips from their raw rows and the trip feed."""
     data = _dataset(warehouse, options)
@@ -203,7 +224,10 @@ def _parser() -> argparse.ArgumentParser:
     year = {"type": int, "default": DEFAULT_YEAR, "help": "the year in the file names"}
     for command in (create_layers, verify_keys, build_gold, answer_questions):
         add(command)
-    for added in map(add, (check_archives, extract_archives, run_all)):
+    loads = add(extract_archives), add(run_all)
+    for added in loads:
+        added.add_argument("--max-failed", type=int, help="load nothing if more archives fail")
+    for added in (add(check_archives), *loads):
         source = added.add_mutually_exclusive_group(required=True)
         source.add_argument("--zips", metavar="PATH", help="a folder or pattern of ZIP files")
         source.add_argument("--data", **data)
@@ -217,12 +241,13 @@ def _parser() -> argparse.ArgumentParser:
         gated.add_argument(f"--{limit.replace('_', '-')}", type=float, default=default)
     for added in (add(refresh_silver), add(refresh_strict), gated):
         added.add_argument("--data", metavar="FOLDER", help="raw tables to use instead of Raw")
-    for added in map(add, (partition_raw, apply_feeds, trip_history)):
+    for added in map(add, (partition_raw, apply_feeds, replay_quarantine, trip_history)):
         added.add_argument("--data", required=True, **data)
     add(discard_months).add_argument("--before", required=True, metavar="YYYY-MM")
-    added = add(load_monthly)
-    added.add_argument("--data", required=True, **data)
-    added.add_argument("--year", **year)
+    add(compact).add_argument("table", nargs="?", default=TRIPS.silver_table)
+    for added in map(add, (load_monthly, audit_resends)):
+        added.add_argument("--data", required=True, **data)
+        added.add_argument("--year", **year)
     added = add(stream)
     added.add_argument("name", choices=_STREAMS)
     added.add_argument("--data", required=True, **data)

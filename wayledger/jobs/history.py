@@ -11,6 +11,7 @@ from wayledger.functions.parsing import dmy_date, trimmed
 from wayledger.model import DEFAULT_YEAR, ENTITIES, TRIP_ID, TRIPS
 from wayledger.operators.joins import hot_keys, lookup, union_all, with_match
 from wayledger.operators.merging import latest_per_key
+from wayledger.plans.resends import SLOT
 from wayledger.session import settle_as_table, side_by_side
 from wayledger.sources.dataset import Tables
 from wayledger.sources.deliveries import manifest, raw_table_of, unpack_files
@@ -23,9 +24,6 @@ MONTHLY_LEDGER = "monthly_file_ledger"
 
 _MONTH_PATTERN = "[0-9]{4}-(0[1-9]|1[0-2])"
 
-# A sender has one file in force per table and month.
-_SLOT = ("table_name", MONTH, "sender_id")
-
 _LEDGER_SCHEMA = (
     T.StructType()
     .add("file_id", T.LongType())
@@ -43,7 +41,8 @@ def partition_raw_by_month(warehouse: Warehouse, raw: Tables) -> None:
     """Copy the four Raw tables of another source, each row under the month its trip starts in.
 
     A trip and its children always share a month, so that months can be discarded whole. Rows whose
-    trip is unknown or undated go to the month 'unknown'.
+    trip is unknown or undated go to the month 'unknown'. Each table keeps its old history until
+    the new one is written.
     """
     if isinstance(raw, Warehouse) and raw.folder == warehouse.folder:
         raise ValueError("the monthly history needs a warehouse of its own")
@@ -55,8 +54,7 @@ def partition_raw_by_month(warehouse: Warehouse, raw: Tables) -> None:
         keyed = raw.table(spec.raw_table).select("*", trip)
         dated = lookup(keyed, months, ["_trip"], "left", hot_keys(keyed.select("_trip")))
         rows = dated.withColumn(MONTH, month_label("_start")).selectExpr(*spec.raw_columns, MONTH)
-        warehouse.recreate(spec.raw_table, rows.schema, MONTH)
-        warehouse.append(spec.raw_table, rows)
+        warehouse.replace_owned(spec.raw_table, rows.hint("rebalance", MONTH), MONTH)
 
     side_by_side(warehouse.spark, store, ENTITIES)
 
@@ -82,7 +80,7 @@ def discard_months_before(warehouse: Warehouse, cutoff: str) -> None:
 
 
 def _files_in_force(ledger: DataFrame) -> DataFrame:
-    return latest_per_key(ledger.where(F.col("status") == OK), _SLOT, ["received_at", "file_id"])
+    return latest_per_key(ledger.where(F.col("status") == OK), SLOT, ["received_at", "file_id"])
 
 
 def _from_first_unloaded(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -126,8 +124,8 @@ def load_monthly_files(warehouse: Warehouse, files: DataFrame, year: int = DEFAU
     ledger = warehouse.table(MONTHLY_LEDGER)
     files = files.withColumn("table_name", raw_table_of("file_name", year))
     files = _from_first_unloaded(files.where("table_name IS NOT NULL"), ledger)
-    unpacked = unpack_files(files, manifest(year), skip=ledger).settled()
-    entries = files.join(unpacked.verdicts(), "file_id").select(*_LEDGER_SCHEMA.names)
+    unpacked = unpack_files(files.join(ledger, "file_id", "left_anti"), manifest(year)).settled()
+    entries = files.join(unpacked.verdicts, "file_id").select(*_LEDGER_SCHEMA.names)
     known = ledger.withColumn("is_new", F.lit(False)).union(entries.select("*", F.lit(True)))
 
     # A label that is no month stays as it is in the ledger, but gets no partition of its own.
@@ -148,7 +146,7 @@ def monthly_load_summary(warehouse: Warehouse) -> DataFrame:
     return (
         _files_in_force(warehouse.table(MONTHLY_LEDGER))
         .join(stored_row_counts(warehouse, "file_id"), ["table_name", "file_id"], "left")
-        .selectExpr(*_SLOT, "file_id", "nvl(row_count, 0) AS row_count")
+        .selectExpr(*SLOT, "file_id", "nvl(row_count, 0) AS row_count")
     )
 
 

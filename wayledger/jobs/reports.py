@@ -58,6 +58,7 @@ REPORTS = {
         quality.label_spellings,
         spending.spend_concentration,
         spending.authorized_vs_paid,
+        spending.cost_mix_by_mode,
         spending.payer_spend_rollup,
         spending.dashboard_cube,
         spending.agency_monthly_trend,
@@ -100,7 +101,7 @@ def run_report(warehouse: Warehouse, name: str, **options: object) -> DataFrame:
     for parameter in inspect.signature(analysis).parameters:
         if parameter in _TABLE_OF_PARAMETER:
             options[parameter] = warehouse.table(_TABLE_OF_PARAMETER[parameter])
-        elif parameter == "raw":
+        elif parameter in ("raw", "warehouse"):
             options[parameter] = warehouse
         elif parameter == "hot_trips":
             child = next(table for table in ("payments", "tickets", "legs") if table in options)

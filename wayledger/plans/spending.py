@@ -93,6 +93,30 @@ def dashboard_cube(trips: DataFrame) -> DataFrame:
     )
 
 
+def cost_mix_by_mode(trips: DataFrame, legs: DataFrame) -> DataFrame:
+    """Per diems against tickets, by each trip's main transport mode.
+
+    That is the commonest folded mode of its legs, ties to the smaller one, or '' if none has a mode.
+    """
+    spelled = legs.dropna(subset="meio_transporte").groupBy(TRIP_ID, "meio_transporte").count()
+    modes = spelled.groupBy(TRIP_ID, fold("meio_transporte").alias("mode")).agg(
+        F.sum("count").alias("legs")
+    )
+    main = top_per_group(modes, [TRIP_ID], [F.desc("legs"), "mode"], 1)
+    totals = {
+        "per_diem_total": "valor_diarias",
+        "ticket_total": "valor_passagens",
+        "custo_total": "valor_total",
+    }
+    sums = (as_total(F.sum(or_zero(amount))).alias(name) for name, amount in totals.items())
+    return (
+        trips.join(main, TRIP_ID, "left")
+        .groupBy(F.expr("nvl(mode, '') AS main_mode"))
+        .agg(F.count("*").alias("qtd_viagens"), *sums)
+        .withColumn("per_diem_share", ratio("per_diem_total", F.expr("per_diem_total + ticket_total")))
+    )
+
+
 def agency_months(trips: DataFrame) -> DataFrame:
     """Trips and cost per agency and ``month``, the first day of the month in which they start."""
     measures = {"qtd_viagens": F.count("*"), "custo_total": F.sum("valor_total")}

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.jobs import feeds, gold, layers, refresh
+from wayledger.jobs import extract, feeds, gold, layers, refresh, replay
 from wayledger.model import CHILDREN, DEFAULT_YEAR, ENTITIES, LEGS, PAYMENTS, TICKETS, TRIPS
+from wayledger.operators.joins import union_all
 from wayledger.plans.acceptance import Limits
 from wayledger.plans.gold import GOLD_TABLE, GOLD_VIEW
 from wayledger.plans.versions import HISTORY_TABLE, RECORD_ID
-from wayledger.queries.wiring import silver_warehouse
-from wayledger.sources.dataset import ARCHIVES, Dataset
+from wayledger.queries.wiring import named_or_scratch, silver_warehouse
+from wayledger.session import settle
+from wayledger.sources.dataset import ARCHIVES, CORRECTIONS, Dataset
 from wayledger.sources.warehouse import Warehouse
 from wayledger.specs import TableSpec
 
@@ -37,7 +39,7 @@ def create_layers(spark: SparkSession, data_dir: str, database: str | None = Non
     Fails if a raw table in ``data_dir`` does not have the layout that is declared for it.
     """
     Dataset(spark, data_dir).check_layouts(spec.raw_table for spec in ENTITIES)
-    warehouse = Warehouse(spark, database) if database else Warehouse.scratch(spark)
+    warehouse = named_or_scratch(spark, database)
     layers.create_layers(warehouse)
     return layers.describe_layers(warehouse)
 
@@ -111,10 +113,44 @@ def gold_agency_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def archives_to_gold(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Run every stage from the delivered archives on, and return the Gold table."""
     warehouse = Warehouse.scratch(spark)
-    layers.run_all_stages(warehouse, Dataset(spark, data_dir).table(ARCHIVES), year)
+    layers.run_all_stages(warehouse, Dataset(spark, data_dir).table(ARCHIVES), year, min_sound=0)
     return warehouse.table(GOLD_TABLE)
 
 
+def guarded_archive_reload(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Reload one warehouse four times, and count its rows after each, to show what a refusal keeps.
+
+    The runs take all archives with no failure allowed, all without a limit, only those that failed,
+    and all under the wrong year.
+    """
+    warehouse, archives = Warehouse.scratch(spark), Dataset(spark, data_dir).table(ARCHIVES)
+    reports = []
+
+    def reload(delivery: DataFrame, year: int, max_failed: int | None = None) -> DataFrame:
+        try:
+            layers.run_all_stages(warehouse, delivery, year, recreate=False, max_failed=max_failed)
+            outcome = extract.outcome_of(warehouse.table(extract.EXTRACT_REPORT))
+            published, failures = True, extract.failed_files(warehouse)
+        except extract.DeliveryRefused as refusal:
+            outcome, published, failures = refusal.outcome, False, refusal.report
+        counts = layers.stored_rows(warehouse).selectExpr(
+            f"{len(reports) + 1} AS run_no",
+            "table_name",
+            f"{outcome.sound}L AS archives_sound",
+            f"{outcome.failed}L AS archives_failed",
+            f"{published} AS published",
+            "stored_rows",
+        )
+        reports.append(settle(counts))
+        return failures
+
+    reload(archives, year, max_failed=0)
+    failed = reload(archives, year)
+    reload(archives.join(failed, "archive_id", "left_semi"), year)
+    reload(archives, year - 1)
+    return union_all(reports)
+
+
 def layer_sql(spark: SparkSession, data_dir: str, text: str = PAYMENT_TRAIL_SQL) -> DataFrame:
     """Run SQL text over payments and trips in all layers; by default, trace payments to Gold."""
     warehouse = _gold_warehouse(spark, data_dir)
@@ -163,3 +199,22 @@ def verify_silver_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds.merge_trip_feed(warehouse, data.table(TRIPS.feed_table))
     feeds.append_payment_feed(warehouse, data.table(PAYMENTS.feed_table))
     return refresh.verify_keys(warehouse)
+
+
+class _WithFeedPayments(Dataset):
+    """A dataset in which each record of the payment feed counts as one more raw payment."""
+
+    def table(self, name: str) -> DataFrame:
+        rows = super().table(name)
+        if name != PAYMENTS.raw_table:
+            return rows
+        records = super().table(PAYMENTS.feed_table).dropDuplicates([RECORD_ID])
+        return rows.union(records.select(*rows.columns))
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each quarantined row once the trip feed and the corrections have arrived."""
+    data, warehouse = _WithFeedPayments(spark, data_dir), Warehouse.scratch(spark)
+    refresh.refresh_silver(warehouse, data)
+    feeds.merge_trip_feed(warehouse, data.table(TRIPS.feed_table))
+    return replay.replay_quarantine(warehouse, data.table(CORRECTIONS))

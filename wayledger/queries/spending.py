@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayledger.model import PAYMENTS
+from wayledger.model import LEGS, PAYMENTS
 from wayledger.plans import estimates, spending
 from wayledger.queries.wiring import lazy_silver, stored
 
@@ -28,6 +28,12 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored("gold_trip_cube", spending.dashboard_cube(lazy_silver(spark, data_dir).trips))
 
 
+def cost_mix_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How cost moves from tickets to per diems with the main transport mode of a trip."""
+    silver = lazy_silver(spark, data_dir)
+    return spending.cost_mix_by_mode(silver.trips, silver.with_orphans(LEGS))
+
+
 def agency_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's cost month by month, with its change and the year to date."""
     return spending.agency_monthly_trend(lazy_silver(spark, data_dir).trips)

@@ -12,6 +12,7 @@ from wayledger.model import ENTITIES, PAYMENTS, TRIPS
 
 ARCHIVES = "zip_archives"
 MONTHLY_FILES = "monthly_files"
+CORRECTIONS = "corrections"
 
 _FEED_ENVELOPE = [
     T.StructField("record_id", T.LongType()),
@@ -34,6 +35,13 @@ SCHEMAS = {
     .add("file_name", T.StringType())
     .add("received_at", T.TimestampNTZType())
     .add("file_bytes", T.BinaryType()),
+    CORRECTIONS: T.StructType()
+    .add("correction_id", T.LongType())
+    .add("table_name", T.StringType())
+    .add("id_viagem", T.StringType())
+    .add("column_name", T.StringType())
+    .add("old_text", T.StringType())
+    .add("new_text", T.StringType()),
 }
 
 
