@@ -1,6 +1,7 @@
 """Line deduplication against the Jaccard similarity of all pairs of lines."""
 
 import random
+from collections import Counter
 from functools import cache
 
 from tests.llm.corpora import components, frame, id_order, odd_rows, prose, words_of
@@ -20,7 +21,7 @@ def jaccard(a, b):
 
 
 def brute_force(rows):
-    docs = sorted({row[:2] for row in rows}, key=lambda doc: id_order(doc[0]))
+    docs = Counter(row[:2] for row in sorted(rows, key=lambda row: id_order(row[0])))
     worded = (line for _, text in docs for line in (text or "").split("\n") if words_of(line))
     groups, seen = components(worded, lambda a, b: jaccard(a, b) >= 0.8), set()
     for doc_id, text in docs:
@@ -31,7 +32,7 @@ def brute_force(rows):
             elif line in groups:
                 seen.add(groups[line])
         rest = text and "\n".join(line for n, line in enumerate(lines) if n not in removed)
-        yield doc_id, rest, len(lines), removed
+        yield from [(doc_id, rest, len(lines), removed)] * docs[doc_id, text]
 
 
 def assert_agrees(found, rows):

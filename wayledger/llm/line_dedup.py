@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayledger.llm.corpus import KEY, WORD, distinct_documents, key_columns
+from wayledger.llm.corpus import KEY, WORD, key_columns
 from wayledger.llm.steps import staged
 from wayledger.operators.graphs import connected_components
 from wayledger.operators.joins import heavy_keys, hot_keys, lookup, salted_lookup, with_match
@@ -19,6 +19,8 @@ _ROW_BITS, _BAND_BITS, _RANK_BITS = 3, 5, 23
 _TILE_LINES = 64
 # The longs in a line's parity sketch.
 _SKETCH_WORDS = 16
+# The sieve of wanted lines has this many bitmaps of 4 KB, whatever the size of the corpus.
+_SIEVE_BITMAPS = 2048
 
 
 @dataclass(frozen=True)
@@ -55,11 +57,11 @@ class LineSimilarity:
         """SQL for the hash of the shingle of ``wide`` that starts at the byte offset ``at``."""
         return f"xxhash64(substring(wide, at, {2 * self.shingle_chars}))"
 
-    def shingle_set(self, line: str) -> str:
-        """SQL for the distinct shingles of a column of lines."""
+    def shingles(self, line: str) -> str:
+        """SQL for the shingles of a column of lines, repeats included."""
         shingles = f"transform(sequence(1, {self.last_offset}, 2), at -> {self.shingle})"
         # A lambda's argument is read in place; a column's bytes would be copied for every shingle.
-        return f"array_distinct(transform(array({_wide(line)}), wide -> {shingles})[0])"
+        return f"transform(array({_wide(line)}), wide -> {shingles})[0]"
 
 
 def _wide(line: str) -> str:
@@ -111,7 +113,8 @@ def _shared_buckets(keys: DataFrame) -> DataFrame:
     """
     entries = keys.select("line_id", "copies", F.explode("buckets").alias("bucket"))
     is_hot = F.col("bucket").isin(hot_keys(entries.select("bucket")))
-    company = F.count("*").over(Window.partitionBy("bucket", F.when(is_hot, F.col("line_id"))))
+    meeting_place = F.when(is_hot, F.col("line_id")).otherwise(F.col("bucket"))
+    company = F.count("*").over(Window.partitionBy(meeting_place))
     members = entries.withColumn("shared", is_hot | (company > 1)).where("shared")
     members = staged(members.drop("shared"))
     standing = "shiftleft(least(copies, 32767), 48) | shiftrightunsigned(line_id, 16)"
@@ -123,6 +126,15 @@ def _shared_buckets(keys: DataFrame) -> DataFrame:
     return staged(salted_lookup(members.drop("copies"), buckets, ["bucket"]))
 
 
+def _sieved(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``wanted`` lines and some others, by a Bloom filter of 8 MB ahead of the shuffle."""
+    part = F.pmod(F.shiftright("line_id", 15), F.lit(_SIEVE_BITMAPS)).alias("part")
+    sieve = wanted.groupBy(part).agg(F.expr("bitmap_construct_agg(line_id & 32767) AS bitmap"))
+    byte = "int(conv(hex(substring(bitmap, int(line_id >> 3 & 4095) + 1, 1)), 16, 10))"
+    probed = lines.select("*", part).join(F.broadcast(sieve), "part")
+    return probed.where(f"getbit({byte}, int(line_id & 7)) = 1").drop("part", "bitmap")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, alike: LineSimilarity) -> DataFrame:
     """As links, the pairs of ``line_id`` and ``pivot`` that reach the threshold, computed exactly.
 
@@ -133,13 +145,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, alike: LineSimilarity) -> Data
     tiles = tiles.agg(F.collect_list(F.struct("line_id", "line")).alias("partners"))
     sizes = (
         lookup(tiles, texts.toDF("pivot", "line"), ["pivot"])
-        .selectExpr("pivot", f"{alike.shingle_set('line')} AS a", "partners")
+        .selectExpr("pivot", f"array_distinct({alike.shingles('line')}) AS a", "partners")
         .selectExpr("pivot", "a", "inline(partners)")
-        .selectExpr("pivot", "a", "line_id", f"{alike.shingle_set('line')} AS b")
-        .selectExpr("pivot", "line_id", "size(a) + size(b) AS sum", "size(array_union(a, b)) either")
+        .selectExpr("pivot", "a", "line_id", f"{alike.shingles('line')} AS b")
+        .selectExpr("*", "size(a) - size(array_except(a, b)) AS shared")
     )
+    # Counting the repeats of b only lowers the similarity, so most pairs pass without a second set.
+    unions = "size(a) + size(b) - shared", "size(a) + size(array_except(b, a))"
+    passes = " OR ".join(f"shared / ({union}) >= {alike.threshold}D" for union in unions)
     # Without the table in between, Spark would build the shingles anew for each use in the filter.
-    links = staged(sizes).where(F.expr("(sum - either) / either") >= alike.threshold)
+    links = staged(sizes.selectExpr("pivot", "line_id", f"{passes} AS passes")).where("passes")
     return links.selectExpr("greatest(line_id, pivot) AS high", "least(line_id, pivot) AS low")
 
 
@@ -148,7 +163,8 @@ def _sketches(texts: DataFrame, alike: LineSimilarity) -> DataFrame:
 
     Shingles that two lines share cancel, so the lines differ in at least as many shingles as bits.
     """
-    flips = texts.selectExpr("line_id", f"explode({alike.shingle_set('line')}) AS hash").selectExpr(
+    hashes = texts.selectExpr("line_id", f"explode(array_distinct({alike.shingles('line')})) hash")
+    flips = hashes.selectExpr(
         "line_id", f"pmod(hash >> 6, {_SKETCH_WORDS}) AS word", "1L << int(hash & 63) AS bit"
     )
     words = ", ".join(f"bit_xor(if(word = {n}, bit, 0))" for n in range(_SKETCH_WORDS))
@@ -178,8 +194,9 @@ def _unsettled_pairs(
     )
     differing = " + ".join(f"bit_count(bits[{n}] ^ other.bits[{n}])" for n in range(_SKETCH_WORDS))
     allowed = (1 - alike.threshold) / (1 + alike.threshold)
+    tiled = members.withColumn("tile", F.pmod("line_id", "tiles"))
     return (
-        lookup(outsiders, members.withColumn("tile", F.pmod("line_id", "tiles")), ["bucket", "tile"])
+        lookup(outsiders, tiled, ["bucket", "tile"])
         .where("NOT outside OR root < other.root")
         .where(F.expr(differing) < allowed * F.expr("shingles + other.shingles") + 1)
         .selectExpr("line_id", "other.line_id AS pivot", "tiles")
@@ -187,7 +204,7 @@ def _unsettled_pairs(
 
 
 def repeated_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """The ``KEY`` and ``line_no`` of each line with a copy or candidate, and its component's ``root``.
+    """``KEY``, ``line_no`` and the component's ``root`` for each line with a copy or candidate.
 
     The lines of a bucket are first verified against its pivot alone, which settles a family of
     variants in linear work. Then the pairs that are still in different components are verified, so
@@ -198,10 +215,10 @@ def repeated_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) ->
     members = _shared_buckets(keys)
     wanted = members.selectExpr("line_id", "true AS compared")
     wanted = wanted.union(keys.where("copies > 1").selectExpr("line_id", "false"))
-    wanted = wanted.groupBy("line_id").agg(F.bool_or("compared").alias("compared"))
+    wanted = staged(wanted.groupBy("line_id").agg(F.bool_or("compared").alias("compared")))
     hot = heavy_keys(keys.where("copies > 1").select("line_id", "copies"))
-    places = lookup(lines, wanted, ["line_id"], hot=hot)
-    places = staged(places.selectExpr(*KEY, "line_no", "line_id", "if(compared, line, NULL) AS line"))
+    places = lookup(_sieved(lines, wanted), wanted, ["line_id"], hot=hot)
+    places = staged(places.withColumn("line", F.when(F.col("compared"), F.col("line"))))
     texts = staged(places.select("line_id", "line").dropna().distinct())
 
     members = members.where("line_id != pivot")
@@ -220,7 +237,7 @@ def dedup_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> Da
     ``doc_id``, the remaining ``text``, ``n_lines`` before, and the ``removed_lines``, from 0.
 
     A null text stays null and has no lines. A null id ranks last. Rows that repeat both id and text
-    are one document and come back once. An empty table gives no rows.
+    are one document, and each gets its result. An empty table gives no rows.
     """
     places, place = repeated_lines(docs, alike), F.struct(*KEY, "line_no")
     firsts = places.groupBy("root").agg(F.min(place).alias("first"))
@@ -232,9 +249,9 @@ def dedup_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> Da
     )
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
     return (
-        distinct_documents(docs.select("doc_id", "text"))
-        .join(staged(removed), list(KEY), "left")
-        .select("row.*", "removed", F.split("row.text", "\n").alias("lines"))
+        docs.select("doc_id", "text", *key_columns())
+        .join(staged(removed).hint("shuffle_hash"), list(KEY), "left")
+        .withColumn("lines", F.split("text", "\n"))
         .selectExpr(
             "doc_id",
             rf"if(removed IS NULL, text, concat_ws('\n', {kept})) AS text",
