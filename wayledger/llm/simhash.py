@@ -108,7 +108,9 @@ def near_links(
     )
     near = f"filter(members, other -> bit_count(other ^ fingerprint) BETWEEN 1 AND {max_distance})"
     matches = lookup(probes, tiles, ["bucket", "tile"]).selectExpr("fingerprint", f"{near} AS near")
-    return map_batches(matches.where("size(near) > 0"), _spanning_links, "high long, low long")
+    links = map_batches(matches.where("size(near) > 0"), _spanning_links, "high long, low long")
+    # A repeated task may choose other links, so no shuffle may see a part of each attempt.
+    return staged(links)
 
 
 def near_duplicates(
@@ -124,8 +126,8 @@ def near_duplicates(
     ranks last, so a group of such rows alone has a null ``component_id``. Repeated rows get the
     same verdict, and an empty table gives no rows. Texts are read whole and never shuffled.
 
-    No link is missed for any number of ``segments``. The search is cheapest when a segment has about
-    log2 of the distinct fingerprints in bits, so use 2 beyond some hundred million documents.
+    No link is missed for any number of ``segments``. The search is cheapest when a segment has
+    about log2 of the distinct fingerprints in bits, so use 2 beyond some hundred million documents.
     """
     fingerprint = batch_function(lambda texts: [simhash(t, shingle_words) for t in texts], "long")
     prints = staged(
