@@ -68,7 +68,8 @@ def test_without_examples_only_the_base_rules_judge(spark, rows):
 def test_held_out_labels_are_predicted_with_honest_probabilities(spark, sample_dir):
     docs, labels = read_documents(spark, sample_dir), read_labels(spark, sample_dir)
     model = quality.train_quality_model(docs, labels.where("doc_id % 2 = 0"), rows_per_class=100)
-    held = quality.judge_quality(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
+    verdicts = quality.judge_quality(docs, model)
+    held = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
     judged = [row for row in held if not row.base_failed]
     assert all(row.kept for row in judged if row.quality)
     junk = [row.kept for row in judged if not row.quality]

@@ -59,7 +59,8 @@ def test_anchors_too_frequent_for_a_shard_are_split_exactly(spark, size, anchor_
     def noise():
         return "".join(chance.choices("abé", [8, 3, 1], k=chance.randrange(50)))
 
-    rows = [(n, noise() + "a passage that most documents share" * (n % 3) + noise()) for n in range(150)]
+    shared = "a passage that most documents share"
+    rows = [(n, noise() + shared * (n % 3) + noise()) for n in range(150)]
     assert_agrees(spark, rows, size, anchor_bytes=anchor_bytes, shard_bytes=1000)
 
 

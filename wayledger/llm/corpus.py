@@ -55,6 +55,6 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose ``KEY`` is ``kept`` in ``verdicts``, each once and with all its columns."""
+    """The documents whose ``KEY`` is ``kept`` in ``verdicts``, each once, with all columns."""
     kept = verdicts.where("kept").select(*KEY).distinct()
     return distinct_documents(docs).join(kept, list(KEY), "left_semi").select("row.*")

@@ -23,7 +23,7 @@ def margins_of(rows: Sequence[SparseRow], weights: np.ndarray, bias: float) -> n
 
 
 def _fit(rows: Sequence[SparseRow], labels: np.ndarray, size: int) -> tuple[np.ndarray, float]:
-    """Weights and bias under an L2 penalty, by dual coordinate ascent, which has no rate to tune."""
+    """Weights and bias under an L2 penalty, by dual coordinate ascent, which needs no step size."""
     weights, bias, duals = np.zeros(size, np.float32), 0.0, np.zeros(len(rows))
     shuffle = np.random.default_rng(0).permutation
     for _ in range(_EPOCHS):

@@ -45,8 +45,8 @@ def as_blocks(texts: Sequence[bytes], block_bytes: int) -> tuple[np.ndarray, np.
 def count_phrases(automaton: np.ndarray, blocks: np.ndarray) -> np.ndarray:
     """Into how many longest matches each column of ``blocks`` falls. An unknown byte is one.
 
-    A table entry is the next state's row, doubled, plus 1 if the byte begins a phrase. Where a state
-    has no transition, the entry is that of the start state, so a step is a single lookup.
+    A table entry is the next state's row, doubled, plus 1 if the byte begins a phrase. Where a
+    state has no transition, the entry is that of the start state, so a step is a single lookup.
     """
     states, known, targets = automaton.T
     alphabet = np.unique(known)

@@ -57,8 +57,8 @@ def learn_languages(
     """One automaton per ``lang``, from a bounded sample of the ``text`` labelled with it.
 
     Each document offers one passage of ``passage_chars``, at a place that its hash chooses. A
-    language's reference is the ``passages`` distinct ones with the smallest hashes, about 2 MB as an
-    automaton. Rows without a label or a letter teach nothing, and copies count once. More than
+    language's reference is the ``passages`` distinct ones with the smallest hashes, about 2 MB as
+    an automaton. Rows without a label or a letter teach nothing, and copies count once. More than
     ``max_languages`` labels are an error, since every task gets all automata.
     """
     room = F.greatest(F.length("text") - passage_chars + 1, F.lit(1))
@@ -66,7 +66,8 @@ def learn_languages(
     offers = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
         "lang", F.substring("text", start, passage_chars).alias("passage")
     )
-    sample = top_per_group(offers.distinct(), ["lang"], [F.xxhash64("passage"), "passage"], passages)
+    by_hash = [F.xxhash64("passage"), "passage"]
+    sample = top_per_group(offers.distinct(), ["lang"], by_hash, passages)
     references = sample.groupBy("lang").agg(F.collect_list("passage").alias("passages"))
     built = map_batches(references, _build_automata, "name string, bits double, edges binary")
     languages = built.orderBy("name").take(max_languages + 1)
@@ -84,7 +85,10 @@ def _identify(texts: list[str | None], languages: Sequence[tuple]) -> list[tuple
         return [unknown] * len(texts)
     normalised = [normalise(text or "") for text in texts]
     blocks, owners = as_blocks(normalised, BLOCK_BYTES)
-    bits = [cost * np.bincount(owners, count_phrases(edges, blocks)) for _, cost, edges in languages]
+    bits = [
+        phrase_bits * np.bincount(owners, count_phrases(automaton, blocks))
+        for _, phrase_bits, automaton in languages
+    ]
     entropy = np.array([*bits, np.full(len(texts), np.inf)]) / [len(text) for text in normalised]
     best, second = np.sort(entropy, axis=0)[:2]
     found = zip((languages[n][0] for n in entropy.argmin(axis=0)), 1 - best / second, best)

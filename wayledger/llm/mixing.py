@@ -60,7 +60,7 @@ def plan_mix(
     half a document at most, and reruns agree. That running sum spans many tasks in a large source.
 
     A null or empty text has size 0. Null is a source of its own. A source without words or without
-    a positive weight is not taken, and repeated weights add up. Rows with null or repeated ids count
+    a positive weight is not taken, and repeated weights add up. Null or repeated ids count
     like any other, and an empty table gives no rows. Texts are read whole and never shuffled.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")

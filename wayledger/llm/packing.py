@@ -67,10 +67,10 @@ def pack_batches(
     seeded hash and fill batches of at most ``batch_tokens``, padding included; only its last batch
     can have room left. A large bucket is numbered by many tasks.
 
-    Returns one row per sequence: ``doc_id``, ``copy_no``, ``token_start``, ``n_tokens``, ``bucket``,
-    ``padded_length``, and ``batch_id`` and ``slot``, both gapless from 0. Rows that share an id, null
-    included, are all packed, and ``copy_no`` tells them apart from 1. A null or zero length has
-    nothing to place, and an empty table gives no rows.
+    Returns one row per sequence: ``doc_id``, ``copy_no``, ``token_start``, ``n_tokens``,
+    ``bucket``, ``padded_length``, and ``batch_id`` and ``slot``, both gapless from 0. Rows that
+    share an id, null included, are all packed, and ``copy_no`` tells them apart from 1. A null or
+    zero length has nothing to place, and an empty table gives no rows.
     """
     if not 0 < max_length <= batch_tokens or buckets < 1:
         raise ValueError("there must be a bucket, and a batch must hold a sequence of max_length")

@@ -94,6 +94,6 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One more shard would move every cut, so there is no ``grown_shard`` to name.
     """
-    return sharding.assign_shards(read_documents(spark, data_dir), shards=8).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    placed = sharding.assign_shards(read_documents(spark, data_dir), shards=8)
+    law, grown = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return placed.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown)

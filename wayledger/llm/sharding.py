@@ -61,7 +61,7 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
     """Write a new ``folder`` with a subfolder per shard, of ``slot`` and the whole ``document``.
 
-    A large shard is written by many tasks; its files, in the order of their names, follow the slots.
+    A large shard is written by many tasks; in name order, its files follow the slots.
     """
     rows = lookup(assignment.select(*KEY, "shard", "slot"), distinct_documents(docs), KEY)
     rows = rows.select("shard", "slot", F.col("row").alias("document"))

@@ -40,7 +40,7 @@ def _slices(data: pa.Array | pa.RecordBatch) -> Iterator:
 def batch_function(
     work: Callable[[list], Sequence], result_type: str
 ) -> Callable[[Column], Column]:
-    """A column function that gives ``work`` a few megabytes of values, and takes one result each."""
+    """A column function: ``work`` gets a few megabytes of values and returns a result for each."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def per_batch(values: pa.Array) -> pa.Array:

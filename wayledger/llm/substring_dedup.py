@@ -8,8 +8,8 @@ A *window* is a string of the minimum length. Shards must be such that equal win
    repeat, and equal pieces count as one piece with several copies.
 3. The bytes of the other pieces are fetched and dealt by anchor into shards of bounded size. Each
    shard's suffix array and common prefixes tell exactly which windows repeat.
-4. The pieces of an anchor too frequent for one shard go through the same steps with a longer anchor,
-   and in the end with the whole window as its own anchor.
+4. The pieces of an anchor too frequent for one shard go through the same steps with a longer
+   anchor, and in the end with the whole window as its own anchor.
 """
 
 import hashlib

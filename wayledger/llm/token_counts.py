@@ -48,8 +48,8 @@ def count_tokens(
 
     Returns one row per document: ``path``, ``doc_no`` in the file from 0, ``token_start``,
     ``n_tokens`` without the separator, and ``terminated``, which is false for tokens after the last
-    separator of a file. Two separators in a row enclose a document of 0 tokens. Empty files and rows
-    with a null give no documents, and a file listed twice counts once. A file that ends in the
+    separator of a file. Two separators in a row enclose a document of 0 tokens. Empty files and
+    rows with a null give no documents, and a file listed twice counts once. A file that ends in the
     middle of a token is an error.
     """
     token = np.dtype(token_type)

@@ -31,7 +31,7 @@ def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
 
 
 def token_lengths(docs: DataFrame, tokenizer: tiktoken.Encoding) -> DataFrame:
-    """Per row its ``doc_id`` and ``n_tokens``: those of the whole text, if any, and one to end it."""
+    """Per row its ``doc_id`` and ``n_tokens``: those of its whole text, plus one to end it."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(texts: list[str]) -> list[int]:
