@@ -2,6 +2,9 @@
 
 import random
 from collections import Counter
+from datetime import date
+from decimal import Decimal
+from itertools import product
 from statistics import mean, median
 
 import numpy as np
@@ -38,7 +41,8 @@ def test_modes_beat_the_commonest_mode_on_held_out_legs(spark, warehouse, messy_
     accuracy = mean(row.predicted_mode == row.actual_mode for row in tests)
     baseline = mean(commonest == row.actual_mode for row in tests)
     assert accuracy - baseline >= 0.15
-    assert_same_rows(warehouse.table(transport_mode.SCORE_TABLE), [(len(tests), accuracy, baseline)])
+    score = warehouse.table(transport_mode.SCORE_TABLE)
+    assert_same_rows(score, [(len(tests), accuracy, baseline)])
 
 
 def test_held_out_modes_do_not_leak_and_unseen_places_get_a_mode(warehouse, dataset):
@@ -124,6 +128,16 @@ def test_topics_differ_and_depend_on_neither_partitions_nor_word_order(spark, sa
     assert topics.purpose_topics(trips.withColumn("motivo", backwards)).collect() == found
 
 
+def test_the_notes_of_a_trip_share_its_cost(spark, dataset):
+    notes = [(" 1", "ponte viga"), ("1", "Vacina"), ("2", "VACINA"), ("2", None), ("9", "ponte")]
+    data = dataset(
+        raw_viagem=[dated_trip(1, 10), dated_trip(2, 4), dated_trip(3, 99)],
+        purpose_notes=[{"id_viagem": trip_id, "texto": text} for trip_id, text in notes],
+    )
+    found = models.trip_note_topics(spark, data.folder).select("top_terms", "notes", "custo_total")
+    assert_same_rows(found, [("ponte, viga", 1, 5), ("vacina", 2, 7), (None, 1, 2)])
+
+
 def test_a_single_purpose_is_a_topic(dataset):
     trips = LazySilver(dataset(raw_viagem=[dated_trip(1, 5, motivo="Reunião")])).trips
     assert bag(topics.purpose_topics(trips), "top_terms", "qtd_viagens") == {("reuniao", 1): 1}
@@ -159,6 +173,20 @@ def test_the_forecast_is_of_real_costs_whatever_other_agencies_do(dataset):
     assert bag(earlier, "forecast_month", "history_months") == {("2022-04", 3): 2}
 
 
+def test_closed_years_teach_the_busy_season_but_not_a_single_outlier(spark, dataset):
+    def cost(year, month):
+        return Decimal(900 if month == 3 else 100) + 5000 * ((year, month) == (2022, 8))
+
+    past = [
+        {"nome_orgao_superior": "A", "data_inicio": date(*when, 9), "valor_total": cost(*when)}
+        for when in product(range(2022, 2025), range(1, 13))
+    ]
+    data = dataset(raw_viagem=[dated_trip(1, 100)], past_trips=past)
+    found = models.seasonal_spend_forecast(spark, data.folder)
+    expected = [(ahead, 900 if ahead == 2 else 100) for ahead in range(1, 13)]
+    assert_same_rows(found.select("months_ahead", "expected_cost"), expected)
+
+
 def test_the_forecast_range_holds_a_held_out_month(spark, sample_dir):
     trips = lazy_silver(spark, sample_dir).trips.where("data_inicio < '2025-06-01'")
     actual = Counter()

@@ -1,7 +1,7 @@
 """Spherical k-means over sets of words, with the same result in any partitioning.
 
 Spark's own k-means draws its first centres partition by partition and adds up floats. Here they are
-drawn from the sets with the smallest hashes, and tasks add up whole numbers, whose sum has no order.
+drawn from the sets with the smallest hashes, and tasks add up whole numbers, in any order.
 """
 
 import sys
@@ -24,7 +24,7 @@ _UNITS = 2**16
 
 
 class _Points:
-    """Sets as sparse unit vectors: entry n has ``values[n]`` in ``slots[n]`` of point ``rows[n]``."""
+    """Sets as sparse unit vectors: point ``rows[n]`` has ``values[n]`` in ``slots[n]``."""
 
     def __init__(self, sets: pa.ListArray, rarity: np.ndarray):
         self.count, self.slots = len(sets), sets.flatten().to_numpy()
@@ -38,7 +38,7 @@ class _Points:
         return np.array([np.bincount(self.rows, product, self.count) for product in products])
 
     def sums(self, centres: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Per centre the weighted sum, in whole ``_UNITS``, of the points that are nearest to it."""
+        """Per centre the weighted sum, in whole ``_UNITS``, of the points nearest to it."""
         nearest, totals = self.cosines(centres).argmax(axis=0), np.zeros(centres.shape, np.int64)
         amounts = np.rint(self.values * _UNITS).astype(np.int64) * weights[self.rows]
         np.add.at(totals, (nearest[self.rows], self.slots), amounts)
@@ -77,11 +77,13 @@ def _moved(sets: DataFrame, rarity: np.ndarray, centres: np.ndarray) -> np.ndarr
             totals += _Points(slots, rarity).sums(centres, weights.to_numpy()).ravel()
         yield pa.record_batch({"cell": np.flatnonzero(totals), "amount": totals[totals != 0]})
 
-    cells = sets.mapInArrow(add_up, "cell long, amount long").groupBy("cell").sum("amount").toArrow()
-    return _directions(np.bincount(*cells.columns, centres.size).reshape(centres.shape))
+    cells = sets.mapInArrow(add_up, "cell long, amount long").groupBy("cell").sum("amount")
+    return _directions(np.bincount(*cells.toArrow().columns, centres.size).reshape(centres.shape))
 
 
-def cluster_sets(rows: DataFrame, words: str, weight: str, name: str, k: int, seed: int) -> DataFrame:
+def cluster_sets(
+    rows: DataFrame, words: str, weight: str, name: str, k: int, seed: int
+) -> DataFrame:
     """Add ``name``, the cluster from 0 of each distinct set of ``words``; null for the empty set.
 
     ``rows`` are read several times, so they should be settled. What leaves the executors is bounded

@@ -1,6 +1,7 @@
 """Each agency's trip cost in the coming months, by exponential smoothing with a damped trend.
 
-The method and its prediction intervals are those of Hyndman et al. (2008), model (A, Ad, N).
+The method and its prediction intervals are those of Hyndman et al. (2008), model (A, Ad, N). From
+two years of history on, it is applied to the series less its seasons.
 """
 
 from dataclasses import dataclass
@@ -28,7 +29,7 @@ class Smoothing:
 
 
 def _end_of_longest_run(months: DataFrame) -> date | None:
-    """The last month of the longest unbroken run of months with a trip; of equal runs, the latest."""
+    """The last month of the longest unbroken run of months with a trip; ties go to the latest."""
     nth = F.row_number().over(Window.orderBy("month"))
     calendar = months.select("month").distinct().withColumn("run", F.add_months("month", -nth))
     runs = calendar.groupBy("run").agg(F.count("*").alias("months"), F.max("month").alias("end"))
@@ -57,6 +58,33 @@ def _monthly_series(trips: DataFrame, as_of: date | str | None) -> DataFrame:
     )
 
 
+def _median(values: Column) -> Column:
+    ordered, size = F.array_sort(values), F.size(values)
+    return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2
+
+
+def _without_seasons(series: DataFrame) -> DataFrame:
+    """Take out of ``costs`` the ``seasons`` of the last twelve months, the latest first.
+
+    A month's season is its median excess, in the whole ``years``, over its year's median month.
+    """
+    years, by_age = F.col("years"), F.reverse("costs")
+
+    def season(age: Column) -> Column:
+        def excess(year: Column) -> Column:
+            return by_age[12 * year + age] - _median(F.slice(by_age, 12 * year + 1, 12))
+
+        typical = _median(F.transform(F.sequence(F.lit(0), years - 1), excess))
+        return F.when(years > 1, typical).otherwise(0.0)
+
+    adjusted = "reverse(transform(reverse(costs), (cost, age) -> cost - seasons[age % 12]))"
+    return (
+        series.withColumn("years", F.expr("int(size(costs) DIV 12)"))
+        .withColumn("seasons", F.transform(F.lit(list(range(12))), season))
+        .withColumn("costs", F.expr(adjusted))
+    )
+
+
 def _smooth(costs: str, smoothing: Smoothing) -> Column:
     """The final ``level`` and ``trend`` of a series, and its summed ``squared`` one-step errors."""
 
@@ -85,7 +113,7 @@ def agency_spend_forecast(
     """Per agency and coming month, the expected cost and a range that holds it with ``coverage``.
 
     It rests on the real net cost of every month through that of ``as_of``, so an outlier widens the
-    range. By default that is the end of the longest unbroken run of months with trips, which neither
+    range. The default is the end of the longest unbroken run of months with trips, which neither
     a mistyped year nor anyone's volume moves. An agency with a single month has shown no error yet,
     so its spread is taken to be its cost.
     """
@@ -97,17 +125,20 @@ def agency_spend_forecast(
         f"({ahead}, {trend}D, {z * sqrt(variance)}D)"
         for ahead, (trend, variance) in enumerate(zip(carried, variances), start=1)
     )
-    fitted = _monthly_series(trips, as_of).select(
+    fitted = _without_seasons(_monthly_series(trips, as_of)).select(
         "orgao",
         "last_month",
         "active_months",
+        "years",
+        "seasons",
         F.size("costs").alias("history_months"),
         _smooth("costs", smoothing).alias("fit"),
         F.expr(f"inline(array({horizon})) AS (months_ahead, carried, spreads)"),
     )
-    expected = F.expr("fit.level + carried * fit.trend")
+    expected = F.expr("fit.level + carried * fit.trend + seasons[pmod(-months_ahead, 12)]")
     spread = F.expr("nvl(sqrt(try_divide(fit.squared, active_months - 1)), abs(fit.level))")
-    margin = F.col("spreads") * spread
+    # Seasons hide some error in the months that they were fitted on, and add their own to new ones.
+    margin = spread * F.expr("spreads * if(years > 1, sqrt((years + 1) / (years - 1)), 1)")
     return fitted.select(
         "orgao",
         month_label(F.add_months("last_month", "months_ahead")).alias("forecast_month"),

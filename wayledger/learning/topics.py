@@ -2,7 +2,7 @@
 
 A purpose is a sentence about one thing, so each belongs to exactly one topic and the costs of the
 topics add up. Topics are spherical k-means clusters of the purposes' sets of words, weighted by
-inverse document frequency. Words are hashed into slots, so every word counts however many there are.
+inverse document frequency. Words are hashed into slots, so all count, however many there are.
 """
 
 from pyspark.ml.feature import StopWordsRemover
@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.labels import fold_or_empty
 from wayledger.functions.measures import as_total, exact_mean, ratio
+from wayledger.functions.parsing import trimmed
 from wayledger.learning.clustering import cluster_sets
+from wayledger.model import TRIP_ID
+from wayledger.operators.joins import salted_lookup
 from wayledger.operators.ranking import ranked, top_per_group
 from wayledger.operators.summaries import overall
 from wayledger.session import on_all_partitions, settle
@@ -29,8 +32,8 @@ def _words(text: str) -> Column:
 
 def _distinct_purposes(trips: DataFrame, language: str) -> DataFrame:
     """The ``trips`` and ``cost`` of each set of ``words``, which leaves out stop words."""
-    stop_words = StopWordsRemover.loadDefaultStopWords(language) + _MORE_STOP_WORDS.get(language, [])
-    stop_text = " ".join(stop_words).replace("'", " ")
+    stop_words = StopWordsRemover.loadDefaultStopWords(language)
+    stop_text = " ".join(stop_words + _MORE_STOP_WORDS.get(language, [])).replace("'", " ")
     words = F.sort_array(F.array_except(_words("motivo"), _words(f"'{stop_text}'")))
     purposes = trips.groupBy(words.alias("words")).agg(
         F.count("*").alias("trips"), F.sum("valor_total").alias("cost")
@@ -41,14 +44,16 @@ def _distinct_purposes(trips: DataFrame, language: str) -> DataFrame:
 def _topic_names(assigned: DataFrame, terms: int) -> DataFrame:
     """Per ``topic`` its ``top_terms``: words that many of its trips use, and few of the others.
 
-    A word names a topic that has most of its uses. A topic without such a word takes its best one.
+    A word names a topic that has most of its uses, unless it is rare even there. A topic without
+    such a word takes its best one.
     """
     uses = assigned.select("topic", "trips", F.explode("words").alias("word"))
     uses = uses.groupBy("topic", "word").agg(F.sum("trips").alias("trips"))
     share = F.col("trips") / F.sum("trips").over(Window.partitionBy("word"))
     scored = uses.withColumns({"at_home": share > 0.5, "score": share * F.col("trips")})
     best = top_per_group(scored, ["topic"], [F.desc("at_home"), F.desc("score"), "word"], terms)
-    best = best.where("at_home OR rank_no = 1")
+    best = best.withColumn("highest", F.expr("max(score) OVER (PARTITION BY topic)"))
+    best = best.where("at_home AND score > highest / 20 OR rank_no = 1")
     in_order = F.expr("sort_array(collect_list((rank_no, word))).word")
     return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_terms"))
 
@@ -71,3 +76,12 @@ def purpose_topics(
     topics = _topic_names(assigned, terms).join(totals, "topic", "right")
     share = ratio("custo_total", overall(F.sum("custo_total")))
     return ranked(topics.withColumn("cost_share", share), [F.desc("custo_total"), "topic"])
+
+
+def note_topics(trips: DataFrame, notes: DataFrame, k: int = 12, terms: int = 5) -> DataFrame:
+    """:func:`purpose_topics` of the longer notes filed on trips, whose cost their notes share."""
+    notes = notes.select(trimmed(TRIP_ID).alias(TRIP_ID), F.col("texto").alias("motivo"))
+    counted = notes.groupBy(TRIP_ID).count().join(trips, TRIP_ID)
+    shares = counted.selectExpr(TRIP_ID, "valor_total / count AS valor_total")
+    topics = purpose_topics(salted_lookup(notes, shares, [TRIP_ID]), k, terms)
+    return topics.withColumnRenamed("qtd_viagens", "notes")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayledger.learning import forecast, segments, topics, transport_mode, trip_cost
 from wayledger.model import LEGS
 from wayledger.queries.wiring import lazy_silver, named_or_scratch
+from wayledger.sources.dataset import PAST_TRIPS, PURPOSE_NOTES, Dataset
 
 
 def predict_transport_mode(
@@ -15,7 +16,9 @@ def predict_transport_mode(
     return transport_mode.suggested_modes(named_or_scratch(spark, database), legs)
 
 
-def expected_trip_cost(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def expected_trip_cost(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
     """What each trip should have cost. Stores the held-out error beside a baseline."""
     silver, warehouse = lazy_silver(spark, data_dir), named_or_scratch(spark, database)
     return trip_cost.expected_costs(warehouse, silver.trips, silver.with_orphans(LEGS))
@@ -35,3 +38,18 @@ def trip_purpose_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def agency_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's expected trip cost in the next three months, with a 90% range."""
     return forecast.agency_spend_forecast(lazy_silver(spark, data_dir).trips)
+
+
+def trip_note_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of work that the notes on trips speak of, and the cost of each."""
+    notes = Dataset(spark, data_dir).table(PURPOSE_NOTES)
+    return topics.note_topics(lazy_silver(spark, data_dir).trips, notes)
+
+
+def seasonal_spend_forecast(
+    spark: SparkSession, data_dir: str, as_of: str | None = None
+) -> DataFrame:
+    """Each agency's next twelve months, with the busy seasons that the closed years show."""
+    past = Dataset(spark, data_dir).table(PAST_TRIPS).drop("trip_key")
+    trips = past.union(lazy_silver(spark, data_dir).trips.select(*past.columns))
+    return forecast.agency_spend_forecast(trips, months=12, as_of=as_of)

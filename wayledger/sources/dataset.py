@@ -13,6 +13,8 @@ from wayledger.model import ENTITIES, PAYMENTS, TRIPS
 ARCHIVES = "zip_archives"
 MONTHLY_FILES = "monthly_files"
 CORRECTIONS = "corrections"
+PAST_TRIPS = "past_trips"
+PURPOSE_NOTES = "purpose_notes"
 
 _FEED_ENVELOPE = [
     T.StructField("record_id", T.LongType()),
@@ -42,6 +44,15 @@ SCHEMAS = {
     .add("column_name", T.StringType())
     .add("old_text", T.StringType())
     .add("new_text", T.StringType()),
+    PAST_TRIPS: T.StructType()
+    .add("trip_key", T.LongType())
+    .add("nome_orgao_superior", T.StringType())
+    .add("data_inicio", T.DateType())
+    .add("valor_total", T.DecimalType(12, 2)),
+    PURPOSE_NOTES: T.StructType()
+    .add("note_id", T.LongType())
+    .add("id_viagem", T.StringType())
+    .add("texto", T.StringType()),
 }
 
 
