@@ -36,7 +36,7 @@ def test_detail_rows_stay_in_the_jvm_and_never_meet_in_one_place(
 
 
 def shuffles_of(column, plan):
-    """The shuffles of a formatted plan through which ``column`` passes row by row or trip by trip."""
+    """The shuffles of a formatted plan that carry ``column`` beside the trip id."""
     inputs = re.findall(r"\(\d+\) Exchange\nInput.*", plan)
     return [found for found in inputs if re.search(column, found) and "id_viagem" in found]
 

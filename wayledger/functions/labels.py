@@ -12,7 +12,11 @@ UNKNOWN = "unknown"
 
 # A Hangul syllable counts from U+AC00 through 19 initials, 21 vowels and 28 finals, the first of
 # which is no letter. These are the code points of the letters of syllable number n.
-_HANGUL_LETTERS = ("4352 + n DIV 588", "4449 + n DIV 28 % 21", "4519 + if(n % 28 > 0, n % 28, NULL)")
+_HANGUL_LETTERS = (
+    f"{0x1100} + n DIV (21 * 28)",
+    f"{0x1161} + n DIV 28 % 21",
+    f"{0x11A7} + if(n % 28 > 0, n % 28, NULL)",
+)
 
 
 def _without_marks(letter: str) -> str:
@@ -27,14 +31,14 @@ def _translation(pairs: dict[str, str]) -> str:
 
 
 _DECOMPOSABLE = filter(unicodedata.decomposition, map(chr, range(256, sys.maxunicode + 1)))
-_BARE_LETTERS = {letter: _without_marks(letter) for letter in [*map(chr, range(256)), *_DECOMPOSABLE]}
+_BARE_LETTERS = {c: _without_marks(c) for c in [*map(chr, range(256)), *_DECOMPOSABLE]}
 _DROP_ACCENTS = _translation(_BARE_LETTERS)
 _FOLD_LATIN_1 = _translation({chr(code): _BARE_LETTERS[chr(code)].lower() for code in range(256)})
 
 
 def _spell_out_hangul(text: str) -> str:
     letters = ", ".join(f"hex({code})" for code in _HANGUL_LETTERS)
-    spelled = f"transform(array(ascii(c) - 44032), n -> unhex(concat_ws('', {letters})))[0]"
+    spelled = f"transform(array(ascii(c) - {0xAC00}), n -> unhex(concat_ws('', {letters})))[0]"
     each = f"c -> if(c BETWEEN '가' AND '힣', decode({spelled}, 'UTF-16BE'), c)"
     return f"array_join(transform(regexp_extract_all({text}, '(?s).', 0), {each}), '')"
 

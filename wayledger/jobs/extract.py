@@ -28,7 +28,8 @@ class DeliveryRefused(CheckFailed):
     """No table was changed, because of the ``outcome``. The report has each failure's error."""
 
     def __init__(self, outcome: Outcome, report: DataFrame):
-        super().__init__(f"nothing was loaded: {outcome.failed} failed, {outcome.sound} sound", report)
+        message = f"nothing was loaded: {outcome.failed} failed, {outcome.sound} sound"
+        super().__init__(message, report)
         self.outcome = outcome
 
 
@@ -89,7 +90,7 @@ def extract_archives(
 ) -> None:
     """Replace the four Raw tables by the records of all archives whose four members are sound.
 
-    If none is, or more than ``max_failed`` are not, this raises DeliveryRefused and changes nothing.
+    If none is, or more than ``max_failed`` are not, it raises DeliveryRefused and changes nothing.
     """
     store_raw(warehouse, accept_archives(archives, year, max_failed, min_sound), year)
 

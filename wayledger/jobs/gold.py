@@ -32,8 +32,10 @@ def build_gold(warehouse: Warehouse) -> None:
 
 
 def _tallies_are_current(warehouse: Warehouse) -> bool:
+    if not warehouse.has(GOLD_TALLIES):
+        return False
     current = F.col("silver_version") == warehouse.version(*_SOURCES)
-    return warehouse.has(GOLD_TALLIES) and not warehouse.table(GOLD_TALLIES).where(current).isEmpty()
+    return not warehouse.table(GOLD_TALLIES).where(current).isEmpty()
 
 
 def update_gold(warehouse: Warehouse, trip_feed: DataFrame, payment_feed: DataFrame) -> None:
@@ -46,7 +48,8 @@ def update_gold(warehouse: Warehouse, trip_feed: DataFrame, payment_feed: DataFr
     if not _tallies_are_current(warehouse):
         build_gold(warehouse)
     feeds = trip_feed, with_waiting_payments(warehouse, payment_feed)
-    mentioned = settle_as_table(union_all(typed_keys(f, TRIPS, [TRIP_ID]) for f in feeds).distinct())
+    mentions = union_all(typed_keys(feed, TRIPS, [TRIP_ID]) for feed in feeds)
+    mentioned = settle_as_table(mentions.distinct())
     trips, payments = map(warehouse.table, _SOURCES)
     agencies = with_match(trips.select(TRIP_ID, AGENCY), mentioned, [TRIP_ID])
     payments = with_match(payments, mentioned, [TRIP_ID], hot_keys(payments.select(TRIP_ID)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wayledger.jobs.feeds import QUARANTINE_ID, append_children, change_trips
 from wayledger.model import CHILDREN, LEGS, PAYMENTS, TICKETS, TRIP_ID, TRIPS
 from wayledger.operators.cleaning import classify, hot_links, typed_keys
-from wayledger.operators.joins import lookup, union_all, with_match, without_match
+from wayledger.operators.joins import lookup, salted_lookup, union_all, with_match, without_match
 from wayledger.plans.versions import RECORD_ID
 from wayledger.session import settle_as_table, side_by_side
 from wayledger.sources.warehouse import Warehouse
@@ -49,7 +49,7 @@ def _corrected(waiting: DataFrame, spec: TableSpec, corrections: DataFrame) -> D
     )
     cells = ", ".join(f"array(delivered.{TRIP_ID}, '{c}', delivered.{c})" for c in spec.raw_columns)
     cells = waiting.selectExpr(QUARANTINE_ID, f"explode(array({cells})) AS cell")
-    changes = lookup(cells, latest, ["cell"]).groupBy(QUARANTINE_ID)
+    changes = salted_lookup(cells, latest, ["cell"]).groupBy(QUARANTINE_ID)
     changes = changes.agg(F.expr("map_from_entries(collect_list((cell[1], change))) AS changes"))
     values = (
         f"nvl2(changes['{name}'], changes['{name}'].new_text, delivered.{name}) AS {name}"

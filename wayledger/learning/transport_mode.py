@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wayledger.functions.labels import fold
 from wayledger.functions.measures import ratio
 from wayledger.model import INVALID_LABEL, TRIP_ID
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import lookup, salted_lookup
 from wayledger.session import settle, settle_as_table
 from wayledger.sources.warehouse import Warehouse
 
@@ -78,7 +78,7 @@ def predict_modes(labelled: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("route")
         .agg(F.max_by("mode", F.size("description")).alias("predicted_mode"))
     )
-    return lookup(wanted, choices, ["route"], "left").select(
+    return salted_lookup(wanted, choices, ["route"], "left").select(
         TRIP_ID, "sequencia_trecho", "usage", "actual_mode", "predicted_mode"
     )
 

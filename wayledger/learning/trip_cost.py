@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.labels import fold, is_label
 from wayledger.model import AGENCY, BY_AIR, TRIP_ID, URGENT
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import salted_lookup
 from wayledger.session import settle, settle_as_table
 from wayledger.sources.warehouse import Warehouse
 
@@ -95,7 +95,7 @@ def expected_costs(
     the error on them is stored in ``SCORE_TABLE`` beside the baseline.
     """
     examples = settle_as_table(_examples(trips, legs, test_from))
-    predictions = lookup(examples, _price_kinds(examples), ["kind"]).drop("kind")
+    predictions = salted_lookup(examples, _price_kinds(examples), ["kind"]).drop("kind")
     warehouse.replace(SCORE_TABLE, score_costs(predictions))
     log.info("%s: %s", warehouse.qualified(SCORE_TABLE), warehouse.table(SCORE_TABLE).first())
     return predictions

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import salted_lookup
 
 _BUCKET_DAYS = 16
 
@@ -16,7 +16,7 @@ def overlapping_pairs(
     Returns ``owner``, ``id_a`` and ``id_b`` (the smaller ``key`` first), ``shared_from`` and
     ``shared_days``. Two periods overlap only if the later one starts inside the earlier one, so
     each start meets just the periods that cover its short bucket of days. The work follows the
-    number of overlaps, not the square of an owner's periods.
+    number of overlaps, not the square of an owner's periods. ``periods`` should be stored.
     """
     own = periods.where(F.datediff(last, first) >= min_days - 1).select(
         owner,
@@ -28,7 +28,7 @@ def overlapping_pairs(
     covers = own.selectExpr(
         owner, "explode(sequence(_bucket, _last_bucket)) AS _bucket", "period AS earlier"
     )
-    pairs = lookup(starts, covers, [owner, "_bucket"]).where("earlier < later")
+    pairs = salted_lookup(starts, covers, [owner, "_bucket"]).where("earlier < later")
     return pairs.selectExpr(
         owner,
         "least(earlier.key, later.key) AS id_a",

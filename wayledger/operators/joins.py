@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.session import SHUFFLE_PARTITIONS
@@ -35,18 +35,30 @@ def hot_keys(scan: DataFrame, min_rows: int = _HOT_ROWS) -> HotKeys:
     return heavy_keys(scan.sample(fraction, seed=0).select("*", F.lit(1)), fraction * min_rows)
 
 
-def _salted(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys) -> tuple[DataFrame, ...]:
+def _salted(rows: DataFrame, table: DataFrame, key: Column, hot: HotKeys) -> tuple[DataFrame, ...]:
     """Give hot rows the salt of the task that holds them, and copy their partners to all salts.
 
     Unlike a random salt, this sends a row to the same place again if its task has to be repeated.
     """
     salts = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    is_hot = F.col(key).isin(*hot)
+    is_hot = key.isin(*hot)
     salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return rows.withColumn(_SALT, salt), table.withColumn(_SALT, F.explode(copies))
 
 
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salted: Column, hot: HotKeys
+) -> DataFrame:
+    helpers = [_KEY_HASH]
+    if hot:
+        rows, table = _salted(rows, table, salted, hot)
+        helpers.append(_SALT)
+    key_hash = F.xxhash64(*keys)
+    left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
+    return left.join(right, [*helpers, *keys], how).drop(*helpers)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys = ()
 ) -> DataFrame:
@@ -62,20 +74,15 @@ def lookup(
 
     There is no broadcast hint. Spark broadcasts ``table`` only while it is under the size limit.
     """
-    helpers = [_KEY_HASH]
-    if hot:
-        rows, table = _salted(rows, table, keys[0], hot)
-        helpers.append(_SALT)
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [*helpers, *keys], how).drop(*helpers)
+    return _join(rows, table, keys, how, F.col(keys[0]), hot)
 
 
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A :func:`lookup` that first finds the hot keys of ``rows``, which must be cheap to scan."""
-    return lookup(rows, table, keys, how, hot_keys(rows.select(keys[0])))
+    key_hash = F.xxhash64(*keys)
+    return _join(rows, table, keys, how, key_hash, hot_keys(rows.select(key_hash)))
 
 
 def with_match(

@@ -13,7 +13,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return top_per_group(rows, keys, [F.desc(name) for name in version], 1).drop("rank_no")
 
 
-def newer_rows(changes: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+def newer_rows(
+    changes: DataFrame, stored: DataFrame, key: str, version: Sequence[str]
+) -> DataFrame:
     """Per key the latest of ``changes``, unless ``stored`` has that version or a later one.
 
     A late or repeated change is thus harmless. Stored rows without a version are not even joined.

@@ -52,7 +52,7 @@ def strict_findings(raw: ByEntity, scope: Sequence[str] = ()) -> DataFrame:
     parents = typed_keys(raw[TRIPS], TRIPS, [TRIP_ID], scope).distinct()
 
     def verdicts(spec: TableSpec) -> DataFrame:
-        hot = () if scope or spec is TRIPS else hot_links(raw[spec], spec)
+        hot = () if spec is TRIPS else hot_links(raw[spec], spec)
         rows = classify(raw[spec], spec, None if spec is TRIPS else parents, hot, scope=scope)
         table_name = F.lit(spec.silver_table).alias("table_name")
         return rows.select(*scope, table_name, "reason", "failed_column")

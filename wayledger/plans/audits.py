@@ -9,7 +9,7 @@ from wayledger.functions.parsing import trimmed
 from wayledger.model import AGENCY, CANCELLED, TRIP_ID, WITHHELD_NAME
 from wayledger.operators.graphs import connected_components
 from wayledger.operators.intervals import overlapping_pairs
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import lookup, salted_lookup
 from wayledger.operators.ranking import order_statistics, with_rank, with_running_totals
 from wayledger.operators.similarity import near_pairs
 from wayledger.operators.summaries import FOLDED, labels
@@ -56,7 +56,7 @@ def cost_outliers(trips: DataFrame, min_trips: int = 30, spreads: int = 3) -> Da
         .withColumn("fence", fence.cast("decimal(14,2)"))
         .join(labels(costs, AGENCY, "orgao"), FOLDED)
     )
-    outliers = lookup(costs, fences, [FOLDED]).where("valor_total > fence")
+    outliers = salted_lookup(costs, fences, [FOLDED]).where("valor_total > fence")
     return outliers.select(TRIP_ID, "orgao", "valor_total", "q1", "q3", "fence")
 
 

@@ -96,7 +96,7 @@ def dashboard_cube(trips: DataFrame) -> DataFrame:
 def cost_mix_by_mode(trips: DataFrame, legs: DataFrame) -> DataFrame:
     """Per diems against tickets, by each trip's main transport mode.
 
-    That is the commonest folded mode of its legs, ties to the smaller one, or '' if none has a mode.
+    That is the commonest folded mode of its legs, ties to the smaller one, or '' if they have none.
     """
     spelled = legs.dropna(subset="meio_transporte").groupBy(TRIP_ID, "meio_transporte").count()
     modes = spelled.groupBy(TRIP_ID, fold("meio_transporte").alias("mode")).agg(
@@ -109,11 +109,12 @@ def cost_mix_by_mode(trips: DataFrame, legs: DataFrame) -> DataFrame:
         "custo_total": "valor_total",
     }
     sums = (as_total(F.sum(or_zero(amount))).alias(name) for name, amount in totals.items())
+    share = ratio("per_diem_total", F.expr("per_diem_total + ticket_total"))
     return (
         trips.join(main, TRIP_ID, "left")
         .groupBy(F.expr("nvl(mode, '') AS main_mode"))
         .agg(F.count("*").alias("qtd_viagens"), *sums)
-        .withColumn("per_diem_share", ratio("per_diem_total", F.expr("per_diem_total + ticket_total")))
+        .withColumn("per_diem_share", share)
     )
 
 

@@ -117,7 +117,9 @@ def archives_to_gold(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEA
     return warehouse.table(GOLD_TABLE)
 
 
-def guarded_archive_reload(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def guarded_archive_reload(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Reload one warehouse four times, and count its rows after each, to show what a refusal keeps.
 
     The runs take all archives with no failure allowed, all without a limit, only those that failed,

@@ -13,7 +13,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def locate(path: str) -> tuple[FileSystem, str]:
-    """The store that holds ``path``, a mounted folder, S3, GCS, Azure or HDFS, and its name there."""
+    """The store of ``path`` (a mounted folder, S3, GCS, Azure or HDFS) and its name there."""
     uri = re.sub(r"^s3[an]:", "s3:", quote(path, safe=":/@"))
     return FileSystem.from_uri(f"file://{uri}" if uri.startswith("/") else uri)
 

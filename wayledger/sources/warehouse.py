@@ -196,7 +196,7 @@ class Warehouse:
         self._insert(name, rows, overwrite=False)
 
     def add_changes(self, name: str, changes: DataFrame, key: str, version: Sequence[str]) -> None:
-        """Let ``changes`` replace the rows of their ``key``, or be inserted, and write nothing else.
+        """Let ``changes`` replace the rows of their ``key``, or be inserted; write nothing else.
 
         They are appended to a table of their own, and ``name`` becomes a view of the earlier rows
         whose key never changed and, for the other keys, the change with the highest ``version``.

@@ -70,7 +70,8 @@ def maintain_gold(
             tallies = running.drop(BATCH_ID).unionByName(gold.agency_tallies(trips, per_trip))
             tallies = gold.add_up(tallies, AGENCY).selectExpr("*", f"{batch_id}L AS {BATCH_ID}")
             warehouse.replace(RUNNING_TALLIES, tallies)
-        warehouse.replace(gold.GOLD_TABLE, gold.spend_from_tallies(warehouse.table(RUNNING_TALLIES)))
+        spend = gold.spend_from_tallies(warehouse.table(RUNNING_TALLIES))
+        warehouse.replace(gold.GOLD_TABLE, spend)
 
     both = amounts.unionByName(counts, allowMissingColumns=True)
     return start(warehouse, RUNNING_TALLIES, both, write_batch, every, "update")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayledger.model import PAYMENTS, TRIP_ID, TRIPS
 from wayledger.operators.cleaning import valid_rows
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import salted_lookup
 from wayledger.plans.versions import RECORD_ID, TRACKED, VERSION
 from wayledger.sources.warehouse import Warehouse
 from wayledger.streaming.batches import BATCH_ID, BatchTable, landed, start
@@ -57,7 +57,7 @@ def _pairs(versions: DataFrame, payments: DataFrame, window: int) -> DataFrame:
         TRIP_ID, f"{slot} AS slot", "struct(*) AS payment"
     )
     return (
-        lookup(payments, versions, [TRIP_ID, "slot"])
+        salted_lookup(payments, versions, [TRIP_ID, "slot"])
         .where(f"payment.issued - version.issued BETWEEN 0 AND {window}")
         .selectExpr(
             f"version.{RECORD_ID} AS trip_record_id",
@@ -97,7 +97,8 @@ def watch_payments_after_change(
     records = records.dropDuplicates(["is_version", RECORD_ID])
     records = records.withColumn("period", F.expr(f"bigint(floor(issued / {period}BD))"))
     warehouse.ensure(FEED_EVENTS, records.selectExpr("*", f"0L AS {BATCH_ID}").schema, "period")
-    pairs = BatchTable(warehouse, PAYMENTS_AFTER_CHANGE, _pairs(records, records, window).schema)
+    nothing = warehouse.table(FEED_EVENTS).limit(0)
+    pairs = BatchTable(warehouse, PAYMENTS_AFTER_CHANGE, _pairs(nothing, nothing, window).schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new = landed(warehouse, FEED_EVENTS, batch.selectExpr("*", f"{batch_id}L AS {BATCH_ID}"))
