@@ -13,15 +13,20 @@ def _smaller_than_next(text: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(rises, np.diff(run_ends, prepend=-1)), True)
 
 
+def _places_in_runs(values: np.ndarray) -> np.ndarray:
+    """For each of some sorted values, how many equal ones come before it."""
+    places = np.arange(len(values))
+    places[1:] -= np.maximum.accumulate(places[1:] * (values[1:] != values[:-1]))
+    return places
+
+
 def _append(order: np.ndarray, heads: np.ndarray, suffixes: np.ndarray, buckets: np.ndarray):
     """Put the suffixes, in the given order, into the next free slots of their buckets, if any."""
     chosen = (buckets != _EMPTY).nonzero()[0]
     keys = buckets.take(chosen).astype(np.int64) << 32 | chosen
     keys.sort()
     buckets = keys >> 32
-    ranks = np.arange(len(keys))
-    ranks[1:] -= np.maximum.accumulate(ranks[1:] * (buckets[1:] != buckets[:-1]))
-    slots = heads.take(buckets) + ranks
+    slots = heads.take(buckets) + _places_in_runs(buckets)
     order[slots] = suffixes.take(keys & 0xFFFFFFFF)
     heads[buckets] = slots + 1
 
@@ -42,9 +47,9 @@ def _sweep(order: np.ndarray, heads: np.ndarray, buckets: np.ndarray) -> None:
         cursor += step
 
 
-def _induce(buckets: np.ndarray, sizes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+def _induce(buckets: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """From the order of the leftmost-smaller suffixes, that of the larger and then the smaller."""
-    smaller = (buckets & 1).astype(bool)
+    smaller, sizes = (buckets & 1).astype(bool), np.bincount(buckets)
     holds_smaller = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
     ends = np.cumsum(sizes)
     # Suffix 0 has no predecessor, so it stands in the slots that the first sweep has to pass over.
@@ -58,35 +63,40 @@ def _induce(buckets: np.ndarray, sizes: np.ndarray, seeds: np.ndarray) -> np.nda
     return backwards[::-1]
 
 
-def _name_substrings(text: np.ndarray, seeds: np.ndarray, ranking: np.ndarray) -> np.ndarray:
-    """Number the substrings from each seed to the next in their order, equal ones alike."""
-    starts, lengths = seeds[ranking], np.diff(seeds, append=seeds[-1])[ranking]
-    is_new = np.append(False, lengths[1:] != lengths[:-1])
-    unsure, offset = np.flatnonzero(~is_new)[1:], 0
-    while len(unsure):
-        differs = text[starts[unsure] + offset] != text[starts[unsure - 1] + offset]
-        is_new[unsure[differs]] = True
-        unsure = unsure[~differs & (lengths[unsure] > offset)]
-        offset += 1
-    names = np.empty(len(seeds), np.int32)
-    names[ranking] = np.cumsum(is_new)
-    return names
+def _name_substrings(symbols: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Number the substrings from each seed through the next in sorted order, equal ones alike.
+
+    A symbol includes the class of its suffix, so no substring is a prefix of another. Ranks are
+    refined by as many symbols at a time as fit in a long.
+    """
+    symbol_bits = int(symbols.max()).bit_length()
+    at_once = (63 - len(seeds).bit_length()) // symbol_bits
+    ranks, unfinished = np.zeros(len(seeds), np.int64), np.arange(len(seeds))
+    starts, ends = seeds, np.append(seeds[1:], seeds[-1])
+    while len(unfinished):
+        keys = ranks[unfinished]
+        for offset in range(at_once):
+            keys = keys << symbol_bits | symbols[np.minimum(starts + offset, ends)]
+        order = np.argsort(keys)
+        before = keys[order] >> at_once * symbol_bits
+        ranks[unfinished[order]] = before + _places_in_runs(before) - _places_in_runs(keys[order])
+        longer = np.flatnonzero(starts + at_once <= ends)
+        unfinished, starts, ends = unfinished[longer], starts[longer] + at_once, ends[longer]
+    return (np.cumsum(np.bincount(ranks) > 0, dtype=np.int32) - 1)[ranks]
 
 
 def _sort_suffixes(text: np.ndarray) -> np.ndarray:
-    """The suffix array of two or more numbers, of which the last, the sentinel, is the only 0."""
+    """The suffix array of two or more numbers, of which the last, the sentinel, is the only 0.
+
+    The seeds are the leftmost-smaller suffixes. Their order is that of the suffixes of the text of
+    their substrings' names, which is at most half as long.
+    """
     smaller = _smaller_than_next(text)
     buckets = 2 * text + smaller
-    sizes = np.bincount(buckets)
     seeds = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    numbers = np.full(len(text), _EMPTY, np.int32)
-    numbers[seeds] = np.arange(len(seeds))
-    ranking = numbers[_induce(buckets, sizes, seeds)]
-    ranking = ranking[ranking != _EMPTY]
-    names = _name_substrings(text, seeds, ranking)
-    if names.max() + 1 < len(seeds):
-        ranking = _sort_suffixes(names)
-    return _induce(buckets, sizes, seeds[ranking])
+    names = _name_substrings(buckets, seeds)
+    ranking = _sort_suffixes(names) if names.max() + 1 < len(seeds) else np.argsort(names)
+    return _induce(buckets, seeds[ranking])
 
 
 def suffix_array(data: bytes) -> np.ndarray:
