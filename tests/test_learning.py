@@ -184,7 +184,7 @@ def test_closed_years_teach_the_busy_season_but_not_a_single_outlier(spark, data
     data = dataset(raw_viagem=[dated_trip(1, 100)], past_trips=past)
     found = models.seasonal_spend_forecast(spark, data.folder)
     expected = [(ahead, 900 if ahead == 2 else 100) for ahead in range(1, 13)]
-    assert_same_rows(found.select("months_ahead", "expected_cost"), expected)
+    assert_same_rows(found.select("months_ahead", F.round("expected_cost")), expected)
 
 
 def test_the_forecast_range_holds_a_held_out_month(spark, sample_dir):

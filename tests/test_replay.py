@@ -1,12 +1,26 @@
 """Replaying the quarantine: which rows return, and that a rerun neither loses nor repeats any."""
 
+from collections import Counter
+
 import pytest
 
-from tests.support import assert_same_rows, bag, leg, payment, record, stop_at, ticket, trip
+from tests import brute_force
+from tests.support import (
+    assert_same_rows,
+    bag,
+    leg,
+    payment,
+    read_rows,
+    record,
+    stop_at,
+    ticket,
+    trip,
+)
 from wayledger.jobs import feeds, refresh, replay
-from wayledger.model import ENTITIES
+from wayledger.model import ENTITIES, LEGS, PAYMENTS, TRIPS
 from wayledger.queries import layers
 from wayledger.sources.dataset import CORRECTIONS, SCHEMAS
+from wayledger.specs import Kind
 
 FIXES = [
     ("raw_viagem", " 2", "data_fim", "x", "still bad"),
@@ -78,3 +92,61 @@ def test_stopped_replays_end_like_a_single_one(warehouse, dataset, monkeypatch):
     assert_same_rows(refresh.quarantined_rows(warehouse), held)
     assert [warehouse.table(spec.silver_table).count() for spec in ENTITIES] == [6, 4, 1, 3]
     assert bag(refresh.verify_keys(warehouse), "passed") == {(True,): 8}
+
+
+def link_of(row):
+    return row["id_viagem"] and row["id_viagem"].strip(" ")
+
+
+def key_of(spec, row):
+    sequence = brute_force.unsigned(row["sequencia_trecho"]) if spec is LEGS else 0
+    return (link_of(row), sequence) if spec.unique else (None,)
+
+
+def reasons(spec, rows, parents, rivals=()):
+    """Why each row is not valid, or None."""
+    read = {
+        Kind.AMOUNT: brute_force.amount,
+        Kind.DATE: brute_force.day,
+        Kind.INTEGER: brute_force.unsigned,
+        Kind.TEXT: str,
+    }
+    keys = Counter(key_of(spec, row) for row in [*rows, *rivals])
+    for row in rows:
+        cells = [(field, (row[field.name] or "").strip(" ")) for field in spec.kept_fields]
+        faults = {
+            "orphan": spec is not TRIPS and link_of(row) not in parents,
+            "missing_required": any(f.required and row[f.name] is None for f, _ in cells),
+            "bad_value": any(text and read[f.kind](text) is None for f, text in cells),
+            "too_long": any(f.width and len(text) > f.width for f, text in cells),
+            "negative": any(f.non_negative and (read[f.kind](text) or 0) < 0 for f, text in cells),
+            "duplicate_key": None not in (key := key_of(spec, row)) and keys[key] > 1,
+        }
+        yield next(filter(faults.get, faults), None)
+
+
+def test_the_sample_replays_like_a_plain_model(spark, messy_dir):
+    corrections = sorted(tuple(row.values()) for row in read_rows(messy_dir, CORRECTIONS))
+    latest = {correction[1:5]: correction[5] for correction in corrections}
+    feed = read_rows(messy_dir, TRIPS.feed_table)
+    fed = {link_of(row) for row in feed if not next(reasons(TRIPS, [row], ()))}
+    old_trips, new_trips, expected = set(), set(fed), []
+    for spec in ENTITIES:
+        table, rows = spec.raw_table, read_rows(messy_dir, spec.raw_table)
+        if spec is PAYMENTS:
+            rows += {r["record_id"]: r for r in read_rows(messy_dir, spec.feed_table)}.values()
+        before = list(reasons(spec, rows, old_trips))
+        silver = [row for row, reason in zip(rows, before) if not reason]
+        held = [
+            {c: latest.get((table, row["id_viagem"], c, old), old) for c, old in row.items()}
+            for row, reason in zip(rows, before)
+            if reason
+        ]
+        after = reasons(spec, held, new_trips, silver)
+        for row, old, new in zip(held, filter(None, before), after):
+            outcome = "superseded" if spec is TRIPS and link_of(row) in fed else new or "admitted"
+            expected.append((table, link_of(row), old, outcome))
+        if spec is TRIPS:
+            old_trips = set(map(link_of, silver))
+            new_trips |= old_trips | {row[1] for row in expected if row[3] == "admitted"}
+    assert_same_rows(layers.quarantine_replay(spark, messy_dir).drop("amount"), expected)
