@@ -5,7 +5,8 @@ or is refused leaves the stored Silver as it was. ``raw`` defaults to the wareho
 """
 
 import logging
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,13 @@ from pyspark.sql import functions as F
 
 from wayledger.model import CHILDREN, ENTITIES, TRIP_ID, TRIPS
 from wayledger.operators import constraints
-from wayledger.operators.cleaning import VERDICT_COLUMNS, classify, hot_links, with_row_id
+from wayledger.operators.cleaning import (
+    VERDICT_COLUMNS,
+    classify,
+    hot_links,
+    shared_keys,
+    with_row_id,
+)
 from wayledger.operators.joins import union_all
 from wayledger.plans.acceptance import STRICT_COUNTS, Limits, gate_checks, strict_findings
 from wayledger.plans.silver import LazySilver
@@ -40,17 +47,16 @@ class RefreshRefused(CheckFailed):
         super().__init__("Silver was not published: " + "; ".join(sorted(failures)), report)
 
 
-def _classified(raw: Tables, spec: TableSpec, parents: DataFrame | None) -> DataFrame:
+def _classifier(raw: Tables, spec: TableSpec) -> Callable[[DataFrame | None], DataFrame]:
+    """From parents to the table's classified rows. What needs no parents is found out at once."""
     rows = raw.table(spec.raw_table)
-    hot = () if parents is None else hot_links(rows, spec)
-    return classify(rows, spec, parents, hot)
+    hot = () if spec is TRIPS else hot_links(rows, spec)
+    shared = shared_keys(rows, spec) if spec.unique else None
+    return partial(classify, rows, spec, hot=hot, shared=shared)
 
 
-def _draft_table(
-    warehouse: Warehouse, raw: Tables, spec: TableSpec, parents: DataFrame | None = None
-) -> dict[str, Draft]:
+def _draft_table(warehouse: Warehouse, spec: TableSpec, judged: DataFrame) -> dict[str, Draft]:
     """Write accepted rows and quarantined rows in one pass."""
-    judged = _classified(raw, spec, parents)
     if spec.row_id:
         judged = with_row_id(judged, spec.row_id)
     target = F.when(F.isnull("reason"), spec.silver_table).otherwise(spec.quarantine_table)
@@ -64,10 +70,15 @@ def _draft_table(
 def _draft_silver(
     warehouse: Warehouse, raw: Tables, children: Sequence[TableSpec] = CHILDREN
 ) -> dict[str, Draft]:
-    """Draft the trips, then all children against the trips just written."""
-    drafts = _draft_table(warehouse, raw, TRIPS)
+    """Draft the trips while the children's keys are counted, then the children against them."""
+    first = [lambda: _draft_table(warehouse, TRIPS, _classifier(raw, TRIPS)(None))]
+    first += [partial(_classifier, raw, spec) for spec in children]
+    drafts, *classifiers = side_by_side(warehouse.spark, operator.call, first)
     trips = warehouse.preview(drafts[TRIPS.silver_table])
-    draft_child = partial(_draft_table, warehouse, raw, parents=trips)
+
+    def draft_child(spec: TableSpec) -> dict[str, Draft]:
+        return _draft_table(warehouse, spec, classifiers[children.index(spec)](trips))
+
     for child in side_by_side(warehouse.spark, draft_child, children):
         drafts.update(child)
     return drafts
@@ -84,7 +95,7 @@ def refresh_table(warehouse: Warehouse, spec: TableSpec, raw: Tables | None = No
     """Rebuild a single Silver table and its quarantine, judging parents straight from Raw."""
     raw = raw or warehouse
     parents = None if spec is TRIPS else LazySilver(raw).trip_ids
-    warehouse.publish(_draft_table(warehouse, raw, spec, parents).values())
+    warehouse.publish(_draft_table(warehouse, spec, _classifier(raw, spec)(parents)).values())
 
 
 def refresh_quarantine(warehouse: Warehouse, raw: Tables | None = None) -> None:
@@ -93,7 +104,7 @@ def refresh_quarantine(warehouse: Warehouse, raw: Tables | None = None) -> None:
     trip_ids = settle_as_table(LazySilver(raw).trip_ids)
 
     def quarantine(spec: TableSpec) -> None:
-        judged = _classified(raw, spec, None if spec is TRIPS else trip_ids)
+        judged = _classifier(raw, spec)(None if spec is TRIPS else trip_ids)
         rejected = judged.where("reason IS NOT NULL").select(spec.link, *VERDICT_COLUMNS)
         warehouse.replace(spec.quarantine_table, rejected)
 

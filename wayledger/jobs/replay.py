@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wayledger.jobs.feeds import QUARANTINE_ID, append_children, change_trips
 from wayledger.model import CHILDREN, LEGS, PAYMENTS, TICKETS, TRIP_ID, TRIPS
-from wayledger.operators.cleaning import classify, hot_links, typed_keys
+from wayledger.operators.cleaning import classify, hot_links, shared_keys, typed_keys
 from wayledger.operators.joins import lookup, salted_lookup, union_all, with_match, without_match
 from wayledger.plans.versions import RECORD_ID
 from wayledger.session import settle_as_table, side_by_side
@@ -65,7 +65,8 @@ def _judged(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame
     trips = with_match(warehouse.table(TRIPS.silver_table), named, [TRIP_ID])
     rivals = with_match(warehouse.table(spec.silver_table), named, [TRIP_ID])
     parents = () if spec is TRIPS else (trips, hot_links(rows, spec))
-    judged = classify(rows, spec, *parents, keep=[QUARANTINE_ID, "entry"], rivals=rivals)
+    shared = shared_keys(rows, spec, rivals=rivals) if spec.unique else None
+    judged = classify(rows, spec, *parents, keep=[QUARANTINE_ID, "entry"], shared=shared)
     if spec is TRIPS and RECORD_ID in trips.columns:
         fed = trips.where(F.isnotnull(RECORD_ID)).select(TRIP_ID, F.lit(SUPERSEDED).alias("fate"))
         judged = lookup(judged, fed, [TRIP_ID], "left")

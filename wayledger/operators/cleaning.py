@@ -52,12 +52,17 @@ def hot_links(raw: DataFrame, spec: TableSpec) -> HotKeys:
     return hot_keys(typed_keys(raw, spec, [spec.link]))
 
 
-def _shared_keys(keys: DataFrame) -> DataFrame:
-    """The keys that occur more than once.
+def shared_keys(
+    raw: DataFrame, spec: TableSpec, scope: Sequence[str] = (), rivals: DataFrame | None = None
+) -> DataFrame:
+    """The unique keys that occur more than once, among the raw rows and any typed ``rivals``.
 
     They are stored, so that Spark knows their size when it plans the join. While they are few, as
     they nearly always are, it broadcasts them and the wide rows are not shuffled to meet them.
     """
+    keys = typed_keys(raw, spec, spec.unique, scope)
+    if rivals is not None:
+        keys = keys.union(rivals.select(*keys.columns))
     return settle_as_table(constraints.repeated_keys(keys, keys.columns).select(*keys.columns))
 
 
@@ -77,7 +82,7 @@ def clean(
     """
     rows = valid_rows(raw, spec)
     if spec.unique:
-        rows = without_match(rows, _shared_keys(typed_keys(raw, spec, spec.unique)), spec.unique)
+        rows = without_match(rows, shared_keys(raw, spec), spec.unique)
     return rows if parents is None else with_match(rows, parents, [spec.link], hot)
 
 
@@ -128,7 +133,7 @@ def classify(
     keep: Sequence[str] = (),
     scope: Sequence[str] = (),
     check_unique: bool = True,
-    rivals: DataFrame | None = None,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """Every raw row once, with the verdict that :func:`clean` reaches on it.
 
@@ -136,15 +141,12 @@ def classify(
     the first ``reason`` that applies, the ``failed_column`` and all its raw values in the struct
     ``delivered``. ``parents`` must be distinct in the link. Keys and parents are sought only among
     rows that are equal in the ``scope`` columns; those and the ``keep`` columns pass through.
-    ``rivals`` are typed rows elsewhere, whose unique keys are taken already.
+    ``shared`` takes the :func:`shared_keys` if they are known already.
     """
     check_unique = check_unique and bool(spec.unique)
     rows = raw
     if check_unique:
-        keys = typed_keys(raw, spec, spec.unique, scope)
-        if rivals is not None:
-            keys = keys.union(rivals.select(*keys.columns))
-        rows = _flag_matches(rows, spec, _shared_keys(keys), "_shared")
+        rows = _flag_matches(rows, spec, shared or shared_keys(raw, spec, scope), "_shared")
     if parents is not None:
         rows = _flag_matches(rows, spec, parents.select(spec.link, *scope), "_parent", hot)
     # Handing the row on as one struct makes Spark generate checks and conversions as two methods.
