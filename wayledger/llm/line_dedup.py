@@ -5,7 +5,7 @@ Lines and shingles are known by their 64-bit hashes, so the copies of a line are
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayledger.llm.corpus import KEY, WORD, key_columns
@@ -17,10 +17,10 @@ from wayledger.operators.joins import heavy_keys, hot_keys, lookup, salted_looku
 _ROW_BITS, _BAND_BITS, _RANK_BITS = 3, 5, 23
 # A crowded bucket is compared in tiles of about this many lines, which go to different tasks.
 _TILE_LINES = 64
-# The longs in a line's parity sketch.
-_SKETCH_WORDS = 16
-# The sieve of wanted lines has this many bitmaps of 4 KB, whatever the size of the corpus.
-_SIEVE_BITMAPS = 2048
+# The longs of a line's parity sketch.
+_SKETCH = [f"bits_{n}" for n in range(16)]
+# The sieve of wanted lines has at most this many longs, whatever the size of the corpus.
+_SIEVE_WORDS = 2**18
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,8 @@ class LineSimilarity:
     Lines of similarity ``s`` are compared with a probability of about
     ``1 - (1 - s ** band_rows) ** bands``, by default over 99% at 0.8. Raise both numbers if
     unrelated lines crowd the buckets of a very large corpus. ``contenders`` is how many shingles
-    per signature value, on average, are ranked low enough to compete for it.
+    per signature value, on average, are ranked low enough to compete for it. Repeats count
+    towards that, so lines that mostly repeat themselves need more contenders for the same recall.
     """
 
     shingle_chars: int = 10
@@ -76,33 +77,33 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _band_keys(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
-    """Each ``line_id`` with its number of ``copies`` and the ``buckets`` of its signature's bands.
+    """Each ``line_id`` with its number of ``copies`` and a bucket per band of its signature.
 
     This is one-permutation MinHash (Li, Owen and Zhang, 2012). Every shingle is hashed to a bin and
     a rank, and the signature is the lowest rank of each bin; an empty bin borrows from the nearest
     one. Ranks too high to have a real chance are filtered out ahead of the aggregation.
     """
-    rows, bins = alike.band_rows, alike.bands * alike.band_rows
-    row_unit, band_unit = 2 ** (_BAND_BITS + _RANK_BITS), 2**_RANK_BITS
-    rank = f"int(shiftrightunsigned(hash, {64 - _RANK_BITS}))"
-    code = f"int(bin % {rows} * {row_unit} + bin DIV {rows} * {band_unit} + {rank})"
+    rows, bands = alike.band_rows, alike.bands
+    rank = f"int(hash >>> {64 - _RANK_BITS})"
+    bin_no = f"(int(hash & 65535) % {rows} << {_BAND_BITS}) | (int(hash >> 16 & 65535) % {bands})"
+    all_ranks = int(alike.contenders * bands * rows * 2**_RANK_BITS)
     codes = (
         lines.selectExpr("line_id", f"{_wide('line')} AS wide")
         .selectExpr("*", f"{alike.last_offset} AS last")
-        .selectExpr("*", f"{int(2 * alike.contenders * bins * band_unit)} DIV last AS cutoff")
+        .selectExpr("*", f"{2 * all_ranks} DIV last AS cutoff")
         .selectExpr("*", "explode(sequence(1, last, 2)) AS at")
-        .selectExpr("*", f"{alike.shingle} AS hash")
-        .where(f"at = 1 OR {rank} <= cutoff")
-        .selectExpr("*", f"int(hash & 65535) % {bins} AS bin")
-        .selectExpr("line_id", "at", f"{code} AS code")
+        # The zero that Spark cannot foresee keeps it from hashing once more inside the filter.
+        .selectExpr("*", f"{alike.shingle} | (spark_partition_id() & 0) AS hash")
+        .where(f"{rank} <= cutoff OR at = 1")
+        .selectExpr("*", "int(at = 1) AS copies", f"(({bin_no}) << {_RANK_BITS}) | {rank} AS code")
     )
 
-    def bucket(band: int) -> str:
-        minima = (f"min(code ^ {row * row_unit + band * band_unit})" for row in range(rows))
-        return f"xxhash64({band}, {', '.join(minima)})"
+    def bucket(band: int) -> Column:
+        bins = ((row << _BAND_BITS | band) << _RANK_BITS for row in range(rows))
+        return F.xxhash64(F.lit(band), *(F.expr(f"min(code ^ {start})") for start in bins))
 
-    buckets = f"array({', '.join(map(bucket, range(alike.bands)))}) AS buckets"
-    return codes.groupBy("line_id").agg(F.expr("count_if(at = 1) AS copies"), F.expr(buckets))
+    buckets = (bucket(band).alias(f"bucket_{band}") for band in range(bands))
+    return codes.groupBy("line_id").agg(F.sum("copies").alias("copies"), *buckets)
 
 
 def _shared_buckets(keys: DataFrame) -> DataFrame:
@@ -111,7 +112,8 @@ def _shared_buckets(keys: DataFrame) -> DataFrame:
     The pivot is the line with the most copies, which variants most likely stem from. A hot bucket
     is known to be shared, so its lines need not meet to find that out.
     """
-    entries = keys.select("line_id", "copies", F.explode("buckets").alias("bucket"))
+    bands = F.array(*keys.drop("line_id", "copies").columns)
+    entries = keys.select("line_id", "copies", F.explode(bands).alias("bucket"))
     is_hot = F.col("bucket").isin(hot_keys(entries.select("bucket")))
     meeting_place = F.when(is_hot, F.col("line_id")).otherwise(F.col("bucket"))
     company = F.count("*").over(Window.partitionBy(meeting_place))
@@ -123,16 +125,16 @@ def _shared_buckets(keys: DataFrame) -> DataFrame:
         F.ceil(F.count("*") / _TILE_LINES).alias("tiles"),
         F.expr(f"max_by(line_id, {standing}) AS pivot"),
     )
-    return staged(salted_lookup(members.drop("copies"), buckets, ["bucket"]))
+    return staged(salted_lookup(members.drop("copies"), buckets.hint("shuffle_hash"), ["bucket"]))
 
 
 def _sieved(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All ``wanted`` lines and some others, by a Bloom filter of 8 MB ahead of the shuffle."""
-    part = F.pmod(F.shiftright("line_id", 15), F.lit(_SIEVE_BITMAPS)).alias("part")
-    sieve = wanted.groupBy(part).agg(F.expr("bitmap_construct_agg(line_id & 32767) AS bitmap"))
-    byte = "int(conv(hex(substring(bitmap, int(line_id >> 3 & 4095) + 1, 1)), 16, 10))"
-    probed = lines.select("*", part).join(F.broadcast(sieve), "part")
-    return probed.where(f"getbit({byte}, int(line_id & 7)) = 1").drop("part", "bitmap")
+    """All ``wanted`` lines and some others, by a small Bloom filter ahead of the shuffle."""
+    word = F.pmod(F.shiftright("line_id", 6), F.lit(_SIEVE_WORDS)).alias("word")
+    bit = F.expr("1L << int(line_id & 63)")
+    sieve = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    probed = lines.select("*", word).join(F.broadcast(sieve), "word")
+    return probed.where(bit.bitwiseAND(F.col("bits")) != 0).drop("word", "bits")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, alike: LineSimilarity) -> DataFrame:
@@ -165,10 +167,10 @@ def _sketches(texts: DataFrame, alike: LineSimilarity) -> DataFrame:
     """
     hashes = texts.selectExpr("line_id", f"explode(array_distinct({alike.shingles('line')})) hash")
     flips = hashes.selectExpr(
-        "line_id", f"pmod(hash >> 6, {_SKETCH_WORDS}) AS word", "1L << int(hash & 63) AS bit"
+        "line_id", f"pmod(hash >> 6, {len(_SKETCH)}) AS word", "1L << int(hash & 63) AS bit"
     )
-    words = ", ".join(f"bit_xor(if(word = {n}, bit, 0))" for n in range(_SKETCH_WORDS))
-    return flips.groupBy("line_id").agg(F.expr("count(*) shingles"), F.expr(f"array({words}) bits"))
+    words = (F.expr(f"bit_xor(if(word = {n}, bit, 0)) AS {name}") for n, name in enumerate(_SKETCH))
+    return flips.groupBy("line_id").agg(F.count("*").alias("shingles"), *words)
 
 
 def _unsettled_pairs(
@@ -189,17 +191,18 @@ def _unsettled_pairs(
     sketches = _sketches(with_match(texts, members, ["line_id"]), alike)
     members = staged(members.join(sketches, "line_id"))
 
+    its = (f"{name} AS its_{name}" for name in ("root", "shingles", *_SKETCH))
     outsiders = members.where("outside").selectExpr(
-        "bucket", "explode(sequence(0, tiles - 1)) tile", "(line_id, root, shingles, bits) AS other"
+        "bucket", "explode(sequence(0, tiles - 1)) AS tile", "line_id AS pivot", *its
     )
-    differing = " + ".join(f"bit_count(bits[{n}] ^ other.bits[{n}])" for n in range(_SKETCH_WORDS))
+    differing = " + ".join(f"bit_count({name} ^ its_{name})" for name in _SKETCH)
     allowed = (1 - alike.threshold) / (1 + alike.threshold)
     tiled = members.withColumn("tile", F.pmod("line_id", "tiles"))
     return (
         lookup(outsiders, tiled, ["bucket", "tile"])
-        .where("NOT outside OR root < other.root")
-        .where(F.expr(differing) < allowed * F.expr("shingles + other.shingles") + 1)
-        .selectExpr("line_id", "other.line_id AS pivot", "tiles")
+        .where("NOT outside OR root < its_root")
+        .where(F.expr(differing) < allowed * F.expr("shingles + its_shingles") + 1)
+        .select("line_id", "pivot", "tiles")
     )
 
 
@@ -217,7 +220,7 @@ def repeated_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) ->
     wanted = wanted.union(keys.where("copies > 1").selectExpr("line_id", "false"))
     wanted = staged(wanted.groupBy("line_id").agg(F.bool_or("compared").alias("compared")))
     hot = heavy_keys(keys.where("copies > 1").select("line_id", "copies"))
-    places = lookup(_sieved(lines, wanted), wanted, ["line_id"], hot=hot)
+    places = lookup(_sieved(lines, wanted), wanted.hint("shuffle_hash"), ["line_id"], hot=hot)
     places = staged(places.withColumn("line", F.when(F.col("compared"), F.col("line"))))
     texts = staged(places.select("line_id", "line").dropna().distinct())
 
@@ -225,7 +228,7 @@ def repeated_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) ->
     roots = connected_components(_verified(members, texts, alike))
     links = _verified(_unsettled_pairs(members, roots, texts, alike), texts, alike)
     roots = connected_components(links.union(roots)).toDF("line_id", "root")
-    rooted = lookup(places.drop("line"), roots, ["line_id"], "left", hot)
+    rooted = lookup(places.drop("line"), roots.hint("shuffle_hash"), ["line_id"], "left", hot)
     return staged(rooted.selectExpr(*KEY, "line_no", "nvl(root, line_id) AS root"))
 
 
@@ -242,7 +245,7 @@ def dedup_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> Da
     places, place = repeated_lines(docs, alike), F.struct(*KEY, "line_no")
     firsts = places.groupBy("root").agg(F.min(place).alias("first"))
     removed = (
-        salted_lookup(places, firsts, ["root"])
+        salted_lookup(places, firsts.hint("shuffle_hash"), ["root"])
         .where(place != F.col("first"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
