@@ -1,10 +1,9 @@
 """Reading CSV files and ZIP archives, and the extract stage."""
 
-import io
 import zipfile
 import zlib
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 from unittest import mock
 
 import pytest
@@ -39,14 +38,18 @@ TABLES = {spec.file_name(2025): spec.raw_table for spec in ENTITIES}
 TRIP_FILE = "2025_Viagem.csv"
 
 
+def parsed(piece, width):
+    table = unpacking.parse_piece(piece, list("abc"[:width]), Dialect())
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
 def records_in(file, width):
     """The records of a file that is checked, cut and parsed; None if it does not load."""
     verdict = unpacking.check_file(file, width, Dialect())
     if verdict.status != "ok":
         return None
     pieces = unpacking.cut_file(file, verdict.cuts, Dialect())
-    texts = (io.StringIO(piece, newline="") for piece in pieces)
-    return [record for text in texts for record, _ in unpacking.split_records(text, Dialect())]
+    return [record for piece in pieces for record in parsed(piece, width)]
 
 
 @settings(max_examples=3000, deadline=None, database=None)
@@ -55,7 +58,14 @@ def test_any_text_cut_anywhere_reads_like_the_brute_force_reader(text, piece_siz
     content = text.encode("latin-1")
     with mock.patch.object(unpacking, "PIECE_CHARACTERS", piece_size):
         records = records_in({"file_bytes": content, "zipped": False}, 3)
-    assert records == brute_force.csv_records(content, 3)
+    expected = brute_force.csv_records(content, 3)
+    assert records == (expected and list(map(tuple, brute_force.padded(expected, 3))))
+
+
+def test_every_short_piece_parses_like_the_brute_force_reader():
+    for text in ("".join(letters) for n in range(7) for letters in product(' ;"\r\n', repeat=n)):
+        if (expected := brute_force.csv_records(f"header\n{text}".encode(), 2)) is not None:
+            assert parsed(text, 2) == list(map(tuple, brute_force.padded(expected, 2))), repr(text)
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -65,7 +75,7 @@ def test_a_corrupted_archive_gives_its_true_records_or_none(position, change):
     content = bytearray(zip_bytes([("m.csv", b"header\n1;a\n2;b\n")]))
     content[position % len(content)] ^= change
     member = {"file_bytes": bytes(content), "zipped": True, "member_name": "m.csv"}
-    assert records_in(member, 2) in ([["1", "a"], ["2", "b"]], None)
+    assert records_in(member, 2) in ([("1", "a"), ("2", "b")], None)
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
