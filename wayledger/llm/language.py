@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.llm.kernels.suffix_automaton import as_blocks, count_phrases, transitions
+from wayledger.llm.sampling import sample_per_class
 from wayledger.llm.steps import Batches, Columns, batch_function, map_batches, rows_of
-from wayledger.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 
@@ -66,8 +66,7 @@ def learn_languages(
     offers = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
         "lang", F.substring("text", start, passage_chars).alias("passage")
     )
-    by_hash = [F.xxhash64("passage"), "passage"]
-    sample = top_per_group(offers.distinct(), ["lang"], by_hash, passages)
+    sample = sample_per_class(offers, "lang", passages)
     references = sample.groupBy("lang").agg(F.collect_list("passage").alias("passages"))
     built = map_batches(references, _build_automata, "name string, bits double, edges binary")
     languages = built.orderBy("name").take(max_languages + 1)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from wayledger.llm.corpus import WHITESPACE, text_or_empty
 from wayledger.llm.kernels.logistic import SparseRow, fit_calibrated, margins_of, sigmoid
-from wayledger.llm.steps import batch_function
+from wayledger.llm.sampling import sample_per_class
+from wayledger.llm.steps import batch_function, staged
 from wayledger.operators.joins import with_match
-from wayledger.operators.ranking import top_per_group
 
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -90,19 +90,15 @@ def train_quality_model(
     With fewer than three examples of either class nothing can be calibrated, and the model gives
     every text the probability 1.
     """
-    labels = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
+    labels = labels.where("quality IN (0, 1)").select("doc_id", "quality")
     labels = with_match(labels, docs.select("doc_id").distinct(), ["doc_id"])
-    chosen = top_per_group(labels, ["quality"], [F.xxhash64("doc_id"), "doc_id"], rows_per_class)
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    so_far = Window.partitionBy("quality").orderBy(F.octet_length("text"), "rank_no", "text")
-    sample = sorted(
-        texts.join(F.broadcast(chosen), "doc_id")
-        .distinct()
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-        .where(F.col("bytes") <= bytes_per_class)
-        .select("quality", "rank_no", "text")
-        .collect()
-    )
+    chosen = F.broadcast(sample_per_class(labels, "quality", rows_per_class))
+    texts = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id").distinct()
+    texts = staged(texts.withColumn("bytes", F.octet_length("text")))
+    sizes = texts.groupBy("quality", "rank_no").agg(F.sum("bytes").alias("bytes"))
+    so_far = F.sum("bytes").over(Window.partitionBy("quality").orderBy("bytes", "rank_no"))
+    fitting = sizes.withColumn("bytes", so_far).where(F.col("bytes") <= bytes_per_class)
+    sample = sorted(texts.join(fitting, ["quality", "rank_no"], "left_semi").collect())
     sampled = Counter(row.quality for row in sample)
     if min(sampled[0], sampled[1]) < 3:
         return QualityModel(np.zeros(2**_SLOT_BITS, np.float32), math.inf)
@@ -111,7 +107,7 @@ def train_quality_model(
         np.array([row.quality for row in sample]),
         2**_SLOT_BITS,
     )
-    known = dict(labels.groupBy("quality").count().collect())
+    known = {row.quality: row.class_rows for row in sample}
     return QualityModel(weights, bias + math.log(known[1] / known[0] * sampled[0] / sampled[1]))
 
 
