@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from functools import cache
 
+import pytest
+
 from tests.llm.corpora import components, frame, id_order, odd_rows, prose, words_of
 from wayledger.llm import line_dedup
 from wayledger.llm.line_dedup import LineSimilarity, dedup_lines
@@ -72,5 +74,27 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold(spark):
     assert found.where("count = 2").count() >= 985
 
 
+def test_lines_with_equal_shingles_always_meet_however_often_they_repeat_them(spark):
+    rows = [(n, f"{prose(n // 2, 15)} " * (5, 20)[n % 2]) for n in range(200)]
+    assert all(jaccard(a, b) == 1 for (_, a), (_, b) in zip(rows[::2], rows[1::2]))
+    assert_agrees(dedup_lines(frame(spark, rows)), rows)
+
+
+@pytest.mark.parametrize(
+    "pair",
+    [
+        lambda seed: (prose(seed, 15), " ".join([prose(seed, 15)] * 5)),
+        lambda seed: (letters(seed, 13), letters(seed, 14)),
+    ],
+    ids=["a phrase and its repetition", "fewer shingles than signature values"],
+)
+def test_banding_finds_nearly_all_pairs_with_few_distinct_shingles(spark, pair):
+    pairs = [pair(seed) for seed in range(1000)]
+    assert all(jaccard(a, b) >= 0.8 for a, b in pairs)
+    rows = list(enumerate(line for lines in pairs for line in lines))
+    found = line_dedup.repeated_lines(frame(spark, rows)).groupBy("root").count()
+    assert found.where("count = 2").count() >= 985
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(frame(spark, [])).collect() == []

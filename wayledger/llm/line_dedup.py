@@ -4,6 +4,7 @@ Lines and shingles are known by their 64-bit hashes, so the copies of a line are
 """
 
 from dataclasses import dataclass
+from hashlib import blake2b
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from wayledger.llm.steps import staged
 from wayledger.operators.graphs import connected_components
 from wayledger.operators.joins import heavy_keys, hot_keys, lookup, salted_lookup, with_match
 
-# A shingle's code is an int made of its row, its band and its rank, from the top down.
-_ROW_BITS, _BAND_BITS, _RANK_BITS = 3, 5, 23
+# A shingle's code, its ranks and their factors have this many bits, so no product overflows a long.
+_RANK_BITS = 31
 # A crowded bucket is compared in tiles of about this many lines, which go to different tasks.
 _TILE_LINES = 64
 # The longs of a line's parity sketch.
@@ -33,20 +34,18 @@ class LineSimilarity:
 
     Lines of similarity ``s`` are compared with a probability of about
     ``1 - (1 - s ** band_rows) ** bands``, by default over 99% at 0.8. Raise both numbers if
-    unrelated lines crowd the buckets of a very large corpus. ``contenders`` is how many shingles
-    per signature value, on average, are ranked low enough to compete for it. Repeats count
-    towards that, so lines that mostly repeat themselves need more contenders for the same recall.
+    unrelated lines crowd the buckets of a very large corpus. Lines with equal sets of shingles are
+    always compared, whatever their lengths.
     """
 
     shingle_chars: int = 10
     threshold: float = 0.8
     bands: int = 8
     band_rows: int = 3
-    contenders: float = 2.5
 
     def __post_init__(self) -> None:
-        if not (0 < self.bands <= 2**_BAND_BITS and 0 < self.band_rows <= 2**_ROW_BITS):
-            raise ValueError(f"a signature has up to {2**_BAND_BITS} bands of {2**_ROW_BITS} rows")
+        if self.bands < 1 or self.band_rows < 1:
+            raise ValueError("a signature has at least one band of one row")
 
     @property
     def last_offset(self) -> str:
@@ -76,31 +75,28 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.xxhash64("line"))
 
 
+def _lowest_rank(permutation: int) -> Column:
+    """The lowest ``code`` of a group after a permutation, which multiplies by an odd factor."""
+    mask = 2**_RANK_BITS - 1
+    factor = int.from_bytes(blake2b(str(permutation).encode()).digest()) & mask | 1
+    return F.expr(f"min((code * {factor}L) & {mask}L)")
+
+
 def _band_keys(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
     """Each ``line_id`` with its number of ``copies`` and a bucket per band of its signature.
 
-    This is one-permutation MinHash (Li, Owen and Zhang, 2012). Every shingle is hashed to a bin and
-    a rank, and the signature is the lowest rank of each bin; an empty bin borrows from the nearest
-    one. Ranks too high to have a real chance are filtered out ahead of the aggregation.
+    Each value of the signature is the lowest rank of all the line's shingles under a permutation of
+    its own. So it depends on the set of shingles alone, and a small set leaves no value empty.
     """
     rows, bands = alike.band_rows, alike.bands
-    rank = f"int(hash >>> {64 - _RANK_BITS})"
-    bin_no = f"(int(hash & 65535) % {rows} << {_BAND_BITS}) | (int(hash >> 16 & 65535) % {bands})"
-    all_ranks = int(alike.contenders * bands * rows * 2**_RANK_BITS)
     codes = (
         lines.selectExpr("line_id", f"{_wide('line')} AS wide")
-        .selectExpr("*", f"{alike.last_offset} AS last")
-        .selectExpr("*", f"{2 * all_ranks} DIV last AS cutoff")
-        .selectExpr("*", "explode(sequence(1, last, 2)) AS at")
-        # The zero that Spark cannot foresee keeps it from hashing once more inside the filter.
-        .selectExpr("*", f"{alike.shingle} | (spark_partition_id() & 0) AS hash")
-        .where(f"{rank} <= cutoff OR at = 1")
-        .selectExpr("*", "int(at = 1) AS copies", f"(({bin_no}) << {_RANK_BITS}) | {rank} AS code")
+        .selectExpr("*", f"explode(sequence(1, {alike.last_offset}, 2)) AS at")
+        .selectExpr("*", "int(at = 1) AS copies", f"{alike.shingle} >>> {64 - _RANK_BITS} AS code")
     )
 
     def bucket(band: int) -> Column:
-        bins = ((row << _BAND_BITS | band) << _RANK_BITS for row in range(rows))
-        return F.xxhash64(F.lit(band), *(F.expr(f"min(code ^ {start})") for start in bins))
+        return F.xxhash64(F.lit(band), *(_lowest_rank(band * rows + row) for row in range(rows)))
 
     buckets = (bucket(band).alias(f"bucket_{band}") for band in range(bands))
     return codes.groupBy("line_id").agg(F.sum("copies").alias("copies"), *buckets)
