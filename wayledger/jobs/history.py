@@ -9,7 +9,15 @@ from pyspark.sql import types as T
 from wayledger.functions.labels import UNKNOWN, month_label
 from wayledger.functions.parsing import dmy_date, trimmed
 from wayledger.model import DEFAULT_YEAR, ENTITIES, TRIP_ID, TRIPS
-from wayledger.operators.joins import hot_keys, lookup, union_all, with_match
+from wayledger.operators.joins import (
+    Partners,
+    hashed,
+    hot_keys,
+    lookup,
+    sparse_lookup,
+    union_all,
+    with_match,
+)
 from wayledger.operators.merging import latest_per_key
 from wayledger.plans.resends import SLOT
 from wayledger.session import settle_as_table, side_by_side
@@ -43,18 +51,28 @@ def partition_raw_by_month(warehouse: Warehouse, raw: Tables) -> None:
     A trip and its children always share a month, so that months can be discarded whole. Rows whose
     trip is unknown or undated go to the month 'unknown'. Each table keeps its old history until
     the new one is written.
+
+    Children are shuffled once, to meet their trips, and a trip at most if its id is repeated. Every
+    task writes a file for each month that it holds.
     """
     if isinstance(raw, Warehouse) and raw.folder == warehouse.folder:
         raise ValueError("the monthly history needs a warehouse of its own")
     trip = trimmed(TRIP_ID).alias("_trip")
-    starts = raw.table(TRIPS.raw_table).groupBy(trip)
-    months = settle_as_table(starts.agg(F.min(dmy_date("data_inicio")).alias("_start")))
+    start = F.when(F.isnotnull(TRIP_ID), dmy_date("data_inicio"))
+    per_trip = F.min(start).alias("_start"), F.expr("count(*) > 1 AS repeated")
+    months = settle_as_table(raw.table(TRIPS.raw_table).groupBy(trip).agg(*per_trip))
+    repeated, starts = months.where("repeated").drop("repeated"), hashed(months.drop("repeated"))
 
     def store(spec: TableSpec) -> None:
         keyed = raw.table(spec.raw_table).select("*", trip)
-        dated = lookup(keyed, months, ["_trip"], "left", hot_keys(keyed.select("_trip")))
+        hot = hot_keys(keyed.select("_trip"))
+        if spec is TRIPS:
+            dated = sparse_lookup(keyed, Partners(repeated, ["_trip"], hot))
+            dated = dated.withColumn("_start", F.coalesce("_start", start))
+        else:
+            dated = lookup(keyed, starts, ["_trip"], "left", hot)
         rows = dated.withColumn(MONTH, month_label("_start")).selectExpr(*spec.raw_columns, MONTH)
-        warehouse.replace_owned(spec.raw_table, rows.hint("rebalance", MONTH), MONTH)
+        warehouse.replace_owned(spec.raw_table, rows, MONTH)
 
     side_by_side(warehouse.spark, store, ENTITIES)
 

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from wayledger.session import shared_folder
+from wayledger.session import shared_folder, unsorted_writes
 
 _DYNAMIC_OVERWRITE = "partitionOverwriteMode"
 _VERSION = "wayledger.version"
@@ -134,7 +134,8 @@ class Warehouse:
     def replace_owned(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Like :meth:`replace`, but the catalog owns the files and removes those that it drops."""
         self.recreate(name + _UNFINISHED, rows.schema, partition_by)
-        self.append(name + _UNFINISHED, rows)
+        with unsorted_writes(rows.sparkSession):
+            self.append(name + _UNFINISHED, rows)
         self.drop(name + _SUCCESSOR)
         self._rename(name + _UNFINISHED, name + _SUCCESSOR)
         self.drop(name)
