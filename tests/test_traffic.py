@@ -71,3 +71,21 @@ def test_unsorted_writes_leave_the_session_as_it_was(spark):
         assert spark.conf.get(session.OPEN_FILES) == "16"
         raise InterruptedError
     assert spark.conf.get(session.OPEN_FILES, None) is None
+
+
+@pytest.mark.parametrize("sieved", [False, True])
+def test_trips_are_dated_where_they_are_read(warehouse, data, writes, monkeypatch, sieved):
+    if sieved:
+        monkeypatch.setattr(joins, "_SPARSE_BYTES", 0)
+    history.partition_raw_by_month(warehouse, data)
+    months = {"1": "2025-02", "2": "2025-03", "3": "2025-04", " 3": "2025-04", None: "unknown"}
+    assert_same_rows(warehouse.table("raw_viagem").select("id_viagem", "ref_month"), months.items())
+    assert steps("Exchange", "motivo", writes) == int(sieved)
+
+
+def test_a_sieve_passes_all_rows_with_a_partner_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("id", "false AS _candidate")
+    partners = joins.Partners(spark.range(0, 200_000, 10), ["id"])
+    passed = joins._sifted(rows, partners).where("_candidate")
+    matched, total = passed.selectExpr("count_if(id % 10 = 0)", "count(*)").first()
+    assert matched == 20_000 and total < 20_100
