@@ -89,3 +89,21 @@ def test_a_sieve_passes_all_rows_with_a_partner_and_few_others(spark):
     passed = joins._sifted(rows, partners).where("_candidate")
     matched, total = passed.selectExpr("count_if(id % 10 = 0)", "count(*)").first()
     assert matched == 20_000 and total < 20_100
+
+
+@pytest.mark.parametrize("sieved", [False, True])
+def test_orphans_are_found_by_their_keys(spark, data, writes, monkeypatch, sieved):
+    if sieved:
+        monkeypatch.setattr(joins, "_SPARSE_BYTES", 0)
+    assert bag(layers.silver_rejects(spark, data.folder)) == {
+        ("raw_viagem", "3", "bad_value"): 1,
+        ("raw_viagem", "3", "duplicate_key"): 1,
+        ("raw_viagem", None, "missing_required"): 1,
+        ("raw_pagamento", "2", "negative"): 1,
+        ("raw_pagamento", "3", "orphan"): 1,
+        ("raw_pagamento", None, "orphan"): 1,
+        ("raw_passagem", "9", "orphan"): 2,
+        ("raw_trecho", "1", "duplicate_key"): 2,
+        ("raw_trecho", "9", "orphan"): 2,
+    }
+    assert sieved or steps("Exchange", DETAILS, writes) == 0
