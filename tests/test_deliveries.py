@@ -302,3 +302,26 @@ def test_loose_files_load_verbatim_and_a_malformed_one_changes_nothing(warehouse
         assert bag(refusal.value.report, "error") == {(error,): 1}
     records = [['a;"b"\r\nç\\', "NA", "007"], ["short"], ["", " "], ["1", '5" a', '6" b']]
     assert_same_rows(warehouse.table("raw_pagamento"), brute_force.padded(records, 10))
+
+
+def test_only_blocks_with_a_stray_quote_are_checked_record_by_record(monkeypatch):
+    regular = '"1";"a ""b"";\r\nc";""\r\n' * 50_000
+    content = f'header\n{regular}2;5" a\n\n{regular}'.encode()
+    split, one_by_one = unpacking.split_records, []
+
+    def counted(*arguments):
+        for found in split(*arguments):
+            one_by_one.append(found)
+            yield found
+
+    monkeypatch.setattr(unpacking, "split_records", counted)
+    verdict = unpacking.check_file({"file_bytes": content, "zipped": False}, 3, Dialect())
+    assert (*verdict[:4], verdict.cuts[-1]) == ("ok", None, 100_001, 1, len(content))
+    assert len(one_by_one) < 15_000
+
+
+def test_each_raw_table_is_stored_with_its_own_columns_only(spark, warehouse, tmp_path):
+    (tmp_path / "one.zip").write_bytes(zip_bytes(delivery(raw_viagem=[trip("1")]).items()))
+    extract.extract_archive_at(warehouse, str(tmp_path / "one.zip"))
+    stored = spark.read.parquet(*warehouse.table(TRIPS.raw_table).inputFiles())
+    assert stored.columns == TRIPS.raw_columns

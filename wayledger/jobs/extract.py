@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from wayledger.jobs.refresh import CheckFailed
 from wayledger.model import DEFAULT_YEAR, ENTITIES
 from wayledger.operators.joins import union_all
+from wayledger.session import side_by_side
 from wayledger.sources import deliveries
 from wayledger.sources.deliveries import Unpacked, manifest
 from wayledger.sources.unpacking import OK
-from wayledger.sources.warehouse import Warehouse
+from wayledger.sources.warehouse import Draft, Warehouse
 
 EXTRACT_REPORT = "extract_report"
 
@@ -63,17 +64,20 @@ def store_unpacked(
 ) -> None:
     """Replace the table that ``tables`` gives for each file name, and the extract report.
 
-    One job writes all these tables. The report has a row for every wanted file, with the error of
-    those that could not be read. ``keep`` may name the key of the delivery, to store it with each
-    record.
+    The tables are written side by side, and published once all are complete. The report has a row
+    for every wanted file, with the error of those that could not be read. ``keep`` may name the key
+    of the delivery, to store it with each record.
     """
-    route = F.when(F.isnotnull("status"), EXTRACT_REPORT)
-    for file_name, table in tables.items():
-        route = route.when(F.col("member_name") == file_name, table)
-    columns = {table: [*keep, *unpacked.layouts[name]] for name, table in tables.items()}
-    columns[EXTRACT_REPORT] = unpacked.verdicts.columns
-    rows = union_all([unpacked.all_records(), unpacked.verdicts], fill_missing=True)
-    warehouse.publish(warehouse.draft(rows.withColumn("target", route), "target", columns).values())
+    parts = {}
+    for name, table in tables.items():
+        records = unpacked.records(name).selectExpr(*keep, *unpacked.layouts[name])
+        parts.setdefault(table, []).append(records)
+    parts[EXTRACT_REPORT] = [unpacked.verdicts]
+
+    def draft(table: str) -> Draft:
+        return warehouse.draft_table(table, union_all(parts[table], fill_missing=True))
+
+    warehouse.publish(side_by_side(warehouse.spark, draft, parts))
 
 
 def store_raw(warehouse: Warehouse, unpacked: Unpacked, year: int) -> None:

@@ -127,9 +127,13 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole contents."""
+        self.publish([self.draft_table(name, rows, partition_by)])
+
+    def draft_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Draft:
+        """Write ``rows`` as new contents for one table."""
         folder = self._idle_folder([name])
         rows.write.option(_DYNAMIC_OVERWRITE, "static").parquet(folder, "overwrite", partition_by)
-        self.publish([Draft(name, folder, rows.schema, partition_by)])
+        return Draft(name, folder, rows.schema, partition_by)
 
     def replace_owned(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Like :meth:`replace`, but the catalog owns the files and removes those that it drops."""
