@@ -107,3 +107,20 @@ def test_orphans_are_found_by_their_keys(spark, data, writes, monkeypatch, sieve
         ("raw_trecho", "9", "orphan"): 2,
     }
     assert sieved or steps("Exchange", DETAILS, writes) == 0
+
+
+def test_a_refresh_neither_shuffles_nor_sorts_whole_rows(spark, data, writes):
+    found = layers.silver_refresh(spark, data.folder).where("table_name = 'silver_trecho'")
+    assert_same_rows(found, [("silver_trecho", 6, 2, 2, 2, True)])
+    assert steps("Exchange", f"motivo|{DETAILS}", writes) == 0
+    assert [unsorted for plan, unsorted in writes if re.search(DETAILS, plan)] == [True] * 3
+
+
+def test_sieved_children_get_ids_of_their_own(warehouse, dataset, monkeypatch):
+    monkeypatch.setattr(joins, "_SPARSE_BYTES", 0)
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 1)
+    trips, payments = [trip(str(n)) for n in range(70)], [payment(str(n)) for n in range(100)]
+    refresh.refresh_table(warehouse, PAYMENTS, dataset(raw_viagem=trips, raw_pagamento=payments))
+    stored = warehouse.table("silver_pagamento")
+    assert bag(stored, "id_viagem") == {(str(n),): 1 for n in range(70)}
+    assert len(bag(stored, "id_pagamento")) == 70
