@@ -124,3 +124,8 @@ def test_sieved_children_get_ids_of_their_own(warehouse, dataset, monkeypatch):
     stored = warehouse.table("silver_pagamento")
     assert bag(stored, "id_viagem") == {(str(n),): 1 for n in range(70)}
     assert len(bag(stored, "id_pagamento")) == 70
+
+
+def test_the_gate_shuffles_no_whole_rows(spark, data, writes):
+    assert bag(layers.quality_gate(spark, data.folder), "gate_passed") == {(False,): 11}
+    assert steps("Exchange", DETAILS, writes) == 0
