@@ -129,3 +129,9 @@ def test_sieved_children_get_ids_of_their_own(warehouse, dataset, monkeypatch):
 def test_the_gate_shuffles_no_whole_rows(spark, data, writes):
     assert bag(layers.quality_gate(spark, data.folder), "gate_passed") == {(False,): 11}
     assert steps("Exchange", DETAILS, writes) == 0
+
+
+def test_a_replay_shuffles_no_whole_rows_of_raw(spark, data, writes):
+    assert layers.quarantine_replay(spark, data.folder).where("outcome = old_reason").count() == 12
+    from_raw = [write for write in writes if "quarantine_id" not in write[0]]
+    assert steps("Exchange", "taxa_servico|origem_cidade", from_raw) == 0
