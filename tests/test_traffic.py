@@ -135,3 +135,8 @@ def test_a_replay_shuffles_no_whole_rows_of_raw(spark, data, writes):
     assert layers.quarantine_replay(spark, data.folder).where("outcome = old_reason").count() == 12
     from_raw = [write for write in writes if "quarantine_id" not in write[0]]
     assert steps("Exchange", "taxa_servico|origem_cidade", from_raw) == 0
+
+
+def test_verifying_keys_shuffles_no_whole_tickets_or_legs(spark, data, writes):
+    assert bag(layers.verify_silver_keys(spark, data.folder), "passed") == {(True,): 8}
+    assert steps("Exchange", "taxa_servico|origem_cidade", writes) == 0
