@@ -140,3 +140,8 @@ def test_a_replay_shuffles_no_whole_rows_of_raw(spark, data, writes):
 def test_verifying_keys_shuffles_no_whole_tickets_or_legs(spark, data, writes):
     assert bag(layers.verify_silver_keys(spark, data.folder), "passed") == {(True,): 8}
     assert steps("Exchange", "taxa_servico|origem_cidade", writes) == 0
+
+
+def test_the_questions_shuffle_only_the_columns_that_they_need(spark, data, writes):
+    assert (3, "1") in bag(questions.business_answers(spark, data.folder), "question", "answer")
+    assert steps("Exchange", DETAILS, writes) == 0
