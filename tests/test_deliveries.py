@@ -1,5 +1,6 @@
 """Reading CSV files and ZIP archives, and the extract stage."""
 
+import gzip
 import zipfile
 import zlib
 from collections import Counter, defaultdict
@@ -20,6 +21,7 @@ from tests.support import (
     delivery,
     leg,
     payment,
+    plan_of,
     read_rows,
     sql_rows,
     trip,
@@ -325,3 +327,35 @@ def test_each_raw_table_is_stored_with_its_own_columns_only(spark, warehouse, tm
     extract.extract_archive_at(warehouse, str(tmp_path / "one.zip"))
     stored = spark.read.parquet(*warehouse.table(TRIPS.raw_table).inputFiles())
     assert stored.columns == TRIPS.raw_columns
+
+
+def test_only_the_pieces_of_large_files_are_shuffled(spark, tmp_path):
+    def records():
+        files = deliveries.list_files(spark, str(tmp_path), "m.csv")
+        return deliveries.unpack_files(files, {"m.csv": ["a", "b"]}).records("m.csv")
+
+    parts = 16 + 2 * spark.sparkContext.defaultParallelism
+    (tmp_path / "m.csv").mkdir()
+    for part in range(parts):
+        (tmp_path / "m.csv" / f"part-{part}").write_bytes(b"header\n1;small\n")
+    assert "hashpartitioning(file_id" not in plan_of(records())
+    assert bag(records(), "b") == {("small",): parts}
+    (tmp_path / "m.csv" / "large").write_bytes(b"header\n" + b"2;large\n" * 50_000)
+    found = records().selectExpr("b", "spark_partition_id() AS task")
+    assert bag(found, "b") == {("small",): parts, ("large",): 50_000}
+    assert len(bag(found.where("b = 'large'"), "task")) > 2
+
+
+def test_gzipped_parts_load_verbatim_and_a_damaged_one_changes_nothing(warehouse, tmp_path):
+    row = trip(" 1", motivo='a;"b"\r\nç')
+    for name, content in delivery(raw_viagem=[row]).items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part.csv.gz").write_bytes(gzip.compress(content))
+    extract.extract_csv_folder(warehouse, str(tmp_path))
+    # The damage is made up for the test: a download that broke off.
+    part = tmp_path / TRIP_FILE / "part.csv.gz"
+    part.write_bytes(part.read_bytes()[:-4])
+    with pytest.raises(extract.DeliveryRefused) as refusal:
+        extract.extract_csv_folder(warehouse, str(tmp_path))
+    assert bag(refusal.value.report, "status") == {("damaged",): 1}
+    assert_same_rows(warehouse.table("raw_viagem"), [row])
