@@ -145,3 +145,10 @@ def test_verifying_keys_shuffles_no_whole_tickets_or_legs(spark, data, writes):
 def test_the_questions_shuffle_only_the_columns_that_they_need(spark, data, writes):
     assert (3, "1") in bag(questions.business_answers(spark, data.folder), "question", "answer")
     assert steps("Exchange", DETAILS, writes) == 0
+
+
+def test_strict_validation_shuffles_no_whole_rows(data):
+    found = acceptance.strict_findings({spec: data.table(spec.raw_table) for spec in ENTITIES})
+    assert steps("Exchange", DETAILS, [(plan_of(found, "formatted"), False)]) == 0
+    orphans = {row.table_name: row.row_count for row in found.collect() if row.reason == "orphan"}
+    assert orphans == {"silver_pagamento": 1, "silver_passagem": 2, "silver_trecho": 2}
