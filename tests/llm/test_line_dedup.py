@@ -7,6 +7,7 @@ from functools import cache
 import pytest
 
 from tests.llm.corpora import components, frame, id_order, odd_rows, prose, words_of
+from tests.support import bag, plan_of
 from wayledger.llm import line_dedup
 from wayledger.llm.line_dedup import LineSimilarity, dedup_lines
 
@@ -96,5 +97,14 @@ def test_banding_finds_nearly_all_pairs_with_few_distinct_shingles(spark, pair):
     assert found.where("count = 2").count() >= 985
 
 
+def test_shingles_share_rows_without_changing_a_signature(spark, monkeypatch):
+    lines = line_dedup._lines(frame(spark, [(n, letters(n % 70, n % 70 + 1)) for n in range(90)]))
+    keys = line_dedup._band_keys(lines, LineSimilarity())
+    assert "Some(32)" in plan_of(keys)
+    monkeypatch.setattr(line_dedup, "_ROW_SHINGLES", 3)
+    assert bag(keys) == bag(line_dedup._band_keys(lines, LineSimilarity()))
+    assert bag(keys, "copies") == {(1,): 50, (2,): 20}
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(frame(spark, [])).collect() == []
