@@ -131,6 +131,18 @@ def test_the_gate_shuffles_no_whole_rows(spark, data, writes):
     assert steps("Exchange", DETAILS, writes) == 0
 
 
+def test_the_trip_ids_are_shuffled_once_for_all_children(warehouse, data, writes):
+    refresh.refresh_silver(warehouse, data)
+    assert sum(plan.count("/target=silver_viagem") for plan, _ in writes) == 1
+    orphans = refresh.quarantined_rows(warehouse).where("reason = 'orphan'")
+    assert bag(orphans, "table_name", "id_viagem") == {
+        ("raw_pagamento", "3"): 1,
+        ("raw_pagamento", None): 1,
+        ("raw_passagem", "9"): 2,
+        ("raw_trecho", "9"): 2,
+    }
+
+
 def test_a_replay_shuffles_no_whole_rows_of_raw(spark, data, writes):
     assert layers.quarantine_replay(spark, data.folder).where("outcome = old_reason").count() == 12
     from_raw = [write for write in writes if "quarantine_id" not in write[0]]

@@ -1,6 +1,6 @@
 """Raw text to typed rows, driven by a table spec."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from wayledger.operators.joins import (
     hot_keys,
     lookup,
     sparse_lookup,
+    union_all,
     with_match,
     without_match,
 )
@@ -86,6 +87,25 @@ def orphan_links(
     return settle_as_table(links.join(parents, links.columns, "left_anti"))
 
 
+def orphan_links_by_table(
+    children: Mapping[TableSpec, DataFrame], parents: DataFrame, link: str
+) -> dict[TableSpec, DataFrame]:
+    """The :func:`orphan_links` of several child tables, with one shuffle of the parents for all.
+
+    Every link gathers a bit for each table that holds it. The lowest is that of the parents.
+    """
+    if not children:
+        return {}
+    bits = {spec: 2 << n for n, spec in enumerate(children)}
+    tables = {bits[spec]: typed_keys(raw, spec, [link]) for spec, raw in children.items()}
+    mentions = union_all(
+        rows.selectExpr(link, f"{bit} AS holders") for bit, rows in {1: parents, **tables}.items()
+    )
+    held = mentions.groupBy(link).agg(F.expr("bit_or(holders) AS holders"))
+    orphans = settle_as_table(held.where("(holders & 1) = 0"))
+    return {spec: orphans.where(f"(holders & {bits[spec]}) > 0").select(link) for spec in children}
+
+
 def valid_rows(raw: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The rows that break no row rule, typed and with their derived columns. No shuffle."""
     typed = raw.where(constraints.obeys_row_rules(spec)).select(*keep, *_silver_values(spec))
