@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from contextlib import nullcontext
 from functools import cache
 
 import pytest
@@ -106,5 +107,17 @@ def test_shingles_share_rows_without_changing_a_signature(spark, monkeypatch):
     assert bag(keys, "copies") == {(1,): 50, (2,): 20}
 
 
+def test_ranks_skip_the_overflow_check_without_changing_a_signature(spark, settings, monkeypatch):
+    settings({"spark.sql.ansi.enabled": "true", "spark.sql.adaptive.enabled": "false"})
+    lines = line_dedup._lines(frame(spark, [(n, letters(n, 10 * n + 1)) for n in range(50)]))
+    keys = line_dedup._band_keys(lines, LineSimilarity())
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    assert "multiplyExact" not in plan_of(keys, "codegen")
+    monkeypatch.setattr(line_dedup, "unchecked_arithmetic", nullcontext)
+    checked = line_dedup._band_keys(lines, LineSimilarity())
+    assert "multiplyExact" in plan_of(checked, "codegen")
+    assert bag(keys) == bag(checked)
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(frame(spark, [])).collect() == []
