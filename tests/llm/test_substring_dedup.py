@@ -3,13 +3,15 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import frame, odd_rows, prose
 from tests.support import assert_same_rows, read_rows
-from wayledger.llm import queries
+from wayledger.llm import queries, substring_dedup
 from wayledger.llm.substring_dedup import remove_repeated_substrings
 
 
@@ -64,6 +66,51 @@ def test_anchors_too_frequent_for_a_shard_are_split_exactly(spark, size, anchor_
     assert_agrees(spark, rows, size, anchor_bytes=anchor_bytes, shard_bytes=1000)
 
 
+def with_peak_bytes(step, rows, **options):
+    batch = pa.record_batch({str(n): column for n, column in enumerate(zip(*rows))})
+    tracemalloc.start()
+    try:
+        found = [row for columns in step([batch], 400, **options) for row in zip(*columns)]
+        return found, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_rare_anchors_are_searched_in_little_memory():
+    rows = [(n, 500, random.Random(n).randbytes(500), n, -n, 1 + n % 2, n) for n in range(4000)]
+    found, peak = with_peak_bytes(substring_dedup._search, rows, shard_bytes=2**21)
+    assert found == [(n, -n, 0, 500) for n in range(1, 4000, 2)]
+    assert peak < 50e6
+
+
+def test_the_pieces_of_a_frequent_anchor_are_searched_together():
+    rows = [(7, 400_000, random.Random(n % 799).randbytes(500), n, 0, 1, n) for n in range(800)]
+    found, _ = with_peak_bytes(substring_dedup._search, rows, shard_bytes=2**21)
+    assert found == [(0, 0, 0, 500), (799, 0, 0, 500)]
+
+
+def test_bytes_that_pieces_share_are_sorted_once(monkeypatch):
+    text, seen, sort = random.Random(1).randbytes(799), [], substring_dedup.suffix_array
+    monkeypatch.setattr(substring_dedup, "suffix_array", lambda s: seen.append(s) or sort(s))
+    copies = {200: 1, 0: 2, 300: 2, 100: 2}
+    rows = [(at, 499, text[at : at + 499], at, 0, n, at) for at, n in copies.items()]
+    found, _ = with_peak_bytes(substring_dedup._search, rows, shard_bytes=2**21)
+    assert found == [(0, 0, 0, 499), (100, 0, 0, 499), (300, 0, 0, 499)]
+    assert seen == [text]
+
+
+def test_long_texts_are_cut_in_little_memory_with_each_window_in_one_piece():
+    texts = [random.Random(0).randbytes(3_000_000), b"z" * 400, b"z" * 1500]
+    rows = [(text, n) for n, text in enumerate(texts)]
+    found, peak = with_peak_bytes(substring_dedup._cut, rows, anchor_bytes=80)
+    windows = [0] * len(texts)
+    for n, *_, start, size, _ in found:
+        assert start == windows[n] and 400 <= size <= 720
+        windows[n] += size - 399
+    assert windows == [len(text) - 399 for text in texts]
+    assert peak < 50e6
+
+
 def test_an_empty_table(spark):
     assert_agrees(spark, [], 400)
 
