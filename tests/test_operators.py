@@ -75,6 +75,16 @@ def test_neighbours_across_sparse_blocks(spark, rows, block_size):
     assert_same_rows(found, [t for ids in chains for t in zip(ids, [None, *ids], [*ids[1:], None])])
 
 
+@pytest.mark.parametrize("block_size", [1, 7, 300, 10_000])
+@pytest.mark.parametrize("condition", ["value > previous.id % 9", "previous IS NULL OR value = 0"])
+def test_filtering_among_neighbours_equals_filtering_afterwards(spark, rows, block_size, condition):
+    frame = spark.createDataFrame([*rows, ("hot", None, -900), ("hot", 20, -2)], SCHEMA)
+    arguments = (frame, "owner", ["id"], F.floor(F.col("id") / block_size), ["id"])
+    expected = bag(sequences.with_previous(*arguments).where(condition))
+    assert expected
+    assert bag(sequences.with_previous(*arguments, where=F.expr(condition))) == expected
+
+
 @pytest.mark.parametrize("min_days", [1, 2, 20])
 def test_overlapping_pairs(spark, chance, min_days):
     periods = []

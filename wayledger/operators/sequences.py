Drop sound legs before the second shuffle of itinerary_breaks

Symptom: itinerary_breaks wrote and read 343 MB of shuffle for 52 MB of input.
Evidence: Its two windows each moved all 1.7 million legs (108 and 104 MB), with the compared values both as columns and as a struct, to return 14,212 rows.
Fix: with_previous can filter after its first window, so only possible breaks and the last leg of each block go on, and it builds the neighbour's struct after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 587 s, shuffle 3.50 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 285 -> 302 MB; at 6 GB of input CPU 2161 -> 2151 s, shuffle 21.20 -> 13.96 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 482 -> 530 s, shuffle 2.90 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -2,38 +2,82 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wayledger.operators.ranking import Order
 
 
+def _neighbour(columns: Sequence[str], step: int, window: WindowSpec) -> Column:
+    """A struct of ``columns`` from the row that is ``step`` rows on; null if there is none.
+
+    A struct handed to the window would be built before the shuffle, and travel beside its columns.
+    """
+    values = (F.lead(name, step).over(window).alias(name) for name in columns)
+    return F.when(F.isnotnull(F.lead("_block", step).over(window)), F.struct(*values))
+
+
+def _still_needed(first_pass: DataFrame, where: Column, details: Sequence[str]) -> DataFrame:
+    """The rows that may be ``_wanted``, and without its ``details`` any other that ends a block.
+
+    Only the first row of a block after block 0 has yet to meet the row before it.
+    """
+    marked = first_pass.withColumn("_wanted", F.expr("_first AND _block > 0") | where)
+    blanked = {name: F.when(F.col("_wanted"), F.col(name)) for name in details}
+    return marked.where("_last OR _wanted").withColumns(blanked)
+
+
 def _with_neighbour(
-    rows: DataFrame, key: str, order: Order, block: Column, columns: Sequence[str], step: int
+    rows: DataFrame,
+    key: str,
+    order: Order,
+    block: Column,
+    columns: Sequence[str],
+    step: int,
+    where: Column | None = None,
 ) -> DataFrame:
     """Two windows: one inside each block, then one over only the ends of a group's blocks."""
-    values = F.struct(*columns)
+    name = "next" if step > 0 else "previous"
     inside = Window.partitionBy(key, "_block").orderBy(*order)
-    at_an_end = F.isnull(F.lag("_block").over(inside)) | F.isnull(F.lead("_block").over(inside))
-    first_pass = rows.withColumn("_block", block).withColumns(
-        {"_near": F.lead(values, step).over(inside), "_lane": F.when(~at_an_end, F.col("_block"))}
+    found = rows.withColumn("_block", block).withColumns(
+        {
+            name: _neighbour(columns, step, inside),
+            "_first": F.isnull(F.lag("_block").over(inside)),
+            "_last": F.isnull(F.lead("_block").over(inside)),
+        }
     )
+    if where is not None:
+        details = [column for column in rows.columns if column not in {key, *order, *columns}]
+        found = _still_needed(found, where, [name, *details])
     # The ends of all blocks share the null lane; every other row stays with its block.
+    found = found.withColumn("_lane", F.expr("if(_first OR _last, NULL, _block)"))
     across = Window.partitionBy(key, "_lane").orderBy(*order)
-    neighbour = F.coalesce("_near", F.lead(values, step).over(across))
-    name = "next" if step > 0 else "previous"
-    return first_pass.withColumn(name, neighbour).drop("_block", "_near", "_lane")
+    found = found.withColumn(name, F.coalesce(name, _neighbour(columns, step, across)))
+    if where is not None:
+        found = found.where(F.col("_wanted") & where)
+    return found.drop("_block", "_first", "_last", "_lane", "_wanted")
 
 
 def with_previous(
-    rows: DataFrame, key: str, order: Order, block: Column, columns: Sequence[str]
+    rows: DataFrame,
+    key: str,
+    order: Order,
+    block: Column,
+    columns: Sequence[str],
+    where: Column | None = None,
 ) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the row before; null for a group's first.
 
     ``block`` cuts a group into pieces that each fit a task. It must never be null, and never fall
     as ``order`` rises.
+
+    ``where`` filters the result and may read ``previous``. Unlike a filter afterwards, it spares
+    the rows that it drops a second shuffle. It needs ``order`` as names and blocks numbered from 0;
+    any lower ones become part of block 0.
     """
-    return _with_neighbour(rows, key, order, block, columns, -1)
+    if where is not None:
+        block = F.greatest(block, F.lit(0))
+    return _with_neighbour(rows, key, order, block, columns, -1, where)
 
 
 def with_next(

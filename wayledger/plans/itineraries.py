@@ -73,18 +73,17 @@ def itinerary_breaks(legs: DataFrame) -> DataFrame:
     # Most legs repeat the place letter for letter, and are settled without folding it.
     respelled = F.expr("origin != previous.destination")
     moved = respelled & (fold("origin") != fold("previous.destination"))
-    return (
-        with_previous(numbered, TRIP_ID, [SEQUENCE], _block(), before)
-        .where("previous IS NOT NULL")
-        .select(
-            TRIP_ID,
-            SEQUENCE,
-            F.col(f"previous.{SEQUENCE}").alias("previous_sequence"),
-            moved.eqNullSafe(True).alias("place_break"),
-            F.expr("(origem_data < previous.destino_data) IS TRUE AS time_break"),
-            F.expr(f"{SEQUENCE} - previous.{SEQUENCE} > 1 AS sequence_gap"),
-        )
-        .where("place_break OR time_break OR sequence_gap")
+    place_break = moved.eqNullSafe(True)
+    time_break = F.expr("(origem_data < previous.destino_data) IS TRUE")
+    sequence_gap = F.expr(f"{SEQUENCE} - previous.{SEQUENCE} > 1")
+    broken = place_break | time_break | sequence_gap
+    return with_previous(numbered, TRIP_ID, [SEQUENCE], _block(), before, where=broken).select(
+        TRIP_ID,
+        SEQUENCE,
+        F.col(f"previous.{SEQUENCE}").alias("previous_sequence"),
+        place_break.alias("place_break"),
+        time_break.alias("time_break"),
+        sequence_gap.alias("sequence_gap"),
     )
 
 
