@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, leg, trip
+from tests.support import assert_same_rows, bag, leg, plan_of, ticket, trip
 from wayledger.plans import itineraries
 from wayledger.queries import routes
 
@@ -29,6 +29,17 @@ def chained_legs(spark, trips, legs_per_trip, cities=1000):
     )
 
 
+def tickets_for(legs):
+    """A Silver ticket for each of ``legs``."""
+    return legs.selectExpr(
+        "id_viagem",
+        "origem_cidade AS cidade_origem_ida",
+        "destino_cidade AS cidade_destino_ida",
+        "origem_data AS data_emissao",
+        "CAST(1 AS decimal(10,2)) AS valor_passagem",
+    )
+
+
 def shuffles(frame):
     """Run ``frame``, and give the number of rows and the column types of each of its shuffles."""
 
@@ -84,3 +95,55 @@ def test_breaks_among_odd_legs_and_across_blocks(spark, dataset):
     data = dataset(raw_viagem=trips, raw_trecho=legs)
     assert_same_rows(routes.itinerary_breaks(spark, data.folder), expected)
     assert routes.itinerary_breaks(spark, dataset().folder).isEmpty()
+
+
+def test_routes_meet_their_tickets_by_one_shuffle_of_only_the_route(spark):
+    tickets = tickets_for(chained_legs(spark, 5, 11))
+    found = shuffles(itineraries.tickets_without_leg(tickets, chained_legs(spark, 100, 10)))
+    assert [shuffle for shuffle in found if shuffle[0] > 100] == [(1000, ["string"] * 3)]
+
+
+def test_the_repeated_routes_of_a_hot_trip_are_not_shuffled(spark):
+    tickets = tickets_for(chained_legs(spark, 1, 2))
+    found = itineraries.tickets_without_leg(tickets, chained_legs(spark, 1, 40_000, cities=2))
+    assert max(rows for rows, _ in shuffles(found)) <= 8
+    assert bag(found, "cidade_destino_ida", "trip_legs") == {("C2", 40_000): 1}
+
+
+def test_the_tickets_of_a_hot_route_are_split_among_tasks(spark, settings):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    tickets = tickets_for(chained_legs(spark, 1, 40_000, cities=1))
+    found = itineraries.tickets_without_leg(tickets, chained_legs(spark, 100, 2))
+    assert len(found.collect()) == 40_000
+    assert "skew=true" in plan_of(found)
+
+
+def test_tickets_without_leg_among_odd_rows(spark, dataset):
+    def bought(trip_id, origin, destination):
+        return ticket(trip_id, cidade_origem_ida=origin, cidade_destino_ida=destination)
+
+    legs = [
+        *[journey("1", "", "São", "B")] * 2,
+        *[journey("1", 1, "B", "C")] * 2,
+        journey("1", 2, None, "D"),
+        journey(None, 1, "A", "B"),
+    ]
+    tickets = [
+        bought("1", "SAO", "b"),
+        *[bought("1", "B", "São")] * 2,
+        bought(" 1", "B", "C"),
+        bought("1", None, "E"),
+        bought("1", "", "E"),
+        *(bought(other, "A", "B") for other in ("no legs", None, "twice", "unknown")),
+    ]
+    trips = [trip(trip_id) for trip_id in ("1", "no legs", None, "twice", "twice")]
+    data = dataset(raw_viagem=trips, raw_trecho=legs, raw_passagem=tickets)
+    found = routes.tickets_without_leg(spark, data.folder).drop("data_emissao", "valor_passagem")
+    expected = [*[("1", "B", "São", 3)] * 2, ("1", "B", "C", 3), ("no legs", "A", "B", 0)]
+    assert_same_rows(found, expected)
+    assert routes.tickets_without_leg(spark, dataset().folder).isEmpty()

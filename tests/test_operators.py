@@ -222,3 +222,20 @@ def test_salting_spreads_hot_rows_and_changes_no_result(spark, rows, how):
     assert bag(salted) == bag(children.join(parents, "owner", how))
     tasks = bag(salted.selectExpr("owner", "spark_partition_id()"))
     assert sum(owner == ("o2" if how == "left_anti" else "hot") for owner, _ in tasks) >= 3
+
+
+@pytest.mark.parametrize("hot", [(), ("hot", None)])
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_a_lookup_without_the_hash_gives_the_same_rows(spark, rows, how, hot):
+    children = spark.createDataFrame(rows, SCHEMA)
+    parents = spark.createDataFrame([("hot",), ("o1",), ("o1",), (None,)], "owner string")
+    found = joins.lookup(children, parents, ["owner"], how, hot, by_hash=False)
+    assert bag(found) == bag(children.join(parents, "owner", how))
+    assert "xxhash64" not in plan_of(found)
+
+
+@pytest.mark.parametrize("hot", ["'hot'", "NULL"])
+def test_only_a_hot_key_loses_its_repeats(spark, hot):
+    table = spark.range(30_004).selectExpr(f"if(id < 4, 'rare', {hot}) AS key", "id % 2 AS value")
+    found = joins.without_hot_repeats(table, "key").selectExpr("key <=> 'rare'", "value")
+    assert bag(found) == {(True, 0): 2, (True, 1): 2, (False, 0): 1, (False, 1): 1}

Shuffle the routes of tickets_without_leg once

Symptom: tickets_without_leg wrote and read 238 MB of shuffle for 60 MB of input.
Evidence: Grouping all legs by route took 53 MB and removed only 5% of them, and the join to the tickets moved them again with a hash column (74 MB).
Fix: Only hot trips have their routes made distinct; the other legs go straight to the join, which Spark can split without the hash.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 729 -> 609 s, shuffle 2.51 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.90 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 271 -> 243 MB; at 6 GB of input CPU 2612 -> 2127 s, shuffle 15.24 -> 9.81 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 5.42 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 568 -> 629 s, shuffle 2.26 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.85 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 285 -> 210 MB.

@@ -52,6 +52,17 @@ def hot_keys(scan: DataFrame, min_rows: int = _HOT_ROWS) -> HotKeys:
     return heavy_keys(scan.sample(fraction, seed=0).select("*", F.lit(1)), fraction * min_rows)
 
 
+def without_hot_repeats(table: DataFrame, key: str) -> DataFrame:
+    """``table``, which must be cheap to scan, with the rows of each hot ``key`` made distinct.
+
+    Nothing splits the table of a semi or anti join, so one repeated row there could fill a task.
+    This prevents it as ``distinct`` would, but does not shuffle the rows of the other keys.
+    """
+    key_hash = F.xxhash64(key)
+    is_hot = key_hash.isin(*hot_keys(table.select(key_hash)))
+    return table.where(~is_hot).union(table.where(is_hot).distinct())
+
+
 def _salted(rows: DataFrame, table: DataFrame, key: Column, hot: HotKeys) -> tuple[DataFrame, ...]:
     """Give hot rows the salt of the task that holds them, and copy their partners to all salts.
 
@@ -65,19 +76,33 @@ def _salted(rows: DataFrame, table: DataFrame, key: Column, hot: HotKeys) -> tup
 
 
 def _join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salted: Column, hot: HotKeys
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    salted: Column,
+    hot: HotKeys,
+    by_hash: bool = True,
 ) -> DataFrame:
-    helpers = [_KEY_HASH]
+    helpers = []
     if hot:
         rows, table = _salted(rows, table, salted, hot)
         helpers.append(_SALT)
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [*helpers, *keys], how).drop(*helpers)
+    if by_hash:
+        key_hash = F.xxhash64(*keys)
+        rows, table = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
+        helpers.insert(0, _KEY_HASH)
+    return rows.join(table, [*helpers, *keys], how).drop(*helpers)
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys = ()
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys = (),
+    *,
+    by_hash: bool = True,
 ) -> DataFrame:
     """Equi-join ``rows``, where one key may hold any share of them, to ``table``.
 
@@ -89,9 +114,12 @@ def lookup(
     join a partitioning of its own, so it can always be split. It also speeds up the sort:
     zero-padded ids all start with the same bytes, and hashes do not.
 
+    The hash adds eight bytes that do not compress to every shuffled row. Turn ``by_hash`` off for
+    a join that can be split without it, or that need not be.
+
     There is no broadcast hint. Spark broadcasts ``table`` only while it is under the size limit.
     """
-    return _join(rows, table, keys, how, F.col(keys[0]), hot)
+    return _join(rows, table, keys, how, F.col(keys[0]), hot, by_hash)
 
 
 def salted_lookup(

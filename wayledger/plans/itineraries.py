@@ -8,7 +8,7 @@ from wayledger.functions.measures import ratio
 from wayledger.functions.parsing import blank_to_null
 from wayledger.model import AGENCY, INVALID_LABEL, TRIP_ID
 from wayledger.operators.graphs import page_rank
-from wayledger.operators.joins import HotKeys, lookup
+from wayledger.operators.joins import HotKeys, lookup, without_hot_repeats
 from wayledger.operators.sequences import with_next, with_previous
 from wayledger.operators.summaries import sum_by_label
 from wayledger.plans.questions import MIN_TRIPS_PER_DESTINATION, destination_costs, state_traffic
@@ -141,11 +141,13 @@ def tickets_without_leg(tickets: DataFrame, legs: DataFrame, hot_trips: HotKeys
 
     route = [TRIP_ID, "origin", "destination"]
     travelled = legs.withColumns(cities("origem_cidade", "destino_cidade"))
-    travelled = settle_as_table(travelled.groupBy(*route).count())
-    leg_counts = travelled.groupBy(TRIP_ID).agg(F.sum("count").alias("trip_legs"))
+    travelled = settle_as_table(travelled.select(*route))
+    leg_counts = travelled.groupBy(TRIP_ID).agg(F.count("*").alias("trip_legs"))
+    # Only a trip with very many legs repeats its routes enough to be worth a shuffle of its own.
+    routes = without_hot_repeats(travelled, TRIP_ID)
     outbound = ["cidade_origem_ida", "cidade_destino_ida"]
     bought = tickets.dropna(subset=outbound).withColumns(cities(*outbound))
-    unmatched = lookup(bought, travelled, route, "left_anti")
+    unmatched = lookup(bought, routes, route, "left_anti", by_hash=False)
     counted = lookup(unmatched, leg_counts, [TRIP_ID], "left", hot_trips).fillna(0, ["trip_legs"])
     return counted.select(TRIP_ID, *outbound, "data_emissao", "valor_passagem", "trip_legs")
 
