@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_same_rows, bag, leg, plan_of, ticket, trip
-from wayledger.plans import itineraries
+from wayledger.plans import itineraries, questions
 from wayledger.queries import routes
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -40,6 +40,12 @@ def tickets_for(legs):
     )
 
 
+def priced_trips(spark, trips):
+    """Silver trips that each cost as much as their number."""
+    cost = "CAST(id AS decimal(12,2)) AS valor_total"
+    return spark.range(trips).selectExpr("string(id) AS id_viagem", cost)
+
+
 def shuffles(frame):
     """Run ``frame``, and give the number of rows and the column types of each of its shuffles."""
 
@@ -147,3 +153,23 @@ def test_tickets_without_leg_among_odd_rows(spark, dataset):
     expected = [*[("1", "B", "São", 3)] * 2, ("1", "B", "C", 3), ("no legs", "A", "B", 0)]
     assert_same_rows(found, expected)
     assert routes.tickets_without_leg(spark, dataset().folder).isEmpty()
+
+
+def test_arrivals_are_priced_and_counted_per_trip_by_the_same_shuffle(spark):
+    trips, legs = priced_trips(spark, 100), chained_legs(spark, 100, 10)
+    found = questions.top_destinations_by_mean_cost(trips, legs)
+    assert [shuffle for shuffle in shuffles(found) if shuffle[0] > 100] == [
+        (1000, ["string", "string"]),
+        (1000, ["string", "string"]),
+    ]
+    places = enumerate(["C1/X", "C10/X", "C2/X"], start=1)
+    assert_same_rows(found, [(rank, place, 100, 49.5) for rank, place in places])
+    assert questions.top_destinations_by_mean_cost(trips, legs.limit(0)).isEmpty()
+    assert questions.top_destinations_by_mean_cost(trips.limit(0), legs).isEmpty()
+
+
+def test_a_hot_trip_shrinks_to_its_places_before_any_shuffle(spark):
+    legs = chained_legs(spark, 1, 40_000, cities=2)
+    found = questions.destination_costs(priced_trips(spark, 1), legs, min_trips=1)
+    assert max(rows for rows, _ in shuffles(found)) <= 8
+    assert_same_rows(found, [("C0/X", 20_000, 1, 0), ("C1/X", 20_000, 1, 0)])

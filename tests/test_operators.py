@@ -164,6 +164,20 @@ def test_a_key_under_two_spellings_counts_once(spark):
     assert_same_rows(found, [("SP", 3, 2, 6), ("Pará", 1, 1, 5)])
 
 
+@pytest.mark.parametrize(("value", "sp_keys"), [("cost", 3), (None, 2)])
+def test_counting_with_parents_equals_joining_them_first(spark, value, sp_keys):
+    visits = [("SP", "a"), ("sp", "a"), ("sp", "a"), ("sp", "b"), ("pará", "c"), ("Pará", "d")]
+    visits += [("PARA", "orphan"), ("PARA", None), (None, "a"), ("", "c"), ("RJ", "orphan")]
+    costs = [("a", 5), ("b", 1), ("b", 1), ("b", 2), ("c", None), ("c", None), ("d", 7), (None, 9)]
+    frame = spark.createDataFrame(visits, "state string, trip string")
+    parents = spark.createDataFrame(costs, "trip string, cost int")
+    expected = summaries.distinct_by_label(frame.join(parents, "trip"), "state", "trip", value)
+    found = summaries.distinct_by_label(frame, "state", "trip", value, parents=parents)
+    assert found.dtypes == expected.dtypes and bag(found) == bag(expected)
+    counts = found.select("state", "row_count", "key_count")
+    assert_same_rows(counts, [("SP", 6, sp_keys), ("Pará", 3, 2), ("", 2, 1)])
+
+
 def test_only_the_newest_row_of_a_key_changes_it(spark):
     schema = "key string, value string, version int"
     stored = [("a", "base", None), ("b", "newer", 5), ("c", "untouched", None)]

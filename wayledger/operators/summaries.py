Price destinations and count their trips with one shuffle

Symptom: top_destinations_by_mean_cost wrote and read 165 MB of shuffle for 52 MB of input.
Evidence: 1.5 million arrivals were shuffled with a hash column to meet their trips (47 MB), and again to count each trip once per destination (47 MB).
Fix: distinct_by_label can take the trips as parents, so that one shuffle and sort by trip serves both the join and the distinct count; hot trips still shrink beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 500 -> 487 s, shuffle 1.73 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 453 -> 237 MB; at 6 GB of input CPU 1862 -> 1715 s, shuffle 10.68 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 447 -> 593 s, shuffle 1.44 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 352 -> 218 MB.

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayledger.functions.labels import fold
+from wayledger.operators.joins import lookup
 from wayledger.operators.ranking import top_per_group
+from wayledger.session import SHUFFLE_PARTITIONS
 
 FOLDED = "folded"
 
@@ -33,22 +35,53 @@ def sum_by_label(
     return labelled.groupBy(FOLDED, name, *by).agg(*totals).drop(FOLDED)
 
 
+def _joined_cells(
+    rows: DataFrame, parents: DataFrame, column: str, key: str, row_count: Column
+) -> DataFrame:
+    """Each key's labels with their smallest spelling, beside each of the key's ``parents``.
+
+    The sort that picks the spelling is the one that the join needs anyway. A parent that repeats
+    another has only nulls, so that its key and value count once.
+    """
+    # If Spark merged partitions by their compressed size, a task would get too many rows to sort.
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    labelled = rows.repartition(partitions, key).withColumn(FOLDED, fold(column))
+    cells = labelled.groupBy(key, FOLDED).agg(F.min(column).alias(column), row_count)
+    by_value = Window.partitionBy(key).orderBy(*parents.columns)
+    marked = parents.withColumn("_first", F.rank().over(by_value) == F.row_number().over(by_value))
+    once = {name: F.when(F.col("_first"), F.col(name)) for name in parents.columns}
+    return lookup(cells, marked, [key], by_hash=False).withColumns(once)
+
+
 def distinct_by_label(
-    rows: DataFrame, column: str, key: str, value: str | None = None, copies: str = "1"
+    rows: DataFrame,
+    column: str,
+    key: str,
+    value: str | None = None,
+    copies: str = "1",
+    parents: DataFrame | None = None,
 ) -> DataFrame:
     """Per non-null label: ``row_count``, the exact ``key_count`` and ``value`` summed once per key.
 
     A key that occurs under two spellings counts once, so distinct counts cannot be added up across
     spellings. One aggregation groups by key and by spelling side by side, in a single pass. Rows
     that were counted beforehand stand for as many as their column ``copies`` says.
+
+    With ``parents``, which then hold ``value``, the result is that of the rows' inner join to them
+    by ``key``. One shuffle serves both the join and the count, so a key's rows meet in one task:
+    count them beforehand, which leaves a hot key no more rows than there are spellings.
     """
     per_key = [key, value] if value else [key]
-    cells = (
-        rows.where(F.isnotnull(column))
-        .withColumn(FOLDED, fold(column))
-        .groupingSets([[FOLDED, *per_key], [FOLDED, column]], FOLDED, column, *per_key)
-        .agg(F.sum(F.expr(copies)).alias("row_count"))
-    )
+    rows = rows.where(F.isnotnull(column))
+    row_count = F.sum(F.expr(copies)).alias("row_count")
+    if parents is None:
+        cells = (
+            rows.withColumn(FOLDED, fold(column))
+            .groupingSets([[FOLDED, *per_key], [FOLDED, column]], FOLDED, column, *per_key)
+            .agg(row_count)
+        )
+    else:
+        cells = _joined_cells(rows, parents.select(*per_key), column, key, row_count)
     measures = {
         "row_count": F.sum(F.when(F.isnotnull(column), F.col("row_count"))),
         "key_count": F.count(key),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wayledger.functions.labels import place_label
 from wayledger.functions.measures import as_total, exact_mean, percentage
 from wayledger.model import AGENCY, TRIP_ID
-from wayledger.operators.joins import lookup, union_all, with_match
+from wayledger.operators.joins import union_all, with_match
 from wayledger.operators.ranking import ranked, top
 from wayledger.operators.summaries import distinct_by_label, overall, sum_by_label
 
@@ -62,9 +62,9 @@ def destination_costs(trips: DataFrame, legs: DataFrame, min_trips: int) -> Data
     Cost is not apportioned: a trip brings its whole cost, once, to every place that it reaches.
     """
     arrivals = legs.groupBy(TRIP_ID, place_label("destino_cidade", "destino_uf").alias("destino"))
-    priced = lookup(arrivals.count(), trips.select(TRIP_ID, "valor_total"), [TRIP_ID])
+    counted = arrivals.count()
     return (
-        distinct_by_label(priced, "destino", TRIP_ID, "valor_total", copies="count")
+        distinct_by_label(counted, "destino", TRIP_ID, "valor_total", copies="count", parents=trips)
         .where(F.col("key_count") >= min_trips)
         .select(
             "destino",
